@@ -41,11 +41,10 @@ def hours_between(start: str, end: str) -> str:
 def split_by_time(table: str, time: str = "reading_time") -> str:
     """A subquery: the table's timed rows with ``cutoff_time`` and ``split``."""
     return f"""(
-        SELECT *,
-            (SELECT {time} FROM {table} WHERE {time} IS NOT NULL
-             QUALIFY row_number() OVER (ORDER BY {time}) - 1 = count(*) OVER () * 4 // 5) AS cutoff_time,
-            CASE WHEN {time} < cutoff_time THEN 'train' ELSE 'test' END AS split
-        FROM {table} WHERE {time} IS NOT NULL)"""
+        SELECT *, CASE WHEN {time} < cutoff_time THEN 'train' ELSE 'test' END AS split
+        FROM {table}, (SELECT {time} AS cutoff_time FROM {table} WHERE {time} IS NOT NULL
+                       QUALIFY row_number() OVER (ORDER BY {time}) - 1 = count(*) OVER () * 4 // 5)
+        WHERE {time} IS NOT NULL)"""
 
 
 def cells(table: str, names: Iterable[str] = SENSORS) -> str:

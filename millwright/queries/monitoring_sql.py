@@ -88,10 +88,10 @@ WEEKLY_SENSOR_DRIFT = query(
 
 
 def _classified(table: str, keys: list[str]) -> str:
-    listed = ", ".join(keys)
+    listed, confirmed = ", ".join(keys), f"(SELECT * FROM {table} WHERE y_true + y_pred IS NOT NULL)"
     return f"""(
         SELECT w.* EXCLUDE (is_binary), CASE WHEN is_binary THEN auc END AS auc_roc
-        FROM {weighted(table, listed)} w LEFT JOIN {areas(table, listed)} a
+        FROM {weighted(confirmed, listed)} w LEFT JOIN {areas(confirmed, listed)} a
             ON {each("w.@ IS NOT DISTINCT FROM a.@", keys, " AND ")})"""
 
 

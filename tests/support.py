@@ -46,7 +46,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, tolerance: float = 1e-9) -> None:
