@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from millwright.functions.values import column, finite
 
-_TRAILING_DIGITS = r"([0-9]+)\z"
+_TRAILING_DIGITS = r"[0-9]++\z"
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?\z"
 
 
 def machine_number(tag: Column | str) -> Column:
     """The digits that end a tag, so that ``MX-010023`` and ``mx10023`` name the same machine."""
-    return F.regexp_extract(column(tag).cast("string"), _TRAILING_DIGITS, 1).try_cast("bigint")
+    return F.regexp_substr(column(tag).cast("string"), F.lit(_TRAILING_DIGITS)).try_cast("bigint")
 
 
 def parse_number(text: Column | str) -> Column:

@@ -55,10 +55,13 @@ class Examples:
         if min(self.counts.values()) < rows:
             raise TooFewExamples(f"Each class needs at least {rows} rows, but the counts are {dict(self.counts)}")
 
-    def stored(self) -> Examples:
-        """Checkpoint the rows in an order that depends only on their ids, so that seeded fits repeat."""
+    def stored(self, visits: int = 1) -> Examples:
+        """Checkpoint the rows in an order that depends only on their ids, so that seeded fits repeat.
+
+        A learner that ``visits`` each row many times per pass gets more and smaller tasks.
+        """
         values = self.size * len(self.features)
-        busy = min(parallelism(self.rows.sparkSession), math.ceil(values / _MIN_TASK_VALUES))
+        busy = min(parallelism(self.rows.sparkSession), math.ceil(values * visits / _MIN_TASK_VALUES))
         tasks = max(1, busy, math.ceil(values / _MAX_TASK_VALUES))
         arranged = self.rows.repartition(tasks, "id").sortWithinPartitions("id")
         return Examples(checkpoint(arranged), self.features, self.counts)

@@ -72,7 +72,8 @@ def random_forest(
         weightCol="weight",
         seed=seed,
     )
-    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml(examples.balanced_weights())))
+    weighted = examples.stored(visits=trees).for_spark_ml(examples.balanced_weights())
+    return EnsembleModel(examples.features, learner.fit(weighted))
 
 
 def gradient_boosting(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.values import seeded_uniform
 from millwright.operators.frames import small_frame
-from millwright.operators.neighbours import nearest_neighbours
+from millwright.operators.neighbours import EXACT, nearest_neighbours
 from millwright.operators.quantiles import as_fraction
 from millwright.operators.series import Series, running_sum
 from millwright.operators.splitting import SEED
@@ -36,7 +36,7 @@ class Oversampling:
 
     ratio: float = 0.2
     neighbours: int = 5
-    exact_neighbours: bool = True
+    search_reach: float = EXACT
     seed: int = SEED
 
     def rows_to_add(self, counts: Mapping[int, int]) -> int:
@@ -54,7 +54,7 @@ class Oversampling:
         if not wanted:
             return small_frame(spark, [], _SYNTHETIC)
         minority = materialize(examples.where(F.col(LABEL) == label).select("id", "vector"))
-        neighbours = nearest_neighbours(minority, self.neighbours, exact=self.exact_neighbours, seed=self.seed)
+        neighbours = nearest_neighbours(minority, self.neighbours, reach=self.search_reach, seed=self.seed)
         bases = Series.of(minority, [], ["id"], row_count=counts[label]).accumulate(base_no=running_sum(F.lit(1)))
 
         number = F.col("id").alias("synthetic_no")

@@ -21,9 +21,9 @@ from millwright.functions.sql_text import number, quoted
 from millwright.functions.values import finite
 from millwright.operators.series import Series, running_sum
 
-# The first histogram needs no known range: its bins divide every power of two alike.
-_BINS_PER_OCTAVE = 256
-_LOWEST_OCTAVE = -1075
+# The first histogram needs no known range: its bins are equally wide on a logarithmic scale.
+_BINS_PER_LOG_UNIT = 256
+_LOWEST_LOG = -746
 # Each later pass divides a range into this many bins, until it holds few enough rows to list its values.
 ZOOM_BINS = 8192
 LISTABLE_ROWS = 32768
@@ -83,7 +83,7 @@ def select_ranks(
 def _first_bin(value: str, width: float | None) -> str:
     if width is not None:
         return f"floor({value} / {number(width)})"
-    return f"if({value} = 0, 0, sign({value}) * ceil((log2(abs({value})) - {_LOWEST_OCTAVE}) * {_BINS_PER_OCTAVE}))"
+    return f"if({value} = 0, 0, sign({value}) * ceil((ln(abs({value})) - {_LOWEST_LOG}) * {_BINS_PER_LOG_UNIT}))"
 
 
 def _finer_bin(within: ValueRange) -> str:
@@ -100,8 +100,7 @@ def _histograms(frame: DataFrame, binnings: Sequence[tuple[str, str]]) -> Iterat
     bins = ", ".join(expression for _, expression in binnings)
     value = " ".join(f"WHEN {index} THEN {quoted(name)}" for index, (name, _) in enumerate(binnings))
     counted = (
-        frame.where(f"coalesce({bins}) IS NOT NULL")
-        .selectExpr("*", f"posexplode(array({bins})) AS (_histogram, _bin)")
+        frame.selectExpr("*", f"posexplode(array({bins})) AS (_histogram, _bin)")
         .where("_bin IS NOT NULL")
         .selectExpr("_histogram", "_bin", f"CASE _histogram {value} END AS value")
         .groupBy("_histogram", "_bin")

@@ -15,14 +15,17 @@ from __future__ import annotations
 
 import json
 import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from millwright.functions.sql_text import quoted
 from millwright.functions.values import column
 from millwright.operators.frames import join_null_safe, stack
 from millwright.session import parallelism
@@ -39,6 +42,7 @@ _MIN_SAMPLED_ROWS = 64
 _SAMPLED_ROWS_PER_HISTORY_ROW = 10
 
 _PIECE, _HOME_PIECE, _IS_MARKER = "_piece", "_home_piece", "_is_marker"
+_IS_ORIGINAL = f"{_PIECE} = {_HOME_PIECE}"
 
 Reach = Literal["past", "future", "all"]
 
@@ -77,8 +81,8 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     history: int
-    # The input rows of the groups that were cut, with their pieces; None if no group needed cutting.
-    cut_rows: DataFrame | None
+    # None if no group is long enough to need cutting.
+    cuts: _Cuts | None
 
     @classmethod
     def of(
@@ -97,24 +101,21 @@ class Series:
         that feed running aggregates but are not part of any history. The input is read more than once,
         so store it first if it is costly. ``row_count``, or a rough bound on it, saves counting it.
         """
-        keys, order = tuple(keys), tuple(order)
+        spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
         frame = rows.withColumn(_IS_MARKER, F.lit(False))
         if markers is not None:
             frame = stack([frame, markers.withColumn(_IS_MARKER, F.lit(True))])
-        group = F.struct(*keys) if keys else F.lit(0)
-        place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-        cuts = _Cuts.sample(frame, place, history, frame.count() if row_count is None else row_count)
+        row_count = frame.count() if row_count is None else row_count
+        least_rows = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+        # The tasks are counted by rows: adaptive execution goes by bytes, and cannot know how much is added later.
+        tasks = max(1, min(parallelism(spark), math.ceil(row_count / least_rows)))
+        piece_rows = max(least_rows, history + 1, math.ceil(row_count / min(MAX_PIECES, PIECES_PER_TASK * tasks)))
+
+        cuts = _Cuts.sample(frame, keys, order, history, piece_rows) if row_count > piece_rows else None
         if cuts is None:
             whole = frame.withColumns({_PIECE: F.lit(0), _HOME_PIECE: F.lit(0)})
-            return cls(whole.repartition(*(keys or [_PIECE])), keys, order, history, None)
-
-        frame = frame.withColumn(_HOME_PIECE, cuts.passed(place, "start"))
-        cut_rows = frame.where(cuts.divide(group, F.col(_HOME_PIECE))) if keys else frame
-        piece = F.col(_HOME_PIECE)
-        if history:
-            last_piece = F.when(F.col(_IS_MARKER), piece).otherwise(cuts.passed(place, "history_start"))
-            piece = F.explode(F.sequence(piece, last_piece))
-        return cls(frame.withColumn(_PIECE, piece).repartition(*keys, _PIECE), keys, order, history, cut_rows)
+            return cls(whole.repartition(tasks, *keys) if keys else whole.repartition(1), keys, order, history, None)
+        return cls(cuts.assign(frame, history > 0).repartition(tasks, *keys, _PIECE), keys, order, history, cuts)
 
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, history: int = 0) -> Series:
@@ -129,7 +130,7 @@ class Series:
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return self.keys if self.keys and self.cut_rows is None else (*self.keys, _PIECE)
+        return self.keys if self.keys and self.cuts is None else (*self.keys, _PIECE)
 
     def require_history(self, rows: int) -> None:
         if rows > self.history:
@@ -142,44 +143,49 @@ class Series:
         return replace(self, frame=self.frame.drop(*names))
 
     def without_markers(self) -> Series:
-        return replace(self, frame=self.frame.where(~F.col(_IS_MARKER)))
+        return replace(self, frame=self.frame.where(f"NOT {_IS_MARKER}"))
 
     def accumulate(self, **running: Running) -> Series:
         """Add running aggregates, of any reach, over columns of the input."""
-        frame = self.frame
+        frame, is_original = self.frame, F.expr(_IS_ORIGINAL if self.history else "true")
+        within = {reach: self._within_piece(reach) for reach in {each.reach for each in running.values()}}
         # Looking ahead needs a descending sort. Doing it first leaves the rows ascending for later steps.
         for ahead in (True, False):
             frame = frame.withColumns(
                 {
-                    name: each.aggregate(self._once(each.value)).over(self._frame_within_piece(each.reach))
+                    name: each.aggregate(F.when(is_original, each.value)).over(within[each.reach])
                     for name, each in running.items()
                     if (each.reach == "future") == ahead
                 }
             )
-        if self.cut_rows is None:
+        if "future" in within:
+            frame = frame.selectExpr(*map(quoted, dict.fromkeys([*self.frame.columns, *running])))
+        if self.cuts is None:
             return replace(self, frame=frame)
+        across = {reach: self._other_pieces(reach) for reach in within}
         around = {
-            f"_around_{name}": each.aggregate(each.aggregate(each.value)).over(self._other_pieces(each.reach))
+            f"_around_{name}": each.aggregate(each.aggregate(column(name))).over(across[each.reach])
             for name, each in running.items()
         }
         merged = {
             name: (F.coalesce if each.reach == "all" else each.combine)(column(f"_around_{name}"), column(name))
             for name, each in running.items()
         }
-        return replace(self, frame=self._join_pieces(frame, around).withColumns(merged).drop(*around))
+        frame = self.cuts.join_figures(frame, {name: each.value for name, each in running.items()}, around)
+        return replace(self, frame=frame.withColumns(merged).drop(*around))
 
     def forward_fill(self, names: Sequence[str]) -> Series:
         """Replace each null in the named input columns by the group's last value before it."""
-        so_far = self._frame_within_piece("past")
+        so_far = self._within_piece("past")
         frame = self.frame.withColumns({name: F.last(column(name), True).over(so_far) for name in names})
-        if self.cut_rows is None or not names:
+        if self.cuts is None or not names:
             return replace(self, frame=frame)
-        earlier, before = self._other_pieces("past"), {}
+        earlier, inputs, before = self._other_pieces("past"), {}, {}
         for name in names:
-            last_of_piece = F.max_by(column(name), F.when(column(name).isNotNull(), F.struct(*self.order)))
-            before[f"_before_{name}"] = F.last(last_of_piece, True).over(earlier)
+            inputs |= {name: column(name), f"_at_{name}": F.when(column(name).isNotNull(), F.struct(*self.order))}
+            before[f"_before_{name}"] = F.last(F.max_by(column(name), column(f"_at_{name}")), True).over(earlier)
         merged = {name: F.coalesce(column(name), column(f"_before_{name}")) for name in names}
-        return replace(self, frame=self._join_pieces(frame, before).withColumns(merged).drop(*before))
+        return replace(self, frame=self.cuts.join_figures(frame, inputs, before).withColumns(merged).drop(*before))
 
     def to_frame(self, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Each input row once, with the added columns.
@@ -189,12 +195,9 @@ class Series:
         frame = self.without_markers().frame
         if finish is not None:
             frame = finish(frame.sortWithinPartitions(*self._partition, *self.order))
-        return frame.where(F.col(_PIECE) == F.col(_HOME_PIECE)).drop(_PIECE, _HOME_PIECE, _IS_MARKER)
-
-    def _once(self, value: Column) -> Column:
-        return F.when(F.col(_PIECE) == F.col(_HOME_PIECE), value) if self.history else value
+        return (frame.where(_IS_ORIGINAL) if self.history else frame).drop(_PIECE, _HOME_PIECE, _IS_MARKER)
 
-    def _frame_within_piece(self, reach: Reach) -> WindowSpec:
+    def _within_piece(self, reach: Reach) -> WindowSpec:
         window = self.window.orderBy(*map(F.desc, self.order)) if reach == "future" else self.window
         end = Window.unboundedFollowing if reach == "all" else Window.currentRow
         return window.rowsBetween(Window.unboundedPreceding, end)
@@ -203,59 +206,74 @@ class Series:
         window = Window.partitionBy(*self.keys).orderBy(F.desc(_PIECE) if reach == "future" else _PIECE)
         return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing if reach == "all" else -1)
 
-    def _join_pieces(self, frame: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
-        """Join one row of figures per piece of a cut group. There are at most two such pieces per cut."""
-        pieces = self.cut_rows.withColumnRenamed(_HOME_PIECE, _PIECE).groupBy(*self.keys, _PIECE)
-        per_piece = pieces.agg(*(figure.alias(name) for name, figure in figures.items()))
-        return join_null_safe(frame, F.broadcast(per_piece), [*self.keys, _PIECE])
-
 
 @dataclass(frozen=True)
 class _Cuts:
-    """A sorted array literal that says where each further piece starts, and where its history starts."""
+    """Where each further piece of a long group starts, and where its history starts, as a sorted array literal."""
 
+    source: DataFrame
+    keys: tuple[str, ...]
+    place: Column
     array: Column
     count: int
+    group_hashes: Sequence[int]
 
     @classmethod
-    def sample(cls, frame: DataFrame, place: Column, history: int, row_count: int) -> _Cuts | None:
-        spark = frame.sparkSession
-        pieces = min(MAX_PIECES, PIECES_PER_TASK * parallelism(spark))
-        least_rows = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-        piece_rows = max(least_rows, history + 1, math.ceil(row_count / pieces))
-        if row_count <= piece_rows:
-            return None
+    def sample(
+        cls, frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], history: int, piece_rows: int
+    ) -> _Cuts | None:
+        place = F.struct((F.struct(*keys) if keys else F.lit(0)).alias("group"), F.struct(*order).alias("order"))
         stride = min(piece_rows, max(_MIN_SAMPLED_ROWS, _SAMPLED_ROWS_PER_HISTORY_ROW * history))
         sampled = frame.sample(stride / piece_rows, seed=0).select(place.alias("start"), _IS_MARKER)
 
         # Going back ``history`` sampled rows passes at least as many real rows.
-        alike = Window.partitionBy("start.group", _IS_MARKER).orderBy("start.order")
-        cuts = sampled.select(
+        alike = f"(PARTITION BY start.group, {_IS_MARKER} ORDER BY start.order)"
+        cuts = sampled.selectExpr(
             "start",
-            F.when(~F.col(_IS_MARKER), F.lag("start", history).over(alike)).alias("history_start"),
-            (F.row_number().over(alike) % stride == 0).alias("is_cut"),
+            f"if({_IS_MARKER}, null, lag(start, {history}) OVER {alike}) AS history_start",
+            "xxhash64(start.group) AS group_hash",
+            f"row_number() OVER {alike} % {stride} = 0 AS is_cut",
         ).where("is_cut")
-        listed = F.sort_array(F.collect_list(F.struct("start", "history_start")))
-        found = json.loads(cuts.agg(F.to_json(listed, MICROSECOND_TIMES)).first()[0])
+        listed = F.to_json(F.expr("sort_array(collect_list(struct(*)))"), MICROSECOND_TIMES)
+        found = json.loads(cuts.agg(listed).first()[0])
         if not found:
             return None
         _lend_history_to_marker_cuts(found)
-        layout = ArrayType(cuts.drop("is_cut").schema)
-        return cls(F.from_json(F.lit(json.dumps(found)), layout, MICROSECOND_TIMES), len(found))
-
-    def passed(self, place: Column, field: str) -> Column:
-        """How many cuts have their ``field`` at or before ``place``, by binary search."""
-        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(self.count.bit_length()))))
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda n, step: F.when(F.get(self.array[field], n + step - 1) <= place, n + step).otherwise(n),
-        )
-
-    def divide(self, group: Column, piece: Column) -> Column:
-        """Whether the cut before or after ``piece`` lies inside ``group``."""
-        groups = self.array["start"]["group"]
-        return F.get(groups, piece - 1).eqNullSafe(group) | F.get(groups, piece).eqNullSafe(group)
+        array = F.from_json(F.lit(json.dumps(found)), ArrayType(cuts.schema), MICROSECOND_TIMES)
+        return cls(frame, keys, place, array, len(found), sorted({cut["group_hash"] for cut in found}))
+
+    def assign(self, frame: DataFrame, with_history: bool = False) -> DataFrame:
+        """Give each row its piece and, ``with_history``, copy it into the later pieces that look back on it."""
+        searches = {_HOME_PIECE: "start", "_last_piece": "history_start"} if with_history else {_HOME_PIECE: "start"}
+        frame = frame.withColumns({"_place": self.place} | dict.fromkeys(searches, F.lit(0)))
+        # A search for the number of cuts passed, one octal digit per projection, so that it stays generated code.
+        for digit in reversed(range(len(f"{self.count:o}"))):
+            frame = frame.withColumns({name: self._advance(name, field, 8**digit) for name, field in searches.items()})
+        pieces = f"explode(sequence({_HOME_PIECE}, if({_IS_MARKER}, {_HOME_PIECE}, _last_piece)))"
+        return frame.withColumn(_PIECE, F.expr(pieces if with_history else _HOME_PIECE)).drop("_place", "_last_piece")
+
+    def _advance(self, passed: str, field: str, step: int) -> Column:
+        bounds, place, advanced = self.array[field], F.col("_place"), F.col(passed)
+        for further in range(step, min(8 * step - 1, self.count) + 1, step):
+            is_passed = F.get(bounds, F.expr(f"{passed} + {further - 1}")) <= place
+            advanced = F.when(is_passed, F.expr(f"{passed} + {further}")).otherwise(advanced)
+        return advanced
+
+    def join_figures(self, frame: DataFrame, inputs: Mapping[str, Column], figures: Mapping[str, Column]) -> DataFrame:
+        """Aggregate the ``inputs`` per piece of a cut group, and join the resulting ``figures`` to the frame.
+
+        There are at most two such pieces per cut, which bounds the broadcast.
+        """
+        rows = self.source
+        if self.keys:
+            rows = rows.where(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.group_hashes))})")
+        rows = rows.where(reduce(operator.or_, (value.isNotNull() for value in inputs.values())))
+        rows = self.assign(rows).select(*self.keys, _PIECE, *(value.alias(name) for name, value in inputs.items()))
+        cuts = self.source.sparkSession.tvf.posexplode(self.array["start"]["group"])
+        every_piece = cuts.selectExpr(*(f"col.{key}" for key in self.keys), f"explode(array(pos, pos + 1)) AS {_PIECE}")
+        per_piece = stack([rows, every_piece]).groupBy(*self.keys, _PIECE)
+        per_piece = per_piece.agg(*(figure.alias(name) for name, figure in figures.items()))
+        return join_null_safe(frame, F.broadcast(per_piece), [*self.keys, _PIECE])
 
 
 def _lend_history_to_marker_cuts(cuts: list[dict]) -> None:
@@ -268,11 +286,6 @@ def _lend_history_to_marker_cuts(cuts: list[dict]) -> None:
         previous = cut.setdefault("history_start", previous)
 
 
-def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, without gaps."""
-    return Series.of(frame, keys, order).accumulate(**{name: running_sum(F.lit(1))}).to_frame()
-
-
 def with_ranking(frame: DataFrame, score: Column | str, tiebreak: Column | str, name: str = "ranking") -> DataFrame:
     """Rank a result of any size from 1 by falling score, nulls last, then by rising tiebreak."""
     order = {"_unscored": column(score).isNull(), "_falling": -column(score), "_tiebreak": column(tiebreak)}

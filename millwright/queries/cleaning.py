@@ -15,11 +15,13 @@ from millwright.schemas import (
     LOG_NO,
     MACHINE,
     READING_ID,
+    READING_KEYS,
     READING_TIME,
+    REPAIR_FIGURES,
     SENSORS,
     SERIES_ORDER,
 )
-from millwright.workspace import new_folder
+from millwright.workspace import materialize, new_folder
 
 CONTAMINATION = 0.2
 
@@ -47,6 +49,31 @@ def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.fill_with_mean(sensors.withColumn("missing_count", null_cells(sensors, SENSORS)), SENSORS)
 
 
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading, with each missing sensor value replaced by that sensor's exact median."""
+    return cleaning.fill_with_median(raw_readings(spark, folder).select(READING_ID, *SENSORS), SENSORS)
+
+
+def impute_repair_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed failures, with missing repair figures taken from their failure type, or else from all failures."""
+    failures = cleaning.keyed(raw_failures(spark, folder), FAILURE_TIME).select(LOG_NO, FAILURE_TYPE, *REPAIR_FIGURES)
+    by_type = cleaning.fill_with_group_median(failures, FAILURE_TYPE, REPAIR_FIGURES)
+    return cleaning.fill_with_median(by_type, REPAIR_FIGURES)
+
+
+def deduplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw readings without those that were merely sent again."""
+    return cleaning.drop_repeats(raw_readings(spark, folder), READING_ID)
+
+
+def repair_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed readings, with outliers and gaps replaced by the machine's last sound value, or else the median."""
+    readings = cleaning.keyed(raw_readings(spark, folder), READING_TIME).select(*READING_KEYS, *SENSORS)
+    readings = cleaning.scrubbed(readings, SENSORS)
+    carried = outliers.carry_over_outliers(readings, outliers.fit_fences(readings, SENSORS), [MACHINE], SERIES_ORDER)
+    return cleaning.fill_with_median(materialize(carried), SENSORS)
+
+
 def detect_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The sensor values that are outliers by z-score, by interquartile range, or by both."""
     return outliers.list_outliers(raw_readings(spark, folder), [READING_ID], SENSORS)
@@ -64,8 +91,17 @@ def forward_fill_unkeyed(spark: SparkSession, folder: str) -> DataFrame:
     return Series.of(cleaning.scrubbed(timed, SENSORS), [], SERIES_ORDER).forward_fill(SENSORS).to_frame()
 
 
+def _failures_and_machines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    failures = raw_failures(spark, folder).select(LOG_NO, "failure_id", MACHINE, FAILURE_TIME, FAILURE_TYPE)
+    readings = cleaning.keyed(raw_readings(spark, folder), READING_TIME)
+    return cleaning.keyed(failures, FAILURE_TIME), cleaning.machines_of(readings)
+
+
+def known_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged failures of machines that have usable readings."""
+    return cleaning.known_failures(*_failures_and_machines(spark, folder))
+
+
 def orphan_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The logged failures of machines that have no usable reading."""
-    machines = cleaning.machines_of(cleaning.keyed(raw_readings(spark, folder), READING_TIME))
-    orphans = cleaning.orphan_failures(cleaning.keyed(raw_failures(spark, folder), FAILURE_TIME), machines)
-    return orphans.select(LOG_NO, "failure_id", MACHINE, FAILURE_TIME, FAILURE_TYPE)
+    return cleaning.orphan_failures(*_failures_and_machines(spark, folder))

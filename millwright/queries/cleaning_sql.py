@@ -5,14 +5,13 @@ from millwright.queries.inputs_sql import (
     CLEANED_TABLES,
     FAILURES,
     READINGS,
+    SCRUBBED,
     cells,
     each,
-    finite,
     query,
+    without_outliers,
 )
 
-_SCRUBBED = f"scrubbed AS (SELECT * REPLACE ({each(finite('@') + ' AS @')}) FROM sensor_readings)"
-
 _SCORED_CELLS = f"""scored AS (
     SELECT reading_id, feature, x,
         CASE WHEN min(x) OVER f < max(x) OVER f THEN abs(x - avg(x) OVER f) / stddev_samp(x) OVER f END AS zscore,
@@ -39,12 +38,20 @@ CLEANING_REPORT = query(
 )
 
 IMPUTE_MEAN = query(
-    _SCRUBBED,
+    SCRUBBED,
     f"""SELECT reading_id, {each("coalesce(s.@, avg(s.@) OVER ()) AS @")},
         {each("(s.@ IS NULL)::INT", joint=" + ")} AS missing_count
     FROM scrubbed s""",
 )
 
+IMPUTE_MEDIAN = query(SCRUBBED, f"SELECT reading_id, {each('coalesce(@, median(@) OVER ()) AS @')} FROM scrubbed")
+
+IMPUTE_REPAIR_FIGURES = query(CLEANED_TABLES, "SELECT log_no, failure_type, repair_duration, repair_cost FROM priced")
+
+DEDUPLICATE_READINGS = "SELECT min(reading_id) AS reading_id, * EXCLUDE (reading_id) FROM sensor_readings GROUP BY ALL"
+
+REPAIR_OUTLIERS = query(READINGS, without_outliers("readings"), "SELECT * EXCLUDE (equipment_type) FROM clean_readings")
+
 DETECT_OUTLIERS = query(
     _SCORED_CELLS,
     """SELECT reading_id, feature AS sensor, x AS sensor_value, zscore, coalesce(zscore > 3, false) AS by_zscore,
@@ -63,12 +70,19 @@ FLAG_ANOMALIES = query(
 )
 
 FORWARD_FILL_UNKEYED = query(
-    _SCRUBBED,
+    SCRUBBED,
     f"""SELECT reading_id, reading_time,
         {each("last_value(@ IGNORE NULLS) OVER (ORDER BY reading_time, reading_id) AS @")}
     FROM scrubbed WHERE reading_time IS NOT NULL""",
 )
 
+KNOWN_FAILURES = query(
+    READINGS,
+    FAILURES,
+    """SELECT log_no, failure_id, equipment_id, failure_timestamp, failure_type
+    FROM failures SEMI JOIN readings USING (equipment_id)""",
+)
+
 ORPHAN_FAILURES = query(
     READINGS,
     FAILURES,

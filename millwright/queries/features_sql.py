@@ -6,12 +6,21 @@ from itertools import combinations, permutations
 from millwright.operators.windows import LAGS, ROLLING_STATISTICS, WINDOW_SIZES
 from millwright.plans.augment import INCLUSIVE, PAST_ONLY, UNLABELLED
 from millwright.queries.features import overview_columns
-from millwright.queries.inputs_sql import CLEANED_TABLES, each, hours_between, query, split_by_time
-from millwright.queries.signals_sql import CALENDAR, lagged, rolling
+from millwright.queries.inputs_sql import CLEANED_TABLES, each, query, split_by_time
+from millwright.queries.signals_sql import (
+    EARLY_NIGHT,
+    LAST_LOGGED,
+    LATE_NIGHT,
+    NEAREST,
+    calendar,
+    history,
+    interactions,
+    labels,
+    lagged,
+    rolling,
+)
 from millwright.schemas import SENSORS
 
-_RATIOS = {"div": "{a} / (nullif({b}, 0) + 1e-6)", "over": "coalesce({a} / (nullif({b}, 0) + 1e-9), 0)"}
-
 
 def measures(ratio: str) -> list[str]:
     """The numeric columns of an augmented table, apart from its ids and labels."""
@@ -27,42 +36,6 @@ def measures(ratio: str) -> list[str]:
     ]
 
 
-def calendar(night: str) -> str:
-    return f"""{CALENDAR}, quarter(reading_time)::INT AS quarter, year(reading_time)::INT AS year,
-        ({night})::INT AS is_night, (day_of_week >= 5)::INT AS is_weekend"""
-
-
-def interactions(ratio: str) -> str:
-    products = [f"{a} * {b} AS {a}_x_{b}" for a, b in combinations(SENSORS, 2)]
-    ratios = [f"{_RATIOS[ratio].format(a=a, b=b)} AS {a}_{ratio}_{b}" for a, b in permutations(SENSORS, 2)]
-    return ", ".join(products + ratios)
-
-
-def labels(readings: str, failures: str, preference: str) -> str:
-    """A subquery: per reading, the labels from the preferred failure of the next 24 hours."""
-    return f"""(
-        SELECT reading_id, (log_no IS NOT NULL)::INT AS failure_soon, log_no,
-            {hours_between("reading_time", "failure_timestamp")} AS time_to_failure, failure_type AS next_failure_type
-        FROM {readings} r LEFT JOIN {failures} f ON r.equipment_id = f.equipment_id
-            AND failure_timestamp BETWEEN reading_time AND reading_time + INTERVAL 24 HOUR
-        QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY {preference}) = 1)"""
-
-
-def history(readings: str, failures: str, includes_now: bool) -> str:
-    """A subquery: per reading, the days since the last failure and the failures of the last 30 days."""
-    before, after = ("<=", ">") if includes_now else ("<", ">=")
-    return f"""(
-        SELECT reading_id, {hours_between("max(failure_timestamp)", "reading_time")} / 24 AS days_since_last_failure,
-            count(*) FILTER (failure_timestamp {after} reading_time - INTERVAL 30 DAY) AS failures_count_last_30days
-        FROM {readings} r LEFT JOIN {failures} f
-            ON r.equipment_id = f.equipment_id AND failure_timestamp {before} reading_time
-        GROUP BY reading_id, reading_time)"""
-
-
-NEAREST, LAST_LOGGED = "failure_timestamp, log_no", "log_no DESC"
-EARLY_NIGHT, LATE_NIGHT = "hour >= 18 OR hour < 6", "hour >= 20 OR hour <= 6"
-
-
 def _augmented(night: str, skipped: int, preference: str, includes_now: bool, ratio: str) -> str:
     return f"""{CLEANED_TABLES}, augmented AS MATERIALIZED (
         SELECT * EXCLUDE (log_no), {calendar(night)}, {rolling(skipped=skipped)}, {lagged()}, {interactions(ratio)}

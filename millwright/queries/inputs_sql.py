@@ -61,6 +61,8 @@ def ks_verdict(old_count: str = "old_count", new_count: str = "new_count") -> st
         AS p_value, coalesce(p_value < 0.05, false) AS drifted"""
 
 
+SCRUBBED = f"scrubbed AS (SELECT * REPLACE ({each(finite('@') + ' AS @')}) FROM sensor_readings)"
+
 READINGS = f"""readings AS (
     SELECT reading_id, {MACHINE_NUMBER} AS equipment_id, reading_time, equipment_type, {each(finite("@") + " AS @")}
     FROM sensor_readings WHERE reading_time IS NOT NULL AND {MACHINE_NUMBER} IS NOT NULL)"""
@@ -70,18 +72,23 @@ FAILURES = f"""failures AS (
                       {finite("repair_cost")} AS repair_cost)
     FROM failure_logs WHERE failure_timestamp IS NOT NULL AND {MACHINE_NUMBER} IS NOT NULL)"""
 
-_FENCED = """CASE WHEN @ BETWEEN q.@_q1 - 1.5 * (q.@_q3 - q.@_q1) AND q.@_q3 + 1.5 * (q.@_q3 - q.@_q1) THEN @ END AS @"""
+_FENCED = "CASE WHEN @ BETWEEN @_q1 - 1.5 * (@_q3 - @_q1) AND @_q3 + 1.5 * (@_q3 - @_q1) THEN @ END AS @"
+_QUARTILES = "quantile_cont(@, 0.25) AS @_q1, quantile_cont(@, 0.75) AS @_q3"
+
+
+def without_outliers(table: str) -> str:
+    """Named subqueries that end in ``clean_readings``: the table with its outliers repaired."""
+    return f"""fenced AS (SELECT r.* REPLACE ({each(_FENCED)}) FROM {table} r, (SELECT {each(_QUARTILES)} FROM {table})),
+    carried AS (SELECT * REPLACE ({each(f"last_value(@ IGNORE NULLS) OVER ({IN_SERIES}) AS @")}) FROM fenced),
+    clean_readings AS (SELECT * REPLACE ({each("coalesce(@, (SELECT median(@) FROM carried)) AS @")}) FROM carried)"""
+
 
 CLEANED_READINGS = f"""{READINGS},
 complete AS (
     SELECT * FROM (SELECT * REPLACE ({each("coalesce(@, (SELECT median(@) FROM readings)) AS @")}) FROM readings)
     WHERE {each("@ IS NOT NULL", joint=" AND ")}),
 unrepeated AS (SELECT min(reading_id) AS reading_id, * EXCLUDE (reading_id) FROM complete GROUP BY ALL),
-fenced AS (
-    SELECT r.* REPLACE ({each(_FENCED)})
-    FROM unrepeated r, (SELECT {each("quantile_cont(@, 0.25) AS @_q1, quantile_cont(@, 0.75) AS @_q3")} FROM unrepeated) q),
-carried AS (SELECT * REPLACE ({each(f"last_value(@ IGNORE NULLS) OVER ({IN_SERIES}) AS @")}) FROM fenced),
-clean_readings AS (SELECT * REPLACE ({each("coalesce(@, (SELECT median(@) FROM carried)) AS @")}) FROM carried)"""
+{without_outliers("unrepeated")}"""
 
 _REPAIR = ("repair_duration", "repair_cost")
 _BY_TYPE = "coalesce(@, (SELECT median(o.@) FROM failures o WHERE o.failure_type = f.failure_type)) AS @"

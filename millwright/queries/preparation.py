@@ -9,7 +9,7 @@ from millwright.models.examples import Examples
 from millwright.operators import splitting, training_data
 from millwright.operators.components import PrincipalAxes
 from millwright.operators.encoding import LabelEncoder, OneHotEncoder, digits
-from millwright.operators.neighbours import nearest_neighbours
+from millwright.operators.neighbours import APPROXIMATE, nearest_neighbours
 from millwright.operators.oversampling import Oversampling, minority_label
 from millwright.operators.scaling import Scaler
 from millwright.operators.splitting import TRAIN, side
@@ -110,7 +110,7 @@ def oversample_minority(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Five near neighbours of each training row with the rarer label, found in time linear in their number."""
+    """Five near neighbours of each training row with the rarer label, nearly all of them the nearest."""
     examples = _training_examples(spark, folder)
     minority = examples.rows.where(F.col(LABEL) == minority_label(examples.counts))
-    return nearest_neighbours(minority, Oversampling.neighbours, exact=False).withColumnRenamed("id", SAMPLE_ID)
+    return nearest_neighbours(minority, Oversampling.neighbours, reach=APPROXIMATE).withColumnRenamed("id", SAMPLE_ID)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.functions.times import CYCLE_LENGTHS, calendar_parts, cyclic_parts
+from millwright.functions.interactions import powers, products, ratios
+from millwright.functions.times import CYCLE_LENGTHS, calendar_parts, cyclic_parts, off_hours_flags
 from millwright.operators import windows
+from millwright.operators.cleaning import keyed, scrubbed
+from millwright.operators.failures import History, Labels, fails_within, failure_timeline
 from millwright.operators.series import Series
-from millwright.queries.inputs import machine_series, raw_readings
-from millwright.schemas import MACHINE_TYPE, READING_ID, READING_KEYS, READING_TIME, SENSORS
+from millwright.operators.training_data import TARGET
+from millwright.plans.augment import INCLUSIVE
+from millwright.queries.inputs import machine_series, raw_failures, raw_readings
+from millwright.schemas import FAILURE_TIME, MACHINE_TYPE, READING_ID, READING_KEYS, READING_TIME, SENSORS
 
 
 def _sensor_series(spark: SparkSession, folder: str, history: int) -> Series:
@@ -19,16 +24,59 @@ def _keys_and_features(table: DataFrame) -> DataFrame:
     return table.selectExpr(*READING_KEYS, *table.drop(*READING_KEYS, *SENSORS).columns)
 
 
-def rolling_stats_full(spark: SparkSession, folder: str) -> DataFrame:
-    """Rolling mean, deviation, minimum and maximum per machine; 0 unless the window is complete."""
+def _rolling(spark: SparkSession, folder: str, style: windows.RollingStyle) -> DataFrame:
     series = _sensor_series(spark, folder, max(windows.WINDOW_SIZES))
-    return _keys_and_features(windows.rolling_statistics(series, SENSORS, style=windows.COMPLETE_ONLY))
+    return _keys_and_features(windows.rolling_statistics(series, SENSORS, style=style))
+
+
+def _lags(spark: SparkSession, folder: str, zero_if_undefined: bool) -> DataFrame:
+    lagged = windows.with_lags(_sensor_series(spark, folder, max(windows.LAGS)), SENSORS).to_frame()
+    return _keys_and_features(windows.with_changes(lagged, SENSORS, zero_if_undefined=zero_if_undefined))
+
+
+def _failure_context(spark: SparkSession, folder: str, rule: Labels | History) -> DataFrame:
+    readings = keyed(raw_readings(spark, folder), READING_TIME).select(*READING_KEYS)
+    return failure_timeline(readings, keyed(raw_failures(spark, folder), FAILURE_TIME), rule).to_frame()
+
+
+def rolling_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling mean, deviation, minimum and maximum per machine, over whatever values each window holds."""
+    return _rolling(spark, folder, windows.UP_TO_CURRENT)
+
+
+def rolling_stats_past(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling statistics per machine over the rows before the current one, so that no reading describes itself."""
+    return _rolling(spark, folder, windows.PAST_ONLY)
+
+
+def rolling_stats_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling statistics per machine; 0 unless the window is complete."""
+    return _rolling(spark, folder, windows.COMPLETE_ONLY)
+
+
+def lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier values and the changes since, per machine; null wherever they are undefined."""
+    return _lags(spark, folder, zero_if_undefined=False)
 
 
 def lag_features_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Earlier values and the changes since, per machine; 0 wherever they are undefined."""
-    lagged = windows.with_lags(_sensor_series(spark, folder, max(windows.LAGS)), SENSORS).to_frame()
-    return _keys_and_features(windows.with_changes(lagged, SENSORS, zero_if_undefined=True))
+    return _lags(spark, folder, zero_if_undefined=True)
+
+
+def label_nearest_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading with its machine's earliest failure in the next 24 hours, and the training target."""
+    return _failure_context(spark, folder, Labels("nearest")).withColumn(TARGET, fails_within())
+
+
+def label_last_logged_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading with that failure of the next 24 hours which was logged last."""
+    return _failure_context(spark, folder, Labels("last_logged"))
+
+
+def failure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading with the days since its machine last failed, and its failures of the last 30 days."""
+    return _failure_context(spark, folder, History(includes_now=True))
 
 
 def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +90,18 @@ def spectral_features(spark: SparkSession, folder: str) -> DataFrame:
     return _keys_and_features(windows.spectral_features(series, SENSORS))
 
 
+def sensor_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The squares of each reading's sensors, and their products and ratios in pairs."""
+    sensors = scrubbed(raw_readings(spark, folder).select(READING_ID, *SENSORS), SENSORS)
+    return sensors.withColumns(powers(SENSORS) | products(SENSORS) | ratios(SENSORS)).drop(*SENSORS)
+
+
+def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar parts of each reading's time, and whether it fell at night or on a weekend."""
+    calendar = calendar_parts(READING_TIME) | off_hours_flags(READING_TIME, INCLUSIVE.night_hours)
+    return raw_readings(spark, folder).withColumns(calendar).select(READING_ID, *calendar)
+
+
 def cyclic_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's hour, weekday, day and month, and the same as sine and cosine pairs."""
     encoded = cyclic_parts(READING_TIME)

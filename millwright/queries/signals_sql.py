@@ -1,14 +1,19 @@
 """The results of the time-series feature queries, in DuckDB SQL."""
 
+from itertools import combinations, permutations
+
 from millwright.functions.times import CYCLE_LENGTHS
 from millwright.operators.windows import LAGS, WINDOW_SIZES
-from millwright.queries.inputs_sql import IN_SERIES, READINGS, each, query
+from millwright.queries.inputs_sql import FAILURES, IN_SERIES, READINGS, SCRUBBED, each, hours_between, query
+from millwright.schemas import SENSORS
 
 KEYS = "reading_id, equipment_id, reading_time"
 
 CALENDAR = """hour(reading_time)::INT AS hour, (isodow(reading_time) - 1)::INT AS day_of_week,
     day(reading_time)::INT AS day_of_month, month(reading_time)::INT AS month"""
 
+_RATIOS = {"div": "{a} / (nullif({b}, 0) + 1e-6)", "over": "coalesce({a} / (nullif({b}, 0) + 1e-9), 0)"}
+
 
 def over_rows(count: int, skipped: int = 0) -> str:
     return f"OVER ({IN_SERIES} ROWS BETWEEN {count - 1 + skipped} PRECEDING AND {skipped} PRECEDING)"
@@ -39,6 +44,41 @@ def lagged(template: str = "{value}") -> str:
     return ", ".join(each(block(k)) for k in LAGS)
 
 
+def calendar(night: str) -> str:
+    return f"""{CALENDAR}, quarter(reading_time)::INT AS quarter, year(reading_time)::INT AS year,
+        ({night})::INT AS is_night, (day_of_week >= 5)::INT AS is_weekend"""
+
+
+def interactions(ratio: str) -> str:
+    products = [f"{a} * {b} AS {a}_x_{b}" for a, b in combinations(SENSORS, 2)]
+    ratios = [f"{_RATIOS[ratio].format(a=a, b=b)} AS {a}_{ratio}_{b}" for a, b in permutations(SENSORS, 2)]
+    return ", ".join(products + ratios)
+
+
+def labels(readings: str, failures: str, preference: str) -> str:
+    """A subquery: per reading, the labels from the preferred failure of the next 24 hours."""
+    return f"""(
+        SELECT reading_id, (log_no IS NOT NULL)::INT AS failure_soon, log_no,
+            {hours_between("reading_time", "failure_timestamp")} AS time_to_failure, failure_type AS next_failure_type
+        FROM {readings} r LEFT JOIN {failures} f ON r.equipment_id = f.equipment_id
+            AND failure_timestamp BETWEEN reading_time AND reading_time + INTERVAL 24 HOUR
+        QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY {preference}) = 1)"""
+
+
+def history(readings: str, failures: str, includes_now: bool) -> str:
+    """A subquery: per reading, the days since the last failure and the failures of the last 30 days."""
+    before, after = ("<=", ">") if includes_now else ("<", ">=")
+    return f"""(
+        SELECT reading_id, {hours_between("max(failure_timestamp)", "reading_time")} / 24 AS days_since_last_failure,
+            count(*) FILTER (failure_timestamp {after} reading_time - INTERVAL 30 DAY) AS failures_count_last_30days
+        FROM {readings} r LEFT JOIN {failures} f
+            ON r.equipment_id = f.equipment_id AND failure_timestamp {before} reading_time
+        GROUP BY reading_id, reading_time)"""
+
+
+NEAREST, LAST_LOGGED = "failure_timestamp, log_no", "log_no DESC"
+EARLY_NIGHT, LATE_NIGHT = "hour >= 18 OR hour < 6", "hour >= 20 OR hour <= 6"
+
 _RECENT = over_rows(20)
 
 TRAILING_ZSCORE = f"""CASE WHEN count(@) {_RECENT} = 20 AND min(@) {_RECENT} < max(@) {_RECENT}
@@ -50,10 +90,44 @@ ANOMALIES = f"""{each(_ANOMALY)}, coalesce(({each("@_anomaly", joint=" + ")}) /
 
 _IF_COMPLETE = "CASE WHEN count(@) {frame} = {size} THEN {value} ELSE 0 END"
 
+ROLLING_STATS = query(READINGS, f"SELECT {KEYS}, {rolling()} FROM readings")
+
+ROLLING_STATS_PAST = query(READINGS, f"SELECT {KEYS}, {rolling(skipped=1)} FROM readings")
+
 ROLLING_STATS_FULL = query(READINGS, f"SELECT {KEYS}, {rolling(_IF_COMPLETE)} FROM readings")
 
+LAG_FEATURES = query(READINGS, f"SELECT {KEYS}, {lagged()} FROM readings")
+
 LAG_FEATURES_FILLED = query(READINGS, f"SELECT {KEYS}, {lagged('coalesce({value}, 0)')} FROM readings")
 
+_LABELLED = f"{KEYS}, failure_soon, time_to_failure, next_failure_type, log_no AS next_failure_log_no"
+
+LABEL_NEAREST_FAILURE = query(
+    READINGS,
+    FAILURES,
+    f"""SELECT {_LABELLED}, coalesce(time_to_failure > 0, false)::INT AS failure_within_24h
+    FROM readings JOIN {labels("readings", "failures", NEAREST)} USING (reading_id)""",
+)
+
+LABEL_LAST_LOGGED_FAILURE = query(
+    READINGS,
+    FAILURES,
+    f"SELECT {_LABELLED} FROM readings JOIN {labels('readings', 'failures', LAST_LOGGED)} USING (reading_id)",
+)
+
+FAILURE_HISTORY = query(
+    READINGS,
+    FAILURES,
+    f"""SELECT {KEYS}, days_since_last_failure, failures_count_last_30days
+    FROM readings JOIN {history("readings", "failures", includes_now=True)} USING (reading_id)""",
+)
+
+SENSOR_INTERACTIONS = query(
+    SCRUBBED, f"SELECT reading_id, {each('@ * @ AS @_power_2')}, {interactions('div')} FROM scrubbed"
+)
+
+CALENDAR_FEATURES = f"SELECT reading_id, {calendar(LATE_NIGHT)} FROM sensor_readings"
+
 ANOMALY_SCORES = query(READINGS, f"SELECT {KEYS}, {ANOMALIES} FROM readings")
 
 _ON_CIRCLES = ", ".join(

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import inspect
+import io
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millwright.operators.frames import small_frame
@@ -34,6 +41,72 @@ def frame_of(spark: SparkSession, schema: str, records: Sequence[Mapping]) -> Da
     return small_frame(spark, [[record.get(name) for name in names] for record in records], schema)
 
 
+def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Write standard tables from dicts, and return their folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, records in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
+        pq.write_table(pa.Table.from_pylist(list(records), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def queries_in(module: ModuleType) -> list[Callable]:
+    """The module's public functions from a session and a data folder to a DataFrame."""
+    shape = {"spark": "SparkSession", "folder": "str", "return": "DataFrame"}
+    own = [each for name, each in vars(module).items() if inspect.getmodule(each) is module and name[0] != "_"]
+    return [each for each in own if getattr(each, "__annotations__", None) == shape]
+
+
+def run_queries(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> dict[Callable, Future[pa.Table]]:
+    """Run queries side by side. An error surfaces when that query's result is asked for."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda query=query: query(spark, folder).toArrow()) for query in queries}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
+def ks_statistic(old: Sequence[float], new: Sequence[float]) -> float:
+    steps = np.r_[old, new]
+    before, after = (np.searchsorted(np.sort(side), steps, "right") / len(side) for side in (old, new))
+    return float(np.abs(before - after).max())
+
+
+def principal_axes_of(rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading axes, each with its largest loading positive, and their variances."""
+    _, lengths, axes = np.linalg.svd(rows - rows.mean(axis=0), full_matrices=False)
+    signed = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:count]]
+    return np.array(signed), lengths[:count] ** 2 / (len(rows) - 1)
+
+
 def values(frame: DataFrame, name: str, order: str = "reading_id") -> list:
     return [row[name] for row in sorted(frame.collect(), key=lambda row: row[order])]
 
