@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from threading import Lock
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.values import column
+from millwright.operators.correlation import mean_and_covariance
+from millwright.operators.matrices import map_vectors
 from millwright.operators.oversampling import Oversampling, class_counts, minority_label
 from millwright.operators.training_data import aligned_features
 from millwright.schemas import LABEL
@@ -24,6 +29,11 @@ _MAX_TASK_VALUES = 16_000_000
 # Tells Spark ML that there are two classes, which saves it a pass over the data.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Relative to the largest variance, anything below this is rounding noise along a constant direction.
+_NEGLIGIBLE_VARIANCE = 1e-14
+
+_PACKED = "_packed"
+
 
 class TooFewExamples(ValueError):
     """A class is too rare for the requested fit."""
@@ -42,6 +52,7 @@ class Examples:
     rows: DataFrame
     features: Sequence[str]
     counts: Mapping[int, int]
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, matrix: DataFrame, row_id: str, features: Sequence[str]) -> Examples:
@@ -64,7 +75,28 @@ class Examples:
         busy = min(parallelism(self.rows.sparkSession), math.ceil(values * visits / _MIN_TASK_VALUES))
         tasks = max(1, busy, math.ceil(values / _MAX_TASK_VALUES))
         arranged = self.rows.repartition(tasks, "id").sortWithinPartitions("id")
-        return Examples(checkpoint(arranged), self.features, self.counts)
+        return Examples(arranged, self.features, self.counts).checkpointed()
+
+    def checkpointed(self) -> Examples:
+        """Converting to Spark ML's vectors is slow and converting back is not, so that is the form to store."""
+        packed = checkpoint(self.rows.withColumn(_PACKED, self._packed()).drop("vector"))
+        return Examples(packed.withColumn("vector", vector_to_array(_PACKED)), self.features, self.counts)
+
+    def mapped(self, vector: Column, features: Sequence[str]) -> Examples:
+        """The same rows with other features."""
+        return Examples(self.rows.select("id", LABEL, vector.alias("vector")), features, self.counts)
+
+    def decorrelated(self) -> tuple[Examples, np.ndarray]:
+        """The examples turned onto their principal axes, and those axes. Concurrent fits share the result."""
+        with self._lock:
+            return self._decorrelated
+
+    @cached_property
+    def _decorrelated(self) -> tuple[Examples, np.ndarray]:
+        variances, axes = np.linalg.eigh(mean_and_covariance(self.rows, F.col("vector"), len(self.features))[1])
+        axes = axes[:, variances >= _NEGLIGIBLE_VARIANCE * variances.max()]
+        turned = map_vectors(F.col("vector"), lambda rows: rows @ axes)
+        return self.mapped(turned, [f"axis_{no}" for no in range(axes.shape[1])]).checkpointed(), axes
 
     def enlarged(self, oversampling: Oversampling | None) -> Examples:
         """With synthetic minority rows, which get negative ids; unchanged if none can or need be added."""
@@ -88,7 +120,10 @@ class Examples:
         """Columns ``features``, ``label`` and ``weight``."""
         weight = F.when(F.col(LABEL) == 1, weights[1]).otherwise(weights[0]) if weights else F.lit(1.0)
         return self.rows.select(
-            array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": len(self.features)}}),
+            self._packed().alias("features", metadata={"ml_attr": {"num_attrs": len(self.features)}}),
             F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY),
             weight.alias("weight"),
         )
+
+    def _packed(self) -> Column:
+        return F.col(_PACKED) if _PACKED in self.rows.columns else array_to_vector("vector")

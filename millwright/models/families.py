@@ -26,25 +26,32 @@ MAX_ITERATIONS = 3000
 MAX_TREE_DEPTH = 30
 # Keeps the calibration finite when the margins separate the classes completely.
 _CALIBRATION_PENALTY = 1e-6
+# Linear fits on so few features converge quickly as they are.
+_MAX_UNTURNED_FEATURES = 16
 
 
-def _penalty(examples: Examples, cost: float) -> dict[str, Any]:
-    """Spark's form of ``|w|^2 / 2 + C * sum(weight * loss)`` on unscaled features, for weights that average 1."""
-    return {"regParam": 1 / (cost * examples.size), "standardization": False, "weightCol": "weight"}
+def _fit_linear(learner: LogisticRegression | LinearSVC, examples: Examples, cost: float) -> LinearModel:
+    """Minimise ``|w|^2 / 2 + cost * sum(weight * loss)`` over the unscaled features, with balanced weights.
 
+    On hundreds of overlapping features the solvers need about a thousand passes over the data. Turning the
+    features onto their principal axes changes neither the loss nor the penalty, and leaves a few dozen.
+    """
+    width = len(examples.features)
+    turned, axes = examples.decorrelated() if width > _MAX_UNTURNED_FEATURES else (examples, np.eye(width))
+    learner.setParams(regParam=1 / (cost * examples.size), standardization=False, weightCol="weight")
+    fitted = learner.fit(turned.for_spark_ml(examples.balanced_weights()))
+    return LinearModel(examples.features, (axes @ fitted.coefficients.toArray()).tolist(), fitted.intercept, None)
 
-def logistic_regression(examples: Examples, seed: int, C: float = 1.0, tolerance: float = 1e-8) -> Model:
-    learner = LogisticRegression(maxIter=MAX_ITERATIONS, tol=tolerance, **_penalty(examples, C))
-    fitted = learner.fit(examples.for_spark_ml(examples.balanced_weights()))
-    return LinearModel(examples.features, fitted.coefficients.toArray().tolist(), fitted.intercept, LOG_ODDS)
+
+def logistic_regression(examples: Examples, seed: int, C: float = 1.0, tolerance: float = 1e-7) -> Model:
+    model = _fit_linear(LogisticRegression(maxIter=MAX_ITERATIONS, tol=tolerance), examples, C)
+    return replace(model, calibration=LOG_ODDS)
 
 
 def linear_svm(examples: Examples, seed: int, C: float = 1.0, tolerance: float = 1e-4, iterations: int = 100) -> Model:
     """Margins become probabilities through a logistic curve fitted on the same rows (Platt, 1999)."""
-    learner = LinearSVC(maxIter=iterations, tol=tolerance, **_penalty(examples, C))
-    fitted = learner.fit(examples.for_spark_ml(examples.balanced_weights()))
-    model = LinearModel(examples.features, fitted.coefficients.toArray().tolist(), fitted.intercept, None)
-    margins = Examples(examples.rows.withColumn("vector", F.array(model.margin("vector"))), ["margin"], examples.counts)
+    model = _fit_linear(LinearSVC(maxIter=iterations, tol=tolerance), examples, C)
+    margins = examples.mapped(F.array(model.margin("vector")), ["margin"])
     curve = LogisticRegression(regParam=_CALIBRATION_PENALTY).fit(margins.for_spark_ml())
     return replace(model, calibration=Calibration(float(curve.coefficients[0]), curve.intercept))
 
@@ -55,8 +62,7 @@ def kernel_svm(examples: Examples, seed: int, C: float = 1.0, waves: int = 128,
     spread = examples.for_spark_ml().select(Summarizer.std(F.col("features"))).first()[0].toArray()
     per_unit = np.divide(math.sqrt(2 / width), spread, out=np.zeros(width), where=spread > 0)
     mapping = FourierMap(random.normal(size=(waves, width)) * per_unit, random.uniform(0, 2 * math.pi, waves))
-    mapped = examples.rows.withColumn("vector", mapping.apply("vector"))
-    lifted = Examples(mapped, [f"wave_{no}" for no in range(waves)], examples.counts).stored()
+    lifted = examples.mapped(mapping.apply("vector"), [f"wave_{no}" for no in range(waves)]).checkpointed()
     return KernelModel(examples.features, mapping, linear_svm(lifted, seed, C, iterations=iterations))
 
 

@@ -145,18 +145,32 @@ class NodeTableModel(Model):
     intercept: float
 
     def score(self, frame: DataFrame, vector: str) -> DataFrame:
-        def walk(tree: Mapping[int, TreeNode], node_no: int) -> str:
+        """Walk whole batches down each tree. As one SQL expression, hundreds of branches would run interpreted."""
+        trees = [self._arrays(tree) for tree in self.trees]
+
+        def total_yield(rows: np.ndarray) -> np.ndarray:
+            total, every_row = np.zeros(len(rows)), np.arange(len(rows))
+            for depth, feature, split_value, below, otherwise, leaf_value in trees:
+                at = np.zeros(len(rows), dtype=np.int64)
+                for _ in range(depth):
+                    at = np.where(rows[every_row, feature[at]] < split_value[at], below[at], otherwise[at])
+                total += leaf_value[at]
+            return total[:, None]
+
+        return frame.withColumn(PROBABILITY, logistic(map_vectors(F.col(vector), total_yield)[0] + self.intercept))
+
+    def _arrays(self, tree: Mapping[int, TreeNode]) -> tuple:
+        """The tree's depth, and its reachable nodes as parallel arrays in which a leaf leads back to itself."""
+        reached, nodes = [1], []
+        for at, node_no in enumerate(reached):
             node = tree.get(node_no, TreeNode(None, None, 0.0))
             if node.feature is None:
-                return number(node.leaf_value)
-            if node.split_value is None:
-                return walk(tree, 2 * node_no + 1)
-            is_below = f"{vector}[{self.features.index(node.feature)}] < {number(node.split_value)}"
-            return f"if({is_below}, {walk(tree, 2 * node_no)}, {walk(tree, 2 * node_no + 1)})"
-
-        # Summing an array keeps hundreds of branches out of one generated method, which the JVM would not compile.
-        yields = F.expr(f"array({', '.join(['0D', *(walk(tree, 1) for tree in self.trees)])})")
-        return frame.withColumn(PROBABILITY, logistic(F.aggregate(yields, F.lit(self.intercept), lambda a, b: a + b)))
+                nodes.append((0, 0.0, at, at, node.leaf_value))
+                continue
+            split_value = -math.inf if node.split_value is None else node.split_value
+            nodes.append((self.features.index(node.feature), split_value, len(reached), len(reached) + 1, 0.0))
+            reached += [2 * node_no, 2 * node_no + 1]
+        return reached[-1].bit_length() - 1, *map(np.array, zip(*nodes))
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

@@ -41,8 +41,19 @@ def pair_moments(frame: DataFrame, vector: Column) -> DataFrame:
         for s, t in ("aa", "bb", "ab")
     ]
     means = [F.first(f"centre_{s}").alias(f"mean_{s}") for s in "ab"]
+    extremes = [F.min("low_a").alias("low_a"), F.max("high_a").alias("high_a")]
     pair_count = F.sum(rows).cast("bigint").alias("pair_count")
-    return per_task.withColumns(centres).groupBy("a", "b").agg(pair_count, *means, *products)
+    return per_task.withColumns(centres).groupBy("a", "b").agg(pair_count, *means, *products, *extremes)
+
+
+def mean_and_covariance(frame: DataFrame, vector: Column, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the sample covariance matrix of arrays without missing values; zeros if there are no rows."""
+    pairs = pair_moments(frame, vector).toArrow().to_pandas()
+    means, covariance = np.zeros(width), np.zeros((width, width))
+    a, b = pairs["a"], pairs["b"]
+    means[a] = pairs["mean_a"]
+    covariance[a, b] = covariance[b, a] = pairs["ab"] / np.maximum(pairs["pair_count"] - 1, 1)
+    return means, covariance
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

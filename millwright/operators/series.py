@@ -111,7 +111,7 @@ class Series:
         tasks = max(1, min(parallelism(spark), math.ceil(row_count / least_rows)))
         piece_rows = max(least_rows, history + 1, math.ceil(row_count / min(MAX_PIECES, PIECES_PER_TASK * tasks)))
 
-        cuts = _Cuts.sample(frame, keys, order, history, piece_rows) if row_count > piece_rows else None
+        cuts = _Cuts.sample(frame, keys, order, history, row_count / tasks, piece_rows) if tasks > 1 else None
         if cuts is None:
             whole = frame.withColumns({_PIECE: F.lit(0), _HOME_PIECE: F.lit(0)})
             return cls(whole.repartition(tasks, *keys) if keys else whole.repartition(1), keys, order, history, None)
@@ -212,7 +212,7 @@ class _Cuts:
     """Where each further piece of a long group starts, and where its history starts, as a sorted array literal."""
 
     source: DataFrame
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     place: Column
     array: Column
     count: int
@@ -220,22 +220,26 @@ class _Cuts:
 
     @classmethod
     def sample(
-        cls, frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], history: int, piece_rows: int
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], history: int, task_rows: float, piece_rows: int
     ) -> _Cuts | None:
+        """Cut the groups that are longer than one task's share of the rows."""
         place = F.struct((F.struct(*keys) if keys else F.lit(0)).alias("group"), F.struct(*order).alias("order"))
         stride = min(piece_rows, max(_MIN_SAMPLED_ROWS, _SAMPLED_ROWS_PER_HISTORY_ROW * history))
-        sampled = frame.sample(stride / piece_rows, seed=0).select(place.alias("start"), _IS_MARKER)
+        share = stride / piece_rows
+        sampled = frame.sample(share, seed=0).select(place.alias("start"), _IS_MARKER)
 
         # Going back ``history`` sampled rows passes at least as many real rows.
-        alike = f"(PARTITION BY start.group, {_IS_MARKER} ORDER BY start.order)"
+        alike = f"PARTITION BY start.group, {_IS_MARKER}"
+        is_long = f"count(*) OVER ({alike}) >= {round(task_rows * share)}"
         cuts = sampled.selectExpr(
             "start",
-            f"if({_IS_MARKER}, null, lag(start, {history}) OVER {alike}) AS history_start",
+            f"if({_IS_MARKER}, null, lag(start, {history}) OVER ({alike} ORDER BY start.order)) AS history_start",
             "xxhash64(start.group) AS group_hash",
-            f"row_number() OVER {alike} % {stride} = 0 AS is_cut",
+            f"row_number() OVER ({alike} ORDER BY start.order) % {stride} = 0 AND {is_long} AS is_cut",
         ).where("is_cut")
-        listed = F.to_json(F.expr("sort_array(collect_list(struct(*)))"), MICROSECOND_TIMES)
-        found = json.loads(cuts.agg(listed).first()[0])
+        # There is about one cut per piece. The limit is never reached; it only spares the sort a shuffle.
+        listed = cuts.orderBy("start").limit(4 * MAX_PIECES).select(F.to_json(F.struct("*"), MICROSECOND_TIMES))
+        found = [json.loads(text) for (text,) in listed.collect()]
         if not found:
             return None
         _lend_history_to_marker_cuts(found)

@@ -50,20 +50,22 @@ def split_at_random(
     """Hold out the given share of each stratum, to the nearest row."""
     share = _checked(test_share)
     drawn = frame.withColumn("_draw", seeded_uniform(seed, row_id))
-    placed = _placed(drawn, [stratify_by] if stratify_by else [], ["_draw", row_id])
+    series = Series.of(drawn, [stratify_by] if stratify_by else [], ["_draw", row_id])
+    placed = series.accumulate(_position=running_sum(F.lit(1)), _rows=running_sum(F.lit(1), "all")).to_frame()
     held_out = (2 * F.col("_position") - 1) * share.denominator <= 2 * F.col("_rows") * share.numerator
     return placed.withColumn(SPLIT, F.when(held_out, TEST).otherwise(TRAIN)).drop("_draw", "_position", "_rows")
 
 
 def with_folds(frame: DataFrame, row_id: str, folds: int) -> DataFrame:
-    """Add ``fold_no``, from 1: each label's rows, in id order, are divided into runs of equal length."""
-    fold_no = F.expr(f"int((_position - 1) * {folds} div _rows + 1)")
-    return _placed(frame, [LABEL], [row_id]).withColumn("fold_no", fold_no).drop("_position", "_rows")
+    """Add ``fold_no``, from 1: the rows of label 0 and of label 1, in id order, form runs of equal length."""
+    ids = {f"label_{label}": F.when(F.col(LABEL) == label, column(row_id)) for label in (0, 1)}
 
+    def fold_starts(rows: int) -> list[int]:
+        return [start for no in range(1, folds) if (start := math.ceil(Fraction(no * rows, folds))) < rows]
 
-def _placed(frame: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    one = F.lit(1)
-    return Series.of(frame, keys, order).accumulate(_position=running_sum(one), _rows=running_sum(one, "all")).to_frame()
+    found = select_ranks(frame.withColumns(ids).select(*ids), fold_starts)
+    passed = (ids[name] >= each.value(start) for name, each in found.items() for start in fold_starts(each.count))
+    return frame.withColumn("fold_no", sum((F.when(is_passed, 1).otherwise(0) for is_passed in passed), F.lit(1)))
 
 
 def side(frame: DataFrame, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Features from the rows just before each reading. Windows count rows, not time.
 
-All functions expect missing values to be null. Lags and z-scores are plain window functions. Rolling
-statistics and spectra run as NumPy over Arrow batches of the sorted pieces: Spark has no Fourier
-transform, and it folds every sliding frame anew for each row, which is slow for dozens of frames.
+All functions expect missing values to be null. Lags are plain window functions. Sliding windows run as
+NumPy over Arrow batches of the sorted pieces: Spark has no Fourier transform, and it folds every sliding
+frame anew for each row, which costs several times more than the trip to Python.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -74,16 +74,9 @@ def with_changes(
     return frame.selectExpr(*kept, *(template.format(formula, quoted(name)) for name, formula in features.items()))
 
 
-def trailing_zscores(series: Series, names: Sequence[str], size: int = ANOMALY_WINDOW) -> dict[str, Column]:
-    """Per column, the absolute z-score within its last ``size`` values; null unless all are there and differ."""
-    series.require_history(size - 1)
-    recent = series.window.rowsBetween(1 - size, Window.currentRow)
-
-    def zscore(value: Column) -> Column:
-        distance = F.abs(value - F.sum(value).over(recent) / size)
-        return F.when(F.count(value).over(recent) == size, F.try_divide(distance, F.stddev_samp(value).over(recent)))
-
-    return {name: zscore(column(name)) for name in names}
+def trailing_zscores(series: Series, names: Sequence[str], size: int = ANOMALY_WINDOW) -> DataFrame:
+    """Add ``<name>_zscore``, absolute and within the last ``size`` values; null unless all are there and differ."""
+    return _with_trailing_features(series, names, size - 1, [["zscore"]], _zscore)
 
 
 def anomaly_scores(series: Series, names: Sequence[str], size: int = ANOMALY_WINDOW) -> DataFrame:
@@ -93,13 +86,14 @@ def anomaly_scores(series: Series, names: Sequence[str], size: int = ANOMALY_WIN
     """
     # A piece of a cut series carries a full history, so only an uncut series can be too short.
     whole_piece = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    long_enough = F.count(F.lit(1)).over(whole_piece) >= size
-    scores = {
-        f"{name}_anomaly": F.when(long_enough, or_zero(score))
-        for name, score in trailing_zscores(series, names, size).items()
-    }
-    mean_score = reduce(operator.add, map(column, scores)) / len(scores)
-    return series.with_columns(scores).to_frame().withColumn("anomaly_score", or_zero(mean_score))
+    series = series.with_columns({"_long_enough": F.count(F.lit(1)).over(whole_piece) >= size})
+    scores = {f"{name}_anomaly": F.when(F.col("_long_enough"), or_zero(f"{name}_zscore")) for name in names}
+    return (
+        trailing_zscores(series, names, size)
+        .withColumns(scores)
+        .withColumn("anomaly_score", or_zero(reduce(operator.add, map(column, scores)) / len(scores)))
+        .drop("_long_enough", *(f"{name}_zscore" for name in names))
+    )
 
 
 def rolling_statistics(
@@ -142,6 +136,13 @@ def _rolling(
     return features
 
 
+def _zscore(lagged: np.ndarray, rows_before: np.ndarray) -> list[np.ndarray]:
+    offsets = lagged - lagged[0]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        zscore = np.abs(offsets.mean(axis=0)) / offsets.std(axis=0, ddof=1)
+    return [np.where(rows_before >= len(lagged) - 1, zscore, np.nan)]
+
+
 def _spectrum(lagged: np.ndarray, rows_before: np.ndarray) -> list[np.ndarray]:
     size = len(lagged) - 1
     magnitudes = np.abs(np.fft.rfft(lagged[1:], axis=0))

@@ -16,6 +16,10 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes building wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has hundreds of stages. With the default of 100 entries their code is compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method, so for wide rows Spark's unfused operators are faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.operators.frames import small_frame, stack
+from millwright.operators.frames import join_null_safe, small_frame, stack
 from millwright.sources.files import finished_folders, write_parquet
 
 BATCH = "batch"
+_SNAPSHOT = "snapshot"
 _REMOVED = "_removed"
 
 
@@ -56,31 +57,35 @@ class BatchTable:
 
     def log(self, before: int | None = None) -> DataFrame:
         """Every row written, replaced or not, with the number of its ``batch``."""
-        return self._entries(before).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+        return stack(self._parts(before)).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        entries = self._entries(before)
-        if self.key:
+        parts = self._parts(before)
+        if self.key and len(parts) > 1:
+            # The base is usually far larger than the changes, and then needs no shuffle.
+            base, changes = parts
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-            entries = entries.withColumn("_age", age).where("_age = 1")
-        return entries.where(F.col(_REMOVED).isNull()).drop(BATCH, _REMOVED, "_age")
+            untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
+            parts = [untouched, changes.withColumn("_age", age).where("_age = 1").drop("_age")]
+        return stack(parts).where(F.col(_REMOVED).isNull()).drop(BATCH, _REMOVED)
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, from which later reads start."""
         last = self.next_batch() - 1
-        if last >= 0 and last not in self._finished("snapshot"):
-            write_parquet(self.read(), f"{self.path}/snapshot={last}")
-
-    def _entries(self, before: int | None) -> DataFrame:
-        def visible(kind: str) -> list[int]:
-            return [no for no in self._finished(kind) if before is None or no < before]
-
-        snapshot = visible("snapshot")[-1:]
-        parts = {"snapshot": snapshot, BATCH: [no for no in visible(BATCH) if [no] > snapshot]}
-        if not any(parts.values()):
-            return small_frame(self.spark, [], self._layout().add(BATCH, "long"))
-        return stack(self._read(kind, numbers) for kind, numbers in parts.items() if numbers)
+        if last >= 0 and last not in self._finished(_SNAPSHOT):
+            write_parquet(self.read(), f"{self.path}/{_SNAPSHOT}={last}")
+
+    def _parts(self, before: int | None) -> list[DataFrame]:
+        """The base, which is the last snapshot or else the first batch, and any batches after it."""
+        snapshots, batches = (
+            [no for no in self._finished(kind) if before is None or no < before] for kind in (_SNAPSHOT, BATCH)
+        )
+        if not snapshots and not batches:
+            return [small_frame(self.spark, [], self._layout().add(BATCH, "long"))]
+        kind, base = (_SNAPSHOT, snapshots[-1]) if snapshots else (BATCH, batches[0])
+        later = [no for no in batches if no > base]
+        return [self._read(kind, [base]), *([self._read(BATCH, later)] if later else [])]
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self._layout().add(kind, "long")).option("basePath", self.path)

@@ -84,11 +84,11 @@ class AnomalyAlerts(StreamingJob):
         context = days.select(arrivals.readings(), READING_TIME)
         series = Series.of(context, [MACHINE], SERIES_ORDER, history=self.window - 1)
         per_sensor = (
-            F.struct(F.lit(name).alias("sensor"), F.col(name).alias("sensor_value"), zscore.alias("zscore"))
-            for name, zscore in trailing_zscores(series, SENSORS, self.window).items()
+            F.expr(f"struct('{name}' AS sensor, {name} AS sensor_value, {name}_zscore AS zscore)") for name in SENSORS
         )
-        scored = series.with_columns({"sensors": F.array(*per_sensor)}).to_frame().where("stale")
-        raised = materialize(scored.select(*READING_KEYS, F.inline("sensors")).where(F.col("zscore") > self.threshold))
+        scored = trailing_zscores(series, SENSORS, self.window).where("stale")
+        scored = scored.select(*READING_KEYS, F.inline(F.array(*per_sensor)))
+        raised = materialize(scored.where(F.col("zscore") > self.threshold))
         earlier = days.select(self.alerts.log(batch), READING_TIME).where("stale").select(*self.alerts.key)
         self.alerts.write(batch, raised, removed=earlier.subtract(raised.select(*self.alerts.key)))
 

@@ -21,10 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with daylight saving shows up any step that treats wall-clock times as instants.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny jobs run faster without the optimising compiler and with their code cached.
+            # Thousands of tiny jobs run faster without the optimising compiler.
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -13,7 +13,7 @@ from millwright.plans.refresh import FeatureStore
 from millwright.plans.tracking import Baselines, PerformanceHistory
 from millwright.plans.uploads import ReadingStore, load_uploads
 from millwright.schemas import TABLES
-from tests.support import assert_same_table, at, frame_of, values, write_tables
+from tests.support import assert_same_table, at, frame_of, write_tables
 
 SHORT_WINDOWS = replace(PAST_ONLY, window_sizes=[3], lags=[1, 4])
 
