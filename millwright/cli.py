@@ -135,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--families", nargs="+", default=list(FAMILIES), help=f"among {', '.join(FAMILIES)}")
         options.add_argument("--folds", type=int, default=3)
         options.add_argument("--seed", type=int, default=SEED)
-        options.add_argument("--oversample", type=float, metavar="RATIO", help="add synthetic failures up to this ratio")
+        options.add_argument("--oversample", type=float, metavar="RATIO", help="add synthetic failures up to RATIO")
         options.add_argument("--neighbours", type=int, default=Oversampling.neighbours)
         options.add_argument("--search-reach", type=float, default=EXACT, help="below 1, neighbours are approximate")
     return parser

@@ -97,7 +97,8 @@ class Registry:
             "feature_names": list(model.features),
         } | self._store(model, self._files(model_id))
         layout = StructType.fromDDL(_ENTRY)
-        small_frame(self.spark, [[entry.get(name) for name in layout.names]], layout).write.parquet(self._table, "append")
+        listing = small_frame(self.spark, [[entry.get(name) for name in layout.names]], layout)
+        listing.write.parquet(self._table, mode="append")
         return model_id
 
     def find(self, model: int | str, family: str | None = None) -> SavedModel:

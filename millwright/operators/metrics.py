@@ -37,7 +37,8 @@ def confusion_matrix(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.array_union(F.collect_set(actual), F.collect_set(predicted)).alias("classes"),
         F.map_from_entries(F.collect_list(F.struct(F.array(actual, predicted), "row_count"))).alias("counts"),
     )
-    grid = per_group.withColumn("actual_class", F.explode("classes")).withColumn("predicted_class", F.explode("classes"))
+    lines = per_group.withColumn("actual_class", F.explode("classes"))
+    grid = lines.withColumn("predicted_class", F.explode("classes"))
     row_count = or_zero(F.try_element_at("counts", F.array(actual, predicted)))
     return grid.select(*keys, actual, predicted, row_count.alias("row_count"))
 

@@ -111,7 +111,7 @@ class Series:
         tasks = max(1, min(parallelism(spark), math.ceil(row_count / least_rows)))
         piece_rows = max(least_rows, history + 1, math.ceil(row_count / min(MAX_PIECES, PIECES_PER_TASK * tasks)))
 
-        cuts = _Cuts.sample(frame, keys, order, history, row_count / tasks, piece_rows) if tasks > 1 else None
+        cuts = _Cuts.sample(frame, keys, order, history, row_count // tasks, piece_rows) if tasks > 1 else None
         if cuts is None:
             whole = frame.withColumns({_PIECE: F.lit(0), _HOME_PIECE: F.lit(0)})
             return cls(whole.repartition(tasks, *keys) if keys else whole.repartition(1), keys, order, history, None)
@@ -220,7 +220,7 @@ class _Cuts:
 
     @classmethod
     def sample(
-        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], history: int, task_rows: float, piece_rows: int
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], history: int, task_rows: int, piece_rows: int
     ) -> _Cuts | None:
         """Cut the groups that are longer than one task's share of the rows."""
         place = F.struct((F.struct(*keys) if keys else F.lit(0)).alias("group"), F.struct(*order).alias("order"))

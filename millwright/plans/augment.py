@@ -45,7 +45,8 @@ class Augmentation:
         require_columns(readings, READING_KEYS, "the readings to augment")
         sensors = present(readings, SENSORS)
         rules = [rule for rule in (self.labels, self.failure_history) if rule]
-        series = windows.with_lags(failure_timeline(readings, failures, *rules, history=self.rows_back), sensors, self.lags)
+        series = failure_timeline(readings, failures, *rules, history=self.rows_back)
+        series = windows.with_lags(series, sensors, self.lags)
         rolled = windows.rolling_statistics(series.drop(NEXT_LOG_NO), sensors, self.window_sizes, self.rolling)
         calendar = calendar_parts(READING_TIME) | off_hours_flags(READING_TIME, self.night_hours)
         interactions = products(sensors) | ratios(sensors, self.ratio)

@@ -49,11 +49,13 @@ def errors(table: str, keys: str) -> str:
     return f"""(
         SELECT {keys}, count(*) AS sample_size, avg(pow(y_true - y_pred, 2)) AS mse, sqrt(mse) AS rmse,
             avg(abs(y_true - y_pred)) AS mae,
-            CASE WHEN min(y_true) < max(y_true) THEN 1 - mse / var_pop(y_true) WHEN count(*) > 1 THEN (mse = 0)::INT END AS r2
+            CASE WHEN min(y_true) < max(y_true) THEN 1 - mse / var_pop(y_true)
+                 WHEN count(*) > 1 THEN (mse = 0)::INT END AS r2
         FROM {table} WHERE isfinite(y_true) AND isfinite(y_pred) GROUP BY {keys})"""
 
 
-BINARY_COUNTS = """count(*) FILTER (y_true > 0 AND y_pred > 0) AS tp, count(*) FILTER (y_true <= 0 AND y_pred > 0) AS fp,
+BINARY_COUNTS = """
+    count(*) FILTER (y_true > 0 AND y_pred > 0) AS tp, count(*) FILTER (y_true <= 0 AND y_pred > 0) AS fp,
     count(*) FILTER (y_true > 0 AND y_pred <= 0) AS fn, count(*) FILTER (y_true <= 0 AND y_pred <= 0) AS tn"""
 
 POSITIVE_SCORES = """coalesce(tp / nullif(tp + fp, 0), 0) AS positive_precision,
@@ -76,13 +78,15 @@ CLASS_REPORT = query(
     f"""SELECT model_id, class::VARCHAR AS class_name, {each("class_@", MEASURES)}, support FROM scores
     UNION ALL SELECT model_id, 'macro avg', {each("avg(class_@)", MEASURES)}, sum(support)::BIGINT
     FROM scores GROUP BY model_id
-    UNION ALL SELECT model_id, 'weighted avg', {each("sum(class_@ * support) / sum(support)", MEASURES)}, sum(support)::BIGINT
+    UNION ALL SELECT model_id, 'weighted avg', {each("sum(class_@ * support) / sum(support)", MEASURES)},
+        sum(support)::BIGINT
     FROM scores GROUP BY model_id""",
 )
 
 ROC_POINTS = query(
     LOGS,
-    f"kept AS (SELECT * FROM {steps('predictions', 'model_id')} WHERE p > 0 AND n > 0 AND (step_no = 1 OR NOT like_next))",
+    f"""kept AS (
+        SELECT * FROM {steps("predictions", "model_id")} WHERE p > 0 AND n > 0 AND (step_no = 1 OR NOT like_next))""",
     """SELECT model_id, row_number() OVER (PARTITION BY model_id ORDER BY step_no) AS point_no, threshold,
         fp / n AS fpr, tp / p AS tpr
     FROM kept UNION ALL SELECT DISTINCT model_id, 0, 0, 0, 0 FROM kept""",

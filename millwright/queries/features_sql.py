@@ -55,7 +55,8 @@ def _standardised(ratio: str, unscaled: Collection[str] = ()) -> str:
 
 PAST_ONLY_TABLE = _augmented(EARLY_NIGHT, 1, NEAREST, False, "div")
 INCLUSIVE_TABLE = f"{_augmented(LATE_NIGHT, 0, LAST_LOGGED, True, 'over')}, {_standardised('over')}"
-UNLABELLED_TABLE = f"{_augmented(EARLY_NIGHT, 0, NEAREST, False, 'div')}, {_standardised('div', ['is_night', 'is_weekend'])}"
+_FLAGS = ("is_night", "is_weekend")
+UNLABELLED_TABLE = f"{_augmented(EARLY_NIGHT, 0, NEAREST, False, 'div')}, {_standardised('div', _FLAGS)}"
 
 AUGMENT_PAST_ONLY = query(PAST_ONLY_TABLE, f"SELECT {each('@', overview_columns(PAST_ONLY))} FROM augmented")
 
@@ -67,7 +68,8 @@ FEATURE_REPORT = query(
     INCLUSIVE_TABLE,
     f"""timed AS (
         SELECT *, count(*) OVER (PARTITION BY equipment_id) < 20 AS is_short FROM {split_by_time("augmented")})""",
-    """SELECT cutoff_time, count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
+    """SELECT cutoff_time,
+        count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
         count(*) AS total_rows,
         (165 + count(DISTINCT equipment_type) FILTER (split = 'train')
              + count(DISTINCT next_failure_type) FILTER (split = 'train'))::INT AS column_count,
@@ -78,16 +80,18 @@ FEATURE_REPORT = query(
 
 _NUMERIC = [*measures("div"), "failure_soon", "time_to_failure"]
 
+# The added row of nulls counts for no pair, but lists every pair even if there are no readings.
 CORRELATION_MATRIX = query(
     PAST_ONLY_TABLE,
     f"""cells AS MATERIALIZED (
         SELECT reading_id, unnest(range({len(_NUMERIC)})) AS place, unnest([{each("@::DOUBLE", sorted(_NUMERIC))}]) AS x
-        FROM augmented)""",
+        FROM (SELECT * FROM augmented UNION ALL BY NAME SELECT NULL AS reading_id))""",
     """pairs AS (
         SELECT a.place AS place_a, b.place AS place_b, count(a.x + b.x) AS pair_count,
             CASE WHEN min(a.x + 0 * b.x) < max(a.x + 0 * b.x) AND min(b.x + 0 * a.x) < max(b.x + 0 * a.x)
                  THEN corr(a.x, b.x) END AS correlation
-        FROM cells a JOIN cells b ON a.reading_id = b.reading_id AND a.place <= b.place GROUP BY ALL)""",
+        FROM cells a JOIN cells b ON a.reading_id IS NOT DISTINCT FROM b.reading_id AND a.place <= b.place
+        GROUP BY ALL)""",
     f"""SELECT names[place_a + 1] AS feature_a, names[place_b + 1] AS feature_b, pair_count, correlation
     FROM pairs, (SELECT {sorted(_NUMERIC)} AS names)""",
 )
@@ -95,7 +99,8 @@ CORRELATION_MATRIX = query(
 TOP_TARGET_CORRELATIONS = query(
     INCLUSIVE_TABLE,
     f"""coefficients AS (
-        SELECT unnest({measures("over")}) AS feature, unnest([{each("corr(@, failure_soon)", measures("over"))}]) AS correlation
+        SELECT unnest({measures("over")}) AS feature,
+            unnest([{each("corr(@, failure_soon)", measures("over"))}]) AS correlation
         FROM standardised)""",
     """SELECT (row_number() OVER (ORDER BY correlation DESC, feature))::INT AS ranking, *
     FROM coefficients WHERE isfinite(correlation) QUALIFY ranking <= 20""",

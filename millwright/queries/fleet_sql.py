@@ -14,7 +14,8 @@ PRE_FAILURE_CONTRAST = query(
 FAILURE_WARNING_LEAD_TIME = query(
     CLEANED_TABLES,
     LOGS,
-    f"calls AS (SELECT {MACHINE_NUMBER} AS machine, predicted_at, y_pred FROM predictions WHERE dataset_name = 'production')",
+    f"""calls AS (
+        SELECT {MACHINE_NUMBER} AS machine, predicted_at, y_pred FROM predictions WHERE dataset_name = 'production')""",
     f"""SELECT log_no, equipment_id, failure_timestamp, count(predicted_at) AS prediction_count,
         count(*) FILTER (y_pred > 0) AS warning_count, min(predicted_at) FILTER (y_pred > 0) AS first_warning_at,
         {hours_between("first_warning_at", "failure_timestamp")} AS lead_hours, warning_count > 0 AS warned

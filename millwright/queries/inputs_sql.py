@@ -78,7 +78,8 @@ _QUARTILES = "quantile_cont(@, 0.25) AS @_q1, quantile_cont(@, 0.75) AS @_q3"
 
 def without_outliers(table: str) -> str:
     """Named subqueries that end in ``clean_readings``: the table with its outliers repaired."""
-    return f"""fenced AS (SELECT r.* REPLACE ({each(_FENCED)}) FROM {table} r, (SELECT {each(_QUARTILES)} FROM {table})),
+    return f"""
+    fenced AS (SELECT r.* REPLACE ({each(_FENCED)}) FROM {table} r, (SELECT {each(_QUARTILES)} FROM {table})),
     carried AS (SELECT * REPLACE ({each(f"last_value(@ IGNORE NULLS) OVER ({IN_SERIES}) AS @")}) FROM fenced),
     clean_readings AS (SELECT * REPLACE ({each("coalesce(@, (SELECT median(@) FROM carried)) AS @")}) FROM carried)"""
 

@@ -11,7 +11,8 @@ def ks_tests(pooled: str, keys: str) -> str:
     """A subquery: per group of values ``x`` that are either old or ``is_new``, both counts and the statistic."""
     return f"""(
         SELECT {keys}, old_count, new_count, max(abs(old_share - new_share)) AS statistic
-        FROM (SELECT {keys}, count(*) FILTER (NOT is_new) OVER g AS old_count, count(*) FILTER (is_new) OVER g AS new_count,
+        FROM (SELECT {keys},
+                  count(*) FILTER (NOT is_new) OVER g AS old_count, count(*) FILTER (is_new) OVER g AS new_count,
                   count(*) FILTER (NOT is_new) OVER (g ORDER BY x) / nullif(old_count, 0) AS old_share,
                   count(*) FILTER (is_new) OVER (g ORDER BY x) / nullif(new_count, 0) AS new_share
               FROM {pooled} WINDOW g AS (PARTITION BY {keys}))
@@ -28,7 +29,7 @@ _BOTH_SIDES = """SELECT '@' AS feature, @ AS category, false AS is_new FROM trai
     UNION ALL SELECT '@', @, true FROM scoring_requests"""
 
 _SHARES = f"""shares AS (
-    SELECT *, old_rows / nullif(sum(old_rows) OVER f, 0) AS old_share, new_rows / nullif(sum(new_rows) OVER f, 0) AS new_share
+    SELECT *, {each("@_rows / nullif(sum(@_rows) OVER f, 0) AS @_share", ["old", "new"])}
     FROM (SELECT feature, category, count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
           FROM ({each(_BOTH_SIDES, _TEXTS, " UNION ALL ")}) WHERE category IS NOT NULL GROUP BY ALL)
     WINDOW f AS (PARTITION BY feature))"""
@@ -115,7 +116,8 @@ METRIC_TREND = query(
 def _measured(period: str) -> str:
     """Named subqueries that end in ``measured``: every metric per model and ``period``."""
     return f"""{LOGS},
-    {each(f"@_by_period AS (SELECT *, {period} AS period FROM @ WHERE period IS NOT NULL)", ["predictions", "forecasts"])},
+    predictions_by_period AS (SELECT *, {period} AS period FROM predictions WHERE period IS NOT NULL),
+    forecasts_by_period AS (SELECT *, {period} AS period FROM forecasts WHERE period IS NOT NULL),
     measured AS (
         SELECT model_id, period, unnest({["accuracy", *MEASURES, "auc_roc"]}) AS metric,
             unnest([accuracy, {each("weighted_@", MEASURES)}, auc_roc]) AS current_value

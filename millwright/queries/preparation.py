@@ -106,7 +106,8 @@ def oversample_minority(spark: SparkSession, folder: str) -> DataFrame:
     """The synthetic rows that bring the rarer label of the training rows up to a fifth of the other."""
     examples = _training_examples(spark, folder)
     synthetic = Oversampling().synthesize(examples.rows, examples.counts)
-    return synthetic.withColumns({name: F.col("vector")[at] for at, name in enumerate(examples.features)}).drop("vector")
+    features = {name: F.col("vector")[at] for at, name in enumerate(examples.features)}
+    return synthetic.withColumns(features).drop("vector")
 
 
 def approx_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:

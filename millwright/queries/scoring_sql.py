@@ -16,7 +16,8 @@ _ALARM = "(failure_probability >= 0.5)::INT AS predicted_failure"
 
 def _latest(family: str) -> str:
     return f"""model AS (
-        SELECT * FROM model_registry WHERE model_name = '{family}' ORDER BY saved_at DESC NULLS LAST, model_id DESC LIMIT 1)"""
+        SELECT * FROM model_registry WHERE model_name = '{family}'
+        ORDER BY saved_at DESC NULLS LAST, model_id DESC LIMIT 1)"""
 
 
 _TERMS = """terms AS (
@@ -61,7 +62,8 @@ def _risk_levels(table: str, probability: str) -> str:
 
 
 RISKS = f"""{_latest("logistic_regression")}, {_MARGINS},
-chances AS MATERIALIZED (SELECT * EXCLUDE (margin), 1 / (1 + exp(-margin)) AS failure_probability, {_ALARM} FROM margins),
+chances AS MATERIALIZED (
+    SELECT * EXCLUDE (margin), 1 / (1 + exp(-margin)) AS failure_probability, {_ALARM} FROM margins),
 risks AS {_risk_levels("chances", "failure_probability")}"""
 
 _ENTRANTS = "UNION ALL SELECT *, '@', evaluation.@, NULL FROM model_registry WHERE isfinite(evaluation.@)"
@@ -109,10 +111,12 @@ EVALUATE_SAVED_MODEL = query(
     MATRIX,
     "holdout AS MATERIALIZED (SELECT *, sample_id AS row_no FROM matrix WHERE split = 'test')",
     _walked("holdout", _SAMPLE_VALUE),
-    "judged AS (SELECT model_id, label AS y_true, predicted_failure AS y_pred, failure_probability AS y_prob FROM boosted)",
+    """judged AS (
+        SELECT model_id, label AS y_true, predicted_failure AS y_pred, failure_probability AS y_prob FROM boosted)""",
     f"""SELECT model_id, sample_size, tn, fp, fn, tp, accuracy, {each("weighted_@", MEASURES)}, auc, avg_precision
     FROM (SELECT model_id, {BINARY_COUNTS} FROM judged GROUP BY model_id)
-        JOIN {weighted("judged", "model_id")} USING (model_id) LEFT JOIN {areas("judged", "model_id")} USING (model_id)""",
+        JOIN {weighted("judged", "model_id")} USING (model_id)
+        LEFT JOIN {areas("judged", "model_id")} USING (model_id)""",
 )
 
 RISK_LEVELS_BY_MODEL = query(

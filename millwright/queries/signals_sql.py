@@ -84,7 +84,8 @@ _RECENT = over_rows(20)
 TRAILING_ZSCORE = f"""CASE WHEN count(@) {_RECENT} = 20 AND min(@) {_RECENT} < max(@) {_RECENT}
     THEN abs(@ - avg(@) {_RECENT}) / stddev_samp(@) {_RECENT} END"""
 
-_ANOMALY = f"CASE WHEN count(*) OVER (PARTITION BY equipment_id) >= 20 THEN coalesce({TRAILING_ZSCORE}, 0) END AS @_anomaly"
+_ANOMALY = f"""CASE WHEN count(*) OVER (PARTITION BY equipment_id) >= 20
+    THEN coalesce({TRAILING_ZSCORE}, 0) END AS @_anomaly"""
 
 ANOMALIES = f"""{each(_ANOMALY)}, coalesce(({each("@_anomaly", joint=" + ")}) / 4, 0) AS anomaly_score"""
 

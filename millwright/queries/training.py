@@ -121,7 +121,8 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
         loaded = Registry(spark, models_folder).load(model_id).model
         kept = ["model_name", SAMPLE_ID, LABEL, F.col(PROBABILITY).alias("probability_before")]
         after = loaded.predict(before.select(*kept, *reversed(examples.features)))
-        named = after.withColumns({"feature_names": F.lit(",".join(loaded.features)), "probability_after": F.col(PROBABILITY)})
+        listed = F.lit(",".join(loaded.features))
+        named = after.withColumns({"feature_names": listed, "probability_after": F.col(PROBABILITY)})
         compared.append(named.select(compared[0].columns))
     return stack(compared)
 
@@ -140,7 +141,8 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout as scored by three tuned and saved families, with their settings, scores and the winner."""
     families = ("logistic_regression", "linear_svm", "random_forest")
     plan = TrainingPlan(families=families, grids={"random_forest": {"max_depth": (10, 20)}}, folds=3)
-    return _train(spark, folder, plan).select("model_name", *_SCORED, "settings", "cv_score", "auc", "pr_auc", "is_best")
+    scores = ["settings", "cv_score", "auc", "pr_auc", "is_best"]
+    return _train(spark, folder, plan).select("model_name", *_SCORED, *scores)
 
 
 def train_with_oversampling(spark: SparkSession, folder: str) -> DataFrame:

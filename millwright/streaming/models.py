@@ -114,7 +114,8 @@ class PerformanceMonitor(StreamingJob):
         fresh = self._outcomes.batch(batch).withColumn("prediction_day", day_of("predicted_at"))
         added = binary_counts(confusion_cells(fresh, keys), keys).withColumn("changed", F.lit(True))
         together = added.unionByName(self.metrics.read(batch), allowMissingColumns=True)
-        totals = together.groupBy(keys).agg(*(F.sum(cell).alias(cell) for cell in BINARY_CELLS), F.max("changed").alias("changed"))
+        sums = (F.sum(cell).alias(cell) for cell in BINARY_CELLS)
+        totals = together.groupBy(keys).agg(*sums, F.max("changed").alias("changed"))
         self.metrics.write(batch, totals.where("changed").drop("changed").withColumns(positive_class_scores()))
 
     def result(self) -> DataFrame:

@@ -45,7 +45,8 @@ class ReadingIngestion(StreamingJob):
     @property
     def readings(self) -> BatchTable:
         sensors = ", ".join(f"{name} double" for name in SENSORS)
-        return self.table("readings", f"equipment_id bigint, reading_time timestamp_ntz, equipment_type string, {sensors}")
+        layout = f"equipment_id bigint, reading_time timestamp_ntz, equipment_type string, {sensors}"
+        return self.table("readings", layout)
 
     @property
     def quarantine(self) -> BatchTable:

@@ -42,7 +42,10 @@ def test_text_columns_are_parsed_leniently(spark):
 
 def logged(spark, costs):
     entry = {"equipment_id": "EQ001", "failure_timestamp": at()}
-    rows = [entry | {"log_no": no, "failure_id": str(no), "failure_type": t, "repair_cost": c} for no, (t, c) in enumerate(costs)]
+    rows = [
+        entry | {"log_no": no, "failure_id": str(no), "failure_type": kind, "repair_cost": cost}
+        for no, (kind, cost) in enumerate(costs)
+    ]
     return frame_of(spark, TABLES["failure_logs"], rows)
 
 

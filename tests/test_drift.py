@@ -28,7 +28,8 @@ def old_and_new(spark):
 def test_every_shared_column_gets_the_test_of_its_kind(old_and_new):
     found = {row.feature: row for row in DriftReport.of(*old_and_new).summary.collect()}
     assert set(found) == {"x", "idle", "kind", "text", "gone"}
-    assert (found["x"].statistic, found["x"].median_shift, found["x"].std_shift, found["x"].drifted) == (0.5, 0.8, 0, False)
+    x = found["x"]
+    assert (x.statistic, x.median_shift, x.std_shift, x.drifted) == (0.5, 0.8, 0, False)
     assert (found["idle"].mean_shift, found["idle"].median_shift, found["idle"].std_shift) == (INF, 0, INF)
     assert (found["kind"].statistic, found["kind"].drifted) == (pytest.approx(math.sqrt(0.5)), True)
     assert (found["text"].kind, found["text"].statistic, found["gone"].statistic) == ("mixed", None, None)
@@ -69,10 +70,16 @@ def test_periods_are_tested_against_all_old_values(spark, small_pieces):
 def test_the_screen_stays_within_its_tolerance(spark, monkeypatch, tolerance):
     monkeypatch.setattr(drift_screen, "_BUFFERED_CELLS", 4000)
     monkeypatch.setattr(drift_screen, "_TASKS_PER_MERGE", 2)
-    columns = {"rising": "id", "shifted": "randn(1) + id / 20000", "flag": "int(rand(2) < id / 40000)", "empty": "double(null)"}
+    columns = {
+        "rising": "id",
+        "shifted": "randn(1) + id / 20000",
+        "flag": "int(rand(2) < id / 40000)",
+        "empty": "double(null)",
+    }
     frame = spark.range(0, 30_000, numPartitions=5).selectExpr("id", *(f"{v} AS {name}" for name, v in columns.items()))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 700}):
-        found = drift_screen.screen_for_drift(frame, list(columns), F.col("id") >= 23_000, tolerance=tolerance).collect()
+        is_new = F.col("id") >= 23_000
+        found = drift_screen.screen_for_drift(frame, list(columns), is_new, tolerance=tolerance).collect()
     table = frame.toPandas().astype(float).fillna(0)
     assert len(found) == len(columns)
     for row in found:
@@ -87,7 +94,8 @@ def test_the_screen_has_no_verdict_without_old_rows(spark):
 
 def test_the_sketched_profile_stays_within_its_rank_error(spark, tmp_path):
     folder = write_tables(tmp_path, sensor_readings=plant.readings())
-    table = run_sql(f"SELECT equipment_type, feature, x, {MACHINE_NUMBER} AS machine FROM {cells('sensor_readings')}", folder)
+    measured = f"SELECT equipment_type, feature, x, {MACHINE_NUMBER} AS machine FROM {cells('sensor_readings')}"
+    table = run_sql(measured, folder)
     groups = table.to_pandas().fillna({"equipment_type": "no type"}).groupby(["equipment_type", "feature"])
     found = profiles.approx_sensor_profile(spark, folder).collect()
     assert len(found) == groups.ngroups

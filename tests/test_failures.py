@@ -74,7 +74,10 @@ def test_warnings_count_from_a_day_before_until_just_before_the_failure(spark, s
 
 def test_augmentation_shuffles_the_readings_once_and_joins_nothing(spark):
     readings = spark.range(20_000).selectExpr(
-        "id AS reading_id", "id % 50 AS equipment_id", "timestamp_seconds(id)::timestamp_ntz AS reading_time", "1D AS pressure"
+        "id AS reading_id",
+        "id % 50 AS equipment_id",
+        "timestamp_seconds(id)::timestamp_ntz AS reading_time",
+        "1D AS pressure",
     )
     plan = physical_plan(PAST_ONLY.apply(readings, failures_at(spark, [1])))
     assert plan.count("Exchange") == 1

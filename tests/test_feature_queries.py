@@ -37,7 +37,8 @@ def result(spark, folder):
 
 
 def test_features_are_fitted_on_the_training_period(result, folder):
-    derived = f"SELECT *, {each('@ * @ AS @_power_2')}, {ANOMALIES} FROM {split_by_time('standardised')} ORDER BY reading_id"
+    derived = f"""
+        SELECT *, {each("@ * @ AS @_power_2")}, {ANOMALIES} FROM {split_by_time("standardised")} ORDER BY reading_id"""
     expected = run_sql(query(features_sql.INCLUSIVE_TABLE, derived), folder).to_pandas()
     found, is_train = result(features.build_features).sort_values("reading_id"), expected["split"] == "train"
     assert found["split"].tolist() == expected["split"].tolist()

@@ -30,7 +30,8 @@ def test_only_plain_finite_decimals_are_numbers(spark):
 
 def test_only_real_iso_times_are_times(spark):
     cases = {"2025-03-09": datetime(2025, 3, 9), "2025-03-09T02:30:00.000001": datetime(2025, 3, 9, 2, 30, 0, 1)}
-    cases |= dict.fromkeys(["2025-02-30", "2025-03-09 24:00:00", "2025-3-9", "2025-03-09 10:00", "2025-03-09 10:00:00Z"])
+    cases |= dict.fromkeys(["2025-02-30", "2025-3-9"])
+    cases |= dict.fromkeys(["2025-03-09 24:00:00", "2025-03-09 10:00", "2025-03-09 10:00:00Z"])
     assert apply(spark, parsing.parse_time, "string", cases) == list(cases.values())
 
 

@@ -20,12 +20,14 @@ SHORT_WINDOWS = replace(PAST_ONLY, window_sizes=[3], lags=[1, 4])
 
 def readings_on(spark, *machine_days):
     rows = [(1000 * machine + round(day * 4), machine, at(days=day), day % 7) for machine, day in machine_days]
-    return small_frame(spark, rows, "reading_id bigint, equipment_id bigint, reading_time timestamp_ntz, pressure double")
+    layout = "reading_id bigint, equipment_id bigint, reading_time timestamp_ntz, pressure double"
+    return small_frame(spark, rows, layout)
 
 
 def failures_on(spark, *machine_days):
     rows = [(round(day * 4), machine, at(days=day), "wear") for machine, day in machine_days]
-    return small_frame(spark, rows, "log_no bigint, equipment_id bigint, failure_timestamp timestamp_ntz, failure_type string")
+    layout = "log_no bigint, equipment_id bigint, failure_timestamp timestamp_ntz, failure_type string"
+    return small_frame(spark, rows, layout)
 
 
 def test_late_rows_refresh_exactly_what_they_affect(spark, tmp_path):
@@ -63,7 +65,9 @@ def upload(spark, name, *texts):
 
 
 def test_uploads_can_be_merged_in_any_order_and_twice(spark, tmp_path):
-    stored = [{"reading_id": no, "equipment_id": "MX-1", "reading_time": at(days=no // 2), "pressure": no} for no in range(4)]
+    stored = [
+        {"reading_id": no, "equipment_id": "MX-1", "reading_time": at(days=no // 2), "pressure": no} for no in range(4)
+    ]
     earlier = upload(spark, "a.csv", "2025-01-07,mx1,,,,10,", "2025-01-08,mx1,,,,11,", "2025-01-08,mx1,,,,12,")
     later = upload(spark, "b.csv", "2025-01-07,MX-001,,,,ERR,")
     store = ReadingStore(spark, str(tmp_path))
@@ -84,7 +88,8 @@ def test_malformed_lines_are_quarantined_with_their_text(spark, tmp_path):
 
 
 def predictions(*days):
-    return [{"prediction_id": day, "model_id": 1, "predicted_at": at(5, days=day), "y_true": 1, "y_pred": 0} for day in days]
+    missed = {"model_id": 1, "y_true": 1, "y_pred": 0}
+    return [missed | {"prediction_id": day, "predicted_at": at(5, days=day)} for day in days]
 
 
 def test_tracking_appends_each_day_once(spark, tmp_path):
@@ -106,7 +111,8 @@ def test_regressors_are_tracked_by_their_errors(spark, tmp_path):
     history = PerformanceHistory(spark, str(tmp_path))
     forecast = {"forecast_id": 1, "model_id": 2, "predicted_at": at(), "y_true": 5.0, "y_pred": 8.0}
     history.track_forecasts(frame_of(spark, TABLES["forecast_log"], [forecast, forecast]))
-    trend = weekly_trend(history.read(), small_frame(spark, [(2, "mae", 1.5)], TABLES["metric_baselines"]), "mae").first()
+    baselines = small_frame(spark, [(2, "mae", 1.5)], TABLES["metric_baselines"])
+    trend = weekly_trend(history.read(), baselines, "mae").first()
     assert (trend.record_count, trend.mean_mae, trend.baseline) == (1, 3, 1.5)
 
 

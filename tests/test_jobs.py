@@ -31,7 +31,8 @@ QUICK = TrainingPlan(
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    tables = {"sensor_readings": plant.readings(), "failure_logs": plant.failures(), "training_samples": plant.samples()}
+    tables = {"sensor_readings": plant.readings(), "failure_logs": plant.failures()}
+    tables["training_samples"] = plant.samples()
     return write_tables(tmp_path_factory.mktemp("plant"), **tables)
 
 
@@ -56,7 +57,8 @@ def test_preparation_resumes_where_it_stopped(spark, folder, exports, tmp_path):
     main(["prepare", *exports, str(tmp_path), "--stop-after", "clean"])
     cleaned = file_names(tmp_path / "clean")
     assert not (tmp_path / "augment").exists()
-    assert_same_table(read_table(spark, str(tmp_path / "extract"), "failure_logs"), run_sql("FROM failure_logs", folder))
+    extracted = read_table(spark, str(tmp_path / "extract"), "failure_logs")
+    assert_same_table(extracted, run_sql("FROM failure_logs", folder))
     assert csv_at(tmp_path / "extract/extraction_report.csv")["reading_rows"].item() == len(plant.readings())
     report = csv_at(tmp_path / "clean/cleaning_report.csv").set_index(["table_name", "measure"])
     assert len(csv_at(tmp_path / "clean/clean_readings.csv")) == report["amount"]["readings", "rows_final"]
@@ -66,7 +68,8 @@ def test_preparation_resumes_where_it_stopped(spark, folder, exports, tmp_path):
     assert file_names(tmp_path / "clean") == cleaned
     stored = spark.read.parquet(str(tmp_path / "augment/augmented_readings.parquet"))
     assert len(stored.columns) == 135
-    expected = run_sql(query(features_sql.INCLUSIVE_TABLE, f"SELECT {', '.join(stored.columns)} FROM standardised"), folder)
+    in_stored_order = f"SELECT {', '.join(stored.columns)} FROM standardised"
+    expected = run_sql(query(features_sql.INCLUSIVE_TABLE, in_stored_order), folder)
     assert_same_table(stored, expected)
 
 
@@ -107,7 +110,8 @@ def test_training_holds_out_a_fifth_and_reports_unknown_families(spark, models):
     assert fitted.is_best and fitted.auc > 0.85
     assert fitted.tp + fitted.fp + fitted.fn + fitted.tn == pytest.approx(len(plant.samples()) / 5, abs=1)
     entry = Registry(spark, models).entries().first()
-    assert (entry.feature_names, entry.evaluation.f1, entry.cv_score) == (plant.SAMPLE_FEATURES, fitted.f1, fitted.cv_score)
+    assert entry.feature_names == plant.SAMPLE_FEATURES
+    assert (entry.evaluation.f1, entry.cv_score) == (fitted.f1, fitted.cv_score)
 
 
 def test_training_skips_a_failing_family_and_refuses_an_absent_target(spark, folder, tmp_path):
@@ -122,7 +126,8 @@ def test_training_skips_a_failing_family_and_refuses_an_absent_target(spark, fol
 
 
 def test_a_trained_model_scores_new_files(models, tmp_path, caplog):
-    requests = {"equipment_id": ["cool", "hot"], "temperature": [40, 95], "pressure": ["140", "140"], "oil_level": [70, 70]}
+    requests = {"equipment_id": ["cool", "hot"], "temperature": [40, 95]}
+    requests |= {"pressure": ["140", "140"], "oil_level": [70, 70]}
     (tmp_path / "new.json").write_text(json.dumps(requests | {"humidity": [1, 2]}))
     main(["predict", models, str(tmp_path / "new.json"), str(tmp_path / "out"), "--model", "pr_auc", "--levels", "2"])
     written = csv_at(tmp_path / "out").sort_values("equipment_id")
@@ -140,7 +145,8 @@ def test_nothing_is_written_for_empty_input(spark, models, tmp_path):
 def test_evaluation_writes_every_table(spark, folder, models, tmp_path):
     main(["evaluate", models, f"{folder}/training_samples.parquet", str(tmp_path)])
     tables = {path.stem: spark.read.parquet(str(path)).toPandas() for path in tmp_path.glob("*.parquet")}
-    assert tables["metrics"]["sample_size"].item() == tables["confusion_matrix"]["row_count"].sum() == len(plant.samples())
+    assert tables["metrics"]["sample_size"].item() == len(plant.samples())
+    assert tables["confusion_matrix"]["row_count"].sum() == len(plant.samples())
     curve = tables["roc_curve"].sort_values("point_no")
     assert np.trapezoid(curve["tpr"], curve["fpr"]) == pytest.approx(tables["metrics"]["auc"].item())
     assert (len(tables["class_report"]), tables["precision_recall_curve"]["positive_recall"].max()) == (4, 1)
@@ -155,12 +161,14 @@ def experiment(spark, exports, tmp_path_factory):
 def test_an_experiment_learns_and_records_everything(spark, experiment):
     run, predictions = experiment
     assert roc_auc(predictions["label"], predictions["failure_probability"]) > 0.75
-    assert not [name for name in run.registry.choose().model.features if name.startswith(("next_", "time_to", "failure_"))]
+    features = run.registry.choose().model.features
+    assert not [name for name in features if name.startswith(("next_", "time_to", "failure_"))]
 
     entries = spark.read.parquet(f"{run.folder}/runs.parquet").orderBy("logged_at").collect()
     assert [(entry.run_id, entry.status) for entry in entries] == [(run.run_id, "started"), (run.run_id, "finished")]
     assert json.loads(entries[0].settings)["training"]["folds"] == 2
-    assert [(record.dataset_name, record.sample_size) for record in run.history.read().collect()] == [("test", len(predictions))]
+    [record] = run.history.read().collect()
+    assert (record.dataset_name, record.sample_size) == ("test", len(predictions))
     reports = {path.stem for path in Path(run.path("reports")).glob("*.parquet")}
     assert reports >= {"counts", "correlations", "confusion_matrix", "roc_curve", "feature_importance"}
     [drift] = Path(run.path("reports")).glob("drift_*/report/*.json")
@@ -178,7 +186,8 @@ def test_an_uploaded_reading_scores_like_the_same_stored_reading(spark, experime
     clean = spark.read.parquet(run.path("clean", "clean_readings.parquet")).toPandas()
     alone = clean.drop_duplicates(["equipment_id", "reading_time"], keep=False).merge(predictions)[::3]
     texts = [
-        f'{row.reading_time},EQ{row.equipment_id},"{row.equipment_type or ""}",' + ",".join(repr(row[name]) for name in SENSORS)
+        f'{row.reading_time},EQ{row.equipment_id},"{row.equipment_type or ""}",'
+        + ",".join(repr(row[name]) for name in SENSORS)
         for _, row in alone.iterrows()
     ]
     # The last two lines are made-up gateway noise.

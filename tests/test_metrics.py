@@ -46,7 +46,8 @@ def test_approximate_areas_stay_within_their_tolerances(spark, tmp_path):
         for no, (label, score) in enumerate(zip(labels, scores))
     ]
     rows += [*rows[:50], rows[0] | {"prediction_id": -1, "y_prob": INF}, rows[0] | {"prediction_id": -2, "model_id": 9}]
-    found = evaluation.approx_ranking_metrics(spark, write_tables(tmp_path, prediction_log=rows)).orderBy("model_id").collect()
+    folder = write_tables(tmp_path, prediction_log=rows)
+    found = evaluation.approx_ranking_metrics(spark, folder).orderBy("model_id").collect()
     for row, scores in zip(found, models):
         assert (row.positives, row.negatives) == (labels.sum(), 3000 - labels.sum())
         assert row.auc == pytest.approx(roc_auc(labels, scores), abs=ranking.AUC_TOLERANCE)
@@ -84,7 +85,7 @@ def test_risk_levels(spark, keys, chances, levels, expected):
 
 def test_degradation_knows_which_way_is_worse(spark):
     cases = [("f1", 0.8, 0.7), ("mae", 0.0, 0.1), ("r2", -1.0, -0.5), ("rmse", 2.0, 2.1)]
-    frame = small_frame(spark, [(1, *case) for case in cases], "model_id int, metric string, baseline double, value double")
+    frame = small_frame(spark, cases, "metric string, baseline double, value double").selectExpr("1 AS model_id", "*")
 
     def judge(threshold):
         return performance.against_baselines(frame.drop("baseline"), frame.drop("value"), ["model_id"], threshold)

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from millwright.models.examples import Examples
@@ -74,7 +73,8 @@ def assert_scores_the_holdout(scored, holdout):
     assert scored[["sample_id", "label"]].to_numpy().tolist() == holdout[["sample_id", "label"]].to_numpy().tolist()
     assert scored["failure_probability"].between(0, 1).all()
     assert (scored["predicted_failure"] == (scored["failure_probability"] >= 0.5)).all()
-    assert roc_auc(scored["label"], scored["failure_probability"]) > max(0.85, roc_auc(holdout["label"], holdout["vibration"]))
+    of_vibration = roc_auc(holdout["label"], holdout["vibration"])
+    assert roc_auc(scored["label"], scored["failure_probability"]) > max(0.85, of_vibration)
 
 
 @pytest.mark.parametrize("query", [query for query in queries_in(training) if query.__name__.startswith("fit_")])
@@ -84,7 +84,8 @@ def test_every_family_recovers_the_planted_signal(result, holdout, query):
 
 def test_logistic_regression_reaches_the_exact_minimum(result, train, holdout):
     found = result(training.fit_logistic_regression).sort_values("sample_id")
-    np.testing.assert_allclose(found["failure_probability"], probabilities(holdout, exact_logistic_fit(train, 1)), rtol=1e-3)
+    exact = probabilities(holdout, exact_logistic_fit(train, 1))
+    np.testing.assert_allclose(found["failure_probability"], exact, rtol=1e-3)
 
 
 def test_svm_probabilities_rise_with_the_margin(result):
@@ -105,7 +106,8 @@ def test_grid_search_equals_exact_fits_of_every_fold(result, train):
 
 
 def test_importances_are_shares_for_a_forest_and_coefficients_for_a_linear_model(result, train):
-    found = result(training.feature_importance).sort_values("ranking").set_index(["model_name", "feature"])["importance"]
+    ranked = result(training.feature_importance).sort_values("ranking")
+    found = ranked.set_index(["model_name", "feature"])["importance"]
     forest, linear = found["random_forest"], found["logistic_regression"]
     assert forest.sum() == pytest.approx(1) and set(forest.index[:3]) == {"temperature", "oil_level", "pressure"}
     assert forest.is_monotonic_decreasing and linear.is_monotonic_decreasing
@@ -183,7 +185,7 @@ def test_models_are_chosen_by_id_recency_or_metric(spark, tmp_path):
 
 
 def test_a_model_whose_files_are_gone_is_reported(spark, tmp_path):
-    entry = small_frame(spark, [(7, "kernel_svm", "FourierMap")], "model_id bigint, model_name string, stored_as string")
+    entry = spark.sql("SELECT 7L AS model_id, 'kernel_svm' AS model_name, 'FourierMap' AS stored_as")
     entry.write.parquet(str(tmp_path / "model_registry.parquet"))
     with pytest.raises(UnreadableModel, match="model 7"):
         Registry(spark, str(tmp_path)).load(7)
@@ -204,8 +206,9 @@ def test_gaps_in_stored_weights_and_trees_count_as_zero(spark, tmp_path):
         (3, 1, None, None, NAN),
         (4, 2, None, None, 9.0),
     ]
-    nodes = pd.DataFrame(nodes, columns=["tree_no", "node_no", "feature", "split_value", "leaf_value"]).assign(model_id=2)
-    registry = Registry(spark, write_tables(tmp_path, model_registry=entries, model_tree_nodes=nodes.to_dict("records")))
+    fields = ["tree_no", "node_no", "feature", "split_value", "leaf_value"]
+    nodes = [dict(zip(fields, node), model_id=2) for node in nodes]
+    registry = Registry(spark, write_tables(tmp_path, model_registry=entries, model_tree_nodes=nodes))
     rows = small_frame(spark, [(0.0,), (1.0,)], "x double")
     for model_id, log_odds in {1: [0, 2], 2: [1.5, 1]}.items():
         found = values(registry.load(model_id).model.predict(rows), "failure_probability", "x")

@@ -14,7 +14,8 @@ from tests.support import assert_same_table, run_sql, write_tables
 
 def search(spark, points, k, exact):
     frame = small_frame(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>").repartition(3)
-    return nearest_neighbours(frame, k, reach=EXACT if exact else APPROXIMATE).toPandas().sort_values(["id", "neighbour_no"])
+    found = nearest_neighbours(frame, k, reach=EXACT if exact else APPROXIMATE)
+    return found.toPandas().sort_values(["id", "neighbour_no"])
 
 
 def true_neighbours(points, k):
@@ -42,8 +43,10 @@ def test_the_exact_search_finds_the_same_neighbours_in_the_same_order(spark):
 @pytest.mark.parametrize("points", [awkward_points(), np.random.default_rng(1).normal(size=(5000, 8))])
 def test_the_approximate_search_finds_nearly_all(spark, points):
     found = search(spark, points, 5, exact=False)
-    assert len(found.drop_duplicates(["id", "neighbour_id"]).query("id != neighbour_id")) == len(found) == 5 * len(points)
-    np.testing.assert_allclose(found["distance"], np.linalg.norm(points[found["id"]] - points[found["neighbour_id"]], axis=1))
+    distinct_others = found.drop_duplicates(["id", "neighbour_id"]).query("id != neighbour_id")
+    assert len(distinct_others) == len(found) == 5 * len(points)
+    offsets = points[found["id"]] - points[found["neighbour_id"]]
+    np.testing.assert_allclose(found["distance"], np.linalg.norm(offsets, axis=1))
     assert (found["distance"] <= true_neighbours(points, 5)[1][found["id"], -1]).mean() > 0.95
 
 

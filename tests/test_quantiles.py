@@ -40,7 +40,8 @@ def test_a_column_without_values_has_no_median(spark):
 def test_grouped_quantiles_are_exact(spark, small_pieces):
     groups = dict(zip([None, "a", "b"], awkward_columns(201).values())) | {"lone": np.array([4.0])}
     rows = [(key, x) for key, column in groups.items() for x in column] + [("a", NAN), ("empty", None)]
-    found = dict(quantiles.grouped_quantiles(small_frame(spark, rows, "k string, x double"), ["k"], "x", SHARES).collect())
+    frame = small_frame(spark, rows, "k string, x double")
+    found = dict(quantiles.grouped_quantiles(frame, ["k"], "x", SHARES).collect())
     assert found == {key: pytest.approx(np.quantile(column, SHARES), rel=1e-12) for key, column in groups.items()}
 
 

@@ -14,12 +14,15 @@ from millwright.sources.gateway import UPLOAD_HEADER, parse_upload_lines, read_e
 from tests.plant import INF, NAN
 from tests.support import assert_same_table, settings, values
 
-AWKWARD_TEXTS = [" padded ", 'say "hi", twice', "two\nlines", "dos\r\nlines", "mac\rline", "back\\", '\\"', "#1", "点検", " ", None]
+AWKWARD_TEXTS = [" padded ", 'say "hi", twice', "back\\", '\\"', "#1", "点検", " ", None]
+AWKWARD_TEXTS += ["two\nlines", "dos\r\nlines", "mac\rline"]
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
     numbers = [0.1 + 0.2, NAN, INF, -INF, 5e-324, None]
-    rows = [(text, 2**62 + no, datetime(2025, 3, 9, 2, 30, 0, no), numbers[no % 6]) for no, text in enumerate(AWKWARD_TEXTS)]
+    rows = [
+        (text, 2**62 + no, datetime(2025, 3, 9, 2, 30, 0, no), numbers[no % 6]) for no, text in enumerate(AWKWARD_TEXTS)
+    ]
     frame = small_frame(spark, rows, "text string, id bigint, time timestamp_ntz, x double")
     write_csv(frame, str(tmp_path / "rows.CSV"))
     assert_same_table(read_any(spark, str(tmp_path / "rows.CSV"), frame.schema), frame, tolerance=0)
@@ -27,14 +30,15 @@ def test_csv_keeps_every_value(spark, tmp_path):
 
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("b,extra,a\r\nx,9,1\r\n")
-    assert tuple(read_any(spark, str(tmp_path / "rows.csv"), "a int, b string, absent double").first()) == (1, "x", None)
+    [row] = read_any(spark, str(tmp_path / "rows.csv"), "a int, b string, absent double").collect()
+    assert row == (1, "x", None)
 
 
 @pytest.mark.parametrize("schema", ["a bigint, b string", None])
 @pytest.mark.parametrize("document", ['\n[{"a": 1, "b": "x"},\n {"a": 2}]', '{"a": [1, 2],\n "b": ["x", null]}'])
 def test_json_may_hold_records_or_columns(spark, tmp_path, document, schema):
     (tmp_path / "rows.json").write_text(document)
-    assert [tuple(row) for row in read_any(spark, str(tmp_path / "rows.json"), schema).collect()] == [(1, "x"), (2, None)]
+    assert read_any(spark, str(tmp_path / "rows.json"), schema).collect() == [(1, "x"), (2, None)]
 
 
 def test_other_extensions_are_refused(spark):

@@ -49,14 +49,17 @@ def replay(spark, tmp_path, monkeypatch):
 def test_ingestion_keeps_each_distinct_reading_once(spark, replay, tmp_path):
     job = ReadingIngestion(spark, str(tmp_path / "job"))
     folder = replay(job, sensor_readings=plant.readings() + plant.readings()[:200])
-    assert_same_table(job.result(), run_sql(query(READINGS, "SELECT DISTINCT * EXCLUDE (reading_id) FROM readings"), folder))
+    expected = query(READINGS, "SELECT DISTINCT * EXCLUDE (reading_id) FROM readings")
+    assert_same_table(job.result(), run_sql(expected, folder))
     assert values(job.quarantine.read(), "reason") == ["no_machine", "no_time", "no_machine", "no_machine"]
 
 
 def test_late_readings_add_revise_and_withdraw_alerts(spark, replay, tmp_path):
     job = AnomalyAlerts(spark, str(tmp_path / "job"), threshold=2.0)
     folder = replay(job, sensor_readings=plant.readings())
-    scored = f"SELECT {signals_sql.KEYS}, '@' AS sensor, @ AS sensor_value, {signals_sql.TRAILING_ZSCORE} AS zscore FROM readings"
+    scored = f"""
+        SELECT {signals_sql.KEYS}, '@' AS sensor, @ AS sensor_value, {signals_sql.TRAILING_ZSCORE} AS zscore
+        FROM readings"""
     expected = query(READINGS, f"SELECT * FROM ({each(scored, joint=' UNION ALL ')}) WHERE zscore > 2")
     assert_same_table(job.result(), run_sql(expected, folder))
     assert job.alerts.log().join(job.result(), list(job.alerts.key), "left_anti").count() > 0
@@ -66,11 +69,15 @@ def test_late_failures_revise_labels(spark, replay, tmp_path):
     job = FailureLabelling(spark, str(tmp_path / "job"))
     folder = replay(job, job.interleave, sensor_readings=plant.readings(), failure_logs=plant.failures())
     expected = run_sql(signals_sql.LABEL_NEAREST_FAILURE, folder)
-    assert_same_table(job.result().withColumnRenamed("log_no", "next_failure_log_no").select(expected.column_names), expected)
+    found = job.result().withColumnRenamed("log_no", "next_failure_log_no")
+    assert_same_table(found.select(expected.column_names), expected)
 
 
 def requests():
-    rows = [{"request_id": no, "request_time": at(no) if no % 10 else None, "temperature": 55.0 + no % 17} for no in range(70)]
+    rows = [
+        {"request_id": no, "request_time": at(no) if no % 10 else None, "temperature": 55.0 + no % 17}
+        for no in range(70)
+    ]
     return [*rows, *rows[:40], {"request_id": 99, "request_time": at(), "temperature": NAN}]
 
 
@@ -78,7 +85,8 @@ def test_each_request_is_scored_once(spark, replay, tmp_path):
     model = LinearModel(["temperature"], [0.1], -6.0, LOG_ODDS)
     job = RequestScoring(spark, str(tmp_path / "job"), SavedModel(7, "logistic_regression", model))
     replay(job, scoring_requests=requests())
-    expected = model.predict(frame_of(spark, TABLES["scoring_requests"], requests()).distinct()).withColumn("model_id", F.expr("7L"))
+    distinct = frame_of(spark, TABLES["scoring_requests"], requests()).distinct()
+    expected = model.predict(distinct).withColumn("model_id", F.expr("7L"))
     found = job.result().where("prediction_timestamp IS NOT NULL").drop("prediction_timestamp")
     assert_same_table(found, expected.select(found.columns))
 
