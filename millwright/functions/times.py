@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -74,11 +75,10 @@ def off_hours_flags(time: Column | str, night: tuple[int, int]) -> dict[str, Col
     }
 
 
-def cyclic_parts(time: Column | str) -> dict[str, Column]:
-    """Each calendar part as a point on a circle, so that 23:00 lies next to midnight."""
-    parts = calendar_parts(time)
+def cyclic_parts(parts: Iterable[str] = CYCLE_LENGTHS) -> dict[str, Column]:
+    """Existing :func:`calendar_parts` columns as points on a circle, so that 23:00 lies next to midnight."""
     encoded = {}
-    for name, length in CYCLE_LENGTHS.items():
-        angle = parts[name] * (2 * math.pi) / length
+    for name in parts:
+        angle = column(name) * (2 * math.pi) / CYCLE_LENGTHS[name]
         encoded |= {f"{name}_sin": F.sin(angle), f"{name}_cos": F.cos(angle)}
     return encoded

@@ -6,7 +6,7 @@ the rest works on a table of classes. A zero denominator gives 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +32,11 @@ def confusion_cells(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFra
 
 def confusion_matrix(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The square matrix over each group's classes, with its empty cells."""
-    actual, predicted = F.col("actual_class"), F.col("predicted_class")
-    per_group = cells.groupBy(*keys).agg(
-        F.array_union(F.collect_set(actual), F.collect_set(predicted)).alias("classes"),
-        F.map_from_entries(F.collect_list(F.struct(F.array(actual, predicted), "row_count"))).alias("counts"),
-    )
-    lines = per_group.withColumn("actual_class", F.explode("classes"))
-    grid = lines.withColumn("predicted_class", F.explode("classes"))
-    row_count = or_zero(F.try_element_at("counts", F.array(actual, predicted)))
-    return grid.select(*keys, actual, predicted, row_count.alias("row_count"))
+    classes = F.array_union(F.collect_set("actual_class"), F.collect_set("predicted_class"))
+    lines = cells.groupBy(*keys).agg(classes.alias("classes")).withColumn("actual_class", F.explode("classes"))
+    empty = lines.select(*keys, "actual_class", F.explode("classes").alias("predicted_class"))
+    every_cell = cells.unionByName(empty, allowMissingColumns=True).groupBy(empty.columns)
+    return every_cell.agg(or_zero(F.sum("row_count")).alias("row_count"))
 
 
 def _class_scores(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,15 +62,16 @@ def _weighted_mean(measure: str) -> Column:
 def class_report(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support per class, followed by their macro and weighted averages."""
 
-    def line(name: Column, figure, support: Column) -> Column:
+    def line(name: Column, figure: Callable[[str], Column], support: Column) -> list[Column]:
         figures = (figure(measure).alias(f"class_{measure}") for measure in CLASS_MEASURES)
-        return F.struct(name.alias("class_name"), *figures, support.alias("support"))
-
-    classes = F.collect_list(line(F.col("class").cast("string"), F.col, F.col("support")))
-    macro = line(F.lit("macro avg"), F.avg, F.sum("support"))
-    weighted = line(F.lit("weighted avg"), _weighted_mean, F.sum("support"))
-    lines = _class_scores(cells, keys).groupBy(*keys).agg(F.concat(classes, F.array(macro, weighted)).alias("lines"))
-    return lines.select(*keys, F.inline("lines")).dropna(subset="support")
+        return [name.alias("class_name"), *figures, support.alias("support")]
+
+    scores = _class_scores(cells, keys)
+    per_class = scores.select(*keys, *line(F.col("class").cast("string"), F.col, F.col("support")))
+    macro = F.struct(*line(F.lit("macro avg"), F.avg, F.sum("support")))
+    weighted = F.struct(*line(F.lit("weighted avg"), _weighted_mean, F.sum("support")))
+    averages = scores.groupBy(*keys).agg(F.array(macro, weighted).alias("lines")).select(*keys, F.inline("lines"))
+    return per_class.union(averages.dropna(subset="support"))
 
 
 def weighted_metrics(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

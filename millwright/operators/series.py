@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -36,6 +36,7 @@ MIN_PIECE_SETTING = "spark.millwright.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 8192
 PIECES_PER_TASK = 4
 MAX_PIECES = 16384
+_MAX_TASK_ROWS = 2**23
 
 # Sampled rows per piece: enough for even pieces, and for copies to add no more than a tenth.
 _MIN_SAMPLED_ROWS = 64
@@ -101,16 +102,12 @@ class Series:
         that feed running aggregates but are not part of any history. The input is read more than once,
         so store it first if it is costly. ``row_count``, or a rough bound on it, saves counting it.
         """
-        spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
+        keys, order = tuple(keys), tuple(order)
         frame = rows.withColumn(_IS_MARKER, F.lit(False))
         if markers is not None:
             frame = stack([frame, markers.withColumn(_IS_MARKER, F.lit(True))])
         row_count = frame.count() if row_count is None else row_count
-        least_rows = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-        # The tasks are counted by rows: adaptive execution goes by bytes, and cannot know how much is added later.
-        tasks = max(1, min(parallelism(spark), math.ceil(row_count / least_rows)))
-        piece_rows = max(least_rows, history + 1, math.ceil(row_count / min(MAX_PIECES, PIECES_PER_TASK * tasks)))
-
+        tasks, piece_rows = _tasks_and_piece_rows(rows.sparkSession, row_count, history)
         cuts = _Cuts.sample(frame, keys, order, history, row_count // tasks, piece_rows) if tasks > 1 else None
         if cuts is None:
             whole = frame.withColumns({_PIECE: F.lit(0), _HOME_PIECE: F.lit(0)})
@@ -207,6 +204,14 @@ class Series:
         return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing if reach == "all" else -1)
 
 
+def _tasks_and_piece_rows(spark: SparkSession, rows: int, history: int) -> tuple[int, int]:
+    """Tasks are counted by rows: adaptive execution goes by bytes, and cannot know how much is added later."""
+    least_rows = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    busy = min(parallelism(spark), math.ceil(rows / least_rows))
+    tasks = min(MAX_PIECES, max(1, busy, math.ceil(rows / _MAX_TASK_ROWS)))
+    return tasks, max(least_rows, history + 1, math.ceil(rows / min(MAX_PIECES, PIECES_PER_TASK * tasks)))
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """Where each further piece of a long group starts, and where its history starts, as a sorted array literal."""

@@ -79,11 +79,14 @@ def trailing_zscores(series: Series, names: Sequence[str], size: int = ANOMALY_W
     return _with_trailing_features(series, names, size - 1, [["zscore"]], _zscore)
 
 
-def anomaly_scores(series: Series, names: Sequence[str], size: int = ANOMALY_WINDOW) -> DataFrame:
+def anomaly_scores(series: Series, names: Sequence[str] | None = None, size: int = ANOMALY_WINDOW) -> DataFrame:
     """Add ``<name>_anomaly``, the trailing z-score or else 0, and their mean as ``anomaly_score``.
 
-    A series that is shorter than the window cannot be judged: its column scores are null.
+    A series that is shorter than the window cannot be judged: its column scores are null. Without
+    ``names``, every measurement is scored: each double column that says nothing about failures.
     """
+    if names is None:
+        names = [name for name, kind in series.frame.dtypes if kind == "double" and "failure" not in name]
     # A piece of a cut series carries a full history, so only an uncut series can be too short.
     whole_piece = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     series = series.with_columns({"_long_enough": F.count(F.lit(1)).over(whole_piece) >= size})

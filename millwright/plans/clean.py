@@ -152,7 +152,8 @@ class FailureCleaner:
         distinct, machines = concurrently(self.raw.sparkSession, steps)
         orphans = F.count_if(F.isnull("is_known"))
         judged, found = materialize_observed(distinct.join(machines, MACHINE, "left"), orphans=orphans)
-        log.info("%d failures name a machine that has no readings", found["orphans"])
+        if found["orphans"]:
+            log.warning("Dropping %d failures of machines that have no readings", found["orphans"])
         return judged
 
     @property

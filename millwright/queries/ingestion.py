@@ -24,9 +24,7 @@ def merge_sensor_files(spark: SparkSession, folder: str) -> DataFrame:
     """The stored readings after all uploaded files have been merged into them, some files at a time."""
     store = ReadingStore(spark, new_folder(spark, "readings"))
     store.start_from(raw_readings(spark, folder))
-    lines = read_table(spark, folder, "sensor_file_lines")
-    for batch in range(UPLOAD_BATCHES):
-        store.merge(lines.where(F.pmod(F.hash("file_name"), UPLOAD_BATCHES) == batch))
+    store.merge_backlog(read_table(spark, folder, "sensor_file_lines"), UPLOAD_BATCHES)
     return store.read()
 
 

@@ -104,6 +104,6 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def cyclic_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's hour, weekday, day and month, and the same as sine and cosine pairs."""
-    encoded = cyclic_parts(READING_TIME)
-    readings = raw_readings(spark, folder).withColumns(calendar_parts(READING_TIME) | encoded)
+    encoded = cyclic_parts()
+    readings = raw_readings(spark, folder).withColumns(calendar_parts(READING_TIME)).withColumns(encoded)
     return readings.select(READING_ID, *CYCLE_LENGTHS, *encoded)

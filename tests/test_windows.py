@@ -47,7 +47,7 @@ def test_a_relative_change_from_zero_is_undefined(spark, zero_if_undefined, expe
 
 
 def test_anomaly_scores_of_rising_constant_and_short_series(spark):
-    scored = windows.anomaly_scores(series_of(spark, [1, 2, 3], [5, 5, 5], [1, 9]), ["x"], 3)
+    scored = windows.anomaly_scores(series_of(spark, [1, 2, 3], [5, 5, 5], [1, 9]), size=3)
     assert values(scored, "x_anomaly") == [0, 0, 1, 0, 0, 0, None, None]
     assert values(scored, "anomaly_score") == [0, 0, 1, 0, 0, 0, 0, 0]
 
