@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import ArrayType, BooleanType, MapType, NumericType, Stri
 
 from millwright.functions.sql_text import finite_or, quoted
 from millwright.functions.values import column
-from millwright.workspace import materialize_observed
+from millwright.workspace import checkpoint, observed
 
 BROADCAST_SETTING = "spark.millwright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -79,10 +80,15 @@ def lookup_table(table: DataFrame) -> DataFrame:
     The table is stored and measured. A small one is broadcast, so the rows are not shuffled at all. A
     large one enters the join as a plain scan, which is the shape that adaptive skew splitting needs.
     """
+    return observed_lookup_table(table)[0]
+
+
+def observed_lookup_table(table: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`lookup_table`, and the given aggregates of it."""
     row_bytes = reduce(operator.add, map(_cell_bytes, table.schema))
-    stored, measured = materialize_observed(table, size=F.sum(row_bytes))
+    stored, found = observed(checkpoint, table, _bytes=F.sum(row_bytes), **figures)
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if (measured["size"] or 0) <= limit else stored
+    return F.broadcast(stored) if (found.pop("_bytes") or 0) <= limit else stored, found
 
 
 def _cell_bytes(field: StructField) -> Column:

@@ -14,7 +14,7 @@ from millwright.functions.statistics import iqr_fences, sample_std
 from millwright.functions.values import column, finite, or_zero
 from millwright.operators.frames import finite_values, join_null_safe, lookup_table
 from millwright.operators.quantiles import quantiles
-from millwright.workspace import materialize
+from millwright.workspace import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 HISTOGRAM_BINS = 30
@@ -85,7 +85,7 @@ def text_values(frame: DataFrame, keep: Sequence[str], names: Sequence[str]) ->
 
 def categorical_profile(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each category's share of its column's non-null rows, with the column's null share and category count."""
-    counts = materialize(text_values(frame, [], names).groupBy("feature", "category").count())
+    counts = checkpoint(text_values(frame, [], names).groupBy("feature", "category").count())
     rows, known = F.col("count"), F.col("category").isNotNull()
     per_column = counts.groupBy("feature").agg(
         F.sum(F.when(known, rows)).alias("known_rows"),

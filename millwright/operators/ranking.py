@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millwright.functions.values import is_finite, ratio_or_zero
 from millwright.operators.frames import join_null_safe, lookup_table
 from millwright.operators.series import Series, running_sum
-from millwright.workspace import materialize_observed
+from millwright.workspace import checkpoint, observed
 
 AUC_TOLERANCE = 0.002
 PRECISION_TOLERANCE = 0.01
@@ -95,7 +95,7 @@ def approximate_ranking_metrics(
     too_coarse = F.coalesce((auc_error > auc_tolerance) | (precision_error > precision_tolerance), F.lit(False))
     estimates = bins.groupBy(*keys).agg(*_areas((best + worst) / 2), too_coarse.alias("too_coarse"))
 
-    estimates, found = materialize_observed(estimates, too_coarse=F.count_if("too_coarse"))
+    estimates, found = observed(checkpoint, estimates, too_coarse=F.count_if("too_coarse"))
     settled = estimates.where("NOT too_coarse").drop("too_coarse")
     if not found["too_coarse"]:
         return settled

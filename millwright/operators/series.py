@@ -30,7 +30,7 @@ from millwright.functions.values import column
 from millwright.operators.frames import join_null_safe, stack
 from millwright.session import parallelism
 from millwright.sources.files import MICROSECOND_TIMES
-from millwright.workspace import materialize_counted
+from millwright.workspace import checkpoint, counted
 
 MIN_PIECE_SETTING = "spark.millwright.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 8192
@@ -117,7 +117,7 @@ class Series:
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, history: int = 0) -> Series:
         """Like :meth:`of`, for rows that are costly to compute: they are stored first."""
-        stored, row_count = materialize_counted(rows)
+        stored, row_count = counted(checkpoint, rows)
         return cls.of(stored, keys, order, history=history, row_count=row_count)
 
     @property
@@ -234,13 +234,13 @@ class _Cuts:
         sampled = frame.sample(share, seed=0).select(place.alias("start"), _IS_MARKER)
 
         # Going back ``history`` sampled rows passes at least as many real rows.
-        alike = f"PARTITION BY start.group, {_IS_MARKER}"
-        is_long = f"count(*) OVER ({alike}) >= {round(task_rows * share)}"
+        alike = f"PARTITION BY start.group, {_IS_MARKER} ORDER BY start.order"
+        length = f"count(*) OVER ({alike} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         cuts = sampled.selectExpr(
             "start",
-            f"if({_IS_MARKER}, null, lag(start, {history}) OVER ({alike} ORDER BY start.order)) AS history_start",
+            f"if({_IS_MARKER}, null, lag(start, {history}) OVER ({alike})) AS history_start",
             "xxhash64(start.group) AS group_hash",
-            f"row_number() OVER ({alike} ORDER BY start.order) % {stride} = 0 AND {is_long} AS is_cut",
+            f"row_number() OVER ({alike}) % {stride} = 0 AND {length} >= {int(task_rows * share)} AS is_cut",
         ).where("is_cut")
         # There is about one cut per piece. The limit is never reached; it only spares the sort a shuffle.
         listed = cuts.orderBy("start").limit(4 * MAX_PIECES).select(F.to_json(F.struct("*"), MICROSECOND_TIMES))

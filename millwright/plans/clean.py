@@ -33,7 +33,7 @@ from millwright.schemas import (
 )
 from millwright.session import concurrently
 from millwright.sources.files import table_path, write_csv, write_csv_report, write_parquet
-from millwright.workspace import materialize, materialize_counted, materialize_observed
+from millwright.workspace import checkpoint, counted, materialize, observed
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ class ReadingCleaner:
 
     @cached_property
     def _distinct(self) -> tuple[DataFrame, int]:
-        return materialize_counted(cleaning.drop_repeats(self.complete, READING_ID))
+        return counted(materialize, cleaning.drop_repeats(self.complete, READING_ID))
 
     @cached_property
     def fences(self) -> Fences:
@@ -142,7 +142,7 @@ class FailureCleaner:
         """Cleaning keeps every machine with a keyed reading, unless a sensor has no value at all to fill with."""
         sensors = self.readings.sensors
         per_machine = self.readings.keyed.groupBy(MACHINE).agg(*(F.count(name).alias(name) for name in sensors))
-        per_machine, values = materialize_observed(per_machine, **{name: F.sum(name) for name in sensors})
+        per_machine, values = observed(checkpoint, per_machine, **{name: F.sum(name) for name in sensors})
         machines = per_machine.select(MACHINE, F.lit(True).alias("is_known"))
         return lookup_table(machines if all(values.values()) else machines.limit(0))
 
@@ -151,7 +151,7 @@ class FailureCleaner:
         steps = [self._fill_and_deduplicate, self._surviving_machines]
         distinct, machines = concurrently(self.raw.sparkSession, steps)
         orphans = F.count_if(F.isnull("is_known"))
-        judged, found = materialize_observed(distinct.join(machines, MACHINE, "left"), orphans=orphans)
+        judged, found = observed(checkpoint, distinct.join(machines, MACHINE, "left"), orphans=orphans)
         if found["orphans"]:
             log.warning("Dropping %d failures of machines that have no readings", found["orphans"])
         return judged
@@ -174,11 +174,11 @@ class FailureCleaner:
 
 
 def _measures(table_name: str, *stages: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
-    counted = (
+    per_stage = (
         frame.agg(*(amount.alias(name) for name, amount in amounts.items())).unpivot([], None, "measure", "amount")
         for frame, amounts in stages
     )
-    return stack(counted).select(F.lit(table_name).alias("table_name"), "measure", "amount")
+    return stack(per_stage).select(F.lit(table_name).alias("table_name"), "measure", "amount")
 
 
 def _write(table: DataFrame, folder: str, name: str, csv_copy: bool) -> DataFrame:
@@ -197,7 +197,7 @@ def open_cleaners(spark: SparkSession, input_folder: str) -> tuple[ReadingCleane
 
 def write_cleaning_report(readings: ReadingCleaner, failures: FailureCleaner, folder: str) -> DataFrame:
     """Account for every row and repaired value, step by step."""
-    report = materialize(stack(concurrently(readings.raw.sparkSession, [readings.counts, failures.counts]))).coalesce(1)
+    report = checkpoint(stack(concurrently(readings.raw.sparkSession, [readings.counts, failures.counts]))).coalesce(1)
     write_csv_report(report.where(F.col("measure").startswith("outliers_")), f"{folder}/{OUTLIER_REPORT}")
     write_csv_report(report, f"{folder}/{REPORT}")
     return report

@@ -13,7 +13,7 @@ from millwright.schemas import FAILURE_TIME, FAILURE_TYPE, MACHINE, MACHINE_TYPE
 from millwright.session import concurrently
 from millwright.sources.files import conform, table_path, write_csv_report, write_parquet
 from millwright.sources.gateway import read_export
-from millwright.workspace import materialize
+from millwright.workspace import checkpoint
 
 READINGS, FAILURES = "sensor_readings", "failure_logs"
 REPORT = "extraction_report.csv"
@@ -32,7 +32,7 @@ def extract_data(
         return conform(write_parquet(typed, table_path(output_folder, table)), StructType.fromDDL(TABLES[table]))
 
     exports = [(sensor_csv, READINGS, READING_TIME), (failure_csv, FAILURES, FAILURE_TIME)]
-    report = materialize(ingest_report(*concurrently(spark, [partial(extract, *export) for export in exports])))
+    report = checkpoint(ingest_report(*concurrently(spark, [partial(extract, *export) for export in exports])))
     write_csv_report(report, f"{output_folder}/{REPORT}")
     return report
 

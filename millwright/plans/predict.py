@@ -13,7 +13,7 @@ from millwright.operators.frames import present
 from millwright.operators.risk import ALARM_THRESHOLD, RISK_LEVELS, with_risk_levels
 from millwright.schemas import MACHINE, PREDICTION, PROBABILITY, READING_ID, READING_TIME
 from millwright.sources.files import read_any, write_csv
-from millwright.workspace import materialize_counted
+from millwright.workspace import counted, materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def predict_risk(
     ``model`` is a model id, ``"latest"``, or the metric by which the best model of ``family`` is chosen.
     """
     saved = Registry(spark, models_folder).find(model, family)
-    scored, rows = materialize_counted(score(read_any(spark, input_path, schema), saved, threshold).drop(MARGIN))
+    scored, rows = counted(materialize, score(read_any(spark, input_path, schema), saved, threshold).drop(MARGIN))
     predictions = with_risk_levels(scored, levels=levels)
     if rows:
         write_csv(predictions.withColumn(SCORED_AT, F.localtimestamp()), output_path)

@@ -19,7 +19,7 @@ from millwright.operators.risk import ALARM_THRESHOLD
 from millwright.plans.predict import SCORED_AT, score
 from millwright.sources.batches import BatchTable
 from millwright.streaming.runner import StreamingJob, unseen
-from millwright.workspace import materialize
+from millwright.workspace import checkpoint
 
 WATCHED_FEATURES = ("temperature", "vibration", "amperage", "shaft_speed", "run_hours")
 
@@ -62,7 +62,7 @@ class DriftMonitor(StreamingJob):
 
     @cached_property
     def _training_counts(self) -> DataFrame:
-        return materialize(drift.value_counts(finite_values(self.training, [], self.features)))
+        return checkpoint(drift.value_counts(finite_values(self.training, [], self.features)))
 
     @property
     def _requests(self) -> BatchTable:

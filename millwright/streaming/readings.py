@@ -34,7 +34,7 @@ from millwright.schemas import (
 from millwright.session import concurrently
 from millwright.sources.batches import BatchTable
 from millwright.streaming.runner import StreamingJob, unseen
-from millwright.workspace import materialize
+from millwright.workspace import checkpoint
 
 _READING_KEYS = "reading_id bigint, equipment_id bigint, reading_time timestamp_ntz"
 
@@ -83,13 +83,13 @@ class AnomalyAlerts(StreamingJob):
         days = incremental.MachineDays.of(incremental.with_context(tally, self.window - 1))
 
         context = days.select(arrivals.readings(), READING_TIME)
-        series = Series.of(context, [MACHINE], SERIES_ORDER, history=self.window - 1)
+        series = Series.of(context, [MACHINE], SERIES_ORDER, history=self.window - 1, row_count=days.readings)
         per_sensor = (
             F.expr(f"struct('{name}' AS sensor, {name} AS sensor_value, {name}_zscore AS zscore)") for name in SENSORS
         )
         scored = trailing_zscores(series, SENSORS, self.window).where("stale")
         scored = scored.select(*READING_KEYS, F.inline(F.array(*per_sensor)))
-        raised = materialize(scored.where(F.col("zscore") > self.threshold))
+        raised = checkpoint(scored.where(F.col("zscore") > self.threshold))
         earlier = days.select(self.alerts.log(batch), READING_TIME).where("stale").select(*self.alerts.key)
         self.alerts.write(batch, raised, removed=earlier.subtract(raised.select(*self.alerts.key)))
 

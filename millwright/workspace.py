@@ -1,7 +1,8 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results in the cluster's shared checkpoint folder.
 
-A result that several later steps read is written once as Parquet. That cuts the lineage, survives the
-loss of any executor and tells the optimiser the real size of the result.
+A result that several later steps read is stored once, which cuts its lineage and survives the loss of any
+executor. Tables as large as the input are materialized as Parquet, which is compact and can be read column
+by column. Summaries are checkpointed, which takes less setting up.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +21,8 @@ from millwright.sources.files import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may fall back on a temporary one."""
@@ -45,24 +49,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return the stored copy."""
+    """Compute ``frame`` once and return its Parquet copy."""
     return write_parquet(frame, new_folder(frame.sparkSession, "step"))
 
 
-def materialize_observed(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and evaluate the given aggregates in the same pass."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and return its reliable checkpoint, whose partitions stay exactly as they are."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def observed(store: Store, frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the frame, and evaluate the given aggregates in the same pass."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    stored = store(frame.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
     return stored, observation.get
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows in the same pass."""
-    stored, figures = materialize_observed(frame, rows=F.count(F.lit(1)))
+def counted(store: Store, frame: DataFrame) -> tuple[DataFrame, int]:
+    """Store the frame, and count its rows in the same pass."""
+    stored, figures = observed(store, frame, rows=F.count(F.lit(1)))
     return stored, figures["rows"]
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for results whose partitions must stay exactly as they are."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
