@@ -27,15 +27,27 @@ from millwright.plans.predict import predict_risk
 from millwright.plans.prepare import AUGMENT, STAGES, process_data
 from millwright.plans.tracking import PerformanceHistory, alert_on_degradation
 from millwright.plans.train import TrainingPlan, train_and_evaluate
+from millwright.plans.uploads import ReadingStore
 from millwright.schemas import TABLES
 from millwright.session import build_session
 from millwright.sources.files import read_any
+from millwright.sources.gateway import read_upload_lines
+from millwright.streaming.models import PerformanceMonitor
+from millwright.streaming.readings import AnomalyAlerts, ReadingIngestion
+from millwright.streaming.runner import read_stream
+
+# The streaming jobs that need nothing but their stream, and the table that each follows.
+_STREAMS = {
+    "ingestion": (ReadingIngestion, "sensor_readings"),
+    "alerts": (AnomalyAlerts, "sensor_readings"),
+    "performance": (PerformanceMonitor, "prediction_log"),
+}
 
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Extract, clean and augment the CSV exports of readings and failures."""
     options = {"skip_existing": args.skip_existing, "stop_after": args.stop_after, "augmentation": PRESETS[args.preset]}
-    process_data(spark, args.sensor_csv, args.failure_csv, args.output, **options)
+    process_data(spark, args.sensor_csv, args.failure_csv, args.output, multiline=not args.split_files, **options)
 
 
 def features(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -86,6 +98,23 @@ def experiment(spark: SparkSession, args: Namespace) -> DataFrame:
     return run.run(args.sensor_csv, args.failure_csv, _training_plan(args)).summary
 
 
+def merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge uploaded gateway files into a store with one reading per machine and time."""
+    store = ReadingStore(spark, args.store)
+    if args.start_from:
+        store.start_from(read_any(spark, args.start_from, TABLES["sensor_readings"]))
+    store.merge(read_upload_lines(spark, args.uploads))
+    return store.read().groupBy("outcome").count()
+
+
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Follow a folder of arriving Parquet files."""
+    make_job, table = _STREAMS[args.kind]
+    job = make_job(spark, args.output)
+    job.start(read_stream(spark, args.inbox, table), args.every).awaitTermination()
+    return job.result()
+
+
 def _training_plan(args: Namespace) -> TrainingPlan:
     oversampling = None
     if args.oversample:
@@ -113,8 +142,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(track, "prediction_log", "history")
     alerting = command(alerts, "prediction_log", "forecast_log", "metric_baselines", "output")
     experimenting = command(experiment, "sensor_csv", "failure_csv", "output")
+    merging = command(merge, "uploads", "store")
+    streaming = command(stream, "inbox", "output")
 
     preparing.add_argument("--skip-existing", action="store_true", help="resume after the last finished stage")
+    preparing.add_argument("--split-files", action="store_true", help="for huge files without quoted line breaks")
     preparing.add_argument("--stop-after", choices=STAGES, default=AUGMENT)
     training.add_argument("--test", help="held-out data; without it a share of the data is held out")
     training.add_argument("--sample-size", type=int, help="use only this many rows, for a quick trial")
@@ -122,6 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
     predicting.add_argument("--levels", type=int, default=RISK_LEVELS)
     comparing.add_argument("--significance", type=float, default=SIGNIFICANCE)
     alerting.add_argument("--threshold", type=float, default=DEGRADATION_THRESHOLD)
+    merging.add_argument("--start-from", help="a table of readings to fill a new store with")
+    streaming.add_argument("--kind", choices=_STREAMS, required=True)
+    streaming.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when up to date")
     for options in (preparing, experimenting):
         options.add_argument("--preset", choices=PRESETS, default="inclusive")
     for options in (building, training):

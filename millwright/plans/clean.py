@@ -49,6 +49,11 @@ class CleaningStatistics:
     fences: Fences
     fallbacks: Mapping[str, float | None]
 
+    def repair(self, readings: DataFrame) -> DataFrame:
+        """Fill the gaps and replace the outliers of keyed, scrubbed readings. Clean ones stay as they are."""
+        carried_over = carry_over_outliers(cleaning.filled(readings, self.fills), self.fences, [MACHINE], SERIES_ORDER)
+        return cleaning.filled(carried_over, self.fallbacks)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(name, fill, *self.fences[name], self.fallbacks[name]) for name, fill in self.fills.items()]
         return small_frame(spark, rows, "sensor string, fill double, low double, high double, fallback double")
@@ -66,17 +71,17 @@ class CleaningStatistics:
 class ReadingCleaner:
     """The stages of cleaning readings. Each is computed once, and only when it is asked for.
 
-    Sensors that the input lacks are skipped. ``known`` statistics replace those of the input itself.
+    Sensors that the input lacks are skipped.
     """
 
-    def __init__(self, raw: DataFrame, known: CleaningStatistics | None = None) -> None:
-        self.raw, self.known = raw, known
+    def __init__(self, raw: DataFrame) -> None:
+        self.raw = raw
         self.sensors = present(raw, SENSORS)
         self.keyed = cleaning.scrubbed(cleaning.keyed(raw, READING_TIME), self.sensors)
 
     @cached_property
     def fills(self) -> Mapping[str, float | None]:
-        return self.known.fills if self.known else medians(self.keyed, self.sensors)
+        return medians(self.keyed, self.sensors)
 
     @cached_property
     def complete(self) -> DataFrame:
@@ -88,7 +93,7 @@ class ReadingCleaner:
 
     @cached_property
     def fences(self) -> Fences:
-        return self.known.fences if self.known else fit_fences(self._distinct[0], self.sensors)
+        return fit_fences(self._distinct[0], self.sensors)
 
     @cached_property
     def carried_over(self) -> DataFrame:
@@ -98,7 +103,7 @@ class ReadingCleaner:
     @cached_property
     def fallbacks(self) -> Mapping[str, float | None]:
         """What replaces the outliers that open a machine's series, with no sound value before them."""
-        return self.known.fallbacks if self.known else medians(self.carried_over, self.sensors)
+        return medians(self.carried_over, self.sensors)
 
     @property
     def table(self) -> DataFrame:

@@ -75,7 +75,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """JSON files that each hold a list of row objects, or one object of equally long column lists."""
+    """JSON files that each hold a list of row objects, or one object of equally long column lists.
+
+    A document cannot be split, so each file is parsed by one task: deliver large data as many files.
+    """
     schema = schema or _json_row_schema(spark, path)
     column_lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in schema])
     strict = {"mode": "FAILFAST"}

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from millwright.operators.frames import BROADCAST_SETTING
 from millwright.operators.series import MIN_PIECE_SETTING
+from millwright.queries import training
 from millwright.session import build_session
-from tests.support import settings
+from tests import plant
+from tests.support import queries_in, run_queries, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,15 +24,36 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with daylight saving shows up any step that treats wall-clock times as instants.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny jobs run faster without the optimising compiler.
             "spark.driver.memory": "6g",
+            # These make thousands of tiny jobs start faster.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def samples_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("samples"), training_samples=plant.samples())
+
+
+@pytest.fixture(scope="session")
+def training_runs(spark: SparkSession, samples_folder: str) -> Iterator[Future]:
+    """The results of all training queries, from a session that other tests' settings do not reach."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(run_queries, spark.newSession(), samples_folder, queries_in(training))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_training_early(request: pytest.FixtureRequest) -> None:
+    """Hundreds of boosting steps mostly wait for tiny jobs, so they run while the other tests do."""
+    if any("training_runs" in test.fixturenames for test in request.session.items):
+        request.getfixturevalue("training_runs")
+
+
 @pytest.fixture
 def small_pieces(spark: SparkSession) -> Iterator[None]:
     """Treat even a few dozen rows as a group that must be cut, and send them to Python a few at a time."""

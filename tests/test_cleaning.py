@@ -31,7 +31,7 @@ def test_a_filled_reading_can_turn_out_to_be_a_repeat(spark):
 def test_new_data_can_be_cleaned_by_known_statistics(spark):
     learned = ReadingCleaner(temperatures(spark, [1, 2, 3, 4, 5])).statistics
     restored = type(learned).from_table(learned.to_table(spark))
-    assert values(ReadingCleaner(temperatures(spark, [90, 5, 91, None]), restored).table, "temperature") == [3, 5, 5, 3]
+    assert values(restored.repair(temperatures(spark, [90, 5, 91, None])), "temperature") == [3, 5, 5, 3]
 
 
 def test_text_columns_are_parsed_leniently(spark):

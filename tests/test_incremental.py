@@ -13,6 +13,7 @@ from millwright.plans.refresh import FeatureStore
 from millwright.plans.tracking import Baselines, PerformanceHistory
 from millwright.plans.uploads import ReadingStore, load_uploads
 from millwright.schemas import TABLES
+from millwright.sources.gateway import UPLOAD_HEADER
 from tests.support import assert_same_table, at, frame_of, write_tables
 
 SHORT_WINDOWS = replace(PAST_ONLY, window_sizes=[3], lags=[1, 4])
@@ -79,6 +80,13 @@ def test_uploads_can_be_merged_in_any_order_and_twice(spark, tmp_path):
     assert store.table.batch(3).count() == 0
 
 
+def test_uploaded_files_are_merged_from_the_command_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{UPLOAD_HEADER}\n2025-01-07,mx1,,,,10,\n2025-01-07,mx1,,,,11,\n")
+    main(["merge", str(tmp_path / "a.csv"), str(tmp_path / "store")])
+    [row] = ReadingStore(spark, str(tmp_path / "store")).read().collect()
+    assert (row.pressure, row.outcome, row.file_name) == (11, "inserted", "a.csv")
+
+
 def test_malformed_lines_are_quarantined_with_their_text(spark, tmp_path):
     # The cut line is made up for the test.
     load_uploads(upload(spark, "a.csv", "2025-01-07,mx1,,,,10,", "2025-01-0"), str(tmp_path))

@@ -32,24 +32,18 @@ from tests.support import (
 
 
 @pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("samples"), training_samples=plant.samples())
+def train(samples_folder):
+    return run_sql(MODEL_MATRIX, samples_folder).to_pandas().query("split == 'train'").sort_values("sample_id")
 
 
 @pytest.fixture(scope="module")
-def train(folder):
-    return run_sql(MODEL_MATRIX, folder).to_pandas().query("split == 'train'").sort_values("sample_id")
+def holdout(samples_folder):
+    return run_sql(MODEL_MATRIX, samples_folder).to_pandas().query("split == 'test'").sort_values("sample_id")
 
 
 @pytest.fixture(scope="module")
-def holdout(folder):
-    return run_sql(MODEL_MATRIX, folder).to_pandas().query("split == 'test'").sort_values("sample_id")
-
-
-@pytest.fixture(scope="module")
-def result(spark, folder):
-    results = run_queries(spark, folder, queries_in(training))
-    return lambda query: results[query].result().to_pandas()
+def result(training_runs):
+    return lambda query: training_runs.result()[query].result().to_pandas()
 
 
 def exact_logistic_fit(rows, cost):
@@ -165,8 +159,8 @@ def test_the_default_grids_cover_every_combination():
         ("random_forest", {"trees": 3, "max_depth": None, "min_samples_split": 5}),
     ],
 )
-def test_every_kind_of_model_survives_saving(spark, folder, tmp_path, family, settings):
-    matrix, features = sample_matrix(spark, folder)
+def test_every_kind_of_model_survives_saving(spark, samples_folder, tmp_path, family, settings):
+    matrix, features = sample_matrix(spark, samples_folder)
     model = FAMILIES[family].fit(Examples.of(side(matrix, "train"), "sample_id", features).stored(), settings)
     Registry(spark, str(tmp_path)).save(family, model, settings)
     assert_same_table(Registry(spark, str(tmp_path)).choose().model.predict(matrix), model.predict(matrix), 1e-12)

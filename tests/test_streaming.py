@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from millwright.cli import main
 from millwright.models.registry import SavedModel
 from millwright.models.scorers import LOG_ODDS, LinearModel
 from millwright.queries import signals_sql
@@ -116,3 +117,10 @@ def test_each_confirmed_outcome_is_counted_once(spark, replay, tmp_path):
     job = PerformanceMonitor(spark, str(tmp_path / "job"))
     replay(job, prediction_log=[*rows, *rows, rows[0] | {"prediction_id": -1, "predicted_at": None}])
     assert [row[2:] for row in job.result().collect()] == [(3, 1, 2, 5, 0.75, 0.6, 2 / 3)] * 2
+
+
+def test_a_stream_runs_from_the_command_line(spark, tmp_path):
+    outcome = {"prediction_id": 1, "model_id": 1, "predicted_at": at(), "y_true": 1, "y_pred": 1}
+    inbox = write_tables(tmp_path / "inbox", prediction_log=[outcome])
+    main(["stream", inbox, str(tmp_path / "job"), "--kind", "performance"])
+    assert PerformanceMonitor(spark, str(tmp_path / "job")).result().first().tp == 1
