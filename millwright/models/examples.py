@@ -29,8 +29,8 @@ _MAX_TASK_VALUES = 16_000_000
 # Tells Spark ML that there are two classes, which saves it a pass over the data.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# Relative to the largest variance, anything below this is rounding noise along a constant direction.
-_NEGLIGIBLE_VARIANCE = 1e-14
+# Along an axis with a smaller sum of squares than this, a usual penalty outweighs the data.
+_WEAK_SCATTER = 20
 
 _PACKED = "_packed"
 
@@ -87,14 +87,14 @@ class Examples:
         return Examples(self.rows.select("id", LABEL, vector.alias("vector")), features, self.counts)
 
     def decorrelated(self) -> tuple[Examples, np.ndarray]:
-        """The examples turned onto their principal axes, and those axes. Concurrent fits share the result."""
+        """The examples turned onto nearly uncorrelated axes, and those axes. Concurrent fits share the result."""
         with self._lock:
             return self._decorrelated
 
     @cached_property
     def _decorrelated(self) -> tuple[Examples, np.ndarray]:
-        variances, axes = np.linalg.eigh(mean_and_covariance(self.rows, F.col("vector"), len(self.features))[1])
-        axes = axes[:, variances >= _NEGLIGIBLE_VARIANCE * variances.max()]
+        _, covariance = mean_and_covariance(self.rows, F.col("vector"), len(self.features))
+        axes = _well_scaled_axes(covariance, _WEAK_SCATTER / self.size)
         turned = map_vectors(F.col("vector"), lambda rows: rows @ axes)
         return self.mapped(turned, [f"axis_{no}" for no in range(axes.shape[1])]).checkpointed(), axes
 
@@ -127,3 +127,16 @@ class Examples:
 
     def _packed(self) -> Column:
         return F.col(_PACKED) if _PACKED in self.rows.columns else array_to_vector("vector")
+
+
+def _well_scaled_axes(covariance: np.ndarray, least_variance: float) -> np.ndarray:
+    """Orthonormal columns: the principal axes, with the weakest blended until each has ``least_variance``.
+
+    Spark's solvers divide every feature by its deviation, which would blow up an almost constant axis.
+    """
+    variances, axes = np.linalg.eigh(covariance)
+    running_mean = np.cumsum(variances) / np.arange(1, len(variances) + 1)
+    weak = min(len(variances), np.count_nonzero(running_mean < least_variance) + 1)
+    angles = 2 * np.pi * np.outer(np.arange(weak), np.arange(weak)) / weak
+    hartley_transform = (np.cos(angles) + np.sin(angles)) / math.sqrt(weak)
+    return np.hstack([axes[:, :weak][:, ::-1] @ hartley_transform, axes[:, weak:]])

@@ -3,6 +3,8 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from millwright.models.examples import Examples
@@ -46,11 +48,11 @@ def result(training_runs):
     return lambda query: training_runs.result()[query].result().to_pandas()
 
 
-def exact_logistic_fit(rows, cost):
+def exact_logistic_fit(rows, cost, features=SAMPLE_FEATURES):
     """The weights, with the intercept last, by Newton's method."""
-    x, y = np.c_[rows[SAMPLE_FEATURES], np.ones(len(rows))], rows["label"].to_numpy()
+    x, y = np.c_[rows[features], np.ones(len(rows))], rows["label"].to_numpy()
     row_weights = cost * len(y) / (2 * np.bincount(y)[y])
-    penalty, weights = np.diag([1.0] * len(SAMPLE_FEATURES) + [0.0]), np.zeros(x.shape[1])
+    penalty, weights = np.diag([1.0] * len(features) + [0.0]), np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         hessian = penalty + x.T @ (x * (row_weights * p * (1 - p))[:, None])
@@ -82,6 +84,21 @@ def test_logistic_regression_reaches_the_exact_minimum(result, train, holdout):
     np.testing.assert_allclose(found["failure_probability"], exact, rtol=1e-3)
 
 
+def test_wide_overlapping_features_reach_the_same_minimum_in_few_passes(spark):
+    random = np.random.default_rng(0)
+    causes = random.normal(size=(500, 30)) * np.geomspace(3, 1e-7, 30)
+    features = [f"x{no}" for no in range(40)]
+    rows = pd.DataFrame(causes @ random.normal(size=(30, 40)), columns=features).assign(x0=0.0)
+    rows["label"] = (causes[:, 0] + 4 * causes[:, 4] + random.normal(size=500) > 3).astype(int)
+    examples = Examples.of(spark.createDataFrame(pa.table(rows.reset_index())), "index", features).stored()
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "wide fit")
+    model = FAMILIES["logistic_regression"].fit(examples)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    np.testing.assert_allclose([*model.weights, model.intercept], exact_logistic_fit(rows, 1, features), atol=1e-4)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("wide fit")) < 100
+
+
 def test_svm_probabilities_rise_with_the_margin(result):
     assert result(training.fit_linear_svm).sort_values("margin")["failure_probability"].is_monotonic_increasing
 
