@@ -23,7 +23,7 @@ from millwright.session import parallelism
 from millwright.workspace import checkpoint
 
 # Learners run hundreds of small jobs, so a task must hold enough values to be worth starting.
-_MIN_TASK_VALUES = 100_000
+_MIN_TASK_VALUES = 2**17
 _MAX_TASK_VALUES = 16_000_000
 
 # Tells Spark ML that there are two classes, which saves it a pass over the data.
@@ -62,19 +62,19 @@ class Examples:
     def size(self) -> int:
         return sum(self.counts.values())
 
+    @property
+    def tasks(self) -> int:
+        values = self.size * len(self.features)
+        busy = min(parallelism(self.rows.sparkSession), math.ceil(values / _MIN_TASK_VALUES))
+        return max(1, busy, math.ceil(values / _MAX_TASK_VALUES))
+
     def require_per_class(self, rows: int) -> None:
         if min(self.counts.values()) < rows:
             raise TooFewExamples(f"Each class needs at least {rows} rows, but the counts are {dict(self.counts)}")
 
-    def stored(self, visits: int = 1) -> Examples:
-        """Checkpoint the rows in an order that depends only on their ids, so that seeded fits repeat.
-
-        A learner that ``visits`` each row many times per pass gets more and smaller tasks.
-        """
-        values = self.size * len(self.features)
-        busy = min(parallelism(self.rows.sparkSession), math.ceil(values * visits / _MIN_TASK_VALUES))
-        tasks = max(1, busy, math.ceil(values / _MAX_TASK_VALUES))
-        arranged = self.rows.repartition(tasks, "id").sortWithinPartitions("id")
+    def stored(self) -> Examples:
+        """Checkpoint the rows in an order that depends only on their ids, so that seeded fits repeat."""
+        arranged = self.rows.repartition(self.tasks, "id").sortWithinPartitions("id")
         return Examples(arranged, self.features, self.counts).checkpointed()
 
     def checkpointed(self) -> Examples:

@@ -7,16 +7,24 @@ import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LinearSVC,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
 from millwright.models.examples import Examples
 from millwright.models.scorers import LOG_ODDS, Calibration, EnsembleModel, FourierMap, KernelModel, LinearModel, Model
 from millwright.operators.splitting import SEED
+from millwright.session import MAX_CONCURRENT_ACTIONS, concurrently, parallelism
 
 Settings = Mapping[str, Any]
 Grid = Mapping[str, Sequence[Any]]
@@ -69,24 +77,35 @@ def kernel_svm(examples: Examples, seed: int, C: float = 1.0, waves: int = 128,
 def random_forest(
     examples: Examples, seed: int, trees: int = 200, max_depth: int | None = 10, min_samples_split: int = 2
 ) -> Model:
-    """Spark bounds the rows of each child, not of the node, so each child must get half of ``min_samples_split``."""
-    learner = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=max_depth or MAX_TREE_DEPTH,
-        minInstancesPerNode=math.ceil(min_samples_split / 2),
-        featureSubsetStrategy=str(math.isqrt(len(examples.features))),
-        weightCol="weight",
-        seed=seed,
-    )
-    weighted = examples.stored(visits=trees).for_spark_ml(examples.balanced_weights())
-    return EnsembleModel(examples.features, learner.fit(weighted))
+    """Spark bounds the rows of each child, not of the node, so each child must get half of ``min_samples_split``.
+
+    Every task keeps statistics for every open node, so dividing few rows further only multiplies that work.
+    Cores that the rows do not fill grow independent groves instead.
+    """
+    spark, weighted = examples.rows.sparkSession, examples.for_spark_ml(examples.balanced_weights())
+    room = min(parallelism(spark) // examples.tasks, MAX_CONCURRENT_ACTIONS)
+    groves = max((count for count in range(1, room + 1) if trees % count == 0), default=1)
+
+    def grow(grove: int) -> RandomForestClassificationModel:
+        learner = RandomForestClassifier(
+            numTrees=trees // groves,
+            maxDepth=max_depth or MAX_TREE_DEPTH,
+            minInstancesPerNode=math.ceil(min_samples_split / 2),
+            featureSubsetStrategy=str(math.isqrt(len(examples.features))),
+            weightCol="weight",
+            cacheNodeIds=True,
+            seed=int(np.random.default_rng([seed, grove]).integers(2**31)),
+        )
+        return learner.fit(weighted)
+
+    return EnsembleModel(examples.features, concurrently(spark, [partial(grow, no) for no in range(groves)]))
 
 
 def gradient_boosting(
     examples: Examples, seed: int, trees: int = 200, learning_rate: float = 0.1, max_depth: int = 3
 ) -> Model:
     learner = GBTClassifier(maxIter=trees, stepSize=learning_rate, maxDepth=max_depth, seed=seed)
-    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml()))
+    return EnsembleModel(examples.features, [learner.fit(examples.for_spark_ml())])
 
 
 def weighted_boosting(
@@ -107,7 +126,7 @@ def weighted_boosting(
         weightCol="weight",
         seed=seed,
     )
-    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml(examples.positive_weights())))
+    return EnsembleModel(examples.features, [learner.fit(examples.for_spark_ml(examples.positive_weights()))])
 
 
 def leaf_limited_boosting(

@@ -114,20 +114,22 @@ class KernelModel(Model):
 
 @dataclass(frozen=True)
 class EnsembleModel(Model):
-    """A forest or boosted trees fitted by Spark ML."""
+    """Boosted trees fitted by Spark ML, or a forest made of one or more groves of equal size."""
 
     features: Sequence[str]
-    trees: RandomForestClassificationModel | GBTClassificationModel
+    parts: Sequence[RandomForestClassificationModel | GBTClassificationModel]
 
     def score(self, frame: DataFrame, vector: str) -> DataFrame:
-        trees = self.trees
-        columns = {trees.featuresCol: "_input", trees.probabilityCol: "_odds"}
-        unused = {trees.rawPredictionCol: "", trees.predictionCol: ""}
-        scored = trees.transform(frame.withColumn("_input", array_to_vector(vector)), columns | unused)
-        return scored.withColumn(PROBABILITY, vector_to_array("_odds")[1]).drop(*columns.values())
+        frame = frame.withColumns({"_input": array_to_vector(vector), PROBABILITY: F.lit(0.0)})
+        for part in self.parts:
+            columns = {part.featuresCol: "_input", part.probabilityCol: "_odds"}
+            scored = part.transform(frame, columns | {part.rawPredictionCol: "", part.predictionCol: ""})
+            frame = scored.withColumn(PROBABILITY, F.col(PROBABILITY) + vector_to_array("_odds")[1]).drop("_odds")
+        return frame.withColumn(PROBABILITY, F.col(PROBABILITY) / len(self.parts)).drop("_input")
 
     def importances(self) -> Mapping[str, float]:
-        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
+        shares = np.mean([part.featureImportances.toArray() for part in self.parts], axis=0)
+        return dict(zip(self.features, shares.tolist()))
 
 
 class TreeNode(NamedTuple):
