@@ -19,7 +19,6 @@ from millwright.operators.matrices import map_vectors
 from millwright.operators.oversampling import Oversampling, class_counts, minority_label
 from millwright.operators.training_data import aligned_features
 from millwright.schemas import LABEL
-from millwright.session import parallelism
 from millwright.workspace import checkpoint
 
 # Learners run hundreds of small jobs, so a task must hold enough values to be worth starting.
@@ -64,8 +63,9 @@ class Examples:
 
     @property
     def tasks(self) -> int:
+        """One task per core if that gives each enough to do, and more only if the rows would not fit."""
         values = self.size * len(self.features)
-        busy = min(parallelism(self.rows.sparkSession), math.ceil(values / _MIN_TASK_VALUES))
+        busy = min(self.rows.sparkSession.sparkContext.defaultParallelism, math.ceil(values / _MIN_TASK_VALUES))
         return max(1, busy, math.ceil(values / _MAX_TASK_VALUES))
 
     def require_per_class(self, rows: int) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from millwright.models.examples import Examples
 from millwright.models.scorers import LOG_ODDS, Calibration, EnsembleModel, FourierMap, KernelModel, LinearModel, Model
 from millwright.operators.splitting import SEED
-from millwright.session import MAX_CONCURRENT_ACTIONS, concurrently, parallelism
+from millwright.session import MAX_CONCURRENT_ACTIONS, concurrently
 
 Settings = Mapping[str, Any]
 Grid = Mapping[str, Sequence[Any]]
@@ -83,7 +83,7 @@ def random_forest(
     Cores that the rows do not fill grow independent groves instead.
     """
     spark, weighted = examples.rows.sparkSession, examples.for_spark_ml(examples.balanced_weights())
-    room = min(parallelism(spark) // examples.tasks, MAX_CONCURRENT_ACTIONS)
+    room = min(spark.sparkContext.defaultParallelism // examples.tasks, MAX_CONCURRENT_ACTIONS)
     groves = max((count for count in range(1, room + 1) if trees % count == 0), default=1)
 
     def grow(grove: int) -> RandomForestClassificationModel:

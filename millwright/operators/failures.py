@@ -100,9 +100,7 @@ class History:
         }
 
 
-def failure_timeline(
-    readings: DataFrame, failures: DataFrame, *rules: Labels | History, history: int = 0
-) -> Series:
+def failure_timeline(readings: DataFrame, failures: DataFrame, *rules: Labels | History, history: int = 0) -> Series:
     """The readings with the columns of each rule, as a series that row windows can use without a new shuffle.
 
     Both tables must be keyed by machine and have no null times.

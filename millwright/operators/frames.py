@@ -63,8 +63,9 @@ def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
 
 def finite_values(frame: DataFrame, keep: Sequence[str], names: Sequence[str], label: str = "feature") -> DataFrame:
     """One row per finite cell of the named columns, with the column's name and the cell as ``value``."""
-    cells = frame.selectExpr(*map(quoted, keep), *(f"{finite_or(name, 'null')} AS {quoted(name)}" for name in names))
-    return cells.unpivot(list(keep), None, label, "value").where(F.col("value").isNotNull())
+    cells = f"posexplode(array({', '.join(finite_or(name, 'null') for name in names)})) AS (_at, value)"
+    known = frame.selectExpr(*map(quoted, keep), cells).where("value IS NOT NULL")
+    return known.select(*keep, F.get(F.lit(list(names)), "_at").alias(label), "value")
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from millwright.operators.frames import join_null_safe, small_frame, stack
 from millwright.sources.files import finished_folders, write_parquet
@@ -53,7 +53,7 @@ class BatchTable:
 
     def batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._read(BATCH, [batch]).where(F.col(_REMOVED).isNull()).drop(BATCH, _REMOVED)
+        return self._read(self._fields(), BATCH, [batch]).where(F.col(_REMOVED).isNull()).drop(BATCH, _REMOVED)
 
     def log(self, before: int | None = None) -> DataFrame:
         """Every row written, replaced or not, with the number of its ``batch``."""
@@ -81,24 +81,25 @@ class BatchTable:
         snapshots, batches = (
             [no for no in self._finished(kind) if before is None or no < before] for kind in (_SNAPSHOT, BATCH)
         )
+        fields = self._fields()
         if not snapshots and not batches:
-            return [small_frame(self.spark, [], self._layout().add(BATCH, "long"))]
+            return [small_frame(self.spark, [], StructType(fields).add(BATCH, "long"))]
         kind, base = (_SNAPSHOT, snapshots[-1]) if snapshots else (BATCH, batches[0])
         later = [no for no in batches if no > base]
-        return [self._read(kind, [base]), *([self._read(BATCH, later)] if later else [])]
+        return [self._read(fields, kind, [base]), *([self._read(fields, BATCH, later)] if later else [])]
 
-    def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(self._layout().add(kind, "long")).option("basePath", self.path)
+    def _read(self, fields: Sequence[StructField], kind: str, numbers: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(fields)).add(kind, "long")).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{kind}={no}" for no in numbers)).withColumnRenamed(kind, BATCH)
 
-    def _layout(self) -> StructType:
+    def _fields(self) -> list[StructField]:
         if self.schema is not None:
             fields = StructType.fromDDL(self.schema).fields
         elif finished := self.batches():
             fields = self.spark.read.parquet(f"{self.path}/{BATCH}={finished[-1]}").drop(_REMOVED).schema.fields
         else:
             raise FileNotFoundError(f"{self.path} holds no finished batch")
-        return StructType(list(fields)).add(_REMOVED, "boolean")
+        return [*fields, StructField(_REMOVED, BooleanType())]
 
     def _finished(self, kind: str) -> list[int]:
         names = finished_folders(self.spark, f"{self.path}/{kind}=*")

@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving shows up any step that treats wall-clock times as instants.
             "spark.sql.session.timeZone": "America/New_York",
+            # Any step that would pair all rows of two tables fails instead.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # These make thousands of tiny jobs start faster.
