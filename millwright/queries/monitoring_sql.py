@@ -11,11 +11,12 @@ def ks_tests(pooled: str, keys: str) -> str:
     """A subquery: per group of values ``x`` that are either old or ``is_new``, both counts and the statistic."""
     return f"""(
         SELECT {keys}, old_count, new_count, max(abs(old_share - new_share)) AS statistic
-        FROM (SELECT {keys},
-                  count(*) FILTER (NOT is_new) OVER g AS old_count, count(*) FILTER (is_new) OVER g AS new_count,
-                  count(*) FILTER (NOT is_new) OVER (g ORDER BY x) / nullif(old_count, 0) AS old_share,
-                  count(*) FILTER (is_new) OVER (g ORDER BY x) / nullif(new_count, 0) AS new_share
-              FROM {pooled} WINDOW g AS (PARTITION BY {keys}))
+        FROM (SELECT {keys}, (sum(olds) OVER g)::BIGINT AS old_count, (sum(news) OVER g)::BIGINT AS new_count,
+                  sum(olds) OVER (g ORDER BY x) / nullif(old_count, 0) AS old_share,
+                  sum(news) OVER (g ORDER BY x) / nullif(new_count, 0) AS new_share
+              FROM (SELECT {keys}, x, count_if(NOT is_new)::DOUBLE AS olds, count_if(is_new)::DOUBLE AS news
+                    FROM {pooled} GROUP BY ALL)
+              WINDOW g AS (PARTITION BY {keys}))
         GROUP BY ALL)"""
 
 
