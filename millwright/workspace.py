@@ -2,7 +2,7 @@
 
 A result that several later steps read is stored once, which cuts its lineage and survives the loss of any
 executor. Tables as large as the input are materialized as Parquet, which is compact and can be read column
-by column. Summaries are checkpointed, which takes less setting up.
+by column. Summaries are checkpointed, which takes less setting up. Jobs remove theirs once they have committed.
 """
 
 from __future__ import annotations
@@ -11,18 +11,24 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.sources.files import write_parquet
+from millwright.sources.storage import remove_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
+# The folders made so far in the innermost scratch block, if there is one.
+_MADE: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may fall back on a temporary one."""
@@ -48,15 +54,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/millwright-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove, at the end of the block, what was materialized or checkpointed in it, and nothing else.
+
+    A frame that is used after the block must therefore read only tables that were written for good.
+    """
+    made = []
+    outer = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(outer)
+        for spark, folder in made:
+            remove_folder(spark, folder)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return its Parquet copy."""
-    return write_parquet(frame, new_folder(frame.sparkSession, "step"))
+    folder = new_folder(frame.sparkSession, "step")
+    if (made := _MADE.get()) is not None:
+        made.append((frame.sparkSession, folder))
+    return write_parquet(frame, folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return its reliable checkpoint, whose partitions stay exactly as they are."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _MADE.get()) is not None:
+        made.append((frame.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
+    return stored
 
 
 def observed(store: Store, frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,9 +8,11 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from contextvars import ContextVar
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -18,9 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millwright import workspace
 from millwright.operators.frames import small_frame
 from millwright.schemas import TABLES
 
@@ -65,6 +69,29 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scratch_files() -> Iterator[Callable[[], list[Path]]]:
+    """Gives a function that lists which of the intermediate results stored by this test still exist."""
+    folders, watching = [], ContextVar("watching", default=False)
+    write, checkpoint = workspace.write_parquet, ClassicDataFrame.checkpoint
+
+    def note_write(frame: DataFrame, path: str) -> DataFrame:
+        folders.extend([path] * watching.get())
+        return write(frame, path)
+
+    def note_checkpoint(frame: DataFrame) -> DataFrame:
+        stored = checkpoint(frame)
+        folders.extend([stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()] * watching.get())
+        return stored
+
+    watching.set(True)
+    with (
+        patch.object(workspace, "write_parquet", note_write),
+        patch.object(ClassicDataFrame, "checkpoint", note_checkpoint),
+    ):
+        yield lambda: [path for folder in folders if (path := Path(folder.removeprefix("file:"))).exists()]
+
+
 def queries_in(module: ModuleType) -> list[Callable]:
     """The module's public functions from a session and a data folder to a DataFrame."""
     shape = {"spark": "SparkSession", "folder": "str", "return": "DataFrame"}
