@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StructField, StructType
 
 from millwright.functions.sql_text import quoted
 from millwright.schemas import TABLES
 
+# Set to "false" if no record in a text file spans lines. Any file can then be read by many tasks.
+MULTILINE_SETTING = "spark.millwright.multilineText"
+
 # RFC 4180 quoting, with white space kept as data.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -32,14 +35,18 @@ def table_path(folder: str, name: str) -> str:
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
+    parquet_writer(frame).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
     # Measurements seldom repeat, so building dictionaries for them only costs time.
     plain = {
         f"parquet.enable.dictionary#{field.name}": "false"
         for field in frame.schema
         if isinstance(field.dataType, DoubleType)
     }
-    frame.write.options(**plain).parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.write.options(**plain, partitionOverwriteMode="static").mode("overwrite")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -67,64 +74,77 @@ def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) ->
     return spark.read.options(**CSV_DIALECT).csv(path, header=True, enforceSchema=False, multiLine=multiline)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True) -> DataFrame:
     """CSV files, with the declared columns matched by header name. Without a schema, types are inferred."""
     if schema is None:
-        return spark.read.options(**CSV_DIALECT).csv(path, header=True, inferSchema=True, multiLine=True)
-    return conform(read_csv_text(spark, path), schema)
+        return spark.read.options(**CSV_DIALECT).csv(path, header=True, inferSchema=True, multiLine=multiline)
+    return conform(read_csv_text(spark, path, multiline=multiline), schema)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """JSON files that each hold a list of row objects, or one object of equally long column lists.
+def read_json(spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True) -> DataFrame:
+    """JSON documents that each hold a row object, a list of those, or an object of equally long column lists.
 
-    A document cannot be split, so each file is parsed by one task: deliver large data as many files.
+    Files with a document on each line are split across tasks. If any document spans lines, each file must be
+    one document and is parsed by one task. Anything else fails the job. Switching ``multiline`` off saves the pass
+    that tells the two layouts apart.
     """
-    schema = schema or _json_row_schema(spark, path)
+    text, blank = F.col("value"), F.col("value").rlike(r"\A\s*\z")
+    lines = spark.read.text(path).where(~blank)
+    # Within one document, a comma would stand between a closing bracket and the next opening one.
+    multiline = multiline and not lines.where(~text.rlike(r"(?s)\A\s*[\[{].*[\]}]\s*\z")).isEmpty()
+    documents = spark.read.text(path, wholetext=True).where(~blank) if multiline else lines
+    schema = schema or _json_row_schema(spark, path, multiline)
+
+    def parsed(kind: ArrayType | StructType) -> Column:
+        """The parser stops after the first value. Inside brackets, whatever follows it is an error."""
+        return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(kind), {"mode": "FAILFAST"})
+
+    def zipped(lists: Column) -> Column:
+        return F.arrays_zip(*(F.coalesce(lists[name], F.array()).alias(name) for name in schema.names))
+
     column_lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in schema])
-    strict = {"mode": "FAILFAST"}
-    is_list = F.col("value").rlike(r"\A\s*\[")
-    documents = spark.read.text(path, wholetext=True).select(
-        F.when(is_list, F.from_json("value", ArrayType(schema), strict)).alias("records"),
-        F.when(~is_list, F.from_json("value", column_lists, strict)).alias("lists"),
+    rows = (
+        F.when(text.rlike(r"\A\s*\["), F.flatten(parsed(ArrayType(schema))))
+        .when(_holds_column_lists(text, schema), F.flatten(F.transform(parsed(column_lists), zipped)))
+        .otherwise(parsed(schema))
     )
-    zipped = F.arrays_zip(*(F.coalesce(F.col("lists")[name], F.array()).alias(name) for name in schema.names))
-    return documents.select(F.inline(F.coalesce("records", zipped)))
+    return documents.select(F.inline(rows))
+
 
+def _holds_column_lists(text: Column, schema: StructType) -> Column:
+    """Whether an object begins with a list, and has a list for a column that holds single values."""
+    single = [field for field in schema if not isinstance(field.dataType, ArrayType)]
+    plain = StructType([StructField(field.name, ArrayType(field.dataType)) for field in single])
+    no_lists = F.from_json(F.lit("{}"), plain)
+    return text.rlike(r'\A\s*\{\s*"(?:[^"\\]|\\.)*+"\s*:\s*\[') & (F.from_json(text, plain) != no_lists)
 
-def _json_row_schema(spark: SparkSession, path: str) -> StructType:
-    inferred = spark.read.json(path, multiLine=True).schema
+
+def _json_row_schema(spark: SparkSession, path: str, multiline: bool) -> StructType:
+    inferred = spark.read.json(path, multiLine=multiline).schema
     if all(isinstance(field.dataType, ArrayType) for field in inferred):
         return StructType([StructField(field.name, field.dataType.elementType) for field in inferred])
     return inferred
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-
-
-_READERS = {".parquet": read_parquet, ".csv": read_csv, ".json": read_json}
+def read_any(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, multiline: bool | None = None
+) -> DataFrame:
+    """A file, or a folder of files, in the format that its extension names.
 
-
-def read_any(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A file, or a folder of files, in the format that its extension names."""
+    ``multiline`` says whether a record of a text format may span lines. By default the session's setting does.
+    """
     extension = posixpath.splitext(path.rstrip("/"))[1].lower()
-    if extension not in _READERS:
-        raise ValueError(f"Cannot read {path!r}: the extension must be one of {', '.join(_READERS)}")
-    return _READERS[extension](spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if extension == ".parquet":
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if extension not in (".csv", ".json"):
+        raise ValueError(f"Cannot read {path!r}: the extension must be one of .parquet, .csv, .json")
+    if multiline is None:
+        multiline = spark.conf.get(MULTILINE_SETTING, "true").lower() != "false"
+    return (read_csv if extension == ".csv" else read_json)(spark, path, schema, multiline=multiline)
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns in their declared types. Absent columns and unreadable values are null."""
     present = {name: F.col(quoted(name)) for name in frame.columns}
     return frame.select([present.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])
-
-
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the folders that match a glob pattern and whose write ran to its end."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]
-
-
-def is_finished(spark: SparkSession, path: str) -> bool:
-    return bool(finished_folders(spark, path))
