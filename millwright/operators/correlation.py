@@ -7,6 +7,7 @@ rows to the moments of all pairs with a few matrix products, and Spark merges th
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,16 @@ def pair_moments(frame: DataFrame, vector: Column) -> DataFrame:
     ``aa``, ``bb`` and ``ab`` are sums of products of deviations from ``mean_a`` and ``mean_b``. They are
     exactly 0 for a side that is constant. Pairs that share no row are left out.
     """
-    per_task = frame.select(vector.alias("vector")).mapInArrow(_task_moments, _TASK_MOMENTS)
+    return _merged(frame.select(vector.alias("vector")).mapInArrow(_task_moments, _TASK_MOMENTS))
+
+
+def column_moments(frame: DataFrame, vector: Column, partner: int | None = None) -> DataFrame:
+    """The :func:`pair_moments` of each position ``a`` with one ``partner``, or else with itself, in linear time."""
+    kernel = partial(_task_column_moments, partner)
+    return _merged(frame.select(vector.alias("vector")).mapInArrow(kernel, _TASK_MOMENTS))
+
+
+def _merged(per_task: DataFrame) -> DataFrame:
     rows, pair = F.col("rows"), Window.partitionBy("a", "b")
     centres = {f"centre_{s}": F.sum(rows * F.col(f"mean_{s}")).over(pair) / F.sum(rows).over(pair) for s in "ab"}
     offset = {s: F.col(f"mean_{s}") - F.col(f"centre_{s}") for s in "ab"}
@@ -100,6 +110,25 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     )
 
 
+def _task_column_moments(partner: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = to_matrix(batch[0])
+        known = ~np.isnan(values if partner is None else values + values[:, [partner]])
+        a = np.flatnonzero(known.any(axis=0))
+        b = a if partner is None else np.full_like(a, partner)
+        known = known[:, a]
+        figures, deviations = {"a": a, "b": b, "rows": known.sum(axis=0, dtype=np.float64)}, {}
+        sides = {"a": values[:, a], "b": values[:, b]}
+        for side, own in sides.items():
+            figures[f"mean_{side}"] = own.sum(axis=0, where=known) / figures["rows"]
+            deviations[side] = np.where(known, own - figures[f"mean_{side}"], 0.0)
+        figures |= {s + t: np.einsum("ij,ij->j", deviations[s], deviations[t]) for s, t in ("aa", "bb", "ab")}
+        for side, own in sides.items():
+            figures[f"low_{side}"] = own.min(axis=0, where=known, initial=np.inf)
+            figures[f"high_{side}"] = own.max(axis=0, where=known, initial=-np.inf)
+        yield pa.record_batch(figures)
+
+
 def _masked_ranges(values: np.ndarray, mask: np.ndarray) -> list[np.ndarray]:
     """Least and greatest of every column under every mask column. Rows with the same gaps are merged first."""
     gaps = np.packbits(mask, axis=1)
@@ -119,24 +148,27 @@ def correlation_matrix(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     every_pair = frame.sparkSession.range(len(names), numPartitions=1).select(
         F.col("id").alias("a"), F.explode(F.sequence("id", F.lit(len(names) - 1))).alias("b")
     )
-    coefficient = F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb"))
     labels = F.lit(names)
     return every_pair.join(pair_moments(frame, nan_filled_array(names)), ["a", "b"], "left").select(
         F.get(labels, F.col("a").cast("int")).alias("feature_a"),
         F.get(labels, F.col("b").cast("int")).alias("feature_b"),
         F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
-        clip(coefficient, -1.0, 1.0).alias("correlation"),
+        _coefficient(),
     )
 
 
 def top_target_correlations(frame: DataFrame, names: Sequence[str], target: str, top: int = 20) -> DataFrame:
     """The columns with the highest signed correlation to ``target``. Constant columns have none."""
-    a, b = F.col("feature_a"), F.col("feature_b")
-    with_target = correlation_matrix(frame, [*names, target]).where((a == target) != (b == target))
+    names = [name for name in names if name != target]
+    moments = column_moments(frame, nan_filled_array([*names, target]), partner=len(names))
     ranking = F.row_number().over(Window.orderBy(F.desc("correlation"), "feature"))
     return (
-        with_target.select(F.when(a == target, b).otherwise(a).alias("feature"), "correlation")
+        moments.select(F.get(F.lit(names), F.col("a").cast("int")).alias("feature"), _coefficient())
         .dropna()
         .select(ranking.alias("ranking"), "feature", "correlation")
         .where(F.col("ranking") <= top)
     )
+
+
+def _coefficient() -> Column:
+    return clip(F.try_divide("ab", F.sqrt("aa") * F.sqrt("bb")), -1.0, 1.0).alias("correlation")

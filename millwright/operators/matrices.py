@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The arrays of all tasks are added up in blocks of about this many entries.
+_SUM_BLOCK = 2**14
+
 
 def to_matrix(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """Equally long arrays without nulls, one per matrix row."""
@@ -33,3 +36,22 @@ def map_vectors(vectors: Column, function: Callable[[np.ndarray], np.ndarray]) -
 
     # Marked as non-deterministic only so that the optimiser does not copy the call into each use of its result.
     return F.arrow_udf(per_batch, "array<double>").asNondeterministic()(vectors)
+
+
+def summed(frame: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of ``compute`` over all batches. Each task sends one array, in blocks that other tasks add up."""
+    blocks = 1 + int(np.prod(shape)) // _SUM_BLOCK
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(compute, batches), np.zeros(shape))
+        if total.any():
+            parts = [part.tobytes() for part in np.array_split(total.ravel(), blocks)]
+            yield pa.record_batch({"block": np.arange(blocks), "sums": parts})
+
+    def per_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(part.as_py()) for batch in batches for part in batch["sums"])
+        yield pa.record_batch({"block": [key[0].as_py()], "sums": [total.tobytes()]})
+
+    layout = "block bigint, sums binary"
+    rows = sorted(frame.mapInArrow(per_task, layout).groupBy("block").applyInArrow(per_block, layout).collect())
+    return np.frombuffer(b"".join(row.sums for row in rows)).reshape(shape) if rows else np.zeros(shape)
