@@ -50,17 +50,19 @@ def test_each_run_writes_its_own_nested_report(spark, old_and_new, tmp_path):
     assert dict(categories.collect()) == {"a": 0, "b": 0.5, "c": 0.5}
 
 
-def test_periods_are_tested_against_all_old_values(spark, small_pieces):
+@pytest.mark.parametrize("stored", [False, True])
+def test_periods_are_tested_against_all_old_values(spark, small_pieces, stored):
     random = np.random.default_rng(0)
     old = random.normal(size=300).round(1)
     periods = [random.normal(size=80).round(1), random.normal(2, size=9), np.array([-9.0]), np.zeros(5), old]
-    new_rows = [(None, no, x) for no, period in enumerate(periods) for x in period] + [("fresh", 9, 1.0)]
-    found = drift.drift_by_period(
-        drift.value_counts(small_frame(spark, [(None, x) for x in old], "key string, value double")),
-        drift.value_counts(small_frame(spark, new_rows, "key string, period int, value double")),
-        ["key"],
-        "period",
-    )
+    known = "x" if stored else None
+    new_rows = [(known, no, x) for no, period in enumerate(periods) for x in period] + [("fresh", 9, 1.0)]
+    old_counts = drift.value_counts(small_frame(spark, [(known, x) for x in old], "feature string, value double"))
+    new_counts = drift.value_counts(small_frame(spark, new_rows, "feature string, period int, value double"))
+    if stored:
+        found = drift.drift_from_blocks(drift.distribution_blocks(old_counts), new_counts, "period")
+    else:
+        found = drift.drift_by_period(old_counts, new_counts, ["feature"], "period")
     *tested, fresh = found.orderBy("period").collect()
     assert [row.statistic for row in tested] == pytest.approx([ks_statistic(old, period) for period in periods])
     assert (fresh.old_count, fresh.statistic, fresh.drifted) == (0, None, False)
@@ -85,6 +87,36 @@ def test_the_screen_stays_within_its_tolerance(spark, monkeypatch, tolerance):
     for row in found:
         exact = ks_statistic(table[row.feature][:23_000], table[row.feature][23_000:])
         assert (row.old_count, row.new_count, row.statistic) == (23_000, 7000, pytest.approx(exact, abs=tolerance))
+        assert row.statistic <= exact
+
+
+def test_fifteen_million_like_rows_are_not_flagged(spark):
+    frame = spark.range(0, 15_000_000, numPartitions=8).selectExpr("id % 5 = 0 AS is_new", "xxhash64(id) / 1e19 AS x")
+    table = frame.toArrow()
+    is_new, x = (table[name].to_numpy() for name in frame.columns)
+    old, new = np.sort(x[~is_new]), np.sort(x[is_new])
+    gaps = np.searchsorted(old, new) / len(old) - np.arange(len(new)) / len(new)
+    exact = max(gaps.max(), 1 / len(new) - gaps.min())
+
+    screened = drift_screen.screen_for_drift(frame, ["x"], F.col("is_new")).first()
+    tested = drift_screen.exact_drift(frame, ["x"], F.col("is_new")).first()
+    assert screened.statistic <= tested.statistic == pytest.approx(exact, abs=1e-12)
+    assert not screened.drifted and not tested.drifted
+
+
+@pytest.mark.parametrize("new_rows", [1, 8000])
+def test_the_exact_test_of_many_columns_equals_sorting_them(spark, new_rows):
+    columns = ["id", "randn(1)", "round(randn(2) + id / 1e5, 1)", "int(rand(3) < 0.5)", "0.1D", "id % 2 * -0.0D"]
+    frame = spark.range(0, 30_000, numPartitions=5).selectExpr(*columns).toDF("id", *"abcde")
+    found = drift_screen.exact_drift(frame, frame.columns, F.col("id") < new_rows).collect()
+    table = frame.toPandas()
+    assert len(found) == len(columns)
+    for row in found:
+        old, new = table[row.feature][new_rows:], table[row.feature][:new_rows]
+        assert row.statistic == pytest.approx(ks_statistic(old, new), abs=1e-12)
+        for side, own in {"old": old, "new": new}.items():
+            expected = [len(own), own.mean(), own.median(), own.std() if len(own) > 1 else None]
+            assert [row[f"{side}_{name}"] for name in ("count", "mean", "median", "std")] == pytest.approx(expected)
 
 
 def test_the_screen_has_no_verdict_without_old_rows(spark):
