@@ -24,6 +24,7 @@ from millwright.workspace import checkpoint
 # Learners run hundreds of small jobs, so a task must hold enough values to be worth starting.
 _MIN_TASK_VALUES = 2**17
 _MAX_TASK_VALUES = 16_000_000
+_SMALL_TASKS = 8
 
 # Tells Spark ML that there are two classes, which saves it a pass over the data.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -61,21 +62,22 @@ class Examples:
     def size(self) -> int:
         return sum(self.counts.values())
 
-    @property
-    def tasks(self) -> int:
-        """One task per core if that gives each enough to do, and more only if the rows would not fit."""
-        values = self.size * len(self.features)
-        busy = min(self.rows.sparkSession.sparkContext.defaultParallelism, math.ceil(values / _MIN_TASK_VALUES))
-        return max(1, busy, math.ceil(values / _MAX_TASK_VALUES))
-
     def require_per_class(self, rows: int) -> None:
         if min(self.counts.values()) < rows:
             raise TooFewExamples(f"Each class needs at least {rows} rows, but the counts are {dict(self.counts)}")
 
     def stored(self) -> Examples:
-        """Checkpoint the rows in an order that depends only on their ids, so that seeded fits repeat."""
-        arranged = self.rows.repartition(self.tasks, "id").sortWithinPartitions("id")
-        return Examples(arranged, self.features, self.counts).checkpointed()
+        """Checkpoint the rows in an order that depends only on their ids, so that seeded fits repeat anywhere."""
+        return self.dealt_for(len(self.features)).checkpointed()
+
+    def dealt_for(self, width: int) -> Examples:
+        """The rows in order of id, in a few tasks that suit ``width`` features, and in more once those are full.
+
+        Spark ML samples rows task by task, so the count must follow from the data alone and never from the cluster.
+        """
+        values = self.size * width
+        tasks = max(1, min(_SMALL_TASKS, math.ceil(values / _MIN_TASK_VALUES)), math.ceil(values / _MAX_TASK_VALUES))
+        return Examples(self.rows.repartition(tasks, "id").sortWithinPartitions("id"), self.features, self.counts)
 
     def checkpointed(self) -> Examples:
         """Converting to Spark ML's vectors is slow and converting back is not, so that is the form to store."""

@@ -4,32 +4,28 @@ from __future__ import annotations
 
 import inspect
 import itertools
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
 from millwright.models.examples import Examples
 from millwright.models.scorers import LOG_ODDS, Calibration, EnsembleModel, FourierMap, KernelModel, LinearModel, Model
 from millwright.operators.splitting import SEED
-from millwright.session import MAX_CONCURRENT_ACTIONS, concurrently
+
+log = logging.getLogger(__name__)
 
 Settings = Mapping[str, Any]
 Grid = Mapping[str, Sequence[Any]]
 
 MAX_ITERATIONS = 3000
+SVM_TOLERANCE = 1e-4
 # The deepest tree that Spark ML can grow stands in for "unlimited".
 MAX_TREE_DEPTH = 30
 # Keeps the calibration finite when the margins separate the classes completely.
@@ -38,16 +34,22 @@ _CALIBRATION_PENALTY = 1e-6
 _MAX_UNTURNED_FEATURES = 16
 
 
-def _fit_linear(learner: LogisticRegression | LinearSVC, examples: Examples, cost: float) -> LinearModel:
+def _fit_linear(
+    learner: LogisticRegression | LinearSVC, examples: Examples, cost: float, turn: bool = True
+) -> LinearModel:
     """Minimise ``|w|^2 / 2 + cost * sum(weight * loss)`` over the unscaled features, with balanced weights.
 
     On hundreds of overlapping features the solvers need about a thousand passes over the data. Turning the
-    features onto their principal axes changes neither the loss nor the penalty, and leaves a few dozen.
+    features onto their principal axes changes neither the loss nor the penalty, and leaves a few dozen. It costs
+    the square of their number, so it is not worth it for features that hardly overlap.
     """
     width = len(examples.features)
-    turned, axes = examples.decorrelated() if width > _MAX_UNTURNED_FEATURES else (examples, np.eye(width))
+    turned, axes = examples.decorrelated() if turn and width > _MAX_UNTURNED_FEATURES else (examples, np.eye(width))
     learner.setParams(regParam=1 / (cost * examples.size), standardization=False, weightCol="weight")
     fitted = learner.fit(turned.for_spark_ml(examples.balanced_weights()))
+    summary = fitted.summary() if isinstance(learner, LinearSVC) else fitted.summary
+    if summary.totalIterations >= learner.getMaxIter():
+        log.warning("%s did not converge in %d iterations", type(learner).__name__, learner.getMaxIter())
     return LinearModel(examples.features, (axes @ fitted.coefficients.toArray()).tolist(), fitted.intercept, None)
 
 
@@ -56,56 +58,59 @@ def logistic_regression(examples: Examples, seed: int, C: float = 1.0, tolerance
     return replace(model, calibration=LOG_ODDS)
 
 
-def linear_svm(examples: Examples, seed: int, C: float = 1.0, tolerance: float = 1e-4, iterations: int = 100) -> Model:
+def linear_svm(
+    examples: Examples, seed: int, C: float = 1.0, tolerance: float = SVM_TOLERANCE, iterations: int = MAX_ITERATIONS
+) -> Model:
+    return _calibrated_svm(examples, C, tolerance, iterations)
+
+
+def _calibrated_svm(examples: Examples, cost: float, tolerance: float, iterations: int, turn: bool = True) -> Model:
     """Margins become probabilities through a logistic curve fitted on the same rows (Platt, 1999)."""
-    model = _fit_linear(LinearSVC(maxIter=iterations, tol=tolerance), examples, C)
+    model = _fit_linear(LinearSVC(maxIter=iterations, tol=tolerance), examples, cost, turn)
     margins = examples.mapped(F.array(model.margin("vector")), ["margin"])
     curve = LogisticRegression(regParam=_CALIBRATION_PENALTY).fit(margins.for_spark_ml())
     return replace(model, calibration=Calibration(float(curve.coefficients[0]), curve.intercept))
 
 
-def kernel_svm(examples: Examples, seed: int, C: float = 1.0, waves: int = 128, iterations: int = 100) -> Model:
-    """A radial kernel over the standardised features, of width 1 / features, in time linear in the rows."""
-    random, width = np.random.default_rng(seed), len(examples.features)
+def kernel_svm(
+    examples: Examples, seed: int, C: float = 1.0, kernel_error: float = 0.03, iterations: int = MAX_ITERATIONS
+) -> Model:
+    """A radial kernel over the standardised features, of width 1 / features, in time linear in the rows.
+
+    ``kernel_error`` bounds the standard error of every kernel value. Halving it makes the fit four times as wide.
+    """
+    width = len(examples.features)
     spread = examples.for_spark_ml().select(Summarizer.std(F.col("features"))).first()[0].toArray()
-    per_unit = np.divide(math.sqrt(2 / width), spread, out=np.zeros(width), where=spread > 0)
-    mapping = FourierMap(random.normal(size=(waves, width)) * per_unit, random.uniform(0, 2 * math.pi, waves))
-    lifted = examples.mapped(mapping.apply("vector"), [f"wave_{no}" for no in range(waves)]).checkpointed()
-    return KernelModel(examples.features, mapping, linear_svm(lifted, seed, C, iterations=iterations))
+    sharpness = np.divide(1 / width, spread**2, out=np.zeros(width), where=spread > 0)
+    mapping = FourierMap.of_radial_kernel(sharpness, kernel_error, seed)
+    waves = [f"wave_{no}" for no in range(len(mapping.phases))]
+    lifted = examples.dealt_for(len(waves)).mapped(mapping.apply("vector"), waves).checkpointed()
+    return KernelModel(examples.features, mapping, _calibrated_svm(lifted, C, SVM_TOLERANCE, iterations, turn=False))
 
 
 def random_forest(
     examples: Examples, seed: int, trees: int = 200, max_depth: int | None = 10, min_samples_split: int = 2
 ) -> Model:
-    """Spark bounds the rows of each child, not of the node, so each child must get half of ``min_samples_split``.
-
-    Every task keeps statistics for every open node, so dividing few rows further only multiplies that work.
-    Cores that the rows do not fill grow independent groves instead.
-    """
-    spark, weighted = examples.rows.sparkSession, examples.for_spark_ml(examples.balanced_weights())
-    room = min(spark.sparkContext.defaultParallelism // examples.tasks, MAX_CONCURRENT_ACTIONS)
-    groves = max((count for count in range(1, room + 1) if trees % count == 0), default=1)
-
-    def grow(grove: int) -> RandomForestClassificationModel:
-        learner = RandomForestClassifier(
-            numTrees=trees // groves,
-            maxDepth=max_depth or MAX_TREE_DEPTH,
-            minInstancesPerNode=math.ceil(min_samples_split / 2),
-            featureSubsetStrategy=str(math.isqrt(len(examples.features))),
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=int(np.random.default_rng([seed, grove]).integers(2**31)),
-        )
-        return learner.fit(weighted)
-
-    return EnsembleModel(examples.features, concurrently(spark, [partial(grow, no) for no in range(groves)]))
+    """Spark bounds the rows of each child, not of the node, so each child must get half of ``min_samples_split``."""
+    learner = RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=max_depth or MAX_TREE_DEPTH,
+        minInstancesPerNode=math.ceil(min_samples_split / 2),
+        featureSubsetStrategy=str(math.isqrt(len(examples.features))),
+        weightCol="weight",
+        cacheNodeIds=True,
+        seed=seed,
+    )
+    # Single-precision weights add up without rounding, so the order in which tasks finish cannot decide a tie.
+    weights = {label: float(np.float32(weight)) for label, weight in examples.balanced_weights().items()}
+    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml(weights)))
 
 
 def gradient_boosting(
     examples: Examples, seed: int, trees: int = 200, learning_rate: float = 0.1, max_depth: int = 3
 ) -> Model:
     learner = GBTClassifier(maxIter=trees, stepSize=learning_rate, maxDepth=max_depth, seed=seed)
-    return EnsembleModel(examples.features, [learner.fit(examples.for_spark_ml())])
+    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml()))
 
 
 def weighted_boosting(
@@ -126,14 +131,14 @@ def weighted_boosting(
         weightCol="weight",
         seed=seed,
     )
-    return EnsembleModel(examples.features, [learner.fit(examples.for_spark_ml(examples.positive_weights()))])
+    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml(examples.positive_weights())))
 
 
 def leaf_limited_boosting(
     examples: Examples, seed: int, trees: int = 300, learning_rate: float = 0.1, max_leaves: int = 31
 ) -> Model:
-    """Spark grows trees level by level, so the limit becomes the greatest depth that cannot exceed it."""
-    depth = max_leaves.bit_length() - 1
+    """Spark grows trees level by level, so the limit is rounded up to a power of two: 31 leaves allow 32."""
+    depth = (max_leaves - 1).bit_length()
     return weighted_boosting(examples, seed, trees, learning_rate, depth, row_sampling=1.0, feature_sampling=1.0)
 
 

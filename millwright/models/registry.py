@@ -14,7 +14,6 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
@@ -39,7 +38,6 @@ from millwright.models.scorers import (
 )
 from millwright.operators.frames import small_frame
 from millwright.schemas import TABLES
-from millwright.session import concurrently
 from millwright.sources.files import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -48,7 +46,7 @@ LATEST = "latest"
 METRICS = ("auc", "pr_auc", "f1", "recall", "accuracy")
 
 _ENTRY = f"""{TABLES["model_registry"]},
-    feature_names array<string>, calibration struct<slope: double, offset: double>, stored_as string, parts int"""
+    feature_names array<string>, calibration struct<slope: double, offset: double>, stored_as string"""
 _ENSEMBLES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 
 
@@ -141,8 +139,8 @@ class Registry:
     def _store(self, model: Model, path: str) -> dict:
         """Write the model's own files, if it has any, and return the fields that its entry needs."""
         if isinstance(model, EnsembleModel):
-            concurrently(self.spark, [partial(part.save, f"{path}/{no}") for no, part in enumerate(model.parts)])
-            return {"stored_as": type(model.parts[0]).__name__, "parts": len(model.parts)}
+            model.fitted.save(path)
+            return {"stored_as": type(model.fitted).__name__}
         if isinstance(model, KernelModel):
             waves = [(model.mapping.frequencies.tolist(), model.mapping.phases.tolist())]
             small_frame(self.spark, waves, "frequencies array<array<double>>, phases array<double>").write.parquet(path)
@@ -163,8 +161,7 @@ class Registry:
     def _model(self, entry: Row) -> Model:
         files = self._files(entry.model_id)
         if entry.stored_as in _ENSEMBLES:
-            loads = [partial(_ENSEMBLES[entry.stored_as].load, f"{files}/{no}") for no in range(entry.parts)]
-            return EnsembleModel(entry.feature_names, concurrently(self.spark, loads))
+            return EnsembleModel(entry.feature_names, _ENSEMBLES[entry.stored_as].load(files))
         if entry.stored_as == FourierMap.__name__:
             mapping = FourierMap(*map(np.array, self.spark.read.parquet(files).first()))
             return KernelModel(entry.feature_names, mapping, _linear_model(entry))

@@ -23,6 +23,9 @@ from millwright.schemas import PROBABILITY
 
 MARGIN = "margin"
 
+# A longer sum makes more code than the JVM will compile.
+_MAX_SQL_TERMS = 256
+
 
 class Calibration(NamedTuple):
     """Turns a margin into the log odds ``slope * margin + offset``."""
@@ -75,6 +78,9 @@ class LinearModel(Model):
         return self.calibration is not None
 
     def margin(self, vector: str) -> Column:
+        if len(self.weights) > _MAX_SQL_TERMS:
+            weights = np.array(self.weights)
+            return map_vectors(F.col(vector), lambda rows: (rows * weights).sum(axis=1)[:, None])[0] + self.intercept
         terms = [f"{vector}[{at}] * {number(weight)}" for at, weight in enumerate(self.weights)]
         return F.expr(_balanced_sum([number(self.intercept), *terms]))
 
@@ -95,6 +101,16 @@ class FourierMap:
     frequencies: np.ndarray
     phases: np.ndarray
 
+    @classmethod
+    def of_radial_kernel(cls, sharpness: np.ndarray, error: float, seed: int) -> FourierMap:
+        """Enough waves to estimate k = ``exp(-sum(sharpness * (x - y) ** 2))`` with at most this standard error.
+
+        A sine and a cosine share each frequency. With n such waves the variance is (1 - k^2)^2 / n.
+        """
+        pairs = math.ceil(0.5 / error**2)
+        frequencies = np.random.default_rng(seed).normal(size=(pairs, len(sharpness))) * np.sqrt(2 * sharpness)
+        return cls(np.repeat(frequencies, 2, axis=0), np.tile([0, math.pi / 2], pairs))
+
     def apply(self, vector: str) -> Column:
         frequencies, phases, scale = self.frequencies, self.phases, math.sqrt(2 / len(self.phases))
         return map_vectors(F.col(vector), lambda rows: scale * np.cos(rows @ frequencies.T + phases))
@@ -114,22 +130,20 @@ class KernelModel(Model):
 
 @dataclass(frozen=True)
 class EnsembleModel(Model):
-    """Boosted trees fitted by Spark ML, or a forest made of one or more groves of equal size."""
+    """A forest or boosted trees, fitted by Spark ML."""
 
     features: Sequence[str]
-    parts: Sequence[RandomForestClassificationModel | GBTClassificationModel]
+    fitted: RandomForestClassificationModel | GBTClassificationModel
 
     def score(self, frame: DataFrame, vector: str) -> DataFrame:
-        frame = frame.withColumns({"_input": array_to_vector(vector), PROBABILITY: F.lit(0.0)})
-        for part in self.parts:
-            columns = {part.featuresCol: "_input", part.probabilityCol: "_odds"}
-            scored = part.transform(frame, columns | {part.rawPredictionCol: "", part.predictionCol: ""})
-            frame = scored.withColumn(PROBABILITY, F.col(PROBABILITY) + vector_to_array("_odds")[1]).drop("_odds")
-        return frame.withColumn(PROBABILITY, F.col(PROBABILITY) / len(self.parts)).drop("_input")
+        fitted = self.fitted
+        columns = {fitted.featuresCol: "_input", fitted.probabilityCol: "_odds"}
+        columns |= {fitted.rawPredictionCol: "", fitted.predictionCol: ""}
+        scored = fitted.transform(frame.withColumn("_input", array_to_vector(vector)), columns)
+        return scored.withColumn(PROBABILITY, vector_to_array("_odds")[1]).drop("_input", "_odds")
 
     def importances(self) -> Mapping[str, float]:
-        shares = np.mean([part.featureImportances.toArray() for part in self.parts], axis=0)
-        return dict(zip(self.features, shares.tolist()))
+        return dict(zip(self.features, self.fitted.featureImportances.toArray().tolist()))
 
 
 class TreeNode(NamedTuple):

@@ -171,7 +171,7 @@ def test_the_default_grids_cover_every_combination():
     ("family", "settings"),
     [
         ("linear_svm", {"iterations": 3}),
-        ("kernel_svm", {"iterations": 3, "waves": 16}),
+        ("kernel_svm", {"iterations": 3, "kernel_error": 0.05}),
         ("leaf_limited_boosting", {"trees": 2}),
         ("random_forest", {"trees": 3, "max_depth": None, "min_samples_split": 5}),
     ],
