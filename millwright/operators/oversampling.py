@@ -32,12 +32,17 @@ def minority_label(counts: Mapping[int, int]) -> int:
 
 @dataclass(frozen=True)
 class Oversampling:
-    """Add minority rows until they number ``ratio`` times the majority."""
+    """Add minority rows until they number ``ratio`` times the majority.
+
+    Neighbours are exact by default. On hundreds of features that compares nearly all pairs, so set ``search_trees``
+    there: eight find over nine in ten of the true neighbours on the feature job's table.
+    """
 
     ratio: float = 0.2
     neighbours: int = 5
     search_reach: float = EXACT
     seed: int = SEED
+    search_trees: int | None = None
 
     def rows_to_add(self, counts: Mapping[int, int]) -> int:
         """None are added if the ratio is already met, or if there are too few rows to be neighbours."""
@@ -54,7 +59,8 @@ class Oversampling:
         if not wanted:
             return small_frame(spark, [], _SYNTHETIC)
         minority = materialize(examples.where(F.col(LABEL) == label).select("id", "vector"))
-        neighbours = nearest_neighbours(minority, self.neighbours, reach=self.search_reach, seed=self.seed)
+        search = {"reach": self.search_reach, "trees": self.search_trees, "seed": self.seed}
+        neighbours = nearest_neighbours(minority, self.neighbours, **search)
         bases = Series.of(minority, [], ["id"], row_count=counts[label]).accumulate(base_no=running_sum(F.lit(1)))
 
         number = F.col("id").alias("synthetic_no")

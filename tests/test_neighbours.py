@@ -1,8 +1,11 @@
 """Nearest neighbours and oversampling, against a comparison of all pairs."""
 
+import uuid
+
 import numpy as np
 import pytest
 
+from millwright.operators import neighbours as neighbour_search
 from millwright.operators.frames import small_frame
 from millwright.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
 from millwright.operators.oversampling import Oversampling
@@ -12,9 +15,9 @@ from tests import plant
 from tests.support import assert_same_table, run_sql, write_tables
 
 
-def search(spark, points, k, exact):
+def search(spark, points, k, exact=True, **options):
     frame = small_frame(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>").repartition(3)
-    found = nearest_neighbours(frame, k, reach=EXACT if exact else APPROXIMATE)
+    found = nearest_neighbours(frame, k, reach=EXACT if exact else APPROXIMATE, **options)
     return found.toPandas().sort_values(["id", "neighbour_no"])
 
 
@@ -33,9 +36,10 @@ def awkward_points(count=6000):
     return random.permutation(np.vstack([cloud, lattice, cloud[:4] * 1e4, np.ones((count // 3, 5))]))
 
 
-def test_the_exact_search_finds_the_same_neighbours_in_the_same_order(spark):
+@pytest.mark.parametrize("options", [{}, {"group_points": 300}], ids=str)
+def test_the_exact_search_finds_the_same_neighbours_in_the_same_order(spark, options):
     points = awkward_points()
-    found, (neighbours, distances) = search(spark, points, 5, exact=True), true_neighbours(points, 5)
+    found, (neighbours, distances) = search(spark, points, 5, **options), true_neighbours(points, 5)
     np.testing.assert_array_equal(found["neighbour_id"], neighbours.ravel())
     np.testing.assert_allclose(found["distance"], distances.ravel())
 
@@ -50,10 +54,29 @@ def test_the_approximate_search_finds_nearly_all(spark, points):
     assert (found["distance"] <= true_neighbours(points, 5)[1][found["id"], -1]).mean() > 0.95
 
 
-@pytest.mark.parametrize("exact", [True, False])
+@pytest.mark.parametrize(("trees", "recall"), [(8, 0.9), (None, 1)])
+def test_a_wide_search_bounds_its_groups_and_a_forest_its_visits(spark, tmp_path, monkeypatch, trees, recall):
+    random, inner = np.random.default_rng(2), neighbour_search._search
+    causes = random.normal(size=(2500, 40)) * np.geomspace(1, 0.02, 40)
+    points = causes @ random.normal(size=(40, 160))
+
+    def noted(cell, visitors, radii, k):
+        (tmp_path / f"{cell.num_rows} {visitors.num_rows} {uuid.uuid4().hex}").touch()
+        return inner(cell, visitors, radii, k)
+
+    monkeypatch.setattr(neighbour_search, "_search", noted)
+    found = search(spark, points, 5, trees=trees, group_points=1200)
+    groups = np.array([path.name.split()[:2] for path in tmp_path.iterdir()], int)
+    assert groups.max() <= 1.1 * 1200
+    assert trees is None or groups[:, 1].sum() == trees * len(points)
+    assert len(found.drop_duplicates(["id", "neighbour_id"])) == 5 * len(points)
+    assert (found["distance"] <= true_neighbours(points, 5)[1][found["id"], -1] + 1e-9).mean() >= recall
+
+
+@pytest.mark.parametrize("options", [{"exact": True}, {"exact": False}, {"trees": 2}], ids=str)
 @pytest.mark.parametrize("count", [0, 1, 3])
-def test_few_points_have_all_others_as_neighbours(spark, count, exact):
-    assert len(search(spark, np.arange(count * 2.0).reshape(count, 2), 5, exact)) == count * (count - 1)
+def test_few_points_have_all_others_as_neighbours(spark, count, options):
+    assert len(search(spark, np.arange(count * 2.0).reshape(count, 2), 5, **options)) == count * (count - 1)
 
 
 @pytest.fixture
