@@ -1,106 +1,182 @@
 """Tables that grow in numbered batches, for jobs that must be safe to stop and to run again.
 
-Each batch is an ordinary Parquet folder, and counts only once its write has finished. Nothing stored is
-ever rewritten: an update is a newer row for the same key, and a removal is a newer row that says so.
+A batch is a Parquet folder for each day that it has rows of. It counts once its manifest exists, which lists the
+folders that then make up every day. So reading some days opens only those, however long the history is. When a
+day has gathered too many folders, the newest are written again as one.
+
+Nothing stored is ever changed: an update is a newer row for the same key, and a removal is a newer row that says so.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from millwright.operators.frames import join_null_safe, small_frame, stack
-from millwright.sources.files import finished_folders, write_parquet
+from millwright.sources.files import parquet_writer
+from millwright.sources.storage import names_in, publish_text, read_text
 
 BATCH = "batch"
-_SNAPSHOT = "snapshot"
-_REMOVED = "_removed"
+MAX_FOLDERS_PER_DAY = 6
+
+_DAY, _REMOVED, _UNDATED = "stored_day", "_removed", "undated"
+
+
+def day_label(time: str) -> Column:
+    """The name under which rows of this time are stored. Rows without a time form a day of their own."""
+    return F.coalesce(F.to_date(time).cast("string"), F.lit(_UNDATED))
+
+
+def days_of(rows: DataFrame, time: str) -> list[str]:
+    return [day for (day,) in rows.select(day_label(time)).distinct().collect()]
+
+
+class _Part(NamedTuple):
+    """A folder with one day's rows from so many consecutive batches."""
+
+    folder: str
+    batches: int
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The table after a batch: its columns, each day's parts from old to new, and the days that the batch wrote."""
+
+    layout: StructType
+    parts: Mapping[str, Sequence[_Part]] = field(default_factory=dict)
+    written: Sequence[str] = ()
+
+    def to_json(self) -> str:
+        return json.dumps({"layout": self.layout.jsonValue(), "parts": self.parts, "written": self.written})
+
+    @classmethod
+    def from_json(cls, text: str) -> _Manifest:
+        stored = json.loads(text)
+        parts = {day: [_Part(*part) for part in own] for day, own in stored["parts"].items()}
+        return cls(StructType.fromJson(stored["layout"]), parts, stored["written"])
+
+    def parts_of(self, days: Collection[str] | None) -> Mapping[str, Sequence[_Part]]:
+        return self.parts if days is None else {day: self.parts[day] for day in days if day in self.parts}
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table at ``path`` with one writer. With a ``key``, a batch's rows replace earlier rows of that key.
+    """A table at ``path`` with one writer, stored by the day of its ``time`` column if it names one.
 
-    Without a ``schema`` the table cannot be read before its first batch.
+    With a ``key``, a batch's rows replace earlier rows of that key, which must be of the same day. Without a
+    ``schema`` the table cannot be read before its first batch.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     key: Sequence[str] = ()
+    time: str | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
-        return self._finished(BATCH)
+        names = names_in(self.spark, f"{self.path}/manifests")
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def write(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Store a batch, with the keys it removes. A finished batch stays as it is; a broken one is redone."""
+        """Store a batch, with the keys and times it removes. A finished batch stays; a broken one is redone."""
         finished = self.batches()
         if batch in finished:
             return
         if finished and batch < finished[-1]:
             raise ValueError(f"Batch {batch} comes too late: {self.path} already holds batch {finished[-1]}")
+        layout = StructType.fromDDL(self.schema) if self.schema else rows.schema
         if removed is not None:
-            rows = stack([rows, removed.select(*self.key, F.lit(True).alias(_REMOVED))])
-        write_parquet(rows, f"{self.path}/{BATCH}={batch}")
+            rows = stack([rows, removed.withColumn(_REMOVED, F.lit(True))])
+        written = self._store(rows.withColumn(BATCH, F.lit(batch).cast("bigint")), f"batch-{batch}")
+
+        parts = dict(self._manifest(finished[-1]).parts) if finished else {}
+        parts |= {day: [*parts.get(day, ()), _Part(f"batch-{batch}", 1)] for day in written}
+        crowded = {day: _newest_of_like_size(parts[day]) for day in written if len(parts[day]) > MAX_FOLDERS_PER_DAY}
+        if crowded:
+            self._store(self._newest(self._scan(layout, crowded)), f"merged-{batch}")
+        for day, merged in crowded.items():
+            parts[day] = [*parts[day][: -len(merged)], _Part(f"merged-{batch}", sum(part.batches for part in merged))]
+        publish_text(self.spark, f"{self.path}/manifests/{batch}.json", _Manifest(layout, parts, written).to_json())
+
+    def write_unseen(self, batch: int, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Store the distinct rows whose ``identity`` is new. Copies share a time, so only their days are searched."""
+        seen = self.read(batch, days_of(rows, self.time)).select(*identity)
+        self.write(batch, join_null_safe(rows.distinct(), seen, identity, "left_anti"))
 
     def batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._read(self._fields(), BATCH, [batch]).where(F.col(_REMOVED).isNull()).drop(BATCH, _REMOVED)
-
-    def log(self, before: int | None = None) -> DataFrame:
-        """Every row written, replaced or not, with the number of its ``batch``."""
-        return stack(self._parts(before)).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        parts = self._parts(before)
-        if self.key and len(parts) > 1:
-            # The base is usually far larger than the changes, and then needs no shuffle.
-            base, changes = parts
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-            untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
-            parts = [untouched, changes.withColumn("_age", age).where("_age = 1").drop("_age")]
-        return stack(parts).where(F.col(_REMOVED).isNull()).drop(BATCH, _REMOVED)
-
-    def compact(self) -> None:
-        """Store the current rows as a snapshot, from which later reads start."""
-        last = self.next_batch() - 1
-        if last >= 0 and last not in self._finished(_SNAPSHOT):
-            write_parquet(self.read(), f"{self.path}/{_SNAPSHOT}={last}")
-
-    def _parts(self, before: int | None) -> list[DataFrame]:
-        """The base, which is the last snapshot or else the first batch, and any batches after it."""
-        snapshots, batches = (
-            [no for no in self._finished(kind) if before is None or no < before] for kind in (_SNAPSHOT, BATCH)
-        )
-        fields = self._fields()
-        if not snapshots and not batches:
-            return [small_frame(self.spark, [], StructType(fields).add(BATCH, "long"))]
-        kind, base = (_SNAPSHOT, snapshots[-1]) if snapshots else (BATCH, batches[0])
-        later = [no for no in batches if no > base]
-        return [self._read(fields, kind, [base]), *([self._read(fields, BATCH, later)] if later else [])]
-
-    def _read(self, fields: Sequence[StructField], kind: str, numbers: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(fields)).add(kind, "long")).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{kind}={no}" for no in numbers)).withColumnRenamed(kind, BATCH)
-
-    def _fields(self) -> list[StructField]:
-        if self.schema is not None:
-            fields = StructType.fromDDL(self.schema).fields
-        elif finished := self.batches():
-            fields = self.spark.read.parquet(f"{self.path}/{BATCH}={finished[-1]}").drop(_REMOVED).schema.fields
-        else:
+        manifest = self._manifest(batch)
+        own = dict.fromkeys(manifest.written, [_Part(f"batch-{batch}", 1)])
+        return _without_removals(self._scan(manifest.layout, own)).drop(BATCH)
+
+    def days_written(self, batch: int) -> Sequence[str]:
+        return self._manifest(batch).written
+
+    def log(self, before: int | None = None, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of :meth:`read` and those replaced rows that are not yet merged away, with their ``batch``."""
+        manifest = self._last_manifest(before)
+        return _without_removals(self._scan(manifest.layout, manifest.parts_of(days)))
+
+    def read(self, before: int | None = None, days: Collection[str] | None = None) -> DataFrame:
+        """The table, or some :func:`days_of` it, as it is now or as it was before the given batch."""
+        manifest = self._last_manifest(before)
+        parts = manifest.parts_of(days)
+        # Keys are unique within a folder, so only days with several need a shuffle.
+        revised = {day: own for day, own in parts.items() if self.key and len(own) > 1}
+        rows = self._scan(manifest.layout, {day: own for day, own in parts.items() if day not in revised})
+        if revised:
+            rows = rows.union(self._newest(self._scan(manifest.layout, revised)))
+        return _without_removals(rows).drop(BATCH)
+
+    def _store(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write the rows by day and return the days. Rebalancing gives a small day one file and a large one many."""
+        if self.time is None:
+            parquet_writer(rows.hint("rebalance")).parquet(f"{self.path}/{folder}/{_DAY}={_UNDATED}")
+            return [_UNDATED]
+        dated = rows.withColumn(_DAY, day_label(self.time)).hint("rebalance", _DAY)
+        parquet_writer(dated).partitionBy(_DAY).parquet(f"{self.path}/{folder}")
+        names = names_in(self.spark, f"{self.path}/{folder}")
+        return sorted(name.removeprefix(f"{_DAY}=") for name in names if name.startswith(_DAY))
+
+    def _scan(self, layout: StructType, parts: Mapping[str, Sequence[_Part]]) -> DataFrame:
+        stored = StructType(list(layout)).add(BATCH, "long").add(_REMOVED, "boolean")
+        paths = [f"{self.path}/{part.folder}/{_DAY}={day}" for day, own in parts.items() for part in own]
+        return self.spark.read.schema(stored).parquet(*paths) if paths else small_frame(self.spark, [], stored)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _last_manifest(self, before: int | None) -> _Manifest:
+        if earlier := [no for no in self.batches() if before is None or no < before]:
+            return self._manifest(earlier[-1])
+        if self.schema is None:
             raise FileNotFoundError(f"{self.path} holds no finished batch")
-        return [*fields, StructField(_REMOVED, BooleanType())]
+        return _Manifest(StructType.fromDDL(self.schema))
+
+    def _manifest(self, batch: int) -> _Manifest:
+        return _Manifest.from_json(read_text(self.spark, f"{self.path}/manifests/{batch}.json"))
+
+
+def _without_removals(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+
 
-    def _finished(self, kind: str) -> list[int]:
-        names = finished_folders(self.spark, f"{self.path}/{kind}=*")
-        return sorted(int(name.removeprefix(f"{kind}=")) for name in names)
+def _newest_of_like_size(parts: Sequence[_Part]) -> Sequence[_Part]:
+    """At least two parts to merge. An older one joins only once the newer outweigh it, so it is seldom rewritten."""
+    first = len(parts) - 2
+    while first > 0 and parts[first - 1].batches <= sum(part.batches for part in parts[first:]):
+        first -= 1
+    return parts[first:]

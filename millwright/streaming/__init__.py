@@ -2,5 +2,5 @@
 
 Plant data can be weeks late, and a late row must still revise earlier results. A watermark would drop
 it, and Spark's state store would have to hold the whole history. So these jobs keep their state in
-tables: each micro-batch reads only the period it touches and writes only what changes.
+tables: each micro-batch reads only the days it touches and writes only what changes.
 """

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +11,12 @@ from pyspark.sql import functions as F
 from millwright.functions.times import day_of
 from millwright.models.registry import SavedModel
 from millwright.operators import drift
-from millwright.operators.frames import finite_values
-from millwright.operators.incremental import between_days
+from millwright.operators.frames import finite_values, stack
 from millwright.operators.metrics import BINARY_CELLS, binary_counts, confusion_cells, positive_class_scores
 from millwright.operators.risk import ALARM_THRESHOLD
 from millwright.plans.predict import SCORED_AT, score
 from millwright.sources.batches import BatchTable
-from millwright.streaming.runner import StreamingJob, unseen
-from millwright.workspace import checkpoint
+from millwright.streaming.runner import StreamingJob
 
 WATCHED_FEATURES = ("temperature", "vibration", "amperage", "shaft_speed", "run_hours")
 
@@ -41,12 +38,11 @@ class RequestScoring(StreamingJob):
 
     @property
     def predictions(self) -> BatchTable:
-        return self.table("predictions", PREDICTIONS)
+        return self.table("predictions", PREDICTIONS, time="request_time")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        scored = score(rows, self.saved, self.threshold)
-        fresh = unseen(scored, self.predictions.read(batch), ["request_id"], "request_time")
-        self.predictions.write(batch, fresh.withColumn(SCORED_AT, F.localtimestamp()))
+        scored = score(rows, self.saved, self.threshold).withColumn(SCORED_AT, F.localtimestamp())
+        self.predictions.write_unseen(batch, scored, ["request_id"])
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -54,20 +50,26 @@ class RequestScoring(StreamingJob):
 
 @dataclass(frozen=True)
 class DriftMonitor(StreamingJob):
-    """Keep an exact drift verdict per feature and day of the requests, against the training data."""
+    """Keep an exact drift verdict per feature and day of the requests, against the training data.
+
+    The training data is read only once, when the job first stores its distribution.
+    """
 
     training: DataFrame
     features: Sequence[str] = WATCHED_FEATURES
     significance: float = drift.SIGNIFICANCE
 
-    @cached_property
-    def _training_counts(self) -> DataFrame:
-        return checkpoint(drift.value_counts(finite_values(self.training, [], self.features)))
+    def _training_distribution(self) -> DataFrame:
+        stored = self.table("training_distribution", None)
+        if not stored.batches():
+            counts = drift.value_counts(finite_values(self.training, [], self.features))
+            stored.write(0, drift.distribution_blocks(counts))
+        return stored.read()
 
     @property
     def _requests(self) -> BatchTable:
         features = ", ".join(f"{name} double" for name in self.features)
-        return self.table("requests", f"request_id bigint, request_time timestamp_ntz, {features}")
+        return self.table("requests", f"request_id bigint, request_time timestamp_ntz, {features}", time="request_time")
 
     @property
     def verdicts(self) -> BatchTable:
@@ -77,15 +79,14 @@ class DriftMonitor(StreamingJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         measures = (F.col(name).cast("double") for name in self.features)
         timed = rows.dropna(subset="request_time").select("request_id", "request_time", *measures)
-        self._requests.write(batch, unseen(timed, self._requests.read(batch), ["request_id"], "request_time"))
+        self._requests.write_unseen(batch, timed, ["request_id"])
 
-        day = day_of("request_time").alias("request_day")
-        days = sorted(row.request_day for row in self._requests.batch(batch).select(day).distinct().collect())
+        days = self._requests.days_written(batch)
         if not days:
             return
-        touched = between_days(self._requests.read(), "request_time", days[0], days[-1]).where(day.isin(days))
-        counts = drift.value_counts(finite_values(touched.select("*", day), ["request_day"], self.features))
-        tested = drift.drift_by_period(self._training_counts, counts, ["feature"], "request_day", self.significance)
+        touched = self._requests.read(days=days).withColumn("request_day", day_of("request_time"))
+        counts = drift.value_counts(finite_values(touched, ["request_day"], self.features))
+        tested = drift.drift_from_blocks(self._training_distribution(), counts, "request_day", self.significance)
         self.verdicts.write(batch, tested.drop("old_count"))
 
     def result(self) -> DataFrame:
@@ -98,22 +99,22 @@ class PerformanceMonitor(StreamingJob):
     @property
     def _outcomes(self) -> BatchTable:
         layout = "prediction_id bigint, model_id bigint, predicted_at timestamp_ntz, y_true int, y_pred int"
-        return self.table("outcomes", layout)
+        return self.table("outcomes", layout, time="predicted_at")
 
     @property
     def metrics(self) -> BatchTable:
         layout = """model_id bigint, prediction_day date, tp bigint, fp bigint, fn bigint, tn bigint,
             positive_precision double, positive_recall double, positive_f1 double"""
-        return self.table("metrics", layout, key=["model_id", "prediction_day"])
+        return self.table("metrics", layout, key=["model_id", "prediction_day"], time="prediction_day")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         confirmed = rows.select("prediction_id", "model_id", "predicted_at", "y_true", "y_pred").dropna()
-        self._outcomes.write(batch, unseen(confirmed, self._outcomes.read(batch), ["prediction_id"], "predicted_at"))
+        self._outcomes.write_unseen(batch, confirmed, ["prediction_id"])
 
         keys = list(self.metrics.key)
         fresh = self._outcomes.batch(batch).withColumn("prediction_day", day_of("predicted_at"))
         added = binary_counts(confusion_cells(fresh, keys), keys).withColumn("changed", F.lit(True))
-        together = added.unionByName(self.metrics.read(batch), allowMissingColumns=True)
+        together = stack([added, self.metrics.read(batch, self._outcomes.days_written(batch))])
         sums = (F.sum(cell).alias(cell) for cell in BINARY_CELLS)
         totals = together.groupBy(keys).agg(*sums, F.max("changed").alias("changed"))
         self.metrics.write(batch, totals.where("changed").drop("changed").withColumns(positive_class_scores()))

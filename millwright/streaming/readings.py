@@ -33,7 +33,7 @@ from millwright.schemas import (
 )
 from millwright.session import concurrently
 from millwright.sources.batches import BatchTable
-from millwright.streaming.runner import StreamingJob, unseen
+from millwright.streaming.runner import StreamingJob
 from millwright.workspace import checkpoint
 
 _READING_KEYS = "reading_id bigint, equipment_id bigint, reading_time timestamp_ntz"
@@ -46,7 +46,7 @@ class ReadingIngestion(StreamingJob):
     def readings(self) -> BatchTable:
         sensors = ", ".join(f"{name} double" for name in SENSORS)
         layout = f"equipment_id bigint, reading_time timestamp_ntz, equipment_type string, {sensors}"
-        return self.table("readings", layout)
+        return self.table("readings", layout, time=READING_TIME)
 
     @property
     def quarantine(self) -> BatchTable:
@@ -55,7 +55,7 @@ class ReadingIngestion(StreamingJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         def accept() -> None:
             usable = scrubbed(keyed(rows, READING_TIME), SENSORS).drop(READING_ID)
-            self.readings.write(batch, unseen(usable, self.readings.read(batch), usable.columns, READING_TIME))
+            self.readings.write_unseen(batch, usable, usable.columns)
 
         reason = F.when(machine_number(MACHINE).isNull(), "no_machine").when(F.isnull(READING_TIME), "no_time")
         unusable = rows.withColumn("reason", reason).dropna(subset="reason")
@@ -75,14 +75,14 @@ class AnomalyAlerts(StreamingJob):
     @property
     def alerts(self) -> BatchTable:
         layout = f"{_READING_KEYS}, sensor string, sensor_value double, zscore double"
-        return self.table("alerts", layout, key=[READING_ID, "sensor"])
+        return self.table("alerts", layout, key=[READING_ID, "sensor"], time=READING_TIME)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrivals = Arrivals(self.spark, f"{self.folder}/arrivals")
+        arrivals = Arrivals(self.spark, f"{self.folder}/arrivals", margin=self.window)
         tally = arrivals.add(batch, scrubbed(keyed(rows, READING_TIME), SENSORS).select(*READING_KEYS, *SENSORS))
         days = incremental.MachineDays.of(incremental.with_context(tally, self.window - 1))
 
-        context = days.select(arrivals.readings(), READING_TIME)
+        context = arrivals.readings(days)
         series = Series.of(context, [MACHINE], SERIES_ORDER, history=self.window - 1, row_count=days.readings)
         per_sensor = (
             F.expr(f"struct('{name}' AS sensor, {name} AS sensor_value, {name}_zscore AS zscore)") for name in SENSORS
@@ -90,8 +90,9 @@ class AnomalyAlerts(StreamingJob):
         scored = trailing_zscores(series, SENSORS, self.window).where("stale")
         scored = scored.select(*READING_KEYS, F.inline(F.array(*per_sensor)))
         raised = checkpoint(scored.where(F.col("zscore") > self.threshold))
-        earlier = days.select(self.alerts.log(batch), READING_TIME).where("stale").select(*self.alerts.key)
-        self.alerts.write(batch, raised, removed=earlier.subtract(raised.select(*self.alerts.key)))
+        identity = (*self.alerts.key, READING_TIME)
+        earlier = days.select(self.alerts.log(batch, days.days), READING_TIME).where("stale").select(*identity)
+        self.alerts.write(batch, raised, removed=earlier.subtract(raised.select(*identity)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -114,19 +115,17 @@ class FailureLabelling(StreamingJob):
     def labelled(self) -> BatchTable:
         layout = f"""{_READING_KEYS}, failure_soon int, log_no bigint, time_to_failure double,
             next_failure_type string, failure_within_24h int"""
-        return self.table("labels", layout, key=[READING_ID])
+        return self.table("labels", layout, key=[READING_ID], time=READING_TIME)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrivals = Arrivals(self.spark, f"{self.folder}/arrivals")
+        arrivals = Arrivals(self.spark, f"{self.folder}/arrivals", margin=math.ceil(self.labels.horizon / DAY))
         readings = keyed(rows, READING_TIME).select(*READING_KEYS)
         failures = keyed(rows, FAILURE_TIME).select(LOG_NO, MACHINE, FAILURE_TIME, FAILURE_TYPE)
         tally = arrivals.add(batch, readings, failures)
         relabelled = incremental.precedes_new_failure(self.labels.horizon)
         days = incremental.MachineDays.of(incremental.with_context(tally, 0, relabelled))
 
-        last_day = days.last and days.last + math.ceil(self.labels.horizon / DAY) * DAY
-        in_reach = incremental.between_days(arrivals.failures(), FAILURE_TIME, days.first, last_day)
-        series = failure_timeline(days.select(arrivals.readings(), READING_TIME), in_reach, self.labels)
+        series = failure_timeline(arrivals.readings(days), arrivals.failures(tally), self.labels)
         labelled = series.to_frame().select(*READING_KEYS, *LABEL_COLUMNS, F.col(NEXT_LOG_NO).alias(LOG_NO))
         self.labelled.write(batch, labelled.withColumn(TARGET, fails_within()))
 

@@ -7,14 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.functions.times import day_of
-from millwright.operators.frames import join_null_safe
-from millwright.operators.incremental import between_days
 from millwright.schemas import TABLES
 from millwright.sources.batches import BatchTable
+from millwright.workspace import scratch
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,20 +39,16 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands."""
 
+    @scratch()
+    def run_batch(self, rows: DataFrame, batch: int) -> None:
+        """Process one micro-batch, and then remove its intermediate results."""
+        self.process(rows, batch)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as ``"1 minute"``, or else only what has arrived so far."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self.run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key)
-
-
-def unseen(rows: DataFrame, seen: DataFrame, identity: Sequence[str], time: str) -> DataFrame:
-    """The distinct rows whose ``identity`` is not among those seen. Copies share a time, which narrows the search."""
-    first, last, untimed = rows.agg(F.min(day_of(time)), F.max(day_of(time)), F.count_if(F.isnull(time))).first()
-    candidates = between_days(seen, time, first, last)
-    if untimed:
-        candidates = candidates.union(seen.where(F.isnull(time)))
-    return join_null_safe(rows.distinct(), candidates.select(*identity), identity, "left_anti")
+    def table(self, name: str, schema: str | None, key: Sequence[str] = (), time: str | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, time)

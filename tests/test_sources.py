@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 
 from millwright import workspace
 from millwright.operators.frames import small_frame
-from millwright.sources.batches import BatchTable
-from millwright.sources.files import read_any, write_csv
+from millwright.session import concurrently
+from millwright.sources.batches import MAX_FOLDERS_PER_DAY, BatchTable
+from millwright.sources.files import MULTILINE_SETTING, read_any, write_csv, write_json
 from millwright.sources.gateway import UPLOAD_HEADER, parse_upload_lines, read_export, read_upload_lines
 from tests.plant import INF, NAN
-from tests.support import assert_same_table, settings, values
+from tests.support import assert_same_table, at, scratch_files, settings, values
 
 AWKWARD_TEXTS = [" padded ", 'say "hi", twice', "back\\", '\\"', "#1", "点検", " ", None]
 AWKWARD_TEXTS += ["two\nlines", "dos\r\nlines", "mac\rline"]
@@ -41,6 +42,39 @@ def test_json_may_hold_records_or_columns(spark, tmp_path, document, schema):
     assert read_any(spark, str(tmp_path / "rows.json"), schema).collect() == [(1, "x"), (2, None)]
 
 
+@pytest.mark.parametrize("schema", ["a bigint, b string", None])
+@pytest.mark.parametrize(
+    "lines",
+    ['[{"a": 1, "b": "x"}, {"a": 2}]\n[{"a": 3}]', '{"a": 1, "b": "x"}\r\n\r\n{"a": 2}\r\n{"a": 3}\r\n']
+    + ['{"a": [1, 2], "b": ["x", null]}\n{"a": [3]}\n{"a": []}'],
+)
+def test_every_line_of_a_json_file_is_read(spark, tmp_path, lines, schema):
+    (tmp_path / "rows.json").write_text(lines)
+    assert read_any(spark, str(tmp_path / "rows.json"), schema).collect() == [(1, "x"), (2, None), (3, None)]
+
+
+@pytest.mark.parametrize("text", ['[{"a": 1},\n{"a": 2}]\n[{"a": 3}]', '{"a": 1} {"a": 2}', '[{"a": 1}] [{"a": 2}]'])
+def test_a_second_json_document_is_never_dropped_in_silence(spark, tmp_path, text):
+    (tmp_path / "rows.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_any(spark, str(tmp_path / "rows.json"), "a int").collect()
+
+
+def test_written_json_is_read_back_by_many_tasks(spark, tmp_path):
+    frame = spark.range(0, 200, 1, 1).selectExpr("array(id, 7) AS list", "id", "nullif(id % 3, 0) AS gap")
+    write_json(frame, str(tmp_path / "rows.json"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        read = read_any(spark, str(tmp_path / "rows.json"), frame.schema)
+        assert sorted(read.collect()) == frame.collect() and read.rdd.getNumPartitions() > 3
+
+
+def test_one_csv_file_can_be_split_across_tasks(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("a\n" + "".join(f"{no}\n" for no in range(1000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000, MULTILINE_SETTING: "false"}):
+        read = read_any(spark, str(tmp_path / "rows.csv"))
+        assert values(read, "a", "a") == list(range(1000)) and read.rdd.getNumPartitions() > 3
+
+
 def test_other_extensions_are_refused(spark):
     with pytest.raises(ValueError, match="extension"):
         read_any(spark, "rows.xlsx")
@@ -104,21 +138,38 @@ def test_a_finished_batch_is_never_written_again(spark, table):
 
 def test_a_half_written_batch_is_invisible_and_redone(spark, table, tmp_path):
     table.write(2, small_frame(spark, [(1, "lost")], table.schema))
-    (tmp_path / "table/batch=2/_SUCCESS").unlink()
+    (tmp_path / "table/manifests/2.json").unlink()
     assert dict(table.read().collect()) == {1: "a", 2: "B"}
     table.write(table.next_batch(), small_frame(spark, [(4, "d")], table.schema))
     assert dict(table.read().collect()) == {1: "a", 2: "B", 4: "d"}
 
 
-def test_reads_start_from_the_last_snapshot(spark, table):
-    table.compact()
-    table.write(10, small_frame(spark, [(3, "back")], table.schema))
-    assert dict(table.read().collect()) == {1: "a", 2: "B", 3: "back"}
-    assert table.log().count() == 3
+def test_merging_folders_keeps_updates_and_removals_and_bounds_a_read(spark, table):
+    for batch in range(10, 30):
+        rows, removed = small_frame(spark, [(batch, "new"), (2, str(batch))], table.schema), [(batch - 1,), (1,)]
+        table.write(batch, rows, small_frame(spark, removed[: 1 + (batch == 20)], "id int"))
+        assert len(table.read().inputFiles()) <= MAX_FOLDERS_PER_DAY
+    assert dict(table.read().collect()) == {2: "29", 29: "new"}
+    assert dict(table.read(before=20).collect()) == {1: "a", 2: "19", 19: "new"}
     with pytest.raises(ValueError, match="too late"):
         table.write(5, table.read())
 
 
+def test_reading_some_days_opens_only_their_files(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id int, time timestamp_ntz", time="time")
+    table.write(0, small_frame(spark, [(0, None), *((day, at(days=day)) for day in range(1, 9))], table.schema))
+    read = table.read(days=["2025-01-07", "undated", "2031-01-01"])
+    assert (values(read, "id", "id"), len(read.inputFiles()), table.read().count()) == ([0, 1], 2, 9)
+
+
+def test_a_scratch_block_removes_what_was_stored_in_it_and_nothing_else(spark):
+    kept = [store(spark.range(3)) for store in (workspace.materialize, workspace.checkpoint)]
+    with scratch_files() as left, workspace.scratch():
+        concurrently(spark, [lambda: workspace.materialize(kept[1]), lambda: workspace.checkpoint(kept[0])])
+        assert len(left()) == 2
+    assert left() == [] and [frame.count() for frame in kept] == [3, 3]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     [stored] = workspace.materialize(spark.range(3).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in stored

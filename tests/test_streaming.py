@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from millwright.cli import main
 from millwright.models.registry import SavedModel
 from millwright.models.scorers import LOG_ODDS, LinearModel
+from millwright.plans import refresh
 from millwright.queries import signals_sql
 from millwright.queries.inputs_sql import READINGS, each, query
 from millwright.schemas import TABLES
+from millwright.sources.batches import BatchTable
 from millwright.streaming.models import DriftMonitor, PerformanceMonitor, RequestScoring
 from millwright.streaming.readings import AnomalyAlerts, FailureLabelling, ReadingIngestion
 from millwright.streaming.runner import read_stream
 from tests import plant
 from tests.plant import NAN
-from tests.support import assert_same_table, at, frame_of, ks_statistic, run_sql, values, write_tables
+from tests.support import assert_same_table, at, frame_of, ks_statistic, run_sql, scratch_files, values, write_tables
 
 BATCHES = 3
 
@@ -55,17 +57,57 @@ def test_ingestion_keeps_each_distinct_reading_once(spark, replay, tmp_path):
     assert values(job.quarantine.read(), "reason") == ["no_machine", "no_time", "no_machine", "no_machine"]
 
 
-def test_late_readings_add_revise_and_withdraw_alerts(spark, replay, tmp_path):
-    job = AnomalyAlerts(spark, str(tmp_path / "job"), threshold=2.0)
-    folder = replay(job, sensor_readings=plant.readings())
+def alerts_above(threshold, folder):
     scored = f"""
         SELECT {signals_sql.KEYS}, '@' AS sensor, @ AS sensor_value, {signals_sql.TRAILING_ZSCORE} AS zscore
         FROM readings"""
-    expected = query(READINGS, f"SELECT * FROM ({each(scored, joint=' UNION ALL ')}) WHERE zscore > 2")
-    assert_same_table(job.result(), run_sql(expected, folder))
+    every_sensor = each(scored, joint=" UNION ALL ")
+    return run_sql(query(READINGS, f"SELECT * FROM ({every_sensor}) WHERE zscore > {threshold}"), folder)
+
+
+def test_late_readings_add_revise_and_withdraw_alerts(spark, replay, tmp_path):
+    job = AnomalyAlerts(spark, str(tmp_path / "job"), threshold=2.0)
+    folder = replay(job, sensor_readings=plant.readings())
+    assert_same_table(job.result(), alerts_above(2, folder))
     assert job.alerts.log().join(job.result(), list(job.alerts.key), "left_anti").count() > 0
 
 
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "OPEN_DAYS", 5)
+    monkeypatch.setattr("millwright.sources.batches.MAX_FOLDERS_PER_DAY", 2)
+    job, draw, rows = AnomalyAlerts(spark, str(tmp_path / "job"), threshold=2.0), random.Random(1), []
+    scan, add, files, tallied = BatchTable._scan, refresh.Arrivals.add, [], []
+
+    def counted_scan(*arguments):
+        files[-1] += len((read := scan(*arguments)).inputFiles())
+        return read
+
+    def counted_add(*arguments):
+        tallied.append((tally := add(*arguments)).count())
+        return tally
+
+    def deliver(hours):
+        new = [
+            {"reading_id": no, "equipment_id": "MX-1", "reading_time": at(hour), "pressure": draw.gauss(140, 9)}
+            for no, hour in enumerate(hours, len(rows))
+        ]
+        rows.extend(new)
+        files.append(0)
+        job.run_batch(frame_of(spark, TABLES["sensor_readings"], new), len(files))
+
+    monkeypatch.setattr(BatchTable, "_scan", counted_scan)
+    monkeypatch.setattr(refresh.Arrivals, "add", counted_add)
+    with scratch_files() as left:
+        # Ten days in each batch, and one reading that is three days late.
+        for start in range(0, 2400, 240):
+            deliver([*range(start, start + 240, 3), start - 71])
+        assert (len(set(tallied[4:])), left()) == (1, [])
+    # The count swings by a few files, as folders gather and are merged.
+    assert max(files[6:]) <= max(files[2:6]), files
+    deliver([100])
+    assert_same_table(job.result(), alerts_above(2, write_tables(tmp_path / "whole", sensor_readings=rows)))
+
+
 def test_late_failures_revise_labels(spark, replay, tmp_path):
     job = FailureLabelling(spark, str(tmp_path / "job"))
     folder = replay(job, job.interleave, sensor_readings=plant.readings(), failure_logs=plant.failures())
