@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.times import week_start
@@ -67,26 +67,30 @@ def monitored_metrics(prediction_log: DataFrame, forecast_log: DataFrame, keys:
     )
 
 
-def against_baselines(
-    metrics: DataFrame, baselines: DataFrame, keys: Sequence[str], threshold: float = DEGRADATION_THRESHOLD
-) -> DataFrame:
-    """Compare each metric with its model's baseline. A negative ``difference`` is always a change for the worse."""
-    baseline, current = F.col("baseline"), F.col("value")
-    difference = F.when(F.col("metric").isin(*ERROR_METRICS), baseline - current).otherwise(current - baseline)
+def metric_verdict(metric: Column, current: Column, baseline: Column, threshold: float) -> Column:
+    """One metric against its baseline, as a struct. A negative ``difference`` is always a change for the worse."""
+    difference = F.when(metric.isin(*ERROR_METRICS), baseline - current).otherwise(current - baseline)
     relative = F.when(baseline == 0, math.inf).otherwise(difference / baseline)
-    degraded = (difference < 0) & (F.abs(relative) > threshold)
-    return metrics.join(baselines.where(is_finite(baseline)), ["model_id", "metric"]).select(
-        *keys,
-        "metric",
-        baseline,
+    return F.struct(
+        metric.alias("metric"),
+        baseline.alias("baseline"),
         current.alias("current_value"),
         difference.alias("difference"),
         relative.alias("relative_difference"),
-        degraded.alias("degraded"),
-        F.max(degraded).over(Window.partitionBy(*keys)).alias("has_degradation"),
+        ((difference < 0) & (F.abs(relative) > threshold)).alias("degraded"),
     )
 
 
+def against_baselines(
+    metrics: DataFrame, baselines: DataFrame, keys: Sequence[str], threshold: float = DEGRADATION_THRESHOLD
+) -> DataFrame:
+    """The :func:`metric_verdict` of each metric that has a baseline, and whether any of its group is degraded."""
+    verdict = metric_verdict(F.col("metric"), F.col("value"), F.col("baseline"), threshold).alias("verdict")
+    judged = metrics.join(baselines.where(is_finite("baseline")), ["model_id", "metric"]).select(*keys, verdict)
+    in_group = F.max("verdict.degraded").over(Window.partitionBy(*keys)).alias("has_degradation")
+    return judged.select(*keys, "verdict.*", in_group)
+
+
 def weekly_trend(history: DataFrame, baselines: DataFrame, metric: str = "f1") -> DataFrame:
     """One recorded or custom metric per model, data set and week, beside the model's baseline."""
     field = f"weighted_{metric}" if metric in CLASS_MEASURES else metric

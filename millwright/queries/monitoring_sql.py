@@ -114,7 +114,7 @@ METRIC_TREND = query(
 )
 
 
-def _measured(period: str) -> str:
+def measured(period: str) -> str:
     """Named subqueries that end in ``measured``: every metric per model and ``period``."""
     return f"""{LOGS},
     predictions_by_period AS (SELECT *, {period} AS period FROM predictions WHERE period IS NOT NULL),
@@ -127,22 +127,22 @@ def _measured(period: str) -> str:
         FROM {errors("forecasts_by_period", "model_id, period")})"""
 
 
-_DEGRADATION = """metric, baseline, current_value,
+DEGRADATION = """metric, baseline, current_value,
     (current_value - baseline) * CASE WHEN metric IN ('mse', 'rmse', 'mae') THEN -1 ELSE 1 END AS difference,
     CASE WHEN baseline = 0 THEN 'inf'::DOUBLE ELSE difference / baseline END AS relative_difference,
     difference < 0 AND abs(relative_difference) > 0.1 AS degraded"""
 
 DEGRADATION_ALERTS = query(
-    _measured("date_trunc('week', predicted_at)::DATE"),
+    measured("date_trunc('week', predicted_at)::DATE"),
     f"""SELECT *, bool_or(degraded) OVER (PARTITION BY model_id, week_start) AS has_degradation
-    FROM (SELECT model_id, period AS week_start, {_DEGRADATION}
+    FROM (SELECT model_id, period AS week_start, {DEGRADATION}
           FROM measured JOIN metric_baselines USING (model_id, metric)
           WHERE current_value IS NOT NULL AND isfinite(baseline))""",
 )
 
 COMPARE_WITH_BASELINE = query(
-    _measured("dataset_name"),
+    measured("dataset_name"),
     "levels AS (SELECT model_id, metric, current_value AS baseline FROM measured WHERE period = 'validation')",
-    f"""SELECT model_id, {_DEGRADATION} FROM measured JOIN levels USING (model_id, metric)
+    f"""SELECT model_id, {DEGRADATION} FROM measured JOIN levels USING (model_id, metric)
     WHERE period = 'production' AND current_value + baseline IS NOT NULL""",
 )

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -44,6 +45,15 @@ def test_late_rows_refresh_exactly_what_they_affect(spark, tmp_path):
     assert dict(store.table.batch(1).groupBy("equipment_id").count().collect()) == {1: 5, 2: 41}
 
 
+def test_a_recent_delivery_still_sees_a_failure_from_long_ago(spark, tmp_path):
+    store, regular = FeatureStore(spark, str(tmp_path), SHORT_WINDOWS), [(1, day) for day in range(80)]
+    store.deliver(0, readings_on(spark, *regular), failures_on(spark, (1, 1.25), (1, 3.25)))
+    store.deliver(1, readings_on(spark, (1, 48.5), (1, 80)), failures_on(spark, (1, 79.5)))
+    failures = failures_on(spark, (1, 1.25), (1, 3.25), (1, 79.5))
+    rebuilt = SHORT_WINDOWS.apply(readings_on(spark, *regular, (1, 48.5), (1, 80)), failures)
+    assert_same_table(store.table.read(), rebuilt)
+
+
 def test_an_interrupted_delivery_must_be_repeated_first(spark, tmp_path, monkeypatch):
     store = FeatureStore(spark, str(tmp_path), SHORT_WINDOWS)
     delivery = readings_on(spark, (1, 0), (1, 1)), failures_on(spark, (1, 1))
@@ -65,16 +75,19 @@ def upload(spark, name, *texts):
     return small_frame(spark, [(name, no, text) for no, text in enumerate(texts)], TABLES["sensor_file_lines"])
 
 
-def test_uploads_can_be_merged_in_any_order_and_twice(spark, tmp_path):
+@pytest.mark.parametrize("stored_first", [True, False])
+def test_uploads_can_be_merged_in_any_order_and_twice(spark, tmp_path, stored_first):
     stored = [
         {"reading_id": no, "equipment_id": "MX-1", "reading_time": at(days=no // 2), "pressure": no} for no in range(4)
     ]
     earlier = upload(spark, "a.csv", "2025-01-07,mx1,,,,10,", "2025-01-08,mx1,,,,11,", "2025-01-08,mx1,,,,12,")
     later = upload(spark, "b.csv", "2025-01-07,MX-001,,,,ERR,")
     store = ReadingStore(spark, str(tmp_path))
-    store.start_from(frame_of(spark, TABLES["sensor_readings"], stored))
-    for lines in (later, earlier, later.union(earlier)):
-        store.merge(lines)
+    steps = [partial(store.merge, lines) for lines in (later, earlier, later.union(earlier))]
+    take_stored = partial(store.start_from, frame_of(spark, TABLES["sensor_readings"], stored))
+    steps.insert(0 if stored_first else 1, take_stored)
+    for step in steps:
+        step()
     merged = store.read().orderBy("reading_time").select("pressure", "outcome", "file_name").collect()
     assert merged == [(1, "kept", None), (None, "updated", "b.csv"), (12, "inserted", "a.csv")]
     assert store.table.batch(3).count() == 0
@@ -115,6 +128,32 @@ def test_tracking_appends_each_day_once(spark, tmp_path):
     assert weekly_trend(history.read(), no_baselines, "latency_ms").first().mean_latency_ms == 12
 
 
+def test_late_outcomes_revise_their_day_and_its_verdict_once(spark, tmp_path):
+    baselines = small_frame(spark, [(1, "accuracy", 0.8), (2, "F1", 0.8)], TABLES["metric_baselines"])
+    history = PerformanceHistory(spark, str(tmp_path), baselines, threshold=0.2)
+    right = {"predicted_at": at(5), "y_true": 1, "y_pred": 1}
+    log = [right | {"prediction_id": no, "model_id": model} for no, model in enumerate([3, 2, 1, 1, 1, 1])]
+    log[4]["y_pred"] = log[5]["y_pred"] = 0
+    history.track_predictions(frame_of(spark, TABLES["prediction_log"], log[:4]), {"latency_ms": 12})
+    for rows in (log[3:], log):
+        history.track_predictions(frame_of(spark, TABLES["prediction_log"], rows))
+
+    records = history.read().orderBy("model_id").collect()
+    assert [(row.sample_size, row.has_degradation) for row in records] == [(4, True), (1, False), (1, None)]
+    assert tuple(records[0].verdicts[0]) == ("accuracy", 0.8, 0.5, pytest.approx(-0.3), pytest.approx(-0.375), True)
+    assert records[0].custom_metrics == [("latency_ms", 12)]
+    versions = history.table.log().where("model_id = 1").select("batch", "sample_size", "has_degradation")
+    assert sorted(versions.collect()) == [(0, 2, False), (1, 4, True)] and history.table.log().count() == 4
+
+
+def test_an_older_history_can_be_taken_over_after_tracking_has_begun(spark, tmp_path):
+    history = PerformanceHistory(spark, str(tmp_path))
+    history.track_predictions(frame_of(spark, TABLES["prediction_log"], predictions(0)))
+    for _ in range(2):
+        history.start_from(frame_of(spark, TABLES["performance_history"], [{"record_id": 7, "model_id": 1}]))
+    assert (history.table.log().count(), history.read().where("record_id = 7").count()) == (2, 1)
+
+
 def test_regressors_are_tracked_by_their_errors(spark, tmp_path):
     history = PerformanceHistory(spark, str(tmp_path))
     forecast = {"forecast_id": 1, "model_id": 2, "predicted_at": at(), "y_true": 5.0, "y_pred": 8.0}
