@@ -18,7 +18,7 @@ from millwright.functions.values import column
 from millwright.workspace import checkpoint, observed
 
 BROADCAST_SETTING = "spark.millwright.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
