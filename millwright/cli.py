@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.models.families import FAMILIES
-from millwright.models.registry import LATEST
+from millwright.models.registry import LATEST, Registry
 from millwright.operators.drift import SIGNIFICANCE
 from millwright.operators.neighbours import EXACT
 from millwright.operators.oversampling import Oversampling
@@ -25,6 +25,7 @@ from millwright.plans.experiment import Experiment
 from millwright.plans.features import build_features, write_feature_report
 from millwright.plans.predict import predict_risk
 from millwright.plans.prepare import AUGMENT, STAGES, process_data
+from millwright.plans.selection import MAX_CORRELATION, select_features
 from millwright.plans.tracking import PerformanceHistory, alert_on_degradation
 from millwright.plans.train import TrainingPlan, train_and_evaluate
 from millwright.plans.uploads import ReadingStore
@@ -56,6 +57,11 @@ def features(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_feature_report(tables, args.output)
 
 
+def select(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write train and test tables without the constant and collinear features of the augmentation stage."""
+    return select_features(spark, args.augmented, args.output, threshold=args.threshold, test_share=args.test_share)
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune, evaluate and save models."""
     options = {"test_path": args.test, "test_share": args.test_share, "sample_size": args.sample_size}
@@ -80,9 +86,13 @@ def drift(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def track(spark: SparkSession, args: Namespace) -> None:
-    """Append the daily metrics of a prediction log to a performance history."""
-    log = read_any(spark, args.prediction_log, TABLES["prediction_log"])
-    PerformanceHistory(spark, args.history).track_predictions(log)
+    """Record the daily metrics of a prediction log, and of a forecast log if given, in a performance history."""
+    baselines = read_any(spark, args.baselines, TABLES["metric_baselines"]) if args.baselines else None
+    models = Registry(spark, args.models).entries() if args.models else None
+    history = PerformanceHistory(spark, args.history, baselines, models, args.threshold)
+    history.track_predictions(read_any(spark, args.prediction_log, TABLES["prediction_log"]))
+    if args.forecast_log:
+        history.track_forecasts(read_any(spark, args.forecast_log, TABLES["forecast_log"]))
 
 
 def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,8 +104,8 @@ def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def experiment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run everything from the CSV exports to a tuned model with its reports."""
-    run = Experiment(spark, args.output, augmentation=PRESETS[args.preset])
-    return run.run(args.sensor_csv, args.failure_csv, _training_plan(args)).summary
+    run = Experiment(spark, args.output, augmentation=PRESETS[args.preset].for_features())
+    return run.run(args.sensor_csv, args.failure_csv, _training_plan(args), multiline=not args.split_files).summary
 
 
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -118,7 +128,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 def _training_plan(args: Namespace) -> TrainingPlan:
     oversampling = None
     if args.oversample:
-        oversampling = Oversampling(args.oversample, args.neighbours, args.search_reach, args.seed)
+        oversampling = Oversampling(args.oversample, args.neighbours, args.search_reach, args.seed, args.search_trees)
     return TrainingPlan(args.target, args.families, folds=args.folds, seed=args.seed, oversampling=oversampling)
 
 
@@ -135,31 +145,37 @@ def build_parser() -> argparse.ArgumentParser:
 
     preparing = command(prepare, "sensor_csv", "failure_csv", "output")
     building = command(features, "augmented", "output")
+    selecting = command(select, "augmented", "output")
     training = command(train, "data", "models")
     predicting = command(predict, "models", "data", "output")
     evaluating = command(evaluate, "models", "data", "output")
     comparing = command(drift, "old", "new", "output")
-    command(track, "prediction_log", "history")
+    tracking = command(track, "prediction_log", "history")
     alerting = command(alerts, "prediction_log", "forecast_log", "metric_baselines", "output")
     experimenting = command(experiment, "sensor_csv", "failure_csv", "output")
     merging = command(merge, "uploads", "store")
     streaming = command(stream, "inbox", "output")
 
     preparing.add_argument("--skip-existing", action="store_true", help="resume after the last finished stage")
-    preparing.add_argument("--split-files", action="store_true", help="for huge files without quoted line breaks")
     preparing.add_argument("--stop-after", choices=STAGES, default=AUGMENT)
     training.add_argument("--test", help="held-out data; without it a share of the data is held out")
     training.add_argument("--sample-size", type=int, help="use only this many rows, for a quick trial")
     predicting.add_argument("--threshold", type=float, default=ALARM_THRESHOLD)
     predicting.add_argument("--levels", type=int, default=RISK_LEVELS)
     comparing.add_argument("--significance", type=float, default=SIGNIFICANCE)
-    alerting.add_argument("--threshold", type=float, default=DEGRADATION_THRESHOLD)
-    merging.add_argument("--start-from", help="a table of readings to fill a new store with")
+    selecting.add_argument("--threshold", type=float, default=MAX_CORRELATION, help="the highest correlation to keep")
+    tracking.add_argument("--forecast-log", help="the log of the regression models")
+    tracking.add_argument("--baselines", help="expected levels, to store a verdict with each record")
+    tracking.add_argument("--models", help="a models folder, to store each model's name and version")
+    merging.add_argument("--start-from", help="a table of readings to take into the store as well")
     streaming.add_argument("--kind", choices=_STREAMS, required=True)
     streaming.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when up to date")
     for options in (preparing, experimenting):
         options.add_argument("--preset", choices=PRESETS, default="inclusive")
-    for options in (building, training):
+        options.add_argument("--split-files", action="store_true", help="for huge files without quoted line breaks")
+    for options in (tracking, alerting):
+        options.add_argument("--threshold", type=float, default=DEGRADATION_THRESHOLD)
+    for options in (building, selecting, training):
         options.add_argument("--test-share", type=float, default=TEST_SHARE)
     for options in (training, evaluating, experimenting):
         options.add_argument("--target", default=TARGET)
@@ -173,6 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--oversample", type=float, metavar="RATIO", help="add synthetic failures up to RATIO")
         options.add_argument("--neighbours", type=int, default=Oversampling.neighbours)
         options.add_argument("--search-reach", type=float, default=EXACT, help="below 1, neighbours are approximate")
+        options.add_argument("--search-trees", type=int, help="search this many cells per row; for wide tables")
     return parser
 
 

@@ -20,8 +20,11 @@ ANOMALY, NORMAL = -1, 1
 
 
 def fit_fences(frame: DataFrame, names: Sequence[str]) -> Fences:
+    return fences_from(quantiles(frame, names, [0.25, 0.75]))
+
+
+def fences_from(quartiles: Mapping[str, Sequence[float] | None]) -> Fences:
     """Each column's interquartile fences. A column without values has no bounds."""
-    quartiles = quantiles(frame, names, [0.25, 0.75])
     return {name: iqr_fences(*found) if found else (-math.inf, math.inf) for name, found in quartiles.items()}
 
 

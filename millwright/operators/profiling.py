@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millwright.functions.sql_text import quoted
 from millwright.functions.statistics import iqr_fences, sample_std
 from millwright.functions.values import column, finite, or_zero
-from millwright.operators.frames import finite_values, join_null_safe, lookup_table
+from millwright.operators.frames import finite_values, join_null_safe, lookup_table, stack
 from millwright.operators.quantiles import quantiles
 from millwright.workspace import checkpoint
 
@@ -97,31 +97,36 @@ def categorical_profile(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return joined.select("feature", "category", rows.alias("row_count"), share, "missing_share", "category_count")
 
 
-def histograms(frame: DataFrame, keys: Sequence[str], names: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width bins, empty ones included, per group and column, each over the range of its own values."""
+def histograms(
+    frame: DataFrame, keys: Sequence[str], names: Sequence[str], bins: int | Column = HISTOGRAM_BINS
+) -> DataFrame:
+    """Equal-width bins, empty ones included, per group and column, each over the range of its own values.
+
+    ``bins`` is their number, or a rule for it such as :func:`automatic_bins`.
+    """
     groups = [*keys, "feature"]
     values = finite_values(frame, keys, names)
     least, greatest = F.min("value"), F.max("value")
     margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    ranges = lookup_table(values.groupBy(groups).agg((least - margin).alias("low"), (greatest + margin).alias("high")))
-
-    low, width = F.col("low"), F.col("high") - F.col("low")
-    bin_no = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)) + 1, F.lit(bins)).cast("int")
-    counts = join_null_safe(values, ranges, groups).groupBy(*groups, "low", "high", bin_no.alias("bin_no")).count()
-    filled_bins = F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts")
-    every_bin = F.explode(F.sequence(F.lit(1), F.lit(bins)))
-    return (
-        counts.groupBy(*groups, "low", "high")
-        .agg(filled_bins)
-        .withColumn("bin_no", every_bin)
-        .select(
-            *groups,
-            "bin_no",
-            (low + (F.col("bin_no") - 1) * width / bins).alias("lower_edge"),
-            (low + F.col("bin_no") * width / bins).alias("upper_edge"),
-            or_zero(F.try_element_at("counts", F.col("bin_no"))).alias("value_count"),
-        )
-    )
+    extent = {"low": least - margin, "high": greatest + margin, "bins": F.lit(bins).cast("int")}
+    ranges = lookup_table(values.groupBy(groups).agg(*(figure.alias(name) for name, figure in extent.items())))
+
+    low, width, bins, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bins"), F.col("bin_no")
+    own_bin = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)) + 1, bins).cast("int")
+    binned = join_null_safe(values, ranges, groups).withColumn("bin_no", own_bin)
+    every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), bins)))
+    counts = stack([binned, every_bin]).groupBy(*groups, *extent, bin_no).agg(F.count("value").alias("value_count"))
+    lower, upper = low + (bin_no - 1) * width / bins, low + bin_no * width / bins
+    return counts.select(*groups, bin_no, lower.alias("lower_edge"), upper.alias("upper_edge"), "value_count")
+
+
+def automatic_bins(interquartile_ranges: Mapping[str, float]) -> Column:
+    """The larger of Sturges's and Freedman and Diaconis's bin counts, the latter at most twice the root of n."""
+    iqr = F.create_map(*(F.lit(part) for pair in interquartile_ranges.items() for part in pair))[F.col("feature")]
+    count, spread = F.count("value"), F.max("value") - F.min("value")
+    sturges = F.length(F.bin(count - 1)) + 1
+    freedman_diaconis = F.ceil(F.least(2 * F.sqrt(count), F.try_divide(spread * count ** (1 / 3), 2 * iqr)))
+    return F.when(spread > 0, F.greatest(sturges, freedman_diaconis)).otherwise(1)
 
 
 def approximate_profile(frame: DataFrame, keys: Sequence[str], names: Sequence[str], entity: str) -> DataFrame:

@@ -208,7 +208,7 @@ def _tasks_and_piece_rows(spark: SparkSession, rows: int, history: int) -> tuple
     """Tasks are counted by rows: adaptive execution goes by bytes, and cannot know how much is added later."""
     least_rows = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
     busy = min(parallelism(spark), math.ceil(rows / least_rows))
-    tasks = min(MAX_PIECES, max(1, busy, math.ceil(rows / _MAX_TASK_ROWS)))
+    tasks = max(1, busy, math.ceil(rows / _MAX_TASK_ROWS))
     return tasks, max(least_rows, history + 1, math.ceil(rows / min(MAX_PIECES, PIECES_PER_TASK * tasks)))
 
 

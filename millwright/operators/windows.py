@@ -7,19 +7,18 @@ frame anew for each row, which costs several times more than the trip to Python.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, NumericType, StructField, StructType
 
 from millwright.functions.sql_text import quoted
-from millwright.functions.values import column, or_zero
+from millwright.functions.values import column, or_zero, ratio_or_zero
 from millwright.operators.series import Series
 from millwright.session import ship_with_tasks
 
@@ -31,9 +30,21 @@ ANOMALY_WINDOW = 20
 SPECTRUM_WINDOW = 50
 ROLLING_STATISTICS = ("mean", "std", "min", "max")
 
-# Takes a matrix whose row k holds the values k rows back, and how many rows each series really has
-# before the current one. Returns one array per feature.
-TrailingFeatures = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
+# A numeric column with any of these in its name is an id, a time, a label, a code or a principal component.
+NOT_MEASURES = ("_id", "timestamp", "failure", "encoded", "component")
+
+
+@dataclass(frozen=True)
+class Sliding:
+    """Features of a column's current value and the ``reach`` values before it, named by blocks of ``suffixes``.
+
+    ``compute`` takes a matrix whose row k holds the values k rows back, and how many rows each series really has
+    before the current one. It returns one array per suffix.
+    """
+
+    reach: int
+    suffixes: Sequence[Sequence[str]]
+    compute: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -74,27 +85,41 @@ def with_changes(
     return frame.selectExpr(*kept, *(template.format(formula, quoted(name)) for name, formula in features.items()))
 
 
-def trailing_zscores(series: Series, names: Sequence[str], size: int = ANOMALY_WINDOW) -> DataFrame:
+def trailing_zscores(
+    series: Series, names: Sequence[str], size: int = ANOMALY_WINDOW, along_with: Sequence[Sliding] = ()
+) -> DataFrame:
     """Add ``<name>_zscore``, absolute and within the last ``size`` values; null unless all are there and differ."""
-    return _with_trailing_features(series, names, size - 1, [["zscore"]], _zscore)
+    return _with_sliding(series, names, *along_with, Sliding(size - 1, [["zscore"]], _zscore))
+
 
+def measure_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]:
+    """The numeric columns, integers too but not booleans, whose names contain none of :data:`NOT_MEASURES`."""
+    numeric = [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name not in exclude and not any(part in name for part in NOT_MEASURES)]
 
-def anomaly_scores(series: Series, names: Sequence[str] | None = None, size: int = ANOMALY_WINDOW) -> DataFrame:
+
+def anomaly_columns(names: Sequence[str]) -> list[str]:
+    return [*(f"{name}_anomaly" for name in names), "anomaly_score"]
+
+
+def anomaly_scores(
+    series: Series, names: Sequence[str] | None = None, size: int = ANOMALY_WINDOW, along_with: Sequence[Sliding] = ()
+) -> DataFrame:
     """Add ``<name>_anomaly``, the trailing z-score or else 0, and their mean as ``anomaly_score``.
 
-    A series that is shorter than the window cannot be judged: its column scores are null. Without
-    ``names``, every measurement is scored: each double column that says nothing about failures.
+    A series that is shorter than the window cannot be judged: its column scores are null. Without ``names``, all
+    :func:`measure_columns` are scored. Features ``along_with`` the scores are computed in the same pass.
     """
     if names is None:
-        names = [name for name, kind in series.frame.dtypes if kind == "double" and "failure" not in name]
+        names = measure_columns(series.to_frame(), [*series.keys, *series.order])
     # A piece of a cut series carries a full history, so only an uncut series can be too short.
     whole_piece = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     series = series.with_columns({"_long_enough": F.count(F.lit(1)).over(whole_piece) >= size})
     scores = {f"{name}_anomaly": F.when(F.col("_long_enough"), or_zero(f"{name}_zscore")) for name in names}
     return (
-        trailing_zscores(series, names, size)
+        trailing_zscores(series, names, size, along_with)
         .withColumns(scores)
-        .withColumn("anomaly_score", or_zero(reduce(operator.add, map(column, scores)) / len(scores)))
+        .withColumn("anomaly_score", ratio_or_zero(sum(map(column, scores), F.lit(0.0)), F.lit(len(scores))))
         .drop("_long_enough", *(f"{name}_zscore" for name in names))
     )
 
@@ -103,11 +128,13 @@ def rolling_statistics(
     series: Series, names: Sequence[str], sizes: Sequence[int] = WINDOW_SIZES, style: RollingStyle = UP_TO_CURRENT
 ) -> DataFrame:
     """Add ``<name>_rolling_<mean|std|min|max>_<size>``. Missing values are skipped, and std is the sample's."""
-    if not sizes:
-        return series.to_frame()
+    return _with_sliding(series, names, rolling(sizes, style)) if sizes else series.to_frame()
+
+
+def rolling(sizes: Sequence[int], style: RollingStyle) -> Sliding:
     suffixes = [[f"rolling_{statistic}_{size}" for statistic in ROLLING_STATISTICS] for size in sizes]
-    reach = max(sizes) - style.includes_current
-    return _with_trailing_features(series, names, reach, suffixes, partial(_rolling, sizes=sizes, style=style))
+    reach = max(sizes, default=1) - style.includes_current
+    return Sliding(reach, suffixes, partial(_rolling, sizes=sizes, style=style))
 
 
 def spectral_features(series: Series, names: Sequence[str], size: int = SPECTRUM_WINDOW) -> DataFrame:
@@ -115,7 +142,7 @@ def spectral_features(series: Series, names: Sequence[str], size: int = SPECTRUM
 
     They describe the ``size`` rows before the current one: 0 until there are that many, null if one is missing.
     """
-    return _with_trailing_features(series, names, size, [["fft_energy", "fft_peak"]], _spectrum)
+    return _with_sliding(series, names, Sliding(size, [["fft_energy", "fft_peak"]], _spectrum))
 
 
 def _rolling(
@@ -140,8 +167,8 @@ def _rolling(
 
 
 def _zscore(lagged: np.ndarray, rows_before: np.ndarray) -> list[np.ndarray]:
-    offsets = lagged - lagged[0]
     with np.errstate(divide="ignore", invalid="ignore"):
+        offsets = lagged - lagged[0]
         zscore = np.abs(offsets.mean(axis=0)) / offsets.std(axis=0, ddof=1)
     return [np.where(rows_before >= len(lagged) - 1, zscore, np.nan)]
 
@@ -154,13 +181,12 @@ def _spectrum(lagged: np.ndarray, rows_before: np.ndarray) -> list[np.ndarray]:
     return [np.where(rows_before >= size, each, 0.0) for each in (energy, magnitudes.max(axis=0))]
 
 
-def _with_trailing_features(
-    series: Series, names: Sequence[str], reach: int, suffixes: Sequence[Sequence[str]], compute: TrailingFeatures
-) -> DataFrame:
-    """Apply ``compute`` to each column. New columns come block of ``suffixes`` by block, then column by column."""
+def _with_sliding(series: Series, names: Sequence[str], *kinds: Sliding) -> DataFrame:
+    """Compute each kind for each column. New columns come block of suffixes by block, then column by column."""
+    reach = max(kind.reach for kind in kinds)
     series.require_history(reach)
-    added = [f"{name}_{suffix}" for block in suffixes for name in names for suffix in block]
-    computed = [suffix for block in suffixes for suffix in block]
+    added = [f"{name}_{suffix}" for kind in kinds for block in kind.suffixes for name in names for suffix in block]
+    suffixes = [suffix for kind in kinds for block in kind.suffixes for suffix in block]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tails = dict.fromkeys(names, np.full(reach, np.nan))
@@ -168,10 +194,11 @@ def _with_trailing_features(
             rows_before = batch["_rows_before"].to_numpy()
             features = {}
             for name in names:
-                values = np.concatenate([tails[name], batch[name].to_numpy(zero_copy_only=False)])
+                values = np.concatenate([tails[name], batch[name].cast(pa.float64(), safe=False).to_numpy(False)])
                 tails[name] = values[batch.num_rows :]
                 lagged = np.lib.stride_tricks.sliding_window_view(values, batch.num_rows)[::-1]
-                for suffix, feature in zip(computed, compute(lagged, rows_before), strict=True):
+                computed = (each for kind in kinds for each in kind.compute(lagged[: kind.reach + 1], rows_before))
+                for suffix, feature in zip(suffixes, computed, strict=True):
                     features[f"{name}_{suffix}"] = pa.array(feature, mask=np.isnan(feature))
             yield pa.record_batch([*batch.columns, *map(features.get, added)], [*batch.schema.names, *added])
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from millwright.functions.interactions import RATIO_OR_NULL, RATIO_OR_ZERO, Rati
 from millwright.functions.sql_text import quoted
 from millwright.functions.times import calendar_parts, off_hours_flags
 from millwright.operators import windows
+from millwright.operators.correlation import top_target_correlations
 from millwright.operators.failures import LABEL_COLUMNS, NEXT_LOG_NO, History, Labels, failure_timeline
 from millwright.operators.frames import numeric_columns, present, require_columns
 from millwright.operators.scaling import Scaler
@@ -18,8 +20,12 @@ from millwright.operators.windows import RollingStyle
 from millwright.plans.clean import read_clean
 from millwright.schemas import READING_KEYS, READING_TIME, SENSORS
 from millwright.sources.files import table_path, write_parquet
+from millwright.workspace import scratch
 
-READINGS, SCALER = "augmented_readings", "scaler"
+log = logging.getLogger(__name__)
+
+READINGS, SCALER, CORRELATIONS = "augmented_readings", "scaler", "target_correlations"
+CORRELATED_LABEL = "failure_soon"
 
 
 @dataclass(frozen=True)
@@ -35,10 +41,15 @@ class Augmentation:
     ratio: RatioStyle = RATIO_OR_NULL
     standardise: bool = False
     never_scaled: Sequence[str] = ()
+    anomaly_window: int | None = None
 
     @property
     def rows_back(self) -> int:
-        return max([0, *self.window_sizes, *self.lags])
+        return max([self.anomaly_window or 0, *self.window_sizes, *self.lags])
+
+    def for_features(self) -> Augmentation:
+        """Also score anomalies, which spares the feature job its only shuffle. Standardising does not change them."""
+        return replace(self, anomaly_window=self.anomaly_window or windows.ANOMALY_WINDOW)
 
     def apply(self, readings: DataFrame, failures: DataFrame) -> DataFrame:
         """One row per reading with all added columns, before any scaling."""
@@ -46,8 +57,12 @@ class Augmentation:
         sensors = present(readings, SENSORS)
         rules = [rule for rule in (self.labels, self.failure_history) if rule]
         series = failure_timeline(readings, failures, *rules, history=self.rows_back)
-        series = windows.with_lags(series, sensors, self.lags)
-        rolled = windows.rolling_statistics(series.drop(NEXT_LOG_NO), sensors, self.window_sizes, self.rolling)
+        series = windows.with_lags(series, sensors, self.lags).drop(NEXT_LOG_NO)
+        if self.anomaly_window:
+            rolling = windows.rolling(self.window_sizes, self.rolling)
+            rolled = windows.anomaly_scores(series, sensors, self.anomaly_window, along_with=[rolling])
+        else:
+            rolled = windows.rolling_statistics(series, sensors, self.window_sizes, self.rolling)
         calendar = calendar_parts(READING_TIME) | off_hours_flags(READING_TIME, self.night_hours)
         interactions = products(sensors) | ratios(sensors, self.ratio)
         table = windows.with_changes(rolled, sensors, self.lags).withColumns(calendar | interactions)
@@ -58,7 +73,8 @@ class Augmentation:
         return table.selectExpr(*map(quoted, first + middle + last))
 
     def scaled_columns(self, table: DataFrame) -> list[str]:
-        return numeric_columns(table, {*READING_KEYS, *LABEL_COLUMNS, *self.never_scaled})
+        anomalies = windows.anomaly_columns(SENSORS)
+        return numeric_columns(table, {*READING_KEYS, *LABEL_COLUMNS, *anomalies, *self.never_scaled})
 
 
 # No feature looks at the present or the future, and nothing is fitted on the test period.
@@ -82,14 +98,29 @@ UNLABELLED = Augmentation(
 PRESETS = {"past_only": PAST_ONLY, "inclusive": INCLUSIVE, "unlabelled": UNLABELLED}
 
 
+@scratch()
 def augment_data(
-    spark: SparkSession, input_folder: str, output_folder: str, augmentation: Augmentation = INCLUSIVE
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    augmentation: Augmentation = INCLUSIVE,
+    *,
+    reports: bool = True,
 ) -> DataFrame:
-    """Augment the clean tables of a folder and return the stored result. A fitted scaler is stored beside it."""
+    """Augment the clean tables of a folder and return the stored result.
+
+    Beside it go the fitted scaler, if any, and as a report the features that rise most with an imminent failure.
+    """
     table = augmentation.apply(*read_clean(spark, input_folder))
     if augmentation.standardise:
         # Computing the wide table twice from the narrow one costs less than storing it twice.
         scaler = Scaler.fit(table, augmentation.scaled_columns(table))
         write_parquet(scaler.to_table(spark), table_path(output_folder, SCALER))
         table = scaler.apply(table)
-    return write_parquet(table, table_path(output_folder, READINGS))
+    stored = write_parquet(table, table_path(output_folder, READINGS))
+    if reports and CORRELATED_LABEL not in stored.columns:
+        log.warning("Skipping the correlations, because there is no column %s", CORRELATED_LABEL)
+    elif reports:
+        ranked = top_target_correlations(stored, augmentation.scaled_columns(stored), CORRELATED_LABEL)
+        write_parquet(ranked, table_path(output_folder, CORRELATIONS))
+    return stored

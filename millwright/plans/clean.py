@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from millwright.functions.values import column
 from millwright.operators import cleaning
 from millwright.operators.frames import lookup_table, present, small_frame, stack
-from millwright.operators.outliers import Fences, carry_over_outliers, fit_fences, outside
-from millwright.operators.quantiles import medians
+from millwright.operators.outliers import Fences, carry_over_outliers, fences_from, outside
+from millwright.operators.profiling import automatic_bins, histograms
+from millwright.operators.quantiles import medians, quantiles
 from millwright.plans import extract
 from millwright.schemas import (
     FAILURE_TIME,
@@ -33,12 +34,12 @@ from millwright.schemas import (
 )
 from millwright.session import concurrently
 from millwright.sources.files import table_path, write_csv, write_csv_report, write_parquet
-from millwright.workspace import checkpoint, counted, materialize, observed
+from millwright.workspace import checkpoint, counted, materialize, observed, scratch
 
 log = logging.getLogger(__name__)
 
 READINGS, FAILURES, STATISTICS = "clean_readings", "clean_failures", "cleaning_statistics"
-REPORT, OUTLIER_REPORT = "cleaning_report.csv", "outlier_report.csv"
+REPORT, OUTLIER_REPORT, DISTRIBUTIONS = "cleaning_report.csv", "outlier_report.csv", "sensor_distributions"
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,17 @@ class ReadingCleaner:
         return counted(materialize, cleaning.drop_repeats(self.complete, READING_ID))
 
     @cached_property
+    def _quartiles(self) -> Mapping[str, list[float] | None]:
+        return quantiles(self._distinct[0], self.sensors, [0.25, 0.75])
+
+    @property
     def fences(self) -> Fences:
-        return fit_fences(self._distinct[0], self.sensors)
+        return fences_from(self._quartiles)
+
+    def distributions(self) -> DataFrame:
+        """A histogram of each sensor as it is before its outliers are repaired."""
+        spreads = {name: found[1] - found[0] if found else 0.0 for name, found in self._quartiles.items()}
+        return histograms(self._distinct[0], [], self.sensors, automatic_bins(spreads))
 
     @cached_property
     def carried_over(self) -> DataFrame:
@@ -208,6 +218,7 @@ def write_cleaning_report(readings: ReadingCleaner, failures: FailureCleaner, fo
     return report
 
 
+@scratch()
 def clean_data(
     spark: SparkSession, input_folder: str, output_folder: str, *, csv_copies: bool = True, reports: bool = True
 ) -> tuple[DataFrame, DataFrame]:
@@ -217,6 +228,8 @@ def clean_data(
     write_parquet(readings.statistics.to_table(spark), table_path(output_folder, STATISTICS))
     if reports:
         write_cleaning_report(readings, failures, output_folder)
+    if reports and readings.sensors:
+        write_parquet(readings.distributions(), table_path(output_folder, DISTRIBUTIONS))
     return tuple(stored)
 
 

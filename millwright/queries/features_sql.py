@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 from millwright.operators.windows import LAGS, ROLLING_STATISTICS, WINDOW_SIZES
 from millwright.plans.augment import INCLUSIVE, PAST_ONLY, UNLABELLED
 from millwright.queries.features import overview_columns
-from millwright.queries.inputs_sql import CLEANED_TABLES, each, query, split_by_time
+from millwright.queries.inputs_sql import CLEANED_READINGS, CLEANED_TABLES, cells, each, query, split_by_time
 from millwright.queries.signals_sql import (
     EARLY_NIGHT,
     LAST_LOGGED,
@@ -105,3 +105,21 @@ TOP_TARGET_CORRELATIONS = query(
     """SELECT (row_number() OVER (ORDER BY correlation DESC, feature))::INT AS ranking, *
     FROM coefficients WHERE isfinite(correlation) QUALIFY ranking <= 20""",
 )
+
+PREPARATION_DIAGNOSTICS = query(
+    CLEANED_READINGS,
+    f"""ranges AS (
+        SELECT feature, min(x) - if(min(x) = max(x), 0.5, 0) AS low, max(x) + if(min(x) = max(x), 0.5, 0) AS high,
+            if(min(x) = max(x), 1, ceil(greatest(log2(count(*)) + 1, least(2 * sqrt(count(*)),
+                (max(x) - min(x)) * pow(count(*), 1 / 3) / (2 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)))
+            ))))::INT AS bins
+        FROM {cells("unrepeated")} GROUP BY feature)""",
+    f"""binned AS (
+        SELECT feature, least(bins, floor(bins * (x - low) / (high - low)) + 1) AS item_no, count(*) AS value_count
+        FROM {cells("unrepeated")} JOIN ranges USING (feature) GROUP BY ALL)""",
+    f"""SELECT 'clean' AS stage, feature, item_no::INT AS item_no,
+        low + (item_no - 1) * (high - low) / bins AS lower_edge, low + item_no * (high - low) / bins AS upper_edge,
+        coalesce(value_count, 0) AS value_count, NULL::DOUBLE AS correlation
+    FROM (SELECT *, unnest(range(1, bins + 1)) AS item_no FROM ranges) LEFT JOIN binned USING (feature, item_no)
+    UNION ALL SELECT 'augment', feature, ranking, NULL, NULL, NULL, correlation FROM ({TOP_TARGET_CORRELATIONS})""",
+)

@@ -12,8 +12,9 @@ from millwright.operators.failures import History, Labels, fails_within, failure
 from millwright.operators.series import Series
 from millwright.operators.training_data import TARGET
 from millwright.plans.augment import INCLUSIVE
-from millwright.queries.inputs import machine_series, raw_failures, raw_readings
-from millwright.schemas import FAILURE_TIME, MACHINE_TYPE, READING_ID, READING_KEYS, READING_TIME, SENSORS
+from millwright.queries.inputs import SAMPLE_ID, machine_series, raw_failures, raw_readings
+from millwright.schemas import FAILURE_TIME, MACHINE, MACHINE_TYPE, READING_ID, READING_KEYS, READING_TIME, SENSORS
+from millwright.sources.files import read_table
 
 
 def _sensor_series(spark: SparkSession, folder: str, history: int) -> Series:
@@ -84,6 +85,14 @@ def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _keys_and_features(windows.anomaly_scores(_sensor_series(spark, folder, windows.ANOMALY_WINDOW), SENSORS))
 
 
+def scan_table_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each labelled sample departs from its machine's last twenty, in every column that is a measure."""
+    samples = keyed(read_table(spark, folder, "training_samples"), "sample_time")
+    series = Series.of(samples, [MACHINE], ["sample_time", SAMPLE_ID], history=windows.ANOMALY_WINDOW)
+    scored = windows.anomaly_scores(series)
+    return scored.select(SAMPLE_ID, MACHINE, "sample_time", *scored.drop(*samples.columns).columns)
+
+
 def spectral_features(spark: SparkSession, folder: str) -> DataFrame:
     """The spectral energy and peak of each sensor over its machine's previous fifty readings."""
     series = _sensor_series(spark, folder, windows.SPECTRUM_WINDOW)

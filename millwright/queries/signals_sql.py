@@ -4,7 +4,17 @@ from itertools import combinations, permutations
 
 from millwright.functions.times import CYCLE_LENGTHS
 from millwright.operators.windows import LAGS, WINDOW_SIZES
-from millwright.queries.inputs_sql import FAILURES, IN_SERIES, READINGS, SCRUBBED, each, hours_between, query
+from millwright.queries.inputs_sql import (
+    FAILURES,
+    IN_SERIES,
+    MACHINE_NUMBER,
+    READINGS,
+    SCRUBBED,
+    each,
+    finite,
+    hours_between,
+    query,
+)
 from millwright.schemas import SENSORS
 
 KEYS = "reading_id, equipment_id, reading_time"
@@ -131,6 +141,18 @@ CALENDAR_FEATURES = f"SELECT reading_id, {calendar(LATE_NIGHT)} FROM sensor_read
 
 ANOMALY_SCORES = query(READINGS, f"SELECT {KEYS}, {ANOMALIES} FROM readings")
 
+_SAMPLE_MEASURES = (*SENSORS, "shaft_speed", "oil_level", "run_hours")
+
+SCAN_TABLE_ANOMALIES = query(
+    f"""samples AS (
+        SELECT sample_id AS reading_id, {MACHINE_NUMBER} AS equipment_id, sample_time AS reading_time,
+            {each(finite("@::DOUBLE") + " AS @", _SAMPLE_MEASURES)}
+        FROM training_samples WHERE sample_time IS NOT NULL AND {MACHINE_NUMBER} IS NOT NULL)""",
+    f"""SELECT reading_id AS sample_id, equipment_id, reading_time AS sample_time, {each(_ANOMALY, _SAMPLE_MEASURES)},
+        coalesce(({each("@_anomaly", _SAMPLE_MEASURES, " + ")}) / 7, 0) AS anomaly_score
+    FROM samples""",
+)
+
 _ON_CIRCLES = ", ".join(
     f"{wave}(2 * pi() * {part} / {length}) AS {part}_{wave}"
     for part, length in CYCLE_LENGTHS.items()

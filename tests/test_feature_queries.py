@@ -3,13 +3,27 @@
 import numpy as np
 import pytest
 
+from millwright.cli import main
 from millwright.operators.drift_screen import TOLERANCE
+from millwright.plans.augment import INCLUSIVE
+from millwright.plans.features import with_anomaly_scores, with_derived_columns
+from millwright.plans.selection import FeatureSelection
 from millwright.queries import features, features_sql, scoring
+from millwright.queries.inputs import cleaned_tables
 from millwright.queries.inputs_sql import each, query, split_by_time
 from millwright.queries.signals_sql import ANOMALIES
 from millwright.schemas import SENSORS
+from millwright.workspace import materialize
 from tests import plant
-from tests.support import ks_statistic, principal_axes_of, run_queries, run_sql, write_tables
+from tests.support import (
+    assert_same_table,
+    ks_statistic,
+    physical_plan,
+    principal_axes_of,
+    run_queries,
+    run_sql,
+    write_tables,
+)
 
 # Made-up uploads: a calm and a hot reading, a correction, a new machine, and two unusable lines.
 UPLOADS = [
@@ -32,6 +46,7 @@ def folder(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def result(spark, folder):
     queries = [features.build_features, features.approx_feature_drift, scoring.score_uploaded_readings]
+    queries += [features.experiment_drift_report, features.drop_collinear_features]
     results = run_queries(spark, folder, queries)
     return lambda query: results[query].result().to_pandas()
 
@@ -67,6 +82,53 @@ def test_every_augmented_feature_is_screened_for_drift(result, folder):
         assert row.statistic == pytest.approx(ks_statistic(train[row.feature], test[row.feature]), abs=TOLERANCE)
 
 
+def test_anomaly_scores_need_no_join_and_at_most_one_shuffle(spark, folder, no_broadcasts, small_pieces):
+    prescored = materialize(INCLUSIVE.for_features().apply(*cleaned_tables(spark, folder)))
+    scored = with_anomaly_scores(prescored.drop(*(name for name in prescored.columns if "anomaly" in name)))
+    plans = [physical_plan(frame) for frame in (with_derived_columns(prescored), scored)]
+    assert [(plan.count("Join"), plan.count("Exchange")) for plan in plans] == [(0, 0), (0, 1)]
+    assert_same_table(scored.select(prescored.columns), prescored)
+
+
+def test_the_drift_report_describes_every_model_input_exactly(result, folder):
+    table = run_sql(query(features_sql.INCLUSIVE_TABLE, f"FROM {split_by_time('standardised')}"), folder).to_pandas()
+    train, test = (table[table["split"] == side] for side in ("train", "test"))
+    found = result(features.experiment_drift_report).set_index("feature")
+    flags = {f"equipment_type_{kind}" for kind in train["equipment_type"].dropna()}
+    assert len(found) == 128 + 9 + 25 + len(flags) and flags <= set(found.index)
+    assert (found["drift_share"] == found["drifted"].mean()).all()
+    for name in [*SENSORS, "hour", "month", "days_since_last_failure", "pressure_lag_3"]:
+        row, old, new = found.loc[name], train[name], test[name]
+        assert (row.train_rows, row.test_rows) == (len(old), len(new))
+        assert row.statistic == pytest.approx(ks_statistic(old, new))
+        assert [row.old_mean, row.new_median, row.new_std] == pytest.approx([old.mean(), new.median(), new.std()])
+        assert row.std_shift == pytest.approx(new.std() / old.std() - 1)
+
+
+def test_kept_features_are_not_collinear_and_cover_the_rest(result, folder):
+    table = run_sql(query(features_sql.PAST_ONLY_TABLE, f"FROM {split_by_time('augmented')}"), folder).to_pandas()
+    train = table[table["split"] == "train"][features_sql.measures("div")].fillna(0)
+    found, correlations = result(features.drop_collinear_features).set_index("feature"), train.corr()
+    assert found["is_constant"].to_dict() == (train.nunique() == 1).to_dict()
+    kept, dropped = found.index[found["kept"]], found[~found["kept"] & ~found["is_constant"]]
+    assert (correlations.loc[kept, kept].abs() <= 0.95).sum().sum() == len(kept) * (len(kept) - 1)
+    assert len(dropped) > 5 and set(dropped["covered_by"]) <= set(kept) and (dropped["correlation"].abs() > 0.95).all()
+    expected = [correlations.loc[pair] for pair in dropped["covered_by"].items()]
+    assert dropped["correlation"].tolist() == pytest.approx(expected)
+
+
+def test_selection_ignores_the_test_period_and_can_be_reused(spark, tmp_path):
+    columns = ["id AS reading_id", "timestamp_ntz'2025-01-06' + make_dt_interval(int(id)) AS reading_time"]
+    columns += ["0 AS failure_soon", "id % 7 AS x", "if(id < 80, -(id % 7), id) AS mirror", "int(id >= 80) AS late"]
+    augmented = spark.range(100).selectExpr(*columns, "id % 7 + id % 5 AS related")
+    augmented.write.parquet(str(tmp_path / "augmented_readings.parquet"))
+    for threshold, kept in {"0.95": ["x", "related"], "0.5": ["x"]}.items():
+        main(["select", str(tmp_path), str(tmp_path / threshold), "--threshold", threshold])
+        test = spark.read.parquet(str(tmp_path / threshold / "test.parquet"))
+        assert (test.columns, test.count()) == (["reading_id", "reading_time", "failure_soon", *kept], 20)
+        assert FeatureSelection.load(spark, str(tmp_path / threshold)).apply(augmented).columns == test.columns
+
+
 def test_every_usable_upload_gets_a_risk_level(result):
     scored = result(scoring.score_uploaded_readings).set_index("line_no")
     assert scored["equipment_id"].to_dict() == {1: 2, 3: 3, 4: 777}

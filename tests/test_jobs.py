@@ -1,6 +1,7 @@
 """The jobs, from files to files, mostly through the command line."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.errors import PySparkException
 from millwright.cli import main
 from millwright.models.registry import Registry
 from millwright.plans import prepare
+from millwright.plans.augment import PAST_ONLY, UNLABELLED, augment_data
+from millwright.plans.clean import clean_data
 from millwright.plans.experiment import Experiment
 from millwright.plans.predict import predict_risk
 from millwright.plans.prepare import process_data
@@ -22,7 +25,7 @@ from millwright.schemas import SENSORS, TABLES
 from millwright.sources.files import read_table, write_csv
 from millwright.sources.gateway import UPLOAD_HEADER
 from tests import plant
-from tests.support import assert_same_table, frame_of, roc_auc, run_sql, write_tables
+from tests.support import assert_same_table, frame_of, ks_statistic, roc_auc, run_sql, write_tables
 
 QUICK = TrainingPlan(
     families=["logistic_regression"], grids={"logistic_regression": {"C": [0.01], "tolerance": [1e-3]}}, folds=2
@@ -96,6 +99,26 @@ def test_an_interrupted_rerun_invalidates_the_later_stages(spark, tmp_path, monk
     assert ran == [*prepare.STAGES, *prepare.STAGES]
 
 
+def test_a_stage_made_from_other_inputs_or_settings_is_redone(spark, tmp_path, monkeypatch):
+    for stage in prepare.STAGES:
+        monkeypatch.setattr(prepare, f"{stage}_data", lambda *arguments, **options: None)
+    resume = partial(process_data, spark, output_folder=str(tmp_path), skip_existing=True)
+    assert resume("a.csv", "b.csv") == []
+    assert resume("a.csv", "b.csv", augmentation=PAST_ONLY) == ["extract", "clean"]
+    assert resume("a.csv", "other.csv", augmentation=PAST_ONLY, stop_after="clean") == []
+    assert resume("a.csv", "other.csv", augmentation=PAST_ONLY) == ["extract", "clean"]
+
+
+def test_diagnostics_skip_absent_sensors_and_an_absent_label(spark, folder, tmp_path, caplog):
+    for name in ("sensor_readings", "failure_logs"):
+        read_table(spark, folder, name).drop(*SENSORS[1:]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    clean_data(spark, str(tmp_path), str(tmp_path / "clean"), csv_copies=False)
+    augment_data(spark, str(tmp_path / "clean"), str(tmp_path / "augment"), UNLABELLED)
+    assert set(pd.read_parquet(tmp_path / "clean/sensor_distributions.parquet")["feature"]) == {"temperature"}
+    assert "Skipping the correlations" in caplog.text
+    assert not (tmp_path / "augment/target_correlations.parquet").exists()
+
+
 @pytest.fixture(scope="module")
 def models(spark, folder, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("models"))
@@ -172,7 +195,13 @@ def test_an_experiment_learns_and_records_everything(spark, experiment):
     reports = {path.stem for path in Path(run.path("reports")).glob("*.parquet")}
     assert reports >= {"counts", "correlations", "confusion_matrix", "roc_curve", "feature_importance"}
     [drift] = Path(run.path("reports")).glob("drift_*/report/*.json")
-    assert "month" in json.loads(drift.read_text())["drifted_features"]
+    report = json.loads(drift.read_text())
+    assert "month" in report["drifted_features"]
+    train, test = (pd.read_parquet(run.path("features", f"{side}.parquet"))["pressure"] for side in ("train", "test"))
+    assert report["features"]["pressure"]["statistic"] == pytest.approx(ks_statistic(train, test), abs=1e-12)
+    for figure in ("mean", "median", "std"):
+        shift = test.agg(figure) / train.agg(figure) - 1
+        assert report["features"]["pressure"][f"{figure}_shift"] == pytest.approx(shift)
 
 
 def test_a_failed_experiment_records_its_error(spark, tmp_path):
