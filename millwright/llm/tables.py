@@ -32,10 +32,15 @@ def with_match(frame: DataFrame, table: DataFrame, **keys: Column) -> tuple[Data
 
     Nulls match each other. The table is broadcast only if it measures small. The struct's name is returned too.
     """
+    # As columns, the keys are computed once. As join conditions, they would drag their inputs through the shuffle.
+    held = {}
+    for key, value in keys.items():
+        held[key] = unused_name(frame)
+        frame = frame.withColumn(held[key], value)
     name = unused_name(frame)
     packed = lookup_table(table).select(F.struct("*").alias(name))
-    same = reduce(operator.and_, (value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()))
-    return frame.join(packed, same, "left"), name
+    same = reduce(operator.and_, (F.col(own).eqNullSafe(F.col(name)[key]) for key, own in held.items()))
+    return frame.join(packed, same, "left").drop(*held.values()), name
 
 
 def stored_with_serial(frame: DataFrame, name: str = "serial") -> DataFrame:

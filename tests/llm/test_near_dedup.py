@@ -10,7 +10,9 @@ from millwright.llm.components import connected_components
 from millwright.llm.dart_minhash import WeightedSets, shingle_counts, signatures, similarities
 from millwright.llm.near_dedup import Likeness, drop_near_duplicates, find_near_duplicates
 from millwright.operators.frames import small_frame
+from millwright.sources.files import write_parquet
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.support import physical_plan
 
 
 def shingles(text):
@@ -22,11 +24,14 @@ def similarity(left, right):
     return (left & right).total() / max(1, (left | right).total())
 
 
-def smallest_connected(count, links):
-    labels = list(range(count))
-    for a, b in links:
-        low, high = sorted((labels[a], labels[b]))
-        labels = [low if label == high else label for label in labels]
+def classes_by_all_pairs(texts):
+    """For each text, the first one that a chain of equal or alike texts leads to."""
+    counts, labels = list(map(shingles, texts)), list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        overlap = not counts[a].keys().isdisjoint(counts[b])
+        if (texts[a] or "") == (texts[b] or "") or (overlap and similarity(counts[a], counts[b]) >= 0.8):
+            low, high = sorted((labels[a], labels[b]))
+            labels = [low if label == high else label for label in labels]
     return labels
 
 
@@ -82,15 +87,19 @@ def test_classes_equal_comparing_all_pairs(spark, likeness):
     texts = [*ODD_TEXTS, "X", *chain, *variants, *framed, *(text + " more" for text in framed[::7]), *[chain[5]] * 60]
     random.Random(9).shuffle(texts)
 
-    counts = list(map(shingles, texts))
-    pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if (texts[a] or "") == (texts[b] or "") or similarity(counts[a], counts[b]) >= 0.8]
-    classes = smallest_connected(len(texts), links)
+    classes = classes_by_all_pairs(texts)
     rows = by_id(find_near_duplicates(documents(spark, texts), likeness=likeness))
     expected = [(first, classes.count(first), first == key) for key, first in enumerate(classes)]
     assert [(row["class_id"], row["class_size"], row["is_first"]) for row in rows] == expected
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_classes_are_joined_back_without_shuffling_the_texts(spark, tmp_path):
+    docs = write_parquet(documents(spark, ["same", "same", "other"]), str(tmp_path))
+    plan = physical_plan(find_near_duplicates(docs).select("doc_id", "class_id"))
+    assert "SortMergeJoin" in plan and plan.count("sha2(") == 1
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_one_row_of_each_class_stays(spark):
     words, long = prose(14).split(), prose(40_000, 5)
