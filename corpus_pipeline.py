@@ -18,7 +18,8 @@ from millwright.llm.line_dedup import remove_repeated_runs
 from millwright.llm.near_dedup import drop_near_duplicates
 from millwright.llm.quality import judge_quality
 from millwright.llm.queries import read_text_table, standard_tokenizer, token_digests
-from millwright.workspace import materialize
+from millwright.sources.files import write_parquet
+from millwright.workspace import new_folder, scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +63,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch():
+            docs = write_parquet(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
 
 
