@@ -33,7 +33,7 @@ class BlockMaxIndex:
         self.maxima = maxima.reshape(n_terms, self.blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``k`` rows with the highest positive products, best first, and those products. Earlier rows win ties."""
+        """Up to ``k`` rows with the highest positive products, best first, and the products. Earlier rows win ties."""
         limits = (weights @ self.maxima[terms]).round(DECIMALS)
         waiting = np.argsort(-limits, kind="stable")[: np.count_nonzero(limits)]
         rows, products, at_once = np.zeros(0, np.int64), np.zeros(0), 4

@@ -53,7 +53,8 @@ def test_scores_equal_counting_and_stepping_token_by_token(spark):
         for token in own:
             forward = expected * model.hidden.emissions[symbols.get(token, 50)]
             share = 1 if token in symbols else (counts[token] + 0.1) / (sum(rare) + 0.1 * (len(rare) + 1))
-            expected, score = forward @ model.hidden.transitions / forward.sum(), score + math.log10(forward.sum() * share)
+            score += math.log10(forward.sum() * share)
+            expected = forward @ model.hidden.transitions / forward.sum()
         base = sum(math.log10((counts[token] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for token in own)
         assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
         assert (row.train_tokens, row.base_score, row.score) == pytest.approx((counts.total(), base, score), rel=1e-9)

@@ -47,10 +47,8 @@ def test_suffix_and_lcp_arrays_equal_sorting_the_suffixes(stretch, repeats, last
 def test_measures_equal_counting_windows(spark):
     draw = random.Random(12)
     parts = [prose(size, size, 30) for size in (1, 2, 3, 19, 20, 25)] + ["#é*", "W1", "a b", "<|>", "😀"]
-    texts = [
-        "".join(draw.choice(parts) + draw.choice([" ", "\n", "\n", "\t\n \n", "\r\n"]) for _ in range(draw.randint(1, 16)))
-        for _ in range(150)
-    ]
+    gaps = [" ", "\n", "\n", "\t\n \n", "\r\n"]
+    texts = ["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randint(1, 16))) for _ in range(150)]
     texts += ODD_TEXTS + texts[:5]
     for text, row in zip(texts, by_id(judge_quality(documents(spark, texts))), strict=True):
         expected = measured_plainly(text or "")
