@@ -87,8 +87,8 @@ def encode(docs: DataFrame, tokenizer: BytePairTokenizer, text: str = "text") ->
     """Add ``token_ids``, as the tokenizers package gives them without added tokens, truncation or padding.
 
     A special token that is spelled out in a text gets its own id. A null or empty text has no tokens, and a text
-    of any length is encoded whole. Rows are independent. An existing ``token_ids`` column is replaced, and all
-    others are kept.
+    of any length is encoded whole. Repeated rows get the same ids. An existing ``token_ids`` column is replaced,
+    and all others are kept. An empty table stays empty.
     """
     return docs.withColumn("token_ids", by_slices(tokenizer.encode, "array<int>", text_of(text), limit=INDEX_BYTES))
 

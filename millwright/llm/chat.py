@@ -60,8 +60,8 @@ def rotate_perspectives(
 
     Turns are ordered by number, with null last, then by speaker and a hash of the text. Every row is a turn, even
     a repeated one. A null text is empty, a null speaker is called ``unknown``, and rows without a conversation id
-    form one conversation. One with system turns only gets a null perspective and nothing to train on. No other
-    column is read or returned.
+    form one conversation. One with system turns only gets a null perspective and nothing to train on. A text of
+    any length is rendered whole, an empty table gives no rows, and no other column is read or returned.
     """
     said = F.struct(
         column(turn).isNull().alias("unnumbered"),

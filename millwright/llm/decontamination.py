@@ -51,7 +51,8 @@ def find_contamination(
 
     A null text, in either table, has no words. An item without an id hits words but is not listed, and repeated
     items count once. Documents are independent of each other and searched whole, whatever their length. Existing
-    columns with the names above are replaced, and all others are kept.
+    columns with the names above are replaced, and all others are kept. An empty table stays empty, and an empty
+    benchmark hits nothing.
     """
     hits = {"n_words": F.lit(0), "hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
     docs = docs.withColumns(hits)

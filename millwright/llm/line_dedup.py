@@ -57,7 +57,7 @@ def remove_repeated_runs(
     Documents are ordered by key, with null last, and then by a hash of the text. Rows with the same key and text
     are one document and get the same result. A text that loses nothing is returned as it is, even null, and one
     that loses all lines becomes empty. Texts of any length are covered whole. Existing columns with the two new
-    names are replaced, and all others are kept.
+    names are replaced, and all others are kept. An empty table stays empty.
     """
     identity = {"key": column(key), "digest": text_digest(text)}
     lines = by_slices(partial(_winnowed_lines, least), _LINES, text_of(text)).alias("lines")

@@ -64,7 +64,7 @@ def find_near_duplicates(
 
     A class's first document has its smallest key, with null last and ties going by a hash of the text. That key is
     the ``class_id``, so it tells classes apart as far as keys are unique. Repeated rows each count and get the same
-    result. Existing columns with the three names are replaced, and all others are kept.
+    result. Existing columns with the three names are replaced, and all others are kept. An empty table stays empty.
     """
     joined, name = with_match(docs, _classes(docs, key, text, likeness), digest=text_digest(text))
     found, alone = F.col(name), F.col(name).isNull()

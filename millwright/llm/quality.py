@@ -61,7 +61,7 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: QualityRules = Qua
 
     A null or empty text measures 0 throughout and is rejected. A text of any length is judged whole, and rows are
     independent, so repeated rows get the same verdict. Existing columns with these names are replaced, and all
-    others are kept.
+    others are kept. An empty table stays empty.
     """
     measured = with_fields(docs, by_slices(partial(_measure, rules), _MEASURES, text_of(text)))
     words = F.greatest("n_words", F.lit(1))

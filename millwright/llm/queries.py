@@ -109,7 +109,7 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of copies and near copies."""
     classed = find_near_duplicates(read_text_table(spark, folder, "documents"))
-    return classed.select("doc_id", "class_id", "class_size", "is_first")
+    return classed.select("doc_id", "class_id", "is_first")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

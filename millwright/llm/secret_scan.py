@@ -84,7 +84,8 @@ def find_secrets(
     Findings are ordered by start, then by the order of the formats, with entropy last.
 
     Rows are independent, so repeated rows get the same answer and no other column is read. A null or empty text
-    has no findings, and a text of any length is searched whole. An existing ``secrets`` column is replaced.
+    has no findings, and a text of any length is searched whole. An existing ``secrets`` column is replaced,
+    and an empty table stays empty.
     """
     rules = [(each.pattern, partial(_format_kind, each)) for each in formats]
     if classes:

@@ -66,7 +66,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     many tasks.
 
     A null text counts as empty, a null key comes first in its group, and repeated rows each get a slot. With fewer
-    groups than shards the last shards stay empty. No other column is read or returned.
+    groups than shards the last shards stay empty, and an empty table gives an empty manifest. A text of any length is
+    one row. No other column is read or returned.
     """
     checksum = F.coalesce(F.crc32(column(text).cast("binary")), F.lit(0))
     rows = stored_with_serial(
