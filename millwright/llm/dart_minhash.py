@@ -35,6 +35,10 @@ class WeightedSets:
     element: np.ndarray
     weight: np.ndarray
 
+    @property
+    def bounds(self) -> np.ndarray:
+        return np.searchsorted(self.owner, np.arange(self.count + 1))
+
     def totals(self, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, amounts, self.count)
 

@@ -1,17 +1,12 @@
 """Grouping copies and near copies of documents by DartMinHash bands and exact comparison.
 
-1. Equal texts become one node, and the bands of each node's signature name its buckets.
-2. Every member of a bucket is compared with the bucket's hub, its most central member. That links a group of near
-   copies with one comparison each, however large it is.
-3. In a bucket whose other members still belong to several classes, those outside the hub's class are compared with
-   the rest, in tiles of bounded size that return only links that join two classes.
-
-So the classes are exactly those that checking every pair in every bucket would give, yet no such pairs are made.
+Equal texts become one node, and the bands of each node's signature name its buckets. The links within buckets come
+from :mod:`millwright.llm.bucket_links`, and their connected components are the classes. Those are exactly the
+classes that checking every pair in every bucket would give.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -20,38 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.values import column
-from millwright.llm.arrays import as_lists, bounds_of, codes_of
+from millwright.llm.arrays import as_lists, bounds_of
+from millwright.llm.bucket_links import Likeness, hub_links, stray_links
 from millwright.llm.components import connected_components, renamed_to_roots
-from millwright.llm.dart_minhash import jaccard, shingle_counts, signatures, similarities
+from millwright.llm.dart_minhash import shingle_counts, signatures
 from millwright.llm.expressions import text_digest, text_of
 from millwright.llm.tables import stored_with_serial, with_match
 from millwright.llm.texts import by_slices
 from millwright.operators.frames import lookup_table
-from millwright.session import parallelism, ship_with_tasks
+from millwright.session import ship_with_tasks
 from millwright.workspace import materialize
 
 ship_with_tasks(__name__)
 
 SKETCH_BYTES = 2**18
 
-# In a tile, even the shortest text counts for this much.
-MIN_TEXT_BYTES = 2**11
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Texts are alike from this weighted Jaccard similarity of their word shingles, weighted by their counts.
-
-    A pair of similarity s shares no bucket with probability ``(1 - s ** band_rows) ** bands``: by default 1 in
-    20,000 at 0.8 and 1 in 5 billion at 0.9. A tile holds two blocks of about ``block_bytes`` of text.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 25
-    band_rows: int = 5
-    block_bytes: int = 2**19
-
 
 def find_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", likeness: Likeness = Likeness()
@@ -105,11 +83,13 @@ def _classes(docs: DataFrame, key: str, text: str, likeness: Likeness) -> DataFr
     hub = F.max(F.struct("centrality", "node"))["node"].alias("hub")
     hubs = lookup_table(members.join(centrality, "node").groupBy("bucket").agg(hub))
     spokes = members.join(hubs, "bucket").where("node != hub")
-    by_hubs = connected_components(_hub_links(spokes, texts, likeness))
-    by_tiles = connected_components(_tile_links(spokes, by_hubs, texts, likeness))
+    by_hubs = connected_components(hub_links(spokes, texts, likeness))
+    rooted = renamed_to_roots(spokes.withColumn("root", F.col("node")), "root", by_hubs)
+    rooted = renamed_to_roots(rooted, "hub", by_hubs).withColumn("probe", F.col("root") != F.col("hub"))
+    by_strays = connected_components(stray_links(rooted, texts, likeness))
 
     classed = nodes.join(centrality, "node", "left").where("centrality IS NOT NULL OR copies > 1")
-    classed = renamed_to_roots(renamed_to_roots(classed, "node", by_hubs), "node", by_tiles)
+    classed = renamed_to_roots(renamed_to_roots(classed, "node", by_hubs), "node", by_strays)
     first = F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "digest")).alias("first")
     summaries = classed.groupBy("node").agg(first, F.sum("copies").alias("size")).where("size > 1")
     return classed.join(lookup_table(summaries), "node").select("digest", "first", "size")
@@ -127,70 +107,9 @@ def _buckets(likeness: Likeness, texts: pa.Array) -> pa.ListArray:
 def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members of buckets with several, and their ``centrality``: the total size of such buckets that they are in.
 
-    The text that others were edited from lies in the fullest bucket of every band, so it is the most central.
+    The text that others were edited from lies in the fullest bucket of every band, so it is the most central and
+    becomes the hub.
     """
     banded = nodes.select("node", "bytes", F.explode("buckets").alias("bucket"))
     members = materialize(banded.join(lookup_table(banded.groupBy("bucket").count().where("count > 1")), "bucket"))
     return members.drop("count"), lookup_table(members.groupBy("node").agg(F.sum("count").alias("centrality")))
-
-
-def _hub_links(spokes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(similarities(*(shingle_counts(side, likeness.shingle_words) for side in (left, right))))
-
-    pairs = spokes.select("node", "hub").distinct().join(texts, "node").join(texts.toDF("hub", "hub_text"), "hub")
-    measured = pairs.withColumn("similarity", by_slices(similarity, "double", F.col("text"), F.col("hub_text")))
-    return measured.where(F.col("similarity") >= likeness.threshold).select("node", "hub").toDF("a", "b")
-
-
-def _tile_links(spokes: DataFrame, roots: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the classes that the hubs left apart.
-
-    A bucket's strays, the members outside the hub's class, are dealt into its first blocks, and the others into
-    the rest. Each block of strays forms a tile with every later block.
-    """
-    placed = renamed_to_roots(renamed_to_roots(spokes.withColumn("root", F.col("node")), "root", roots), "hub", roots)
-    stray = F.col("root") != F.col("hub")
-
-    def blocks_for(side: Column) -> Column:
-        size = F.sum(F.when(side, F.greatest("bytes", F.lit(MIN_TEXT_BYTES))).otherwise(0))
-        return F.ceil(size / likeness.block_bytes)
-
-    mixed = (F.min("root") != F.max("root")).alias("mixed")
-    sizes = placed.groupBy("bucket").agg(mixed, blocks_for(stray).alias("strays"), blocks_for(~stray).alias("others"))
-    draw, block, blocks = F.xxhash64("node"), F.col("block"), F.col("strays") + F.col("others")
-    dealt = placed.join(lookup_table(sizes.where("mixed")), "bucket").withColumn(
-        "block", F.when(stray, F.pmod(draw, "strays")).otherwise(F.col("strays") + F.pmod(draw, "others"))
-    )
-    partners = F.sequence(F.lit(0), F.when(stray, blocks).otherwise(F.col("strays")) - 1)
-    copies = dealt.join(texts, "node").withColumn("partner", F.explode(partners))
-    tiles = copies.where((F.col("partner") != block) | (blocks == 1)).select(
-        F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
-        (block <= F.col("partner")).alias("probe"),
-        "root",
-        "text",
-    )
-    grouped = tiles.repartition(parallelism(spokes.sparkSession), "tile").groupBy("tile")
-    return grouped.applyInArrow(lambda tile: _links_in_tile(tile, likeness), "a bigint, b bigint")
-
-
-def _links_in_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    """Compare each probe with all other texts. Shingles that only one text has cannot add to any overlap."""
-    sets = shingle_counts(tile["text"].combine_chunks(), likeness.shingle_words)
-    totals, codes = sets.totals(sets.weight), codes_of(sets.element)
-    holders = np.bincount(codes)
-    shared, codes = sets.only(holders[codes] > 1), codes[holders[codes] > 1]
-    most, bounds = shared.totals(shared.weight), np.searchsorted(shared.owner, np.arange(sets.count + 1))
-
-    roots, links = tile["root"].to_numpy().copy(), []
-    for probe in np.flatnonzero(tile["probe"].to_numpy()):
-        possible = jaccard(np.minimum(most, most[probe]), totals, totals[probe]) >= likeness.threshold
-        if not (possible & (roots != roots[probe])).any():
-            continue
-        own, weights = slice(bounds[probe], bounds[probe + 1]), np.zeros_like(holders)
-        weights[codes[own]] = shared.weight[own]
-        overlap = shared.totals(np.minimum(weights[codes], shared.weight))
-        alike = np.unique(roots[jaccard(overlap, totals, totals[probe]) >= likeness.threshold])
-        links += [(roots[probe], root) for root in alike if root != roots[probe]]
-        roots[np.isin(roots, alike)] = roots[probe]
-    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))

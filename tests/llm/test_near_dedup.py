@@ -1,4 +1,5 @@
 import random
+import uuid
 from collections import Counter
 from itertools import combinations
 
@@ -6,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from millwright.llm import bucket_links
+from millwright.llm.bucket_links import Likeness, stray_links
 from millwright.llm.components import connected_components
 from millwright.llm.dart_minhash import WeightedSets, shingle_counts, signatures, similarities
-from millwright.llm.near_dedup import Likeness, drop_near_duplicates, find_near_duplicates
+from millwright.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from millwright.operators.frames import small_frame
 from millwright.sources.files import write_parquet
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -93,6 +96,24 @@ def test_classes_equal_comparing_all_pairs(spark, likeness):
     assert [(row["class_id"], row["class_size"], row["is_first"]) for row in rows] == expected
 
 
+@pytest.mark.parametrize("short_one_is_stray", [True, False])
+def test_a_bucket_of_pages_with_one_template_takes_linear_work(spark, tmp_path, monkeypatch, short_one_is_stray):
+    pages = [f"{prose(100)} {prose(20 + 30 * (seed > 400), seed)}" for seed in range(1, 601)]
+    texts = [f"{prose(100)} end", *pages, pages[-1] + " edited"]
+    members = [(0, node, 800, node, node > 0 or short_one_is_stray) for node in range(len(texts))]
+    members = small_frame(spark, members, "bucket bigint, node bigint, bytes int, root bigint, probe boolean")
+    compare = bucket_links._links_in_tile
+
+    def noted(tile, likeness):
+        (tmp_path / f"{tile.num_rows} {uuid.uuid4().hex}").touch()
+        return compare(tile, likeness)
+
+    monkeypatch.setattr(bucket_links, "_links_in_tile", noted)
+    links = stray_links(members, documents(spark, texts).toDF("node", "text"), Likeness(block_bytes=60_000))
+    assert sorted(Counter(root for _, root in connected_components(links).collect()).values()) == [2, 401]
+    assert sum(int(path.name.split()[0]) for path in tmp_path.iterdir()) < len(texts)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_classes_are_joined_back_without_shuffling_the_texts(spark, tmp_path):
     docs = write_parquet(documents(spark, ["same", "same", "other"]), str(tmp_path))
