@@ -36,15 +36,17 @@ ABSTENTION = 1.0
 class Neighbourhood:
     """How the classifier is fitted.
 
-    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their keys. Its terms are the
-    ``max_terms`` words whose association with the label is strongest, as far as their log-likelihood ratio (the G
-    statistic) reaches ``min_association``. Together these bound the index. ``neighbours`` examples vote.
+    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their keys. Its terms are words
+    that raise the odds of the label at least ``min_odds_ratio`` times: the ``max_terms`` with the highest
+    log-likelihood ratio (the G statistic), as far as that reaches ``min_association``. Together these bound the
+    index. ``neighbours`` examples vote.
     """
 
     neighbours: int = 15
     max_examples: int = 20_000
     max_terms: int = 512
-    min_association: float = 10.83
+    min_odds_ratio: float = 5.0
+    min_association: float = 15.14
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ class ToxicityModel:
 
         Both depend on the text alone, all of it, so repeated rows score alike. A text with none of the terms, such
         as a null or empty one, has no evidence and gets the score of no votes. Existing columns with the two names
-        are replaced, and all others are kept.
+        are replaced, and all others are kept. An empty table stays empty.
         """
         found = docs.withColumn("evidence", _evidence(self.index, text_of(text), self.neighbours))
         return found.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * _vote(F.col("evidence")))))
@@ -133,7 +135,8 @@ def logistic_curve(votes: np.ndarray, positives: np.ndarray, negatives: np.ndarr
 
 def _evidence(index: ExampleIndex, text: Column, count: int) -> Column:
     key = from_arrow_type(index.keys.type).simpleString()
-    return by_slices(partial(index.nearest, count), f"array<struct<key: {key}, label: double, similarity: double>>", text)
+    returns = f"array<struct<key: {key}, label: double, similarity: double>>"
+    return by_slices(partial(index.nearest, count), returns, text)
 
 
 def _vote(evidence: Column) -> Column:
@@ -167,7 +170,9 @@ def _associated_terms(examples: DataFrame, settings: Neighbourhood) -> pa.Binary
     counts = uses.groupBy("word").agg(F.sum("label").alias("hits"), F.count("*").alias("trials"))
     hits, trials = F.col("hits"), F.col("trials")
     apart = log_likelihood(hits, trials) + log_likelihood(toxic - hits, total - trials)
-    ranked = counts.select("word", F.round(2 * (apart - log_likelihood(toxic, total)), 6).alias("association"))
+    clean_with, clean_without = trials - hits, total - toxic - trials + hits
+    telling = counts.where(hits * clean_without >= settings.min_odds_ratio * clean_with * (toxic - hits))
+    ranked = telling.select("word", F.round(2 * (apart - log_likelihood(toxic, total)), 6).alias("association"))
     strongest = ranked.where(F.col("association") >= settings.min_association).orderBy(F.desc("association"), "word")
     return pa.array([row["word"] for row in strongest.take(settings.max_terms)], pa.binary())
 

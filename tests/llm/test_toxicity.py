@@ -14,6 +14,8 @@ from tests.llm.corpus import by_id, documents, prose
 # Invented words that stand in for insults.
 INSULTS = ["grumbler", "snorkwit", "Blätherskite", "mudlark", "dunderpate"]
 
+EVERY_WORD = {"min_odds_ratio": 0, "min_association": -1}
+
 
 def labelled_texts(count):
     draw, marks = random.Random(6), [int(number % 6 == 0) for number in range(count)]
@@ -53,7 +55,7 @@ def test_blocks_that_cannot_win_are_not_read(monkeypatch):
 
 def test_evidence_has_the_highest_tf_idf_cosines(spark):
     texts, marks = labelled_texts(260)
-    docs, every_word = documents(spark, texts), Neighbourhood(neighbours=5, max_terms=5000, min_association=-1)
+    docs, every_word = documents(spark, texts), Neighbourhood(neighbours=5, max_terms=5000, **EVERY_WORD)
     rows = by_id(fit_toxicity(docs, labels(spark, enumerate(marks[:200])), settings=every_word).score(docs))
 
     counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
@@ -76,6 +78,12 @@ def test_held_out_documents_are_told_apart_by_whole_texts(spark):
     assert abs(scores.mean() - truth.mean()) < 0.02
 
 
+def test_a_common_word_that_tells_little_is_no_term(spark):
+    texts = [f"w{no} {'often' * (no % 8 < 5 or no % 8 == 7)} {'snorkwit' * (no % 8 == 1)}" for no in range(800)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, [(no, int(1 <= no % 8 <= 5)) for no in range(800)]))
+    assert model.index.terms.to_pylist() == [b"snorkwit"]
+
+
 def test_the_calibration_recovers_a_known_curve():
     votes = np.linspace(0, 1, 11)
     chances = 1 / (1 + np.exp(3 - 7 * votes))
@@ -85,9 +93,9 @@ def test_the_calibration_recovers_a_known_curve():
 def test_odd_labels_are_ignored_or_averaged_and_examples_are_bounded(spark):
     docs = documents(spark, ["aa", "aa", "bb", "cc", "dd", None, "ee"], [0, 1, 2, 3, None, 5, 6])
     odd = labels(spark, [(0, 1), (1, 0), (2, 1), (2, 1), (3, None), (3, 7), (None, 1), (5, 1), (6, 0), (99, 1)])
-    index = fit_toxicity(docs, odd, settings=Neighbourhood(min_association=-1)).index
+    index = fit_toxicity(docs, odd, settings=Neighbourhood(**EVERY_WORD)).index
     assert dict(zip(index.keys.to_pylist(), index.labels)) == {0: 0.5, 2: 1, 6: 0}
-    assert len(fit_toxicity(docs, odd, settings=Neighbourhood(max_examples=2, min_association=-1)).index.keys) <= 2
+    assert len(fit_toxicity(docs, odd, settings=Neighbourhood(max_examples=2, **EVERY_WORD)).index.keys) <= 2
 
 
 def test_without_examples_every_score_is_a_half(spark):
