@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from millwright.functions.sql_text import finite_or, quoted
 from millwright.functions.values import column
@@ -94,6 +103,6 @@ def observed_lookup_table(table: DataFrame, **figures: Column) -> tuple[DataFram
 
 def _cell_bytes(field: StructField) -> Column:
     slot = F.lit(16).cast("bigint")
-    if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
+    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
         return slot + F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
     return slot
