@@ -23,8 +23,9 @@ from millwright.llm.expressions import text_of
 from millwright.llm.hmm import HiddenMarkovModel
 from millwright.llm.tables import stored_with_serial, unused_name, with_match
 from millwright.llm.texts import WHITE_SPACE, Words, by_slices, cut_bytes, flat_bytes, slices, split_words
+from millwright.operators.matrices import summed
 from millwright.session import ship_with_tasks
-from millwright.workspace import materialize
+from millwright.workspace import materialize, scratch
 
 ship_with_tasks(__name__)
 
@@ -36,9 +37,6 @@ MAX_FREQUENT_WORDS = 2**16 - 2
 
 TEXT_BYTES = 8 * 2**20
 
-# The count matrices of all tasks are added up in this many blocks of rows.
-COUNT_BLOCKS = 32
-
 # To start with, a stretch of text belongs to the state of whichever of this many commonest words it uses most.
 SEED_WORDS = 64
 
@@ -86,6 +84,7 @@ class LanguageModel:
         ``score`` is the model's exact log10 probability of the whole text, however long. ``base_score`` is that of
         a smoothed unigram model, for comparison. A null or empty text is just its end token. Every row is scored
         on its own, without a key. Existing columns with these names are replaced, and all others are kept.
+        An empty table stays empty.
         """
         words, name = self.vocabulary, unused_name(docs)
         compute = partial(_partial_scores, words.frequent, words.counts, self.hidden)
@@ -120,15 +119,22 @@ def fit_language_model(docs: DataFrame, text: str = "text", training: Training =
     """
     texts = docs.select(text_of(text).alias("text"))
     vocabulary = _count_words(texts, training)
+    return LanguageModel(vocabulary, _baum_welch(texts, vocabulary, training))
+
+
+@scratch()
+def _baum_welch(texts: DataFrame, vocabulary: Vocabulary, training: Training) -> HiddenMarkovModel:
     encoded = by_slices(partial(_packed_symbols, vocabulary.frequent), "binary", F.col("text"), limit=TEXT_BYTES)
     sequences = materialize(texts.select(encoded.alias("symbols")))
-
     shape = (1 + training.states + len(vocabulary.counts), training.states)
-    seeded = _summed_counts(sequences, partial(_seed_counts, shape), shape, training)
-    hidden = HiddenMarkovModel.from_counts(_blurred(seeded, training))
+
+    def over_corpus(count: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        return summed(sequences, partial(_batch_counts, count, training.stretch_tokens), shape)
+
+    hidden = HiddenMarkovModel.from_counts(_blurred(over_corpus(partial(_seed_counts, shape)), training))
     for _ in range(training.iterations):
-        hidden = HiddenMarkovModel.from_counts(_summed_counts(sequences, hidden.expected_counts, shape, training))
-    return LanguageModel(vocabulary, hidden)
+        hidden = HiddenMarkovModel.from_counts(over_corpus(hidden.expected_counts))
+    return hidden
 
 
 def _count_words(texts: DataFrame, training: Training) -> Vocabulary:
@@ -161,31 +167,15 @@ def _packed_symbols(frequent: pa.BinaryArray, texts: pa.Array) -> pa.BinaryArray
     return cut_bytes(symbols.astype("<u2").tobytes(), 2 * bounds)
 
 
-def _summed_counts(sequences: DataFrame, count: Callable, shape: tuple[int, int], training: Training) -> np.ndarray:
-    """Add up ``count(symbols, bounds)`` over the corpus. Each task sends one matrix, in blocks that others sum."""
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            for (part,) in slices(batch["symbols"]):
-                data, offsets = flat_bytes(part)
-                total += count(np.frombuffer(data, "<u2"), _stretches(offsets // 2, training.stretch_tokens))
-        if total.any():
-            blocks = [block.tobytes() for block in np.array_split(total, COUNT_BLOCKS)]
-            yield pa.record_batch({"block": np.arange(COUNT_BLOCKS), "counts": blocks})
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(block.as_py()) for batch in batches for block in batch["counts"])
-        yield pa.record_batch({"block": [key[0].as_py()], "counts": [total.tobytes()]})
-
-    schema = "block bigint, counts binary"
-    blocks = sorted(sequences.mapInArrow(count_partition, schema).groupBy("block").applyInArrow(add_up, schema).collect())
-    return np.frombuffer(b"".join(block["counts"] for block in blocks)).reshape(shape) if blocks else np.zeros(shape)
-
-
-def _stretches(bounds: np.ndarray, longest: int) -> np.ndarray:
-    owners, numbers = expand(-(-np.diff(bounds) // longest))
-    return np.append(bounds[owners] + numbers * longest, bounds[-1])
+def _batch_counts(count: Callable, stretch_tokens: int, batch: pa.RecordBatch) -> np.ndarray:
+    """The sum of ``count(symbols, bounds)`` over a batch of sequences, cut into stretches."""
+    total = 0
+    for (part,) in slices(batch["symbols"]):
+        data, offsets = flat_bytes(part)
+        bounds = offsets // 2
+        owners, numbers = expand(-(-np.diff(bounds) // stretch_tokens))
+        total += count(np.frombuffer(data, "<u2"), np.append(bounds[owners] + numbers * stretch_tokens, bounds[-1]))
+    return total
 
 
 def _seed_counts(shape: tuple[int, int], symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
