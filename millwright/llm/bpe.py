@@ -27,7 +27,8 @@ from millwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-INDEX_BYTES = 6 * 2**20
+# A larger slice repeats fewer pieces, but takes about thirty times its size in memory.
+INDEX_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
