@@ -61,11 +61,12 @@ def stray_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
 
     Members have a ``bucket``, a ``node`` with its ``bytes`` and its class's ``root``, and ``probe`` if they are
     strays. A bucket's probes are dealt into its first blocks, and each of those forms a tile with every later block.
+    The members are read several times, so they should be stored.
     """
     sizes = _block_counts(members, likeness)
     crowded = sizes.where("probe_blocks > 1").select("bucket")
     if not crowded.isEmpty():
-        thinned = _thinned(members.join(crowded, "bucket"), texts, likeness)
+        thinned = materialize(_thinned(materialize(members.join(crowded, "bucket")), texts, likeness))
         members = members.join(crowded, "bucket", "left_anti").unionByName(thinned)
         sizes = _block_counts(members, likeness)
 
@@ -120,7 +121,8 @@ def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     reach = F.ceil(shared * (1 + likeness.threshold) / likeness.threshold) - F.sum("weight")
     weighed = shingles.join(lookup_table(crossing), "shingle", "left").groupBy("node")
     weighed = weighed.agg(F.sum("weight").alias("total"), reach.alias("reach"))
-    hopeful = members.join(lookup_table(weighed.where(F.col("reach") >= F.floor(likeness.threshold * total))), "node")
+    within_reach = lookup_table(weighed.where(F.col("reach") >= F.floor(likeness.threshold * total)))
+    hopeful = materialize(members.join(within_reach, "node"))
 
     may_be_lighter = F.col("reach") >= total
     passive = hopeful.where(F.col("probe") & ~may_be_lighter).groupBy("bucket").agg(F.max("reach").alias("farthest"))

@@ -86,7 +86,7 @@ def _classes(docs: DataFrame, key: str, text: str, likeness: Likeness) -> DataFr
     by_hubs = connected_components(hub_links(spokes, texts, likeness))
     rooted = renamed_to_roots(spokes.withColumn("root", F.col("node")), "root", by_hubs)
     rooted = renamed_to_roots(rooted, "hub", by_hubs).withColumn("probe", F.col("root") != F.col("hub"))
-    by_strays = connected_components(stray_links(rooted, texts, likeness))
+    by_strays = connected_components(stray_links(materialize(rooted), texts, likeness))
 
     classed = nodes.join(centrality, "node", "left").where("centrality IS NOT NULL OR copies > 1")
     classed = renamed_to_roots(renamed_to_roots(classed, "node", by_hubs), "node", by_strays)
