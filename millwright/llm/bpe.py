@@ -28,7 +28,7 @@ from millwright.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A larger slice repeats fewer pieces, but takes about thirty times its size in memory.
-INDEX_BYTES = 4 * 2**20
+INDEX_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)

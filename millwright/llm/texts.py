@@ -89,8 +89,13 @@ def by_slices(compute: Callable[..., pa.Array], returns: str, *columns: Column,
         for batch in batches:
             for part in slices(*(batch if isinstance(batch, tuple) else [batch]), limit=limit):
                 yield compute(*part)
-        # A worker outlives its task, and would otherwise sit on this memory while others run.
-        pa.default_memory_pool().release_unused()
+            _release_unused_memory()
 
     # The results do repeat. The flag only keeps Catalyst from computing them once more for each filter.
     return F.arrow_udf(apply, returns).asNondeterministic()(*columns)
+
+
+def _release_unused_memory() -> None:
+    """Arrow's allocator and the system's, which NumPy uses, each keep what is freed, and a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
