@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import bounds_of
@@ -18,6 +18,8 @@ from millwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**20
 
 # Even an empty row counts for this much, so that a slice also has a bounded number of rows.
@@ -68,6 +70,15 @@ def is_any_of(data: bytes, wanted: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(code in wanted for code in range(256))), bool)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python a few megabytes at a time from now on, unless it has a limit of its own.
+
+    The executor and its worker each hold copies of a batch outside the heap. A longer row still goes whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, ...]]:
     """Cut a batch into runs of whole rows that hold at most ``limit`` bytes and one more row."""
     starts = bounds_of(sum(map(_row_bytes, columns)) + ROW_BYTES)[:-1]
