@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return exactly the columns that they were given,
 whatever those are called. Null and repeated values are treated as each operator's docstring says, and an empty
-table passes through as an empty table.
+table passes through as an empty table. A session that sets no size for Arrow batches is given a small one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from millwright.llm.line_dedup import remove_repeated_runs
 from millwright.llm.near_dedup import drop_near_duplicates
 from millwright.llm.quality import judge_quality
 from millwright.llm.queries import read_text_table, standard_tokenizer, token_digests
+from millwright.llm.texts import limit_batches
 from millwright.sources.files import write_parquet
 from millwright.workspace import new_folder, scratch
 
@@ -37,6 +38,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +50,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text by its ``token_ids``, their number, and digests of them and of the text that they decode to."""
+    limit_batches(spark)
     return round_trip(docs, standard_tokenizer()).withColumns(token_digests()).drop("text", "decoded")
 
 
@@ -71,5 +74,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _passing(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], wanted: Column) -> DataFrame:
     """The rows that are ``wanted`` after the operator. Other columns go by numbers meanwhile, so it replaces none."""
+    limit_batches(docs.sparkSession)
     names = [name if name in ("doc_id", "text") else f"_column_{at}" for at, name in enumerate(docs.columns)]
     return operator(docs.toDF(*names)).where(wanted).select(*names).toDF(*docs.columns)
