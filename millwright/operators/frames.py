@@ -85,20 +85,22 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
-    """Prepare a table for being joined to rows whose keys may be heavily skewed.
+    """Prepare a table for being joined to many rows.
 
     The table is stored and measured. A small one is broadcast, so the rows are not shuffled at all. A
     large one enters the join as a plain scan, which is the shape that adaptive skew splitting needs.
+    Where a hot key is to be expected beside a large table, :mod:`millwright.operators.lookups` salts it.
     """
-    return observed_lookup_table(table)[0]
+    return measured_table(table)[0]
 
 
-def observed_lookup_table(table: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """A :func:`lookup_table`, and the given aggregates of it."""
+def measured_table(table: DataFrame, **figures: Column) -> tuple[DataFrame, bool, dict[str, Any]]:
+    """A :func:`lookup_table`, whether it is broadcast, and the given aggregates of it."""
     row_bytes = reduce(operator.add, map(_cell_bytes, table.schema))
     stored, found = observed(checkpoint, table, _bytes=F.sum(row_bytes), **figures)
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if (found.pop("_bytes") or 0) <= limit else stored, found
+    is_small = (found.pop("_bytes") or 0) <= limit
+    return F.broadcast(stored) if is_small else stored, is_small, found
 
 
 def _cell_bytes(field: StructField) -> Column:

@@ -204,9 +204,14 @@ class Series:
         return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing if reach == "all" else -1)
 
 
+def min_piece_rows(spark: SparkSession) -> int:
+    """The fewest rows worth splitting off from a large group."""
+    return int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+
+
 def _tasks_and_piece_rows(spark: SparkSession, rows: int, history: int) -> tuple[int, int]:
     """Tasks are counted by rows: adaptive execution goes by bytes, and cannot know how much is added later."""
-    least_rows = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    least_rows = min_piece_rows(spark)
     busy = min(parallelism(spark), math.ceil(rows / least_rows))
     tasks = max(1, busy, math.ceil(rows / _MAX_TASK_ROWS))
     return tasks, max(least_rows, history + 1, math.ceil(rows / min(MAX_PIECES, PIECES_PER_TASK * tasks)))

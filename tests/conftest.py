@@ -68,3 +68,8 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Treat every lookup table as too large to broadcast."""
     with settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def salted_joins(no_broadcasts: None, small_pieces: None) -> None:
+    """Treat even a few dozen rows of one key as hot in a join."""
