@@ -21,6 +21,7 @@ from millwright.llm.arrays import as_lists, as_records, codes_of
 from millwright.llm.dart_minhash import jaccard, shingle_counts, similarities
 from millwright.llm.texts import by_slices
 from millwright.operators.frames import lookup_table
+from millwright.operators.lookups import Lookup
 from millwright.session import parallelism, ship_with_tasks
 from millwright.workspace import materialize
 
@@ -51,7 +52,8 @@ def hub_links(spokes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(similarities(*(shingle_counts(side, likeness.shingle_words) for side in (left, right))))
 
-    pairs = spokes.select("node", "hub").distinct().join(texts, "node").join(texts.toDF("hub", "hub_text"), "hub")
+    pairs = materialize(spokes.select("node", "hub").distinct())
+    pairs = Lookup(texts.toDF("hub", "hub_text")).join(pairs.join(texts, "node"), ["hub"])
     measured = pairs.withColumn("similarity", by_slices(similarity, "double", F.col("text"), F.col("hub_text")))
     return measured.where(F.col("similarity") >= likeness.threshold).select("node", "hub").toDF("a", "b")
 
@@ -64,17 +66,17 @@ def stray_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     The members are read several times, so they should be stored.
     """
     sizes = _block_counts(members, likeness)
-    crowded = sizes.where("probe_blocks > 1").select("bucket")
-    if not crowded.isEmpty():
-        thinned = materialize(_thinned(materialize(members.join(crowded, "bucket")), texts, likeness))
-        members = members.join(crowded, "bucket", "left_anti").unionByName(thinned)
+    crowded = sizes.view(lambda table: table.where("probe_blocks > 1").select("bucket"))
+    if not crowded.table.isEmpty():
+        thinned = materialize(_thinned(materialize(crowded.join(members, ["bucket"])), texts, likeness))
+        members = crowded.join(members, ["bucket"], "left_anti").unionByName(thinned)
         sizes = _block_counts(members, likeness)
 
     draw, block, probes = F.xxhash64("node"), F.col("block"), F.col("probe_blocks")
     blocks = probes + F.col("other_blocks")
     own_block = F.when(F.col("probe"), F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, "other_blocks"))
     partners = F.sequence(F.lit(0), F.when(F.col("probe"), blocks).otherwise(probes) - 1)
-    dealt = members.join(sizes, "bucket").withColumn("block", own_block)
+    dealt = sizes.join(members, ["bucket"]).withColumn("block", own_block)
     copies = dealt.join(texts, "node").withColumn("partner", F.explode(partners))
     tiles = copies.where((F.col("partner") != block) | (blocks == 1)).select(
         F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
@@ -86,7 +88,7 @@ def stray_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     return grouped.applyInArrow(lambda tile: _links_in_tile(tile, likeness), "a bigint, b bigint")
 
 
-def _block_counts(members: DataFrame, likeness: Likeness) -> DataFrame:
+def _block_counts(members: DataFrame, likeness: Likeness) -> Lookup:
     """For each bucket that has probes and several classes, how many blocks its probes and its other members fill."""
 
     def blocks_for(side: Column) -> Column:
@@ -98,7 +100,7 @@ def _block_counts(members: DataFrame, likeness: Likeness) -> DataFrame:
         blocks_for(F.col("probe")).alias("probe_blocks"),
         blocks_for(~F.col("probe")).alias("other_blocks"),
     )
-    return lookup_table(sizes.where("mixed AND probe_blocks > 0").drop("mixed"))
+    return Lookup.of(sizes.where("mixed AND probe_blocks > 0").drop("mixed"))
 
 
 def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -119,7 +121,7 @@ def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     crossing = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("crosses")).where("crosses")
     shared, total = F.sum(F.when(F.col("crosses"), F.col("weight"))), F.col("total")
     reach = F.ceil(shared * (1 + likeness.threshold) / likeness.threshold) - F.sum("weight")
-    weighed = shingles.join(lookup_table(crossing), "shingle", "left").groupBy("node")
+    weighed = Lookup.of(crossing).join(shingles, ["shingle"], "left").groupBy("node")
     weighed = weighed.agg(F.sum("weight").alias("total"), reach.alias("reach"))
     within_reach = lookup_table(weighed.where(F.col("reach") >= F.floor(likeness.threshold * total)))
     hopeful = materialize(members.join(within_reach, "node"))
@@ -127,7 +129,7 @@ def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     may_be_lighter = F.col("reach") >= total
     passive = hopeful.where(F.col("probe") & ~may_be_lighter).groupBy("bucket").agg(F.max("reach").alias("farthest"))
     probe = may_be_lighter & (F.col("probe") | (total <= F.coalesce("farthest", F.lit(0))))
-    return hopeful.join(lookup_table(passive), "bucket", "left").withColumn("probe", probe).select(members.columns)
+    return Lookup.of(passive).join(hopeful, ["bucket"], "left").withColumn("probe", probe).select(members.columns)
 
 
 def _links_in_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:

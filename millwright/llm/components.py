@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import mix
-from millwright.operators.frames import lookup_table
+from millwright.operators.lookups import Lookup
 from millwright.session import ship_with_tasks
 from millwright.workspace import checkpoint, counted
 
@@ -21,35 +21,35 @@ ship_with_tasks(__name__)
 LINKS_PER_TASK = 2**19
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Lookup:
     """A lookup table from each ``node`` in the links ``(a, b)`` to its ``root``, one node that names its component.
 
     Every task joins up a bounded share of the links. Each node then takes the first root proposed for it, in an
     order drawn anew for each step, and the links are renamed. That shrinks any graph by a constant factor on
     average (Bögeholz, Brand and Todor, 2020), and a node with very many links costs one row per task.
     """
-    steps: list[DataFrame] = []
+    steps: list[Lookup] = []
     links, remaining = counted(checkpoint, links)
     while remaining:
         dealt = links.repartition(math.ceil(remaining / links_per_task))
         proposed = dealt.mapInArrow(partial(_local_roots, len(steps)), "node bigint, root bigint, draw bigint")
-        roots = lookup_table(proposed.groupBy("node").agg(F.min_by("root", "draw").alias("root")))
+        roots = Lookup.of(proposed.groupBy("node").agg(F.min_by("root", "draw").alias("root")))
         renamed = renamed_to_roots(renamed_to_roots(links, "a", roots), "b", roots).where("a != b")
         ordered = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links, remaining = counted(checkpoint, ordered.distinct())
         steps.append(roots)
     if not steps:
-        return links.toDF("node", "root").limit(0)
+        return Lookup(links.toDF("node", "root").limit(0), is_small=True)
     roots = steps.pop()
     while steps:
-        roots = lookup_table(renamed_to_roots(steps.pop(), "root", roots))
+        roots = Lookup.of(renamed_to_roots(steps.pop().table, "root", roots))
     return roots
 
 
-def renamed_to_roots(frame: DataFrame, name: str, roots: DataFrame) -> DataFrame:
+def renamed_to_roots(frame: DataFrame, name: str, roots: Lookup) -> DataFrame:
     """Replace the nodes in a column by their roots. A node that has no link is its own."""
-    joined = frame.join(roots.toDF("_node", "_root"), F.col(name) == F.col("_node"), "left")
-    return joined.withColumn(name, F.coalesce("_root", name)).drop("_node", "_root")
+    joined = roots.view(lambda table: table.toDF(name, "_root")).join(frame, [name], "left")
+    return joined.withColumn(name, F.coalesce("_root", name)).select(frame.columns)
 
 
 def _local_roots(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,8 @@ from millwright.llm.dart_minhash import shingle_counts, signatures
 from millwright.llm.expressions import text_digest, text_of
 from millwright.llm.tables import stored_with_serial, with_match
 from millwright.llm.texts import by_slices
-from millwright.operators.frames import lookup_table
+from millwright.operators.frames import join_null_safe, lookup_table
+from millwright.operators.lookups import Lookup
 from millwright.session import ship_with_tasks
 from millwright.workspace import materialize
 
@@ -44,7 +45,7 @@ def find_near_duplicates(
     the ``class_id``, so it tells classes apart as far as keys are unique. Repeated rows each count and get the same
     result. Existing columns with the three names are replaced, and all others are kept. An empty table stays empty.
     """
-    joined, name = with_match(docs, _classes(docs, key, text, likeness), digest=text_digest(text))
+    joined, name = with_match(docs, _classes(docs, key, text, likeness), column(key), digest=text_digest(text))
     found, alone = F.col(name), F.col(name).isNull()
     added = {
         "class_id": F.when(alone, column(key)).otherwise(found["first"]["key"]),
@@ -58,7 +59,7 @@ def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", likeness: Likeness = Likeness()
 ) -> DataFrame:
     """Keep one row, unchanged, of each class of :func:`find_near_duplicates`: its first, once even if repeated."""
-    joined, name = with_match(docs, _classes(docs, key, text, likeness), digest=text_digest(text))
+    joined, name = with_match(docs, _classes(docs, key, text, likeness), column(key), digest=text_digest(text))
     firsts = joined.where(_is_first(F.col(name), key)).dropDuplicates([name])
     return joined.where(F.col(name).isNull()).union(firsts).drop(name)
 
@@ -77,22 +78,25 @@ def _classes(docs: DataFrame, key: str, text: str, likeness: Likeness) -> DataFr
     nodes = stored_with_serial(distinct, "node")
 
     members, centrality = _shared_buckets(nodes)
-    wanted = lookup_table(nodes.join(centrality, "node").select("digest", "node"))
-    texts = materialize(rows.join(wanted, "digest").groupBy("node").agg(F.first("text").alias("text")))
+    # A node's text is fetched from its first document, so the copies of one text never meet in a task.
+    wanted = lookup_table(nodes.join(centrality, "node").select("digest", "key", "node"))
+    fetched = join_null_safe(rows, wanted, ["digest", "key"], "inner")
+    texts = materialize(fetched.groupBy("node").agg(F.first("text").alias("text")))
 
     hub = F.max(F.struct("centrality", "node"))["node"].alias("hub")
-    hubs = lookup_table(members.join(centrality, "node").groupBy("bucket").agg(hub))
-    spokes = members.join(hubs, "bucket").where("node != hub")
+    hubs = Lookup.of(members.join(centrality, "node").groupBy("bucket").agg(hub))
+    spokes = materialize(hubs.join(members, ["bucket"]).where("node != hub"))
     by_hubs = connected_components(hub_links(spokes, texts, likeness))
     rooted = renamed_to_roots(spokes.withColumn("root", F.col("node")), "root", by_hubs)
     rooted = renamed_to_roots(rooted, "hub", by_hubs).withColumn("probe", F.col("root") != F.col("hub"))
     by_strays = connected_components(stray_links(materialize(rooted), texts, likeness))
 
     classed = nodes.join(centrality, "node", "left").where("centrality IS NOT NULL OR copies > 1")
-    classed = renamed_to_roots(renamed_to_roots(classed, "node", by_hubs), "node", by_strays)
+    classed = renamed_to_roots(classed.select("node", "key", "digest", "copies"), "node", by_hubs)
+    classed = materialize(renamed_to_roots(classed, "node", by_strays))
     first = F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "digest")).alias("first")
     summaries = classed.groupBy("node").agg(first, F.sum("copies").alias("size")).where("size > 1")
-    return classed.join(lookup_table(summaries), "node").select("digest", "first", "size")
+    return Lookup.of(summaries).join(classed, ["node"]).select("digest", "first", "size")
 
 
 def _buckets(likeness: Likeness, texts: pa.Array) -> pa.ListArray:
@@ -111,5 +115,5 @@ def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     becomes the hub.
     """
     banded = nodes.select("node", "bytes", F.explode("buckets").alias("bucket"))
-    members = materialize(banded.join(lookup_table(banded.groupBy("bucket").count().where("count > 1")), "bucket"))
+    members = materialize(Lookup.of(banded.groupBy("bucket").count().where("count > 1")).join(banded, ["bucket"]))
     return members.drop("count"), lookup_table(members.groupBy("node").agg(F.sum("count").alias("centrality")))

@@ -10,7 +10,7 @@ from itertools import accumulate, count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.operators.frames import lookup_table
+from millwright.operators.lookups import Lookup
 from millwright.session import parallelism
 from millwright.workspace import materialize
 
@@ -27,18 +27,20 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
-def with_match(frame: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
+def with_match(frame: DataFrame, table: DataFrame, *apart_by: Column, **keys: Column) -> tuple[DataFrame, str]:
     """Add the row of ``table`` whose named columns equal the given expressions, as a struct that is null if none does.
 
-    Nulls match each other. The table is broadcast only if it measures small. The struct's name is returned too.
+    Nulls match each other. The table is broadcast only if it measures small. Otherwise the rows of a hot key are
+    spread by what ``apart_by`` names. The struct's name is returned too.
     """
+    table, keys = Lookup.of(table).salted(frame, keys, apart_by)
     # As columns, the keys are computed once. As join conditions, they would drag their inputs through the shuffle.
     held = {}
     for key, value in keys.items():
         held[key] = unused_name(frame)
         frame = frame.withColumn(held[key], value)
     name = unused_name(frame)
-    packed = lookup_table(table).select(F.struct("*").alias(name))
+    packed = table.select(F.struct("*").alias(name))
     same = reduce(operator.and_, (F.col(own).eqNullSafe(F.col(name)[key]) for key, own in held.items()))
     return frame.join(packed, same, "left").drop(*held.values()), name
 

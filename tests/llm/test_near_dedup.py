@@ -74,14 +74,18 @@ def test_exact_similarity_counts_repeated_shingles():
 
 def test_components_of_paths_and_stars_spread_over_many_tasks(spark):
     links = [(at, at + 1) for at in range(200)] + [(300, at) for at in range(301, 400)] + [(250, 251), (251, 250)]
-    roots = dict(connected_components(small_frame(spark, links, "a bigint, b bigint"), links_per_task=60).collect())
+    found = connected_components(small_frame(spark, links, "a bigint, b bigint"), links_per_task=60)
+    roots = dict(found.table.collect())
     groups = {root: sorted(node for node in roots if roots[node] == root) for root in roots.values()}
     assert sorted(groups.values()) == [list(range(201)), [250, 251], list(range(300, 400))]
     assert all(root in nodes for root, nodes in groups.items())
 
 
+@pytest.mark.parametrize("salted", [False, True])
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(bands=12, band_rows=1, block_bytes=20_000)], ids=str)
-def test_classes_equal_comparing_all_pairs(spark, likeness):
+def test_classes_equal_comparing_all_pairs(spark, request, likeness, salted):
+    if salted:
+        request.getfixturevalue("salted_joins")
     chain = [prose(150, 1)]
     for seed in range(12):
         chain.append(edited(chain[-1], 2, seed))
@@ -110,7 +114,7 @@ def test_a_bucket_of_pages_with_one_template_takes_linear_work(spark, tmp_path,
 
     monkeypatch.setattr(bucket_links, "_links_in_tile", noted)
     links = stray_links(members, documents(spark, texts).toDF("node", "text"), Likeness(block_bytes=60_000))
-    assert sorted(Counter(root for _, root in connected_components(links).collect()).values()) == [2, 401]
+    assert sorted(Counter(root for _, root in connected_components(links).table.collect()).values()) == [2, 401]
     assert sum(int(path.name.split()[0]) for path in tmp_path.iterdir()) < len(texts)
 
 
@@ -128,3 +132,11 @@ def test_one_row_of_each_class_stays(spark):
     texts = [*at_threshold, "same", "same", "same", "no key", "no key", long, long + " end", long + prose(20_000, 6)]
     kept = by_id(drop_near_duplicates(documents(spark, texts, [2, 1, 3, 3, None, None, None, 7, 8, 9])))
     assert [tuple(row) for row in kept] == [(1, texts[1]), (3, "same"), (7, long), (9, texts[-1]), (None, "no key")]
+
+
+@pytest.mark.usefixtures("salted_joins")
+def test_a_text_copied_into_most_rows_is_salted_and_stays_once(spark):
+    docs = documents(spark, ["same"] * 200 + ["other"], [None, *(no // 2 for no in range(199)), 500])
+    kept = drop_near_duplicates(docs.withColumn("_salt", docs["text"]))
+    assert "pmod(xxhash64(doc_id" in physical_plan(kept)
+    assert [tuple(row) for row in by_id(kept)] == [(0, "same", "same"), (500, "other", "other")]
