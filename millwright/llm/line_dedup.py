@@ -24,7 +24,7 @@ from millwright.llm.arrays import as_lists, as_records, bounds_of, expand, owner
 from millwright.llm.expressions import SPANS, covered, outside, span, text_digest, text_of, united
 from millwright.llm.tables import with_match
 from millwright.llm.texts import WHITE_SPACE, by_slices, flat_bytes, split_words
-from millwright.operators.frames import lookup_table
+from millwright.operators.lookups import Lookup
 from millwright.session import ship_with_tasks
 from millwright.workspace import materialize
 
@@ -66,8 +66,8 @@ def remove_repeated_runs(
     matches = materialize(_extended(_shared_fingerprints(hashed, least), least))
     place = F.struct(F.col("key").isNull().alias("keyless"), "key", "digest", F.col("run.start"))
     firsts = matches.groupBy("hash", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = lookup_table(firsts.where(F.col("first") < F.col("last")).drop("last"))
-    later = matches.join(firsts, ["hash", "check"]).where(place > F.col("first"))
+    firsts = Lookup.of(firsts.where(F.col("first") < F.col("last")).drop("last"))
+    later = firsts.join(matches, ["hash", "check"]).where(place > F.col("first"))
     cuts = later.groupBy(*identity).agg(F.collect_set("run").alias("runs")).withColumn("runs", united(F.col("runs")))
 
     joined, cut = with_match(docs, cuts, **identity)
@@ -87,9 +87,9 @@ def _shared_fingerprints(hashed: DataFrame, least: RunLength) -> DataFrame:
         return F.when(line["picked"], F.struct(*fields))
 
     picked = hashed.select(F.explode(F.filter("lines", lambda line: line["picked"])["hash"]).alias("fingerprint"))
-    shared = lookup_table(picked.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    shared = Lookup.of(picked.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     positions = hashed.select("key", "digest", F.inline(F.array_compact(F.transform("lines", position))))
-    return positions.join(shared, "fingerprint")
+    return shared.join(positions, ["fingerprint"])
 
 
 def _extended(positions: DataFrame, least: RunLength) -> DataFrame:

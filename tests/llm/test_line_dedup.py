@@ -51,7 +51,10 @@ def test_a_run_is_found_even_if_its_lines_first_occurred_apart(spark):
     assert [row["text"] for row in by_id(remove_repeated_runs(documents(spark, texts)))] == [*texts[:2], "end", "a\nb"]
 
 
-def test_long_and_widely_shared_runs_survive_once(spark):
+@pytest.mark.parametrize("salted", [False, True])
+def test_long_and_widely_shared_runs_survive_once(spark, request, salted):
+    if salted:
+        request.getfixturevalue("salted_joins")
     block = "\n".join(f"line {no}" for no in range(20_000))
     texts = [block, f"before\n{block}\nafter", "ha\n" * 5000 + "end"] + [f"own {no}\n{prose(60)}" for no in range(300)]
     found = [row["text"] for row in by_id(remove_repeated_runs(documents(spark, texts)))]
