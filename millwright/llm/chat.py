@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millwright.functions.values import column
 from millwright.llm.expressions import let, running, span, text_digest, text_of
 from millwright.llm.tables import stored_with_serial, with_offsets
-from millwright.operators.frames import join_null_safe, lookup_table
+from millwright.operators.lookups import Lookup
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -70,9 +70,9 @@ def rotate_perspectives(
         text_digest(text).alias("digest"),
     )
     rows = turns.select(column(conversation).alias("id"), said.alias("said"), text_of(text).alias("text"))
-    long_ids = lookup_table(rows.groupBy("id").count().where(F.col("count") > part_turns).select("id"))
-    short = _short_conversations(join_null_safe(rows, long_ids, ["id"], "left_anti"), system)
-    long = _long_conversations(join_null_safe(rows, long_ids, ["id"], "left_semi"), system, part_turns)
+    long_ids = Lookup.of(rows.groupBy("id").count().where(F.col("count") > part_turns).select("id"))
+    short = _short_conversations(long_ids.join(rows, ["id"], "left_anti", null_safe=True), system)
+    long = _long_conversations(long_ids.join(rows, ["id"], "left_semi", null_safe=True), system, part_turns)
 
     def message(one: Column) -> Column:
         name = one["said"]["speaker"]
@@ -100,10 +100,11 @@ def _long_conversations(rows: DataFrame, system: str, part_turns: int) -> DataFr
     """Number the turns in ranges, so that even a conversation with most of the rows is spread over all tasks."""
     stored = stored_with_serial(rows)
     numbered = with_offsets(stored, ["id", "said", "serial"], place=F.lit(1))
-    firsts = lookup_table(numbered.groupBy("id").agg(F.min("place").alias("first")))
-    placed = join_null_safe(numbered, firsts, ["id"]).withColumn("part", F.expr(f"(place - first) div {part_turns}"))
+    firsts = Lookup.of(numbered.groupBy("id").agg(F.min("place").alias("first")))
+    placed = firsts.join(numbered, ["id"], "left", null_safe=True)
+    parts = _gathered(placed.withColumn("part", F.expr(f"(place - first) div {part_turns}")))
     speakers = stored.select("id", F.col("said.speaker").alias("perspective")).where(F.col("perspective") != system)
-    return join_null_safe(_gathered(placed), lookup_table(speakers.distinct()), ["id"])
+    return Lookup.of(speakers.distinct()).join(parts, ["id"], "left", null_safe=True)
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
