@@ -19,7 +19,8 @@ class BlockMaxIndex:
     """Sparse rows of positive weights, as postings by term and block of rows, with the largest weight of each.
 
     A query's weights times those maxima bound the product of every row in a block. Blocks are read from the highest
-    bound down, and one that cannot beat the k-th best row so far is never read.
+    bound down, and one that cannot beat the k-th best row so far is never read. Only the cells, or pairs of term
+    and block, that have postings are stored, so the size follows the postings however many terms there are.
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
@@ -27,18 +28,21 @@ class BlockMaxIndex:
         cells = terms * self.blocks + rows // BLOCK_ROWS
         order = np.argsort(cells, kind="stable")
         self.places, self.weights = (rows[order] % BLOCK_ROWS).astype(np.uint8), weights[order]
-        self.bounds = bounds_of(np.bincount(cells, minlength=n_terms * self.blocks))
-        maxima = np.zeros(n_terms * self.blocks)
-        np.maximum.at(maxima, cells, weights)
-        self.maxima = maxima.reshape(n_terms, self.blocks)
+        filled, sizes = np.unique(cells, return_counts=True)
+        self.term_bounds = np.searchsorted(filled, np.arange(n_terms + 1) * self.blocks)
+        self.cell_blocks, self.bounds = filled % self.blocks, bounds_of(sizes)
+        self.maxima = np.maximum.reduceat(self.weights, self.bounds[:-1])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` rows with the highest positive products, best first, and the products. Earlier rows win ties."""
-        limits = (weights @ self.maxima[terms]).round(DECIMALS)
+        starts = self.term_bounds[terms]
+        term, step = expand(self.term_bounds[terms + 1] - starts)
+        cells, factors = starts[term] + step, weights[term]
+        limits = np.bincount(self.cell_blocks[cells], factors * self.maxima[cells], self.blocks).round(DECIMALS)
         waiting = np.argsort(-limits, kind="stable")[: np.count_nonzero(limits)]
         rows, products, at_once = np.zeros(0, np.int64), np.zeros(0), 4
         while len(waiting):
-            more_rows, more_products = self._read(terms, weights, waiting[:at_once])
+            more_rows, more_products = self._read(cells, factors, waiting[:at_once])
             hopeful = more_products >= (products[-1] if len(rows) == k else 10.0**-DECIMALS)
             rows, products = np.append(rows, more_rows[hopeful]), np.append(products, more_products[hopeful])
             best = np.lexsort((rows, -products))[:k]
@@ -48,12 +52,13 @@ class BlockMaxIndex:
                 waiting = waiting[(limits[waiting] > products[-1]) | could_tie]
         return rows, products
 
-    def _read(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All rows of some blocks, and their exact products."""
-        cells = (blocks[:, None] + terms * self.blocks).ravel()
-        starts = self.bounds[cells]
-        cell, step = expand(self.bounds[cells + 1] - starts)
-        postings, (block, term) = starts[cell] + step, np.divmod(cell, len(terms))
-        slots = block * BLOCK_ROWS + self.places[postings]
-        products = np.bincount(slots, weights[term] * self.weights[postings], len(blocks) * BLOCK_ROWS)
+    def _read(self, cells: np.ndarray, factors: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All rows of some blocks, and their exact products. ``factors`` are the query's weights for its ``cells``."""
+        turns = np.full(self.blocks, -1)
+        turns[blocks] = np.arange(len(blocks))
+        turn, starts = turns[self.cell_blocks[cells]], self.bounds[cells]
+        cell, step = expand((self.bounds[cells + 1] - starts) * (turn >= 0))
+        postings = starts[cell] + step
+        slots = turn[cell] * BLOCK_ROWS + self.places[postings]
+        products = np.bincount(slots, factors[cell] * self.weights[postings], len(blocks) * BLOCK_ROWS)
         return (blocks[:, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)).ravel(), products.round(DECIMALS)

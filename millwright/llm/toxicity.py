@@ -1,8 +1,8 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which are returned as evidence.
 
 Texts are TF-IDF vectors over the words that are associated with the label. Over all words, the nearest texts would
-be those of the same language and subject, toxic or not. The examples form a block-max inverted index of bounded
-size that travels to the documents, so the corpus is read twice and never shuffled.
+be those of the same language and subject, toxic or not. A bounded number of examples form a block-max inverted
+index that travels to the documents, so the corpus is read twice and never shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from millwright.functions.values import column, or_zero
 from millwright.llm.arrays import as_lists, as_records, bounds_of, owners_of
 from millwright.llm.block_max import BlockMaxIndex
 from millwright.llm.expressions import text_digest, text_of
+from millwright.llm.near_dedup import find_near_duplicates
 from millwright.llm.texts import NOT_ALPHANUMERIC, Words, by_slices, split_words
 from millwright.session import parallelism, ship_with_tasks
 from millwright.workspace import materialize
@@ -36,15 +37,14 @@ ABSTENTION = 1.0
 class Neighbourhood:
     """How the classifier is fitted.
 
-    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their keys. Its terms are words
-    that raise the odds of the label at least ``min_odds_ratio`` times: the ``max_terms`` with the highest
-    log-likelihood ratio (the G statistic), as far as that reaches ``min_association``. Together these bound the
-    index. ``neighbours`` examples vote.
+    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their keys. Its terms are all
+    words that raise the odds of the label at least ``min_odds_ratio`` times, with a log-likelihood ratio (the G
+    statistic) of at least ``min_association``. The index has one entry for each term in each example.
+    ``neighbours`` examples vote.
     """
 
     neighbours: int = 15
     max_examples: int = 20_000
-    max_terms: int = 512
     min_odds_ratio: float = 5.0
     min_association: float = 15.14
 
@@ -108,6 +108,7 @@ def fit_toxicity(
     (1 - d)^2, and votes become scores by a logistic curve fitted to each example's vote without itself.
 
     Null keys and other labels are ignored. Equal texts are one example, and labels that disagree are averaged.
+    A group of near copies counts once in choosing the terms and in fitting the curve, though each can be evidence.
     A null text is empty. Without any example, every score is 0.5.
     """
     examples = _examples(docs, labels, key, text, label, settings.max_examples)
@@ -116,8 +117,8 @@ def fit_toxicity(
 
     nearest = examples.withColumn("evidence", _evidence(index, F.col("text"), settings.neighbours + 1))
     others = F.slice(F.filter("evidence", lambda one: one["key"] != F.col("key")), 1, settings.neighbours)
-    votes = nearest.select(F.round(_vote(others), 3).alias("vote"), "label")
-    outcomes = sorted(votes.groupBy("vote").agg(F.sum("label"), F.sum(1 - F.col("label"))).collect())
+    votes = nearest.select(F.round(_vote(others), 3).alias("vote"), "label", "class_size")
+    outcomes = sorted(votes.groupBy("vote").agg(*_label_counts()).collect())
     return ToxicityModel(index, settings.neighbours, *logistic_curve(*np.array(outcomes).reshape(-1, 3).T))
 
 
@@ -151,7 +152,14 @@ def _examples(docs: DataFrame, labels: DataFrame, key: str, text: str, label: st
     labelled = docs.select(column(key).alias("key"), text_of(text).alias("text")).join(chosen, "key")
     merged = F.min("key").alias("key"), F.avg("label").alias("label"), F.first("text").alias("text")
     distinct = labelled.groupBy(text_digest("text").alias("digest")).agg(*merged)
-    return materialize(distinct.repartition(parallelism(docs.sparkSession), "digest"))
+    classed = find_near_duplicates(materialize(distinct), "key").select(*distinct.columns, "class_size")
+    return materialize(classed.repartition(parallelism(docs.sparkSession), "digest"))
+
+
+def _label_counts() -> list[Column]:
+    """The ``toxic`` and ``clean`` examples, where near copies share one count. Rounding hides the order of adding."""
+    shares = {"toxic": F.col("label"), "clean": 1 - F.col("label")}
+    return [F.round(F.sum(share / F.col("class_size")), 6).alias(name) for name, share in shares.items()]
 
 
 def _associated_terms(examples: DataFrame, settings: Neighbourhood) -> pa.BinaryArray:
@@ -164,17 +172,17 @@ def _associated_terms(examples: DataFrame, settings: Neighbourhood) -> pa.Binary
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(or_zero(part * F.log(F.try_divide(part, trials))) for part in (hits, trials - hits))
 
-    total, toxic = map(F.lit, examples.agg(F.count("*"), or_zero(F.sum("label"))).first())
-    listed = examples.select("label", by_slices(distinct_words, "array<binary>", F.col("text")).alias("words"))
-    uses = listed.select("label", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(F.sum("label").alias("hits"), F.count("*").alias("trials"))
-    hits, trials = F.col("hits"), F.col("trials")
+    toxic, clean = (F.lit(count or 0.0) for count in examples.agg(*_label_counts()).first())
+    listed = examples.withColumn("words", by_slices(distinct_words, "array<binary>", F.col("text")))
+    uses = listed.select("label", "class_size", F.explode("words").alias("word"))
+    counts = uses.groupBy("word").agg(*_label_counts())
+    hits, clean_with = F.col("toxic"), F.col("clean")
+    total, trials = toxic + clean, hits + clean_with
     apart = log_likelihood(hits, trials) + log_likelihood(toxic - hits, total - trials)
-    clean_with, clean_without = trials - hits, total - toxic - trials + hits
-    telling = counts.where(hits * clean_without >= settings.min_odds_ratio * clean_with * (toxic - hits))
+    telling = counts.where(hits * (clean - clean_with) >= settings.min_odds_ratio * clean_with * (toxic - hits))
     ranked = telling.select("word", F.round(2 * (apart - log_likelihood(toxic, total)), 6).alias("association"))
     strongest = ranked.where(F.col("association") >= settings.min_association).orderBy(F.desc("association"), "word")
-    return pa.array([row["word"] for row in strongest.take(settings.max_terms)], pa.binary())
+    return strongest.select("word").toArrow()["word"].combine_chunks().cast(pa.binary())
 
 
 def _inverse_frequencies(docs: DataFrame, text: str, terms: pa.BinaryArray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -53,9 +54,17 @@ def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     assert len(opened) <= 4
 
 
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    each = np.arange(20_000)
+    index = BlockMaxIndex(each, each, np.ones(len(each)), len(each))
+    size = len(pickle.dumps(index))
+    assert size < 50 * len(each)
+    assert index.nearest(np.array([7, 19_999]), np.array([0.6, 0.8]), 3)[0].tolist() == [19_999, 7]
+
+
 def test_evidence_has_the_highest_tf_idf_cosines(spark):
     texts, marks = labelled_texts(260)
-    docs, every_word = documents(spark, texts), Neighbourhood(neighbours=5, max_terms=5000, **EVERY_WORD)
+    docs, every_word = documents(spark, texts), Neighbourhood(neighbours=5, **EVERY_WORD)
     rows = by_id(fit_toxicity(docs, labels(spark, enumerate(marks[:200])), settings=every_word).score(docs))
 
     counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
@@ -78,6 +87,25 @@ def test_held_out_documents_are_told_apart_by_whole_texts(spark):
     assert abs(scores.mean() - truth.mean()) < 0.02
 
 
+def test_every_telling_word_is_a_term_however_many_there_are(spark):
+    draw, insults = random.Random(7), [f"snorkwit{number}" for number in range(600)]
+    dealt = [word for _ in range(5) for word in draw.sample(insults, len(insults))]
+    texts = [" ".join(dealt[at : at + 10]) for at in range(0, 3000, 10)] + [prose(10, seed) for seed in range(1800)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, enumerate([1] * 300 + [0] * 1800)))
+    assert (len(model.index.terms), len(model.index.keys)) == (600, 300)
+    rows = by_id(model.score(documents(spark, [*insults, prose(10, 1800)])))
+    assert [row["score"] >= 0.3 for row in rows] == [True] * 600 + [False]
+
+
+def test_held_out_documents_are_told_apart_beside_a_group_of_near_copies(spark):
+    texts, marks = labelled_texts(600)
+    long = prose(900, 1).replace("w", "v")
+    docs = documents(spark, texts + [f"{long} copy{number}" for number in range(300)])
+    model = fit_toxicity(docs, labels(spark, [*enumerate(marks[:400]), *((key, 1) for key in range(600, 900))]))
+    assert [int(row["score"] >= 0.3) for row in by_id(model.score(docs))[400:600]] == marks[400:]
+    assert set(model.index.terms.to_pylist()) == {word.lower().encode() for word in INSULTS}
+
+
 def test_a_common_word_that_tells_little_is_no_term(spark):
     texts = [f"w{no} {'often' * (no % 8 < 5 or no % 8 == 7)} {'snorkwit' * (no % 8 == 1)}" for no in range(800)]
     model = fit_toxicity(documents(spark, texts), labels(spark, [(no, int(1 <= no % 8 <= 5)) for no in range(800)]))
