@@ -63,6 +63,7 @@ def stray_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
 
     Members have a ``bucket``, a ``node`` with its ``bytes`` and its class's ``root``, and ``probe`` if they are
     strays. A bucket's probes are dealt into its first blocks, and each of those forms a tile with every later block.
+    Those tiles also compare a block's probes with each other, so a last block of probes forms a tile by itself.
     The members are read several times, so they should be stored.
     """
     sizes = _block_counts(members, likeness)
@@ -78,7 +79,7 @@ def stray_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     partners = F.sequence(F.lit(0), F.when(F.col("probe"), blocks).otherwise(probes) - 1)
     dealt = sizes.join(members, ["bucket"]).withColumn("block", own_block)
     copies = dealt.join(texts, "node").withColumn("partner", F.explode(partners))
-    tiles = copies.where((F.col("partner") != block) | (blocks == 1)).select(
+    tiles = copies.where((F.col("partner") != block) | (block == blocks - 1)).select(
         F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
         (block <= F.col("partner")).alias("probe"),
         "root",

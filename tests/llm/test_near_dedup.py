@@ -118,6 +118,17 @@ def test_a_bucket_of_pages_with_one_template_takes_linear_work(spark, tmp_path,
     assert sum(int(path.name.split()[0]) for path in tmp_path.iterdir()) < len(texts)
 
 
+@pytest.mark.parametrize("pairs", [200, 300])
+def test_a_bucket_with_several_blocks_of_only_probes_links_every_pair(spark, pairs):
+    texts = [f"{prose(60, seed)} {ending}" for seed in range(pairs) for ending in ("one", "two")]
+    members = [(0, node, len(text), node, True) for node, text in enumerate(texts)]
+    members = small_frame(spark, members, "bucket bigint, node bigint, bytes int, root bigint, probe boolean")
+    links = stray_links(members, documents(spark, texts).toDF("node", "text"), Likeness())
+    found = {tuple(sorted(link)) for link in links.collect()}
+    assert len(found) == pairs
+    assert found == {(2 * pair, 2 * pair + 1) for pair in range(pairs)}
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_classes_are_joined_back_without_shuffling_the_texts(spark, tmp_path):
     docs = write_parquet(documents(spark, ["same", "same", "other"]), str(tmp_path))
