@@ -31,12 +31,17 @@ class Format:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet, and the entropy in bits per character from which a window of it looks random."""
+    """An alphabet, and the entropy in bits per character from which a window of it looks random.
+
+    A run that is shorter than the window but has ``min_length`` characters is measured whole. As n characters reach
+    at most log2(n) bits, its threshold is scaled by log(n) / log(window).
+    """
 
     kind: str
     alphabet: str
     window: int
     min_entropy: float
+    min_length: int = 16
 
 
 FORMATS = (
@@ -79,8 +84,9 @@ def find_secrets(
     """Add ``secrets``: an array of ``(kind, start, end)`` in code points, with the end exclusive.
 
     Each format is searched on its own, leftmost and without overlap, and reports its whole match. Besides, every
-    long run of the classes' characters is a candidate. It is reported whole if a window in it reaches a class's
-    entropy, unless it matches one of the ``allowed`` patterns. The allow-list never hides a known format.
+    long run of the classes' characters is a candidate. It is reported whole if a window in it, or else a shorter
+    run (by default from 16 characters), reaches a class's entropy, unless it matches one of the ``allowed``
+    patterns. The allow-list never hides a known format.
     Findings are ordered by start, then by the order of the formats, with entropy last.
 
     Rows are independent, so repeated rows get the same answer and no other column is read. A null or empty text
@@ -89,7 +95,8 @@ def find_secrets(
     """
     rules = [(each.pattern, partial(_format_kind, each)) for each in formats]
     if classes:
-        alphabet, shortest = "".join(each.alphabet for each in classes), min(each.window for each in classes)
+        alphabet = "".join(each.alphabet for each in classes)
+        shortest = min(min(each.window, each.min_length) for each in classes)
         rules.append((_runs_of(alphabet, shortest), partial(_entropy_kind, classes, allowed)))
 
     def findings(whole: Column) -> Column:
@@ -140,6 +147,13 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     return F.aggregate(let(codes, steps), padded, slide, peak_of)
 
 
+def _whole_entropy(run: Column) -> Column:
+    def add_surprise(total: Column, one: Column) -> Column:
+        return total + F.log2(F.length(run) / (F.length(run) - F.length(F.replace(run, one))))
+
+    return F.aggregate(F.regexp_extract_all(run, F.lit("."), 0), F.lit(0.0), add_surprise) / F.length(run)
+
+
 def _runs_of(alphabet: str, shortest: int) -> str:
     return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{shortest},}}"
 
@@ -155,8 +169,16 @@ def _entropy_kind(classes: Sequence[CharacterClass], allowed: Sequence[str], can
         random = F.exists(runs, lambda run: peak_entropy(run, each.alphabet, each.window) >= each.min_entropy - 1e-9)
         return F.when(random, each.kind)
 
+    def kind_if_short_and_random(each: CharacterClass) -> Column:
+        def random(run: Column) -> Column:
+            threshold = each.min_entropy * F.log2(F.length(run)) / math.log2(each.window)
+            return (F.length(run) < each.window) & (_whole_entropy(run) >= threshold - 1e-9)
+
+        runs = F.regexp_extract_all(candidate, F.lit(_runs_of(each.alphabet, each.min_length)), 0)
+        return F.when(F.exists(runs, random), each.kind)
+
     harmless = candidate.rlike("|".join(rf"\A(?:{pattern})\z" for pattern in allowed)) if allowed else F.lit(False)
-    return F.when(~harmless, F.coalesce(*map(kind_if_random, classes)))
+    return F.when(~harmless, F.coalesce(*map(kind_if_random, classes), *map(kind_if_short_and_random, classes)))
 
 
 def _findings(text: Column, rule: int, pattern: str, kind_of: Callable[[Column], Column]) -> Column:

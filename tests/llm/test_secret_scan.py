@@ -67,6 +67,25 @@ def test_random_strings_of_each_class_are_found(spark, character_class):
     assert secrets_of(spark, texts, formats=[]) == [[(character_class.kind, 4, 44)]] * 100
 
 
+def test_random_strings_shorter_than_a_window_are_found(spark):
+    # Made up for the test: a 128-bit key in base64, a base32 seed, and a hex key of 28 digits.
+    texts = [f"sée {RANDOM_TOKEN[:22]}==", "K5QW7ZT3MD2XHK6P", "9F3A7C1A5B09D4A3F2C97F1B3A59"]
+    expected = [[("entropy_base64", 4, 26)], [("entropy_base32", 0, 16)], [("entropy_hex", 0, 28)]]
+    assert secrets_of(spark, texts) == expected
+    harmless = [RANDOM_TOKEN[:15], "A1" * 9, "row1_row2_row3_row4", "internationalization", "2025-01-06_12-30-45"]
+    assert not any(secrets_of(spark, harmless))
+
+
+@pytest.mark.parametrize("each", CLASSES, ids=lambda each: each.kind)
+def test_short_runs_are_measured_whole_against_a_scaled_threshold(spark, each):
+    draw, lengths = random.Random(4), list(range(16, each.window)) * 100
+    varied = ["".join(draw.choices(each.alphabet, k=length)) for length in lengths]
+    runs = varied + ["".join(draw.choices(each.alphabet[: draw.randint(1, 20)], k=length)) for length in lengths]
+    found = list(map(bool, secrets_of(spark, runs, formats=[], classes=[each], allowed=[])))
+    assert sum(found[: len(varied)]) > 0.98 * len(varied)
+    assert found == [entropy(run) >= each.min_entropy * math.log(len(run), each.window) - 1e-9 for run in runs]
+
+
 def test_a_window_finds_a_random_stretch_in_a_dull_candidate(spark):
     candidate = "A" * 200 + RANDOM_TOKEN + "A" * 200
     assert entropy(candidate) < 1
