@@ -13,15 +13,19 @@ from millwright.llm.decontamination import find_contamination
 from millwright.llm.language_model import fit_language_model
 from millwright.llm.line_dedup import remove_repeated_runs
 from millwright.llm.near_dedup import find_near_duplicates
+from millwright.llm.periodic_runs import collapse_runs, find_periodic_runs
 from millwright.llm.quality import judge_quality
+from millwright.llm.ranks import RankedTokens
 from millwright.llm.secret_scan import FORMATS, find_secrets
 from millwright.llm.sharding import assign_shards
 from millwright.llm.toxicity import fit_toxicity
+from millwright.llm.word_shuffle import decode_corpus, encode_corpus
 from millwright.sources.files import table_path
 
 SHARDS = 24
 TOXIC_FROM = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
+MULTILINGUAL_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,6 +37,11 @@ def standard_tokenizer(tokenizer_folder: str | None = None) -> BytePairTokenizer
     return load_tokenizer(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def multilingual_ranks(tokenizer_folder: str | None = None) -> RankedTokens:
+    """The ranked tokens for many languages in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return RankedTokens.load(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], MULTILINGUAL_FILE))
+
+
 def token_digests() -> dict[str, Column]:
     """Figures by which two runs of :func:`round_trip` can be compared without their tokens."""
     return {
@@ -130,6 +139,29 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "repeat_share", "longest_repeat")
 
 
+def tokenize_multilingual(spark: SparkSession, folder: str) -> DataFrame:
+    """The same figures as :func:`tokenize_documents` with the multilingual vocabulary, encoding each word only once."""
+    vocabulary, digests = multilingual_ranks(), token_digests()
+    encoded = encode_corpus(read_text_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    counted = encoded.withColumns({name: digests[name] for name in ("n_tokens", "ids_sha256")})
+    return decode_corpus(counted, vocabulary).withColumn("decoded_sha256", digests["decoded_sha256"]).drop("decoded")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each document: its number of periodic runs, the longest, and digests of all and of the collapsed text."""
+    by_length = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    found = collapse_runs(find_periodic_runs(docs)).withColumn("longest", F.array_min(by_length)["run"])
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the id's checksum leaves this remainder. A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

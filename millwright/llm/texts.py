@@ -10,8 +10,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millwright.llm.arrays import bounds_of
 from millwright.session import ship_with_tasks
@@ -100,13 +101,37 @@ def by_slices(compute: Callable[..., pa.Array], returns: str, *columns: Column,
         for batch in batches:
             for part in slices(*(batch if isinstance(batch, tuple) else [batch]), limit=limit):
                 yield compute(*part)
-            _release_unused_memory()
+            release_unused_memory()
 
     # The results do repeat. The flag only keeps Catalyst from computing them once more for each filter.
     return F.arrow_udf(apply, returns).asNondeterministic()(*columns)
 
 
-def _release_unused_memory() -> None:
+def batch_slices(batch: pa.RecordBatch, by: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a whole batch where :func:`slices` cuts its column ``by``."""
+    sizes = [len(part) for (part,) in slices(batch[by], limit=limit)]
+    return (batch[first:end] for first, end in pairwise(bounds_of(sizes)))
+
+
+def map_slices(
+    frame: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    returns: StructType | str,
+    by: str,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """The rows, any number of them, that ``compute`` makes from :func:`batch_slices` of the frame."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch_slices(batch, by, limit):
+                yield from compute(part)
+            release_unused_memory()
+
+    return frame.mapInArrow(apply, returns)
+
+
+def release_unused_memory() -> None:
     """Arrow's allocator and the system's, which NumPy uses, each keep what is freed, and a worker outlives its task."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

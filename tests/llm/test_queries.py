@@ -17,6 +17,7 @@ from tests.llm.test_line_dedup import repeated_lines
 from tests.llm.test_near_dedup import classes_by_all_pairs
 from tests.llm.test_quality import WORD, in_repeated_windows
 from tests.llm.test_secret_scan import known_spans
+from tests.llm.test_word_shuffle import package
 from tests.support import assert_same_table, data_folder, queries_in, run_queries
 
 FOLDER = data_folder("sf0.001")
@@ -75,6 +76,12 @@ def test_token_digests(result, texts):
     assert found == [[len(ids), sha256(",".join(map(str, ids))), sha256(text)] for ids, text in listed]
 
 
+def test_multilingual_token_digests(result, texts):
+    found = result(queries.tokenize_multilingual).drop(columns="doc_id").to_numpy().tolist()
+    listed = zip(package().encode_ordinary_batch(texts), texts)
+    assert found == [[len(ids), sha256(",".join(map(str, ids))), sha256(text)] for ids, text in listed]
+
+
 def test_held_out_labels_are_never_evidence(result):
     found = result(queries.toxicity_scores)
     assert found["held_out"].tolist() == [left == 2 for left in remainders(found["doc_id"], 4)]

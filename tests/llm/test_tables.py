@@ -13,13 +13,15 @@ from millwright.llm.expressions import SPANS, running, united
 from millwright.llm.language_model import Training, fit_language_model
 from millwright.llm.line_dedup import remove_repeated_runs
 from millwright.llm.near_dedup import find_near_duplicates
+from millwright.llm.periodic_runs import collapse_runs, find_periodic_runs
 from millwright.llm.quality import judge_quality
-from millwright.llm.queries import standard_tokenizer
+from millwright.llm.queries import multilingual_ranks, standard_tokenizer
 from millwright.llm.secret_scan import find_secrets
 from millwright.llm.sharding import assign_shards
 from millwright.llm.tables import with_offsets
 from millwright.llm.texts import ROW_BYTES, slices
 from millwright.llm.toxicity import fit_toxicity
+from millwright.llm.word_shuffle import encode_corpus
 from millwright.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, positions, prose
 
@@ -33,10 +35,12 @@ OPERATORS = {
     "near_duplicates": find_near_duplicates,
     "language_model": lambda docs: fit_language_model(docs, training=Training(iterations=1)).score(docs),
     "quality": judge_quality,
+    "shuffled_tokens": lambda docs: encode_corpus(docs, multilingual_ranks()),
+    "periodic_runs": lambda docs: collapse_runs(find_periodic_runs(docs)),
 }
 
 INNER_NAMES = "_held_0 _HELD_1 key digest group serial row node count lines first word label vector a.b".split()
-OUTPUT_NAMES = "secrets shard n_words item_ids token_ids score evidence removed_runs class_id n_tokens kept".split()
+OUTPUT_NAMES = "secrets shard n_words item_ids token_ids score evidence removed_runs class_id n_tokens kept runs".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)
