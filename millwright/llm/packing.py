@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import struct
-
 import numpy as np
 import pyarrow as pa
 
@@ -11,32 +9,38 @@ from millwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SIZE = "<I"
-_LENGTH_AND_WIDTH = "<IB"
+_SIZE_BYTES = 4
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Numbers below 2**32. The first bytes of all numbers go together, then the second, which compresses far better."""
+    """Numbers below 2**32, seven bits at a time. The eighth bit says that a number goes on.
+
+    The first bytes of an array's numbers lie together, then the second, and so on, which compresses far better.
+    """
     parts = []
     for values in arrays:
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        parts.append(struct.pack(_LENGTH_AND_WIDTH, len(values), width))
-        parts.extend((values >> 8 * plane).astype(np.uint8).tobytes() for plane in range(width))
+        parts.append(len(values).to_bytes(_SIZE_BYTES, "little"))
+        while len(values):
+            goes_on = values > 127
+            parts.append((values.astype(np.uint8) | goes_on * np.uint8(128)).tobytes())
+            values = values.compress(goes_on) >> 7
     plain = b"".join(parts)
-    return struct.pack(_SIZE, len(plain)) + pa.compress(plain, "zstd", asbytes=True)
+    return len(plain).to_bytes(_SIZE_BYTES, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
 def unpack(cell: bytes) -> list[np.ndarray]:
     """The arrays that were given to :func:`pack`."""
-    (size,) = struct.unpack_from(_SIZE, cell)
-    plain = np.frombuffer(pa.decompress(memoryview(cell)[struct.calcsize(_SIZE) :], size, "zstd"), np.uint8)
-    arrays, at = [], 0
-    while at < size:
-        length, width = struct.unpack_from(_LENGTH_AND_WIDTH, plain, at)
-        at += struct.calcsize(_LENGTH_AND_WIDTH)
-        values = np.zeros(length, np.uint32)
-        for plane in range(width):
-            values |= plain[at : at + length].astype(np.uint32) << 8 * plane
-            at += length
-        arrays.append(values)
+    size = int.from_bytes(cell[:_SIZE_BYTES], "little")
+    plain = pa.BufferReader(pa.decompress(memoryview(cell)[_SIZE_BYTES:], size, "zstd"))
+
+    def numbers(count: int) -> np.ndarray:
+        plane = np.frombuffer(plain.read(count), np.uint8)
+        values, going_on = (plane & 127).astype(np.uint32), np.flatnonzero(plane > 127)
+        if len(going_on):
+            values[going_on] |= numbers(len(going_on)) << 7
+        return values
+
+    arrays = []
+    while length := plain.read(_SIZE_BYTES):
+        arrays.append(numbers(int.from_bytes(length, "little")))
     return arrays

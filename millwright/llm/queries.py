@@ -142,7 +142,8 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_multilingual(spark: SparkSession, folder: str) -> DataFrame:
     """The same figures as :func:`tokenize_documents` with the multilingual vocabulary, encoding each word only once."""
     vocabulary, digests = multilingual_ranks(), token_digests()
-    encoded = encode_corpus(read_text_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    docs = read_text_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode_corpus(docs, vocabulary, reread=True)
     counted = encoded.withColumns({name: digests[name] for name in ("n_tokens", "ids_sha256")})
     return decode_corpus(counted, vocabulary).withColumn("decoded_sha256", digests["decoded_sha256"]).drop("decoded")
 

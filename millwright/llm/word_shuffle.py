@@ -1,7 +1,7 @@
 """Byte-level BPE in which each distinct word of the whole corpus is encoded exactly once.
 
 1. Texts are exploded into words, the matches of the split pattern, one block of a few megabytes at a time. A block
-   is stored as its distinct words and, for every position, the slot of the word that stands there.
+   becomes its distinct words and, for every position, the slot of the word that stands there.
 2. The words are shuffled by their hash. Each bucket encodes a word when it first meets it, and joins the ids to
    every block that asks for it.
 3. The ids are shuffled back, joined to their block, and laid out by position.
@@ -40,7 +40,7 @@ ship_with_tasks(__name__)
 
 # A larger block sends fewer words, but takes about twenty times its size in memory.
 BLOCK_BYTES = 8 * 2**20
-BLOCKS_PER_TASK = 8
+BLOCKS_PER_TASK = 4
 
 # About the most distinct words that a task remembers.
 BUCKET_WORDS = 2**19
@@ -51,6 +51,10 @@ _HASH_SAMPLING = 256
 # A bucket opens this much of its parcels at a time.
 _PARCEL_BYTES = 2 * 2**20
 
+# Decoded texts are returned in bursts of this size. Writing them while ids still pour in fills the worker's socket
+# in both directions, and some kernels never recover from that.
+_BURST_BYTES = 128 * 2**20
+
 _BLOCK = "positions binary, words binary, sampled array<bigint>"
 _ASKED = "bucket int, block bigint, parcel binary"
 _ANSWERED = "block bigint, parcel binary"
@@ -60,6 +64,8 @@ def encode_corpus(
     docs: DataFrame,
     vocabulary: RankedTokens,
     text: str = "text",
+    *,
+    reread: bool = False,
     block_bytes: int = BLOCK_BYTES,
     bucket_words: int = BUCKET_WORDS,
 ) -> DataFrame:
@@ -68,13 +74,17 @@ def encode_corpus(
     A null or empty text has no tokens, bytes that are not UTF-8 count as U+FFFD, and a text of any length is encoded
     whole. Rows need no key, and repeated ones all stay. An existing ``token_ids`` column is replaced; the others are
     kept, and travel through the shuffle. An empty table stays empty. The two sizes never change the result.
+
+    The positions wait in the shared folder while the words are encoded. With ``reread`` they come from a second scan
+    instead, which saves a quarter of the disk. That needs a stored table: the job fails if the two scans differ.
     """
     spark, kept = docs.sparkSession, _other_columns(docs, text, "token_ids")
     texts = docs.select(_as_row(kept).alias("row"), text_of(text).alias("text"))
     row_type = texts.schema["row"].dataType
     layout = StructType.fromDDL(_BLOCK).add("rows", ArrayType(row_type))
     exploded = map_slices(texts, partial(_explode_block, character_kinds()), layout, "text", block_bytes)
-    blocks, count = counted(materialize, exploded.withColumn("block", F.monotonically_increasing_id()))
+    exploded = exploded.withColumn("block", F.xxhash64(F.monotonically_increasing_id(), "positions", "words"))
+    blocks, count = counted(materialize, exploded.drop("rows", "positions") if reread else exploded)
 
     sampled = blocks.select(F.explode("sampled").alias("hash")).agg(F.approx_count_distinct("hash")).first()[0]
     buckets = max(parallelism(spark), math.ceil(sampled * _HASH_SAMPLING / bucket_words))
@@ -83,8 +93,9 @@ def encode_corpus(
 
     tasks = max(parallelism(spark), math.ceil(count / BLOCKS_PER_TASK))
     answers = answered.repartition(tasks, "block").groupBy("block").agg(F.collect_list("parcel").alias("parcels"))
-    waiting = blocks.select("block", "rows", "positions").repartition(tasks, "block")
-    joined = waiting.join(answers.hint("merge"), "block")
+    waiting = (exploded if reread else blocks).select("block", "rows", "positions").repartition(tasks, "block")
+    changed = F.raise_error("The table gave other rows when it was read again; encode it without reread")
+    joined = waiting.join(answers.hint("merge"), "block", "left").withColumn("parcels", F.coalesce("parcels", changed))
     encoded = joined.mapInArrow(_reassemble, StructType.fromDDL("token_ids array<int>").add("row", row_type))
     return encoded.select(*_from_row(kept), "token_ids")
 
@@ -124,11 +135,12 @@ def _from_row(names: Sequence[str]) -> list[Column]:
 
 
 def _explode_block(kinds: np.ndarray, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Common words get the low slots, so that the positions compress well."""
+    """Common words get the low slots and equally common ones are sorted, so that both positions and words compress."""
     pieces = split_pieces(docs["text"], kinds, specials=())
     coded = pieces.values.dictionary_encode()
     codes = coded.indices.to_numpy()
-    by_count = np.argsort(-np.bincount(codes), kind="stable")
+    counted_words = pa.table({"count": np.bincount(codes), "word": coded.dictionary})
+    by_count = pc.sort_indices(counted_words, [("count", "descending"), ("word", "ascending")]).to_numpy()
     words, slots = coded.dictionary.take(by_count), np.argsort(by_count).astype(np.uint32)[codes]
     hashes = _hashes(words)
     yield pa.record_batch(
@@ -196,16 +208,18 @@ def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoded = cut_bytes(data, np.append(bounds[firsts], len(data)))
         return pa.record_batch({"decoded": decoded, "row": tokens["row"].take(firsts)})
 
-    held = []
+    held, finished, finished_bytes = [], [], 0
     for batch in batches:
         firsts = pc.indices_nonzero(batch["row"].is_valid())
         if len(firsts):
             last = firsts[-1].as_py()
-            yield texts([*held, batch[:last]])
-            held, batch = [], batch[last:]
+            finished.append(texts([*held, batch[:last]]))
+            held, batch, finished_bytes = [], batch[last:], finished_bytes + finished[-1].nbytes
         held.append(batch)
-    if held:
-        yield texts(held)
+        if finished_bytes > _BURST_BYTES:
+            yield from finished
+            finished, finished_bytes = [], 0
+    yield from finished + ([texts(held)] if held else [])
 
 
 def _spelling(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:

@@ -63,7 +63,7 @@ def test_packed_numbers_come_back(lists):
     assert [each.tolist() for each in unpack(pack(*(np.array(each, np.int64) for each in lists)))] == lists
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 1500, "bucket_words": 2000}])
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 1500, "bucket_words": 2000, "reread": True}])
 def test_a_corpus_survives_the_round_trip_at_any_block_size(spark, sizes):
     long = [prose(30_000), "ab" * 20_000, " " * 5000 + "x", "粉砕機" * 3000]
     texts = [*ODD_TEXTS, "<|endoftext|> isn't special", *long, *[prose(40)] * 30, *(prose(40, no) for no in range(30))]
@@ -85,6 +85,13 @@ def test_a_table_of_nothing_but_empty_texts_keeps_its_rows(spark):
     assert decode_corpus(encoded, vocabulary()).collect() == [(b"",)] * 3
 
 
+def test_a_table_that_changes_between_two_scans_is_refused(spark):
+    restless = spark.range(3, numPartitions=1).selectExpr("reflect('java.util.UUID', 'randomUUID') AS text")
+    assert len(encode_corpus(restless, vocabulary()).collect()) == 3
+    with pytest.raises(Exception, match="read again"):
+        encode_corpus(restless, vocabulary(), reread=True).collect()
+
+
 def test_a_word_that_many_blocks_share_is_encoded_once():
     class Counting:
         words = []
