@@ -9,7 +9,8 @@
 A word leaves a block once however often it occurs, so the commonest word weighs no more than any other of its block.
 What one block has for one bucket travels as a single compressed parcel.
 
-Decoding joins each id to the table of the tokens' bytes. That table is as small as the vocabulary, and is broadcast.
+Decoding mirrors this. The distinct ids of a block are exploded and joined to the table of the tokens' bytes, which
+are then laid out by position. That table is as small as the vocabulary, so it is broadcast and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -51,9 +52,9 @@ _HASH_SAMPLING = 256
 # A bucket opens this much of its parcels at a time.
 _PARCEL_BYTES = 2 * 2**20
 
-# Decoded texts are returned in bursts of this size. Writing them while ids still pour in fills the worker's socket
-# in both directions, and some kernels never recover from that.
-_BURST_BYTES = 128 * 2**20
+# Exploded ids are returned in bursts of this size. Writing while ids still pour in fills the worker's socket in both
+# directions, and some kernels never recover from that.
+_BURST_BYTES = 64 * 2**20
 
 _BLOCK = "positions binary, words binary, sampled array<bigint>"
 _ASKED = "bucket int, block bigint, parcel binary"
@@ -103,17 +104,18 @@ def encode_corpus(
 def decode_corpus(docs: DataFrame, vocabulary: RankedTokens, ids: str = "token_ids") -> DataFrame:
     """Replace the ids by ``decoded``, the bytes that they spell. These need not be valid UTF-8.
 
-    Null and unknown ids spell nothing, and so does a null list. Rows need no key, and nothing is shuffled. An existing
-    ``decoded`` column is replaced, and all others are kept. An empty table stays empty.
+    Null and unknown ids spell nothing, and so does a null list. Rows need no key. An existing ``decoded`` column is
+    replaced, and all others are kept. An empty table stays empty.
     """
     kept = _other_columns(docs, ids, "decoded")
-    # Zipping pads with nulls, so the row stands only beside its first id, and marks where a text begins.
-    first, numbers = F.array(_as_row(kept)).alias("row"), F.coalesce(column(ids), F.array()).alias("token_id")
-    tokens = docs.select(F.inline(F.arrays_zip(first, numbers)).alias("row", "token_id"))
-    # A broadcast join streams its left side, so the ids stay in their order.
-    spelled = tokens.join(F.broadcast(token_table(docs.sparkSession, vocabulary)), "token_id", "left")
-    layout = StructType.fromDDL("decoded binary").add("row", tokens.schema["row"].dataType)
-    return spelled.select("row", "bytes").mapInArrow(_concatenate, layout).select(*_from_row(kept), "decoded")
+    lists = docs.select(_as_row(kept).alias("row"), F.coalesce(column(ids), F.array()).alias("ids"))
+    row_type = lists.schema["row"].dataType
+    layout = StructType.fromDDL("token_id bigint, positions binary").add("rows", ArrayType(row_type))
+    exploded = lists.mapInArrow(lambda batches: _in_bursts(_explode_ids(batches)), layout)
+    # A broadcast join streams its left side, so each block still follows its own ids.
+    spelled = exploded.join(F.broadcast(token_table(docs.sparkSession, vocabulary)), "token_id", "left")
+    layout = StructType.fromDDL("decoded binary").add("row", row_type)
+    return spelled.mapInArrow(_spell_out, layout).select(*_from_row(kept), "decoded")
 
 
 def token_table(spark: SparkSession, vocabulary: RankedTokens) -> DataFrame:
@@ -198,28 +200,42 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     release_unused_memory()
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of each text's tokens. The last text of a batch may go on in the next, so it is held back."""
+def _explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, a row for each distinct id, and then one with the texts' rows and the slot of every position."""
+    for batch in batches:
+        for part in batch_slices(batch, "ids", BLOCK_BYTES):
+            coded = part["ids"].flatten().dictionary_encode(null_encoding="encode")
+            positions = pa.array([pack(pc.list_value_length(part["ids"]).to_numpy(), coded.indices.to_numpy())])
+            block = pa.table({"positions": positions, "rows": as_lists([0, len(part)], part["row"])})
+            distinct = pa.table({"token_id": coded.dictionary.cast(pa.int64())})
+            yield from pa.concat_tables([distinct, block], promote_options="default").to_batches()
+    release_unused_memory()
+
+
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spellings = []
+    for batch in batches:
+        first = 0
+        for at in pc.indices_nonzero(batch["positions"].is_valid()).to_pylist():
+            by_slot = pa.concat_arrays([*spellings, batch["bytes"][first:at]]).fill_null(b"")
+            ids_per_text, slots = unpack(batch["positions"][at].as_py())
+            data, bounds = flat_bytes(by_slot.take(slots))
+            decoded = cut_bytes(data, bounds[bounds_of(ids_per_text)])
+            yield pa.record_batch({"decoded": decoded, "row": batch["rows"][at].values})
+            spellings, first = [], at + 1
+        spellings.append(batch["bytes"][first:])
+    release_unused_memory()
 
-    def texts(held: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
-        tokens = pa.concat_batches(held)
-        data, bounds = flat_bytes(tokens["bytes"].fill_null(b""))
-        firsts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy()
-        decoded = cut_bytes(data, np.append(bounds[firsts], len(data)))
-        return pa.record_batch({"decoded": decoded, "row": tokens["row"].take(firsts)})
 
-    held, finished, finished_bytes = [], [], 0
+def _in_bursts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(firsts):
-            last = firsts[-1].as_py()
-            finished.append(texts([*held, batch[:last]]))
-            held, batch, finished_bytes = [], batch[last:], finished_bytes + finished[-1].nbytes
         held.append(batch)
-        if finished_bytes > _BURST_BYTES:
-            yield from finished
-            finished, finished_bytes = [], 0
-    yield from finished + ([texts(held)] if held else [])
+        size += batch.nbytes
+        if size > _BURST_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
 
 
 def _spelling(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
