@@ -16,9 +16,15 @@ from millwright.operators.quantiles import as_fraction
 from millwright.operators.series import Series, running_sum
 from millwright.operators.splitting import SEED
 from millwright.schemas import LABEL
-from millwright.workspace import materialize
+from millwright.workspace import materialize, observed
 
-_SYNTHETIC = "synthetic_no bigint, label int, base_id bigint, neighbour_id bigint, gap double, vector array<double>"
+# With more features than this, an exact search compares nearly all pairs.
+MAX_EXACT_FEATURES = 16
+SEARCH_TREES = 4
+
+_SYNTHETIC = """
+    synthetic_no bigint, label int, base_id bigint, neighbour_id bigint, distance double, gap double,
+    vector array<double>"""
 
 
 def class_counts(examples: DataFrame) -> dict[int, int]:
@@ -34,8 +40,9 @@ def minority_label(counts: Mapping[int, int]) -> int:
 class Oversampling:
     """Add minority rows until they number ``ratio`` times the majority.
 
-    Neighbours are exact by default. On hundreds of features that compares nearly all pairs, so set ``search_trees``
-    there: eight find over nine in ten of the true neighbours on the feature job's table.
+    By default, neighbours are exact for up to ``MAX_EXACT_FEATURES``. With more they come from a forest and its
+    refinement, in linear time, and a few in a hundred are not the true ones. ``search_trees`` overrides that choice:
+    0 asks for the exact search.
     """
 
     ratio: float = 0.2
@@ -58,9 +65,11 @@ class Oversampling:
         spark, wanted, label = examples.sparkSession, self.rows_to_add(counts), minority_label(counts)
         if not wanted:
             return small_frame(spark, [], _SYNTHETIC)
-        minority = materialize(examples.where(F.col(LABEL) == label).select("id", "vector"))
-        search = {"reach": self.search_reach, "trees": self.search_trees, "seed": self.seed}
-        neighbours = nearest_neighbours(minority, self.neighbours, **search)
+        minority = examples.where(F.col(LABEL) == label).select("id", "vector")
+        minority, found = observed(materialize, minority, width=F.max(F.size("vector")))
+        by_width = SEARCH_TREES if found["width"] > MAX_EXACT_FEATURES else 0
+        trees = by_width if self.search_trees is None else self.search_trees
+        neighbours = nearest_neighbours(minority, self.neighbours, reach=self.search_reach, trees=trees, seed=self.seed)
         bases = Series.of(minority, [], ["id"], row_count=counts[label]).accumulate(base_no=running_sum(F.lit(1)))
 
         number = F.col("id").alias("synthetic_no")
@@ -81,6 +90,7 @@ class Oversampling:
                 F.lit(label).alias(LABEL),
                 F.col("id").alias("base_id"),
                 "neighbour_id",
+                "distance",
                 "gap",
                 between.alias("vector"),
             )

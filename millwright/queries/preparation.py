@@ -107,7 +107,7 @@ def oversample_minority(spark: SparkSession, folder: str) -> DataFrame:
     examples = _training_examples(spark, folder)
     synthetic = Oversampling().synthesize(examples.rows, examples.counts)
     features = {name: F.col("vector")[at] for at, name in enumerate(examples.features)}
-    return synthetic.withColumns(features).drop("vector")
+    return synthetic.withColumns(features).drop("distance", "vector")
 
 
 def approx_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:

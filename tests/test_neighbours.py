@@ -7,6 +7,7 @@ import pytest
 
 from millwright.operators import neighbours as neighbour_search
 from millwright.operators.frames import small_frame
+from millwright.operators.neighbour_descent import MAX_ROUNDS
 from millwright.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
 from millwright.operators.oversampling import Oversampling
 from millwright.queries import preparation
@@ -73,6 +74,18 @@ def test_a_wide_search_bounds_its_groups_and_a_forest_its_visits(spark, tmp_path
     assert (found["distance"] <= true_neighbours(points, 5)[1][found["id"], -1] + 1e-9).mean() >= recall
 
 
+def test_neighbours_of_neighbours_make_up_for_cells_that_were_split_at_random(spark):
+    random = np.random.default_rng(3)
+    points = (random.normal(size=(2000, 40)) * np.geomspace(1, 0.02, 40)) @ random.normal(size=(40, 160))
+    fifth, recalls = true_neighbours(points, 5)[1][:, -1], []
+    for rounds in (0, MAX_ROUNDS):
+        found = search(spark, points, 5, trees=2, rounds=rounds, group_points=200, sampled_values=0)
+        offsets = points[found["id"]] - points[found["neighbour_id"]]
+        np.testing.assert_allclose(found["distance"], np.linalg.norm(offsets, axis=1))
+        recalls.append((found["distance"] <= fifth[found["id"]] + 1e-9).sum() / (5 * len(points)))
+    assert recalls[0] < 0.3 and recalls[1] > 0.95
+
+
 @pytest.mark.parametrize("options", [{"exact": True}, {"exact": False}, {"trees": 2}], ids=str)
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_points_have_all_others_as_neighbours(spark, count, options):
