@@ -11,6 +11,7 @@ from millwright.functions.parsing import machine_number, parse_number, parse_tim
 from millwright.functions.values import column, finite
 from millwright.operators.frames import finite_values, lookup_table, require_columns
 from millwright.operators.quantiles import grouped_quantiles, medians
+from millwright.operators.series import Series
 from millwright.schemas import MACHINE
 
 
@@ -73,6 +74,18 @@ def drop_repeats(frame: DataFrame, position: str) -> DataFrame:
     return frame.groupBy(content).agg(F.min(position).alias(position)).select([column(name) for name in frame.columns])
 
 
+def distinct_series(frame: DataFrame, time: str, position: str, row_count: int | None = None) -> Series:
+    """Each machine's rows after :func:`drop_repeats`, ordered by time and position, in a single shuffle.
+
+    Copies share a time and long series are cut only between times, so repeats are dropped inside the pieces. If one
+    instant is too crowded for that, its copies are merged in a shuffle of their own, and the cuts may fall within it.
+    """
+    by_time = Series.of(frame, [MACHINE], [time], row_count=row_count)
+    if by_time.has_crowded_place:
+        return Series.of_result(drop_repeats(frame, position), [MACHINE], [time, position])
+    return by_time.with_rows(drop_repeats(by_time.frame, position), [time, position])
+
+
 def machines_of(readings: DataFrame) -> DataFrame:
     """The distinct machines, ready to be joined to a skewed table."""
     return lookup_table(readings.select(MACHINE).distinct())

@@ -79,8 +79,13 @@ def carry_over_outliers(
     frame: DataFrame, fences: Fences, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
 ) -> DataFrame:
     """Replace each outlier by the last value of its series inside the fences, or by null if there is none."""
-    masked = frame.withColumns({name: F.when(~verdict, column(name)) for name, verdict in outside(fences).items()})
-    return Series.of(masked, keys, order, row_count=row_count).forward_fill(list(fences)).to_frame()
+    series = Series.of(without_outliers(frame, fences), keys, order, row_count=row_count)
+    return series.forward_fill(list(fences)).to_frame()
+
+
+def without_outliers(frame: DataFrame, fences: Fences) -> DataFrame:
+    """Null instead of each value outside its fences."""
+    return frame.withColumns({name: F.when(~verdict, column(name)) for name, verdict in outside(fences).items()})
 
 
 def flag_anomalies(frame: DataFrame, row_id: str, names: Sequence[str], contamination: float) -> DataFrame:

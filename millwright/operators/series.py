@@ -19,6 +19,7 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -129,6 +130,19 @@ class Series:
     def _partition(self) -> tuple[str, ...]:
         return self.keys if self.keys and self.cuts is None else (*self.keys, _PIECE)
 
+    @property
+    def has_crowded_place(self) -> bool:
+        """Whether rows that the order does not tell apart fill more than a piece."""
+        return self.cuts is not None and self.cuts.has_ties
+
+    def with_rows(self, frame: DataFrame, order: Sequence[str] = ()) -> Series:
+        """The series whose input is now ``frame``, a changed :attr:`frame` in which no row has left its piece.
+
+        A longer ``order`` may settle the ties of the old one. The series must keep no history.
+        """
+        cuts = self.cuts and replace(self.cuts, source=frame)
+        return replace(self, frame=frame, order=tuple(order) or self.order, cuts=cuts)
+
     def require_history(self, rows: int) -> None:
         if rows > self.history:
             raise ValueError(f"A window looks {rows} rows back, but the series keeps a history of {self.history}")
@@ -227,6 +241,7 @@ class _Cuts:
     array: Column
     count: int
     group_hashes: Sequence[int]
+    has_ties: bool
 
     @classmethod
     def sample(
@@ -254,7 +269,8 @@ class _Cuts:
             return None
         _lend_history_to_marker_cuts(found)
         array = F.from_json(F.lit(json.dumps(found)), ArrayType(cuts.schema), MICROSECOND_TIMES)
-        return cls(frame, keys, place, array, len(found), sorted({cut["group_hash"] for cut in found}))
+        has_ties = any(one["start"] == other["start"] for one, other in pairwise(found))
+        return cls(frame, keys, place, array, len(found), sorted({cut["group_hash"] for cut in found}), has_ties)
 
     def assign(self, frame: DataFrame, with_history: bool = False) -> DataFrame:
         """Give each row its piece and, ``with_history``, copy it into the later pieces that look back on it."""

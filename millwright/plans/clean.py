@@ -9,6 +9,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from millwright.functions.values import column
 from millwright.operators import cleaning
 from millwright.operators.frames import lookup_table, present, small_frame, stack
-from millwright.operators.outliers import Fences, carry_over_outliers, fences_from, outside
+from millwright.operators.outliers import Fences, carry_over_outliers, fences_from, outside, without_outliers
 from millwright.operators.profiling import automatic_bins, histograms
 from millwright.operators.quantiles import medians, quantiles
 from millwright.plans import extract
@@ -34,7 +35,7 @@ from millwright.schemas import (
 )
 from millwright.session import concurrently
 from millwright.sources.files import table_path, write_csv, write_csv_report, write_parquet
-from millwright.workspace import checkpoint, counted, materialize, observed, scratch
+from millwright.workspace import checkpoint, materialize, observed, scratch
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,17 @@ class CleaningStatistics:
         )
 
 
+class _Repair(NamedTuple):
+    """The distinct readings, with each outlier replaced by the last sound value and kept in a column of its own."""
+
+    carried_over: DataFrame
+    quartiles: Mapping[str, list[float] | None]
+
+
+def _outlier(sensor: str) -> str:
+    return f"_outlier_{sensor}"
+
+
 class ReadingCleaner:
     """The stages of cleaning readings. Each is computed once, and only when it is asked for.
 
@@ -89,26 +101,35 @@ class ReadingCleaner:
         return cleaning.filled(self.keyed, self.fills).dropna(subset=self.sensors)
 
     @cached_property
-    def _distinct(self) -> tuple[DataFrame, int]:
-        return counted(materialize, cleaning.drop_repeats(self.complete, READING_ID))
-
-    @cached_property
-    def _quartiles(self) -> Mapping[str, list[float] | None]:
-        return quantiles(self._distinct[0], self.sensors, [0.25, 0.75])
+    def _repair(self) -> _Repair:
+        """One shuffle serves both the repeats and the outliers, although the fences must be found in between.
+
+        A cache keeps the pieces as they lie, which a stored table would not, and is rebuilt if an executor is lost.
+        """
+        series = cleaning.distinct_series(self.complete, READING_TIME, READING_ID, self.raw.count())
+        distinct = series.frame.persist()
+        try:
+            quartiles = quantiles(distinct, self.sensors, [0.25, 0.75])
+            fences = fences_from(quartiles)
+            replaced = {_outlier(name): F.when(verdict, column(name)) for name, verdict in outside(fences).items()}
+            sound = series.with_rows(without_outliers(distinct.withColumns(replaced), fences))
+            return _Repair(materialize(sound.forward_fill(self.sensors).to_frame()), quartiles)
+        finally:
+            distinct.unpersist()
 
     @property
     def fences(self) -> Fences:
-        return fences_from(self._quartiles)
+        return fences_from(self._repair.quartiles)
 
     def distributions(self) -> DataFrame:
         """A histogram of each sensor as it is before its outliers are repaired."""
-        spreads = {name: found[1] - found[0] if found else 0.0 for name, found in self._quartiles.items()}
-        return histograms(self._distinct[0], [], self.sensors, automatic_bins(spreads))
+        spreads = {name: found[1] - found[0] if found else 0.0 for name, found in self._repair.quartiles.items()}
+        before = self.carried_over.withColumns({name: F.coalesce(_outlier(name), name) for name in self.sensors})
+        return histograms(before, [], self.sensors, automatic_bins(spreads))
 
-    @cached_property
+    @property
     def carried_over(self) -> DataFrame:
-        distinct, rows = self._distinct
-        return materialize(carry_over_outliers(distinct, self.fences, [MACHINE], SERIES_ORDER, rows))
+        return self._repair.carried_over
 
     @cached_property
     def fallbacks(self) -> Mapping[str, float | None]:
@@ -126,13 +147,13 @@ class ReadingCleaner:
 
     def counts(self) -> DataFrame:
         missing = {f"missing_{name}": F.count_if(F.isnull(name)) for name in self.sensors}
-        outliers = {f"outliers_{name}": F.count_if(verdict) for name, verdict in outside(self.fences).items()}
+        outliers = {f"outliers_{name}": F.count(_outlier(name)) for name in self.sensors}
         return _measures(
             "readings",
             (self.raw, {"rows_raw": F.count("*")}),
             (self.keyed, {"rows_keyed": F.count("*")} | missing),
             (self.complete, {"rows_complete": F.count("*")}),
-            (self._distinct[0], {"rows_final": F.count("*")} | outliers),
+            (self.carried_over, {"rows_final": F.count("*")} | outliers),
         )
 
     def write(self, folder: str, *, csv_copy: bool = True) -> DataFrame:

@@ -2,8 +2,10 @@ import pytest
 
 from millwright.operators import cleaning, outliers
 from millwright.operators.frames import small_frame
+from millwright.plans import clean
 from millwright.plans.clean import FailureCleaner, ReadingCleaner
 from millwright.schemas import TABLES
+from millwright.workspace import materialize
 from tests.plant import INF, NAN
 from tests.support import at, frame_of, physical_plan, values
 
@@ -28,6 +30,20 @@ def test_a_filled_reading_can_turn_out_to_be_a_repeat(spark):
     assert (counts["rows_complete"], counts["rows_final"], counts["missing_temperature"]) == (5, 4, 1)
 
 
+@pytest.mark.parametrize(("copies", "stored"), [(2, 0), (400, 1)])
+def test_one_shuffle_serves_unless_an_instant_is_crowded(spark, small_pieces, monkeypatch, copies, stored):
+    plans = []
+    monkeypatch.setattr(clean, "materialize", lambda frame: plans.append(physical_plan(frame)) or materialize(frame))
+    measured = [1e6 if 100 <= no < 160 else float(no % 50) for no in range(400)]
+    cleaner = ReadingCleaner(temperatures(spark, measured * 2 + [7.0] * copies, list(range(400)) * 2 + [7] * copies))
+    assert values(cleaner.table, "temperature") == [49 if x == 1e6 else x for x in measured]
+
+    above_cache, below_cache = plans[0].split("InMemoryRelation", 1)
+    assert "Window" in above_cache and "Exchange" not in above_cache
+    final_plan = below_cache.split("== Initial Plan ==")[0]
+    assert (final_plan.count("Exchange"), final_plan.count("Scan ExistingRDD")) == (1, stored)
+
+
 def test_new_data_can_be_cleaned_by_known_statistics(spark):
     learned = ReadingCleaner(temperatures(spark, [1, 2, 3, 4, 5])).statistics
     restored = type(learned).from_table(learned.to_table(spark))
