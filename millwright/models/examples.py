@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from threading import Lock
@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from millwright.functions.values import column
 from millwright.operators.correlation import mean_and_covariance
 from millwright.operators.matrices import map_vectors
-from millwright.operators.oversampling import Oversampling, class_counts, minority_label
+from millwright.operators.oversampling import class_counts
 from millwright.operators.training_data import aligned_features
 from millwright.schemas import LABEL
 from millwright.workspace import checkpoint
 
+# The column by which several fits take different subsets of one table, such as folds or weeks.
+GROUP = "group"
+
 # Learners run hundreds of small jobs, so a task must hold enough values to be worth starting.
 _MIN_TASK_VALUES = 2**17
 _MAX_TASK_VALUES = 16_000_000
@@ -47,11 +50,15 @@ def as_vectors(matrix: DataFrame, row_id: str, features: Sequence[str]) -> DataF
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows of ``id``, ``label`` and ``vector``, with the names of the vector's entries and the rows per label."""
+    """Rows of ``id``, ``label`` and ``vector``, with the names of the vector's entries and the rows per label.
+
+    Examples that are a subset of others know their ``groups``.
+    """
 
     rows: DataFrame
     features: Sequence[str]
     counts: Mapping[int, int]
+    groups: tuple[int, ...] | None = None
     _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
@@ -66,6 +73,17 @@ class Examples:
         if min(self.counts.values()) < rows:
             raise TooFewExamples(f"Each class needs at least {rows} rows, but the counts are {dict(self.counts)}")
 
+    def among(self, groups: Iterable[int]) -> Examples:
+        """The rows whose ``group`` is one of these."""
+        groups = tuple(groups)
+        counts = {label: sum(self.group_sizes.get((group, label), 0) for group in groups) for label in (0, 1)}
+        return Examples(self.rows.where(F.col(GROUP).isin(*groups)), self.features, counts, groups)
+
+    @cached_property
+    def group_sizes(self) -> Mapping[tuple[int, int], int]:
+        """The rows of each group and label."""
+        return {(group, label): rows for group, label, rows in self.rows.groupBy(GROUP, LABEL).count().collect()}
+
     def stored(self) -> Examples:
         """Checkpoint the rows in an order that depends only on their ids, so that seeded fits repeat anywhere."""
         return self.dealt_for(len(self.features)).checkpointed()
@@ -73,7 +91,7 @@ class Examples:
     def dealt_for(self, width: int) -> Examples:
         """The rows in order of id, in a few tasks that suit ``width`` features, and in more once those are full.
 
-        Spark ML samples rows task by task, so the count must follow from the data alone and never from the cluster.
+        Sums are rounded task by task, so the count follows from the data alone and never from the cluster.
         """
         values = self.size * width
         tasks = max(1, min(_SMALL_TASKS, math.ceil(values / _MIN_TASK_VALUES)), math.ceil(values / _MAX_TASK_VALUES))
@@ -100,16 +118,6 @@ class Examples:
         turned = map_vectors(F.col("vector"), lambda rows: rows @ axes)
         return self.mapped(turned, [f"axis_{no}" for no in range(axes.shape[1])]).checkpointed(), axes
 
-    def enlarged(self, oversampling: Oversampling | None) -> Examples:
-        """With synthetic minority rows, which get negative ids; unchanged if none can or need be added."""
-        added = oversampling.rows_to_add(self.counts) if oversampling else 0
-        if not added:
-            return self
-        synthetic = oversampling.synthesize(self.rows, self.counts).withColumn("id", -F.col("synthetic_no"))
-        rows = self.rows.select("id", LABEL, "vector").union(synthetic.select("id", LABEL, "vector"))
-        label = minority_label(self.counts)
-        return Examples(rows, self.features, {**self.counts, label: self.counts[label] + added}).stored()
-
     def balanced_weights(self) -> dict[int, float]:
         """Weights under which both classes count alike, and which sum to the number of rows."""
         return {label: self.size / (2 * rows) for label, rows in self.counts.items()}

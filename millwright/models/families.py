@@ -1,45 +1,48 @@
-"""The model families, each with its class weighting and its search grid. Spark ML does the fitting."""
+"""The model families, each with its class weighting and its search grid. Spark ML fits the SVMs."""
 
 from __future__ import annotations
 
 import inspect
 import itertools
 import logging
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
+from millwright.models.blocks import Blocks, CachedBlocks
 from millwright.models.examples import Examples
-from millwright.models.scorers import LOG_ODDS, Calibration, EnsembleModel, FourierMap, KernelModel, LinearModel, Model
+from millwright.models.logistic import Logistic, fit_logistic
+from millwright.models.scorers import Calibration, FourierMap, KernelModel, LinearModel, Model
+from millwright.models.trees.boosting import DepthwiseBoosting, ExactBoosting, LeafwiseBoosting, fit_boosting
+from millwright.models.trees.forest import Forest, fit_forests
 from millwright.operators.splitting import SEED
+from millwright.session import concurrently
 
 log = logging.getLogger(__name__)
 
 Settings = Mapping[str, Any]
 Grid = Mapping[str, Sequence[Any]]
+Fitter = Callable[[Sequence[tuple[Examples, Settings]]], list[Model]]
 
 MAX_ITERATIONS = 3000
 SVM_TOLERANCE = 1e-4
-# The deepest tree that Spark ML can grow stands in for "unlimited".
-MAX_TREE_DEPTH = 30
 # Keeps the calibration finite when the margins separate the classes completely.
 _CALIBRATION_PENALTY = 1e-6
 # Linear fits on so few features converge quickly as they are.
 _MAX_UNTURNED_FEATURES = 16
 
 
-def _fit_linear(
-    learner: LogisticRegression | LinearSVC, examples: Examples, cost: float, turn: bool = True
-) -> LinearModel:
+def _fit_linear(learner: LinearSVC, examples: Examples, cost: float, turn: bool = True) -> LinearModel:
     """Minimise ``|w|^2 / 2 + cost * sum(weight * loss)`` over the unscaled features, with balanced weights.
 
-    On hundreds of overlapping features the solvers need about a thousand passes over the data. Turning the
+    On hundreds of overlapping features the solver needs about a thousand passes over the data. Turning the
     features onto their principal axes changes neither the loss nor the penalty, and leaves a few dozen. It costs
     the square of their number, so it is not worth it for features that hardly overlap.
     """
@@ -47,17 +50,11 @@ def _fit_linear(
     turned, axes = examples.decorrelated() if turn and width > _MAX_UNTURNED_FEATURES else (examples, np.eye(width))
     learner.setParams(regParam=1 / (cost * examples.size), standardization=False, weightCol="weight")
     fitted = learner.fit(turned.for_spark_ml(examples.balanced_weights()))
-    summary = fitted.summary() if isinstance(learner, LinearSVC) else fitted.summary
-    if summary.totalIterations >= learner.getMaxIter():
+    if fitted.summary().totalIterations >= learner.getMaxIter():
         log.warning("%s did not converge in %d iterations", type(learner).__name__, learner.getMaxIter())
     return LinearModel(examples.features, (axes @ fitted.coefficients.toArray()).tolist(), fitted.intercept, None)
 
 
-def logistic_regression(examples: Examples, seed: int, C: float = 1.0, tolerance: float = 1e-7) -> Model:
-    model = _fit_linear(LogisticRegression(maxIter=MAX_ITERATIONS, tol=tolerance), examples, C)
-    return replace(model, calibration=LOG_ODDS)
-
-
 def linear_svm(
     examples: Examples, seed: int, C: float = 1.0, tolerance: float = SVM_TOLERANCE, iterations: int = MAX_ITERATIONS
 ) -> Model:
@@ -88,65 +85,11 @@ def kernel_svm(
     return KernelModel(examples.features, mapping, _calibrated_svm(lifted, C, SVM_TOLERANCE, iterations, turn=False))
 
 
-def random_forest(
-    examples: Examples, seed: int, trees: int = 200, max_depth: int | None = 10, min_samples_split: int = 2
-) -> Model:
-    """Spark bounds the rows of each child, not of the node, so each child must get half of ``min_samples_split``."""
-    learner = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=max_depth or MAX_TREE_DEPTH,
-        minInstancesPerNode=math.ceil(min_samples_split / 2),
-        featureSubsetStrategy=str(math.isqrt(len(examples.features))),
-        weightCol="weight",
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    # Single-precision weights add up without rounding, so the order in which tasks finish cannot decide a tie.
-    weights = {label: float(np.float32(weight)) for label, weight in examples.balanced_weights().items()}
-    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml(weights)))
-
-
-def gradient_boosting(
-    examples: Examples, seed: int, trees: int = 200, learning_rate: float = 0.1, max_depth: int = 3
-) -> Model:
-    learner = GBTClassifier(maxIter=trees, stepSize=learning_rate, maxDepth=max_depth, seed=seed)
-    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml()))
-
-
-def weighted_boosting(
-    examples: Examples,
-    seed: int,
-    trees: int = 300,
-    learning_rate: float = 0.1,
-    max_depth: int = 3,
-    row_sampling: float = 0.8,
-    feature_sampling: float = 0.8,
-) -> Model:
-    learner = GBTClassifier(
-        maxIter=trees,
-        stepSize=learning_rate,
-        maxDepth=max_depth,
-        subsamplingRate=row_sampling,
-        featureSubsetStrategy=str(float(feature_sampling)),
-        weightCol="weight",
-        seed=seed,
-    )
-    return EnsembleModel(examples.features, learner.fit(examples.for_spark_ml(examples.positive_weights())))
-
-
-def leaf_limited_boosting(
-    examples: Examples, seed: int, trees: int = 300, learning_rate: float = 0.1, max_leaves: int = 31
-) -> Model:
-    """Spark grows trees level by level, so the limit is rounded up to a power of two: 31 leaves allow 32."""
-    depth = (max_leaves - 1).bit_length()
-    return weighted_boosting(examples, seed, trees, learning_rate, depth, row_sampling=1.0, feature_sampling=1.0)
-
-
 @dataclass(frozen=True)
 class Family:
     """A learner, whose keyword arguments are its settings, and the grid that is searched by default."""
 
-    learner: Callable[..., Model]
+    learner: Callable[..., Any]
     grid: Grid
 
     @property
@@ -156,24 +99,50 @@ class Family:
 
     def fit(self, examples: Examples, settings: Settings | None = None, seed: int = SEED) -> Model:
         examples.require_per_class(1)
-        return self.learner(examples, seed, **(settings or {}))
+        with self.fitter(examples, seed) as fit:
+            return fit([(examples, settings or {})])[0]
+
+    @contextmanager
+    def fitter(self, pool: Examples, seed: int = SEED) -> Iterator[Fitter]:
+        """A function that fits any number of subsets of the pool, each with its own settings and with both classes."""
+
+        def fit(fits: Sequence[tuple[Examples, Settings]]) -> list[Model]:
+            each = [partial(self.learner, examples, seed, **settings) for examples, settings in fits]
+            return concurrently(pool.rows.sparkSession, each)
+
+        yield fit
 
     def candidates(self, grid: Grid | None = None) -> list[Settings]:
         grid = self.grid if grid is None else grid
         return [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
 
 
-_RATES, _DEPTHS, _SAMPLING = (0.05, 0.1), (3, 5), (0.8, 1.0)
+@dataclass(frozen=True)
+class SharingFamily(Family):
+    """Its learner only holds the settings. All fits share one cached copy of the pool, and their passes over it."""
+
+    fit_together: Callable[[Blocks, Sequence[tuple[Examples, Any]], int], list[Model]]
+
+    @contextmanager
+    def fitter(self, pool: Examples, seed: int = SEED) -> Iterator[Fitter]:
+        def fit(fits: Sequence[tuple[Examples, Settings]]) -> list[Model]:
+            learners = [(examples, self.learner(**settings)) for examples, settings in fits]
+            return self.fit_together(blocks, learners, seed)
+
+        with CachedBlocks.of(pool) as blocks:
+            yield fit
+
+
+_RATES, _DEPTHS, _SAMPLING = {"learning_rate": (0.05, 0.1)}, {"max_depth": (3, 5)}, (0.8, 1.0)
 
 FAMILIES = {
-    "logistic_regression": Family(logistic_regression, {"C": (0.1, 1.0, 10.0)}),
-    "random_forest": Family(random_forest, {"max_depth": (10, 20, None), "min_samples_split": (2, 5)}),
-    "gradient_boosting": Family(gradient_boosting, {"learning_rate": _RATES, "max_depth": _DEPTHS}),
+    "logistic_regression": SharingFamily(Logistic, {"C": (0.1, 1.0, 10.0)}, fit_logistic),
+    "random_forest": SharingFamily(Forest, {"max_depth": (10, 20, None), "min_samples_split": (2, 5)}, fit_forests),
+    "gradient_boosting": SharingFamily(ExactBoosting, _RATES | _DEPTHS, fit_boosting),
     "linear_svm": Family(linear_svm, {"C": (1.0, 2.0)}),
     "kernel_svm": Family(kernel_svm, {"C": (1.0, 2.0)}),
-    "weighted_boosting": Family(
-        weighted_boosting,
-        {"learning_rate": _RATES, "max_depth": _DEPTHS, "row_sampling": _SAMPLING, "feature_sampling": _SAMPLING},
+    "weighted_boosting": SharingFamily(
+        DepthwiseBoosting, _RATES | _DEPTHS | {"row_sampling": _SAMPLING, "feature_sampling": _SAMPLING}, fit_boosting
     ),
-    "leaf_limited_boosting": Family(leaf_limited_boosting, {"learning_rate": _RATES, "max_leaves": (31, 63)}),
+    "leaf_limited_boosting": SharingFamily(LeafwiseBoosting, _RATES | {"max_leaves": (31, 63)}, fit_boosting),
 }

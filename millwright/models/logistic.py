@@ -1,0 +1,101 @@
+"""Regularised logistic regression by Newton's method, for many settings and subsets of the rows at once.
+
+A pass gives every fit its loss, gradient and Hessian. Newton's method does not care how features are scaled or how
+much they overlap, so about ten passes reach the minimum. A Hessian costs the square of the number of features.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+from millwright.models.blocks import Block, Blocks, Question, Search, members
+from millwright.models.examples import Examples
+from millwright.models.scorers import LOG_ODDS, LinearModel
+from millwright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+log = logging.getLogger(__name__)
+
+# A step must bring this share of the decrease that its slope promises, give or take the rounding of the sums.
+_SUFFICIENT_DECREASE = 1e-4
+_ROUNDING = 1e-13
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimise ``|w|^2 / 2 + C * sum(weight * log loss)`` over the unscaled features, with balanced class weights.
+
+    The intercept is not penalised. A fit ends once a step promises less than ``tolerance`` of the objective.
+    """
+
+    C: float = 1.0
+    tolerance: float = 1e-13
+    iterations: int = 3000
+
+
+def fit_logistic(blocks: Blocks, fits: Sequence[tuple[Examples, Logistic]], seed: int) -> list[LinearModel]:
+    """One model for each subset of the blocks' rows and its settings. Nothing is random, so the seed plays no part."""
+    # Sums are taken around a typical row to keep their digits. Which one does not change the minimum.
+    [centre] = blocks.ask(Question(_median_row, len(fits[0][0].features), np.minimum))
+    return blocks.run(_descend(examples, settings, centre) for examples, settings in fits)
+
+
+def _descend(examples: Examples, settings: Logistic, centre: np.ndarray) -> Search[LinearModel]:
+    """A point is the coefficients followed by the margin at the centre."""
+    class_weights = settings.C * np.array([examples.balanced_weights()[label] for label in (0, 1)])
+    derivatives = partial(_derivatives, examples.groups, class_weights, centre)
+    penalty = np.append(np.ones(len(centre)), 0)
+    point, step = np.zeros((2, len(penalty)))
+    objective, promised = math.inf, 0.0
+    for _ in range(settings.iterations):
+        trial = point + step
+        sums = yield Question(partial(derivatives, trial), (len(point) + 1) ** 2)
+        reached = sums[-1, -1] + penalty @ trial**2 / 2
+        if not reached <= objective * (1 + _ROUNDING) - _SUFFICIENT_DECREASE * promised:
+            step, promised = step / 2, promised / 2
+            continue
+        point, objective, gradient = trial, reached, sums[-1, :-1] + penalty * trial
+        step = -_solved(sums[:-1, :-1] + np.diag(penalty), gradient)
+        promised = -step @ gradient
+        if promised <= settings.tolerance * objective:
+            break
+    else:
+        log.warning("Logistic regression did not converge in %d iterations", settings.iterations)
+    return LinearModel(examples.features, point[:-1].tolist(), float(point[-1] - point[:-1] @ centre), LOG_ODDS)
+
+
+def _solved(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Features may differ in scale by many powers of ten, so the system is brought to a unit diagonal first."""
+    if not np.isfinite(hessian).all():
+        raise OverflowError("A feature is too large to be squared")
+    scale = 1 / np.sqrt(hessian.diagonal())
+    balanced = hessian * scale * scale[:, None] + np.eye(len(scale)) * len(scale) * np.finfo(float).eps
+    return scale * np.linalg.solve(balanced, scale * gradient)
+
+
+def _median_row(block: Block) -> np.ndarray:
+    return np.median(block.columns, axis=1)
+
+
+def _derivatives(
+    groups: Sequence[int] | None, class_weights: np.ndarray, centre: np.ndarray, point: np.ndarray, block: Block
+) -> np.ndarray:
+    """The Hessian of the weighted loss, with one more row that holds the gradient and then the loss itself."""
+    rows = members(block, groups)
+    inputs = np.ones((len(point), len(rows)))
+    np.subtract(block.columns.take(rows, axis=1), centre[:, None], out=inputs[:-1])
+    signs, weights = 2.0 * block.labels[rows] - 1, class_weights[block.labels[rows]]
+    losses = np.logaddexp(0, -signs * (point @ inputs))
+    chance_wrong = -np.expm1(-losses)
+    sums = np.zeros((len(point) + 1, len(point) + 1))
+    sums[-1] = np.append(inputs @ (-signs * weights * chance_wrong), weights @ losses)
+    inputs *= np.sqrt(weights * chance_wrong * np.exp(-losses))
+    sums[:-1, :-1] = inputs @ inputs.T
+    return sums

@@ -1,7 +1,7 @@
 """A folder of saved models: one table that lists them, and the files of those too large for a row.
 
-Linear models are stored in the table itself. Boosted trees from other tools may be given as a table of
-nodes beside it.
+Linear models are stored in the table itself. Boosted trees that are published for serving, by this library or by
+other tools, lie in one table of nodes beside it.
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ import logging
 import math
 import time
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +27,6 @@ from millwright.models.families import Settings
 from millwright.models.scorers import (
     LOG_ODDS,
     Calibration,
-    EnsembleModel,
     FourierMap,
     KernelModel,
     LinearModel,
@@ -36,6 +34,7 @@ from millwright.models.scorers import (
     NodeTableModel,
     TreeNode,
 )
+from millwright.models.trees.ensembles import BoostedModel, ForestModel
 from millwright.operators.frames import small_frame
 from millwright.schemas import TABLES
 from millwright.sources.files import read_table, table_path
@@ -43,11 +42,12 @@ from millwright.sources.files import read_table, table_path
 log = logging.getLogger(__name__)
 
 LATEST = "latest"
+# The family of the models in the table of nodes.
+SERVED_TREES = "boosted_trees"
 METRICS = ("auc", "pr_auc", "f1", "recall", "accuracy")
 
 _ENTRY = f"""{TABLES["model_registry"]},
     feature_names array<string>, calibration struct<slope: double, offset: double>, stored_as string"""
-_ENSEMBLES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 
 
 class NoSuchModel(LookupError):
@@ -82,9 +82,12 @@ class Registry:
         model: Model,
         settings: Settings | None = None,
         cv_score: float | None = None,
-        evaluation: Mapping[str, float] | None = None,
+        evaluation: Mapping[str, float] | Callable[[Model], Mapping[str, float] | None] | None = None,
     ) -> int:
-        """Add a model under a new, greater id. It is listed only once its files are complete."""
+        """Add a model under a new, greater id. It is listed only once its files are complete.
+
+        If ``evaluation`` is a function, it is given the model as read back from those files.
+        """
         model_id, saved_at = time.time_ns(), datetime.now()
         entry = {
             "model_id": model_id,
@@ -93,11 +96,12 @@ class Registry:
             "saved_at": saved_at,
             "settings": json.dumps(dict(settings or {})),
             "cv_score": cv_score,
-            "evaluation": evaluation,
             "feature_names": list(model.features),
-        } | self._store(model, self._files(model_id))
+        } | self._store(model, model_id)
         layout = StructType.fromDDL(_ENTRY)
-        listing = small_frame(self.spark, [[entry.get(name) for name in layout.names]], layout)
+        entry = {name: entry.get(name) for name in layout.names}
+        entry["evaluation"] = evaluation(self._model(Row(**entry))) if callable(evaluation) else evaluation
+        listing = small_frame(self.spark, [list(entry.values())], layout)
         listing.write.parquet(self._table, mode="append")
         return model_id
 
@@ -136,15 +140,22 @@ class Registry:
     def _files(self, model_id: int) -> str:
         return f"{self.folder}/model_files/{model_id}"
 
-    def _store(self, model: Model, path: str) -> dict:
+    def _store(self, model: Model, model_id: int) -> dict:
         """Write the model's own files, if it has any, and return the fields that its entry needs."""
-        if isinstance(model, EnsembleModel):
-            model.fitted.save(path)
-            return {"stored_as": type(model.fitted).__name__}
+        path = self._files(model_id)
+        if isinstance(model, (ForestModel, BoostedModel)):
+            model.node_table(self.spark).write.parquet(path)
+            return {"stored_as": type(model).__name__, "intercept": getattr(model, "intercept", None)}
+        if isinstance(model, NodeTableModel):
+            trees = enumerate(model.trees, start=1)
+            rows = [(model_id, tree_no, node_no, *node) for tree_no, tree in trees for node_no, node in tree.items()]
+            nodes = small_frame(self.spark, rows, TABLES["model_tree_nodes"])
+            nodes.write.parquet(table_path(self.folder, "model_tree_nodes"), mode="append")
+            return {"stored_as": NodeTableModel.__name__, "intercept": model.intercept}
         if isinstance(model, KernelModel):
             waves = [(model.mapping.frequencies.tolist(), model.mapping.phases.tolist())]
             small_frame(self.spark, waves, "frequencies array<array<double>>, phases array<double>").write.parquet(path)
-            return self._store(model.linear, path) | {"stored_as": FourierMap.__name__}
+            return self._store(model.linear, model_id) | {"stored_as": FourierMap.__name__}
         if isinstance(model, LinearModel):
             weights = list(zip(model.features, model.weights))
             return {"intercept": model.intercept, "weights": weights, "calibration": model.calibration}
@@ -160,12 +171,14 @@ class Registry:
 
     def _model(self, entry: Row) -> Model:
         files = self._files(entry.model_id)
-        if entry.stored_as in _ENSEMBLES:
-            return EnsembleModel(entry.feature_names, _ENSEMBLES[entry.stored_as].load(files))
+        if entry.stored_as == ForestModel.__name__:
+            return ForestModel(entry.feature_names, self.spark.read.parquet(files))
+        if entry.stored_as == BoostedModel.__name__:
+            return BoostedModel(entry.feature_names, self.spark.read.parquet(files).toArrow(), entry.intercept)
         if entry.stored_as == FourierMap.__name__:
             mapping = FourierMap(*map(np.array, self.spark.read.parquet(files).first()))
             return KernelModel(entry.feature_names, mapping, _linear_model(entry))
-        if entry.model_name == "boosted_trees":
+        if entry.stored_as == NodeTableModel.__name__ or entry.model_name == SERVED_TREES:
             return self._node_table_model(entry)
         if entry.weights is not None or entry.model_name in ("logistic_regression", "svm"):
             return _linear_model(entry)

@@ -6,20 +6,23 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.sql_text import number
 from millwright.functions.statistics import logistic
-from millwright.operators.matrices import map_vectors
+from millwright.operators.frames import stack
+from millwright.operators.matrices import from_matrix, map_vectors, to_matrix
 from millwright.operators.risk import ALARM_THRESHOLD, rescaled_margin, with_alarm
 from millwright.operators.training_data import aligned_features, offered_features
-from millwright.schemas import PROBABILITY
+from millwright.schemas import LABEL, PROBABILITY
+from millwright.session import concurrently
+from millwright.workspace import checkpoint
 
 MARGIN = "margin"
 
@@ -77,6 +80,11 @@ class LinearModel(Model):
     def has_probabilities(self) -> bool:
         return self.calibration is not None
 
+    def log_odds_terms(self) -> list[float]:
+        """The intercept and the weights after calibration."""
+        slope, offset = self.calibration
+        return [slope * self.intercept + offset, *(slope * weight for weight in self.weights)]
+
     def margin(self, vector: str) -> Column:
         if len(self.weights) > _MAX_SQL_TERMS:
             weights = np.array(self.weights)
@@ -128,28 +136,10 @@ class KernelModel(Model):
         return self.linear.score(frame.withColumn("_waves", self.mapping.apply(vector)), "_waves").drop("_waves")
 
 
-@dataclass(frozen=True)
-class EnsembleModel(Model):
-    """A forest or boosted trees, fitted by Spark ML."""
-
-    features: Sequence[str]
-    fitted: RandomForestClassificationModel | GBTClassificationModel
-
-    def score(self, frame: DataFrame, vector: str) -> DataFrame:
-        fitted = self.fitted
-        columns = {fitted.featuresCol: "_input", fitted.probabilityCol: "_odds"}
-        columns |= {fitted.rawPredictionCol: "", fitted.predictionCol: ""}
-        scored = fitted.transform(frame.withColumn("_input", array_to_vector(vector)), columns)
-        return scored.withColumn(PROBABILITY, vector_to_array("_odds")[1]).drop("_input", "_odds")
-
-    def importances(self) -> Mapping[str, float]:
-        return dict(zip(self.features, self.fitted.featureImportances.toArray().tolist()))
-
-
 class TreeNode(NamedTuple):
     feature: str | None
     split_value: float | None
-    leaf_value: float
+    leaf_value: float | None
 
 
 @dataclass(frozen=True)
@@ -189,6 +179,32 @@ class NodeTableModel(Model):
         return reached[-1].bit_length() - 1, *map(np.array, zip(*nodes))
 
 
+def score_by_group(rows: DataFrame, group: str, models: Mapping[int, Sequence[Model]]) -> DataFrame:
+    """Score each row's ``vector`` by the models of its group, of which all groups have equally many.
+
+    The stored result has ``id``, ``label``, the group, the model's place in its list as ``model_no``, and the
+    probability. Rows of other groups are left out. Calibrated linear models all share one pass.
+    """
+    kept, groups = ["id", LABEL, group], sorted(models)
+    if all(isinstance(model, LinearModel) and model.calibration for own in models.values() for model in own):
+        terms = np.array([[model.log_odds_terms() for model in models[no]] for no in groups]).swapaxes(0, 1)
+
+        def log_odds(numbers: pa.Array, vectors: pa.Array) -> pa.Array:
+            own, inputs = np.searchsorted(groups, numbers.to_numpy()), to_matrix(vectors)
+            return from_matrix(np.column_stack([(inputs * each[own, 1:]).sum(axis=1) + each[own, 0] for each in terms]))
+
+        scores = F.posexplode(F.arrow_udf(log_odds, "array<double>")(group, "vector")).alias("model_no", "log_odds")
+        scored = rows.where(F.col(group).isin(groups)).select(*kept, scores)
+        return checkpoint(scored.select(*kept, "model_no", logistic(F.col("log_odds")).alias(PROBABILITY)))
+
+    def score(no: int, model_no: int) -> DataFrame:
+        scored = models[no][model_no].score(rows.where(F.col(group) == no), "vector")
+        return checkpoint(scored.select(*kept, F.lit(model_no).alias("model_no"), PROBABILITY))
+
+    each = [partial(score, no, model_no) for no in groups for model_no in range(len(models[no]))]
+    return stack(concurrently(rows.sparkSession, each))
+
+
 def _balanced_sum(terms: Sequence[str]) -> str:
     """A sum whose expression tree stays shallow however many terms it has."""
     half = len(terms) // 2

@@ -66,7 +66,7 @@ def test_class_weights_and_tree_counts(spark, family, balanced):
     model = fitted(rows, family, trees=5)
     chance = np.mean(values(model.predict(rows.where("id < 2")), "failure_probability", "id"))
     assert chance == pytest.approx(0.5, abs=0.03) if balanced else chance < 0.2
-    assert model.fitted.getNumTrees == 5
+    assert model.node_table(spark).where("depth = 0").count() == 5
     assert FAMILIES[family].defaults["trees"] == (300 if family == "weighted_boosting" else 200)
     assert Examples.of(rows, "id", ["noise"]).positive_weights() == {0: 1, 1: 9}
 
@@ -74,8 +74,8 @@ def test_class_weights_and_tree_counts(spark, family, balanced):
 @pytest.mark.parametrize("leaves", [31, 63])
 def test_leaf_limited_trees_can_reach_their_limit(spark, leaves):
     rows = points(spark, f"x0 + x1 + 3 * ({UNIFORM.format(-1)}) > 0", count=5000)
-    [tree] = fitted(rows, "leaf_limited_boosting", trees=1, max_leaves=leaves).fitted.trees
-    assert 0.75 * leaves < (tree.numNodes + 1) / 2 <= leaves + 1
+    tree = fitted(rows, "leaf_limited_boosting", trees=1, max_leaves=leaves).nodes
+    assert tree["feature"].null_count == leaves and max(tree["depth"].to_pylist()) > 6
 
 
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
