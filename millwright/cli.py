@@ -31,7 +31,7 @@ from millwright.plans.train import TrainingPlan, train_and_evaluate
 from millwright.plans.uploads import ReadingStore
 from millwright.schemas import TABLES
 from millwright.session import build_session
-from millwright.sources.files import read_any
+from millwright.sources.formats import read_any
 from millwright.sources.gateway import read_upload_lines
 from millwright.streaming.models import PerformanceMonitor
 from millwright.streaming.readings import AnomalyAlerts, ReadingIngestion

@@ -12,7 +12,8 @@ from millwright.models.scorers import MARGIN
 from millwright.operators.frames import present
 from millwright.operators.risk import ALARM_THRESHOLD, RISK_LEVELS, with_risk_levels
 from millwright.schemas import MACHINE, PREDICTION, PROBABILITY, READING_ID, READING_TIME
-from millwright.sources.files import read_any, write_csv
+from millwright.sources.files import write_csv
+from millwright.sources.formats import read_any
 from millwright.workspace import counted, materialize
 
 log = logging.getLogger(__name__)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StructField, StructType
@@ -11,9 +9,6 @@ from pyspark.sql.types import ArrayType, DoubleType, MapType, StructField, Struc
 from millwright.functions.sql_text import quoted
 from millwright.schemas import TABLES
 
-# Set to "false" if no record in a text file spans lines. Any file can then be read by many tasks.
-MULTILINE_SETTING = "spark.millwright.multilineText"
-
 # RFC 4180 quoting, with white space kept as data.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -95,22 +90,23 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None,
     documents = spark.read.text(path, wholetext=True).where(~blank) if multiline else lines
     schema = schema or _json_row_schema(spark, path, multiline)
 
-    def parsed(kind: ArrayType | StructType) -> Column:
-        """The parser stops after the first value. Inside brackets, whatever follows it is an error."""
-        return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(kind), {"mode": "FAILFAST"})
-
     def zipped(lists: Column) -> Column:
         return F.arrays_zip(*(F.coalesce(lists[name], F.array()).alias(name) for name in schema.names))
 
     column_lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in schema])
     rows = (
-        F.when(text.rlike(r"\A\s*\["), F.flatten(parsed(ArrayType(schema))))
-        .when(_holds_column_lists(text, schema), F.flatten(F.transform(parsed(column_lists), zipped)))
-        .otherwise(parsed(schema))
+        F.when(text.rlike(r"\A\s*\["), F.flatten(parse_json(text, ArrayType(schema))))
+        .when(_holds_column_lists(text, schema), F.flatten(F.transform(parse_json(text, column_lists), zipped)))
+        .otherwise(parse_json(text, schema))
     )
     return documents.select(F.inline(rows))
 
 
+def parse_json(text: Column, kind: ArrayType | StructType) -> Column:
+    """The value in a list of one. The parser stops after a value; inside brackets, whatever follows it is an error."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(kind), {"mode": "FAILFAST"})
+
+
 def _holds_column_lists(text: Column, schema: StructType) -> Column:
     """Whether an object begins with a list, and has a list for a column that holds single values."""
     single = [field for field in schema if not isinstance(field.dataType, ArrayType)]
@@ -126,24 +122,6 @@ def _json_row_schema(spark: SparkSession, path: str, multiline: bool) -> StructT
     return inferred
 
 
-def read_any(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, *, multiline: bool | None = None
-) -> DataFrame:
-    """A file, or a folder of files, in the format that its extension names.
-
-    ``multiline`` says whether a record of a text format may span lines. By default the session's setting does.
-    """
-    extension = posixpath.splitext(path.rstrip("/"))[1].lower()
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if extension == ".parquet":
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if extension not in (".csv", ".json"):
-        raise ValueError(f"Cannot read {path!r}: the extension must be one of .parquet, .csv, .json")
-    if multiline is None:
-        multiline = spark.conf.get(MULTILINE_SETTING, "true").lower() != "false"
-    return (read_csv if extension == ".csv" else read_json)(spark, path, schema, multiline=multiline)
-
-
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns in their declared types. Absent columns and unreadable values are null."""
     present = {name: F.col(quoted(name)) for name in frame.columns}

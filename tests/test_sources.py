@@ -10,7 +10,8 @@ from millwright import workspace
 from millwright.operators.frames import small_frame
 from millwright.session import concurrently
 from millwright.sources.batches import MAX_FOLDERS_PER_DAY, BatchTable
-from millwright.sources.files import MULTILINE_SETTING, read_any, write_csv, write_json
+from millwright.sources.files import write_csv, write_json
+from millwright.sources.formats import MULTILINE_SETTING, read_any
 from millwright.sources.gateway import UPLOAD_HEADER, parse_upload_lines, read_export, read_upload_lines
 from tests.plant import INF, NAN
 from tests.support import assert_same_table, at, scratch_files, settings, values
