@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +21,18 @@ from millwright.operators.risk import ALARM_THRESHOLD, RISK_LEVELS
 from millwright.operators.splitting import SEED, TEST_SHARE
 from millwright.operators.training_data import TARGET
 from millwright.plans.augment import PRESETS
+from millwright.plans.backtest import Retraining
+from millwright.plans.backtest import backtest as run_backtest
 from millwright.plans.drift import check_drift
 from millwright.plans.evaluate import evaluate_model
 from millwright.plans.experiment import Experiment
 from millwright.plans.features import build_features, write_feature_report
 from millwright.plans.predict import predict_risk
 from millwright.plans.prepare import AUGMENT, STAGES, process_data
+from millwright.plans.rebalance import rebalance_features
 from millwright.plans.selection import MAX_CORRELATION, select_features
 from millwright.plans.tracking import PerformanceHistory, alert_on_degradation
-from millwright.plans.train import TrainingPlan, train_and_evaluate
+from millwright.plans.train import TrainingPlan, read_holdout, train_and_evaluate, train_model
 from millwright.plans.uploads import ReadingStore
 from millwright.schemas import TABLES
 from millwright.session import build_session
@@ -68,6 +73,27 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
     return train_and_evaluate(spark, args.data, args.models, _training_plan(args), **options).summary
 
 
+def fit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit one family with known settings, and save it with its holdout metrics."""
+    holdout = read_holdout(spark, args.data, args.test, args.target, args.test_share, args.seed)
+    registry = Registry(spark, args.models)
+    model_id, _ = train_model(*holdout, registry, args.family, args.settings, seed=args.seed, publish=args.publish)
+    return registry.entries().where(f"model_id = {model_id}").select("model_id", "model_name", "evaluation.*")
+
+
+def backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare a model that is retrained every period with one that never is."""
+    times = timedelta(days=args.period_days), timedelta(hours=args.delay_hours)
+    plan = Retraining(args.family, args.settings, *times, args.target, args.seed)
+    return run_backtest(read_any(spark, args.data), args.output, plan, args.time).report.orderBy("period_start")
+
+
+def rebalance(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the feature job's training table with synthetic failures added."""
+    oversampling = Oversampling(args.ratio, args.neighbours, args.search_reach, args.seed, args.search_trees)
+    return rebalance_features(spark, args.features, args.output, oversampling, args.target).class_counts
+
+
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write failure probabilities and risk levels for new data."""
     options = {"model": args.model, "family": args.family, "threshold": args.threshold, "levels": args.levels}
@@ -147,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     building = command(features, "augmented", "output")
     selecting = command(select, "augmented", "output")
     training = command(train, "data", "models")
+    fitting = command(fit, "data", "models")
+    backtesting = command(backtest, "data", "output")
+    rebalancing = command(rebalance, "features", "output")
     predicting = command(predict, "models", "data", "output")
     evaluating = command(evaluate, "models", "data", "output")
     comparing = command(drift, "old", "new", "output")
@@ -158,8 +187,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     preparing.add_argument("--skip-existing", action="store_true", help="resume after the last finished stage")
     preparing.add_argument("--stop-after", choices=STAGES, default=AUGMENT)
-    training.add_argument("--test", help="held-out data; without it a share of the data is held out")
     training.add_argument("--sample-size", type=int, help="use only this many rows, for a quick trial")
+    fitting.add_argument("--publish", action="store_true", help="save boosted trees in the shared table of nodes")
+    backtesting.add_argument("--time", default="sample_time", help="the column that holds each row's time")
+    backtesting.add_argument("--period-days", type=float, default=7)
+    backtesting.add_argument("--delay-hours", type=float, default=24, help="how long an outcome takes to be known")
+    rebalancing.add_argument("--ratio", type=float, default=Oversampling.ratio)
     predicting.add_argument("--threshold", type=float, default=ALARM_THRESHOLD)
     predicting.add_argument("--levels", type=int, default=RISK_LEVELS)
     comparing.add_argument("--significance", type=float, default=SIGNIFICANCE)
@@ -175,9 +208,16 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--split-files", action="store_true", help="for huge files without quoted line breaks")
     for options in (tracking, alerting):
         options.add_argument("--threshold", type=float, default=DEGRADATION_THRESHOLD)
-    for options in (building, selecting, training):
+    for options in (building, selecting, training, fitting):
         options.add_argument("--test-share", type=float, default=TEST_SHARE)
-    for options in (training, evaluating, experimenting):
+    for options in (training, fitting):
+        options.add_argument("--test", help="held-out data; without it a share of the data is held out")
+    for options in (fitting, backtesting):
+        options.add_argument("--family", choices=FAMILIES, default=Retraining.family)
+        options.add_argument("--settings", type=json.loads, default={}, help='as JSON, such as {"max_depth": 5}')
+    for options in (training, fitting, backtesting, rebalancing, experimenting):
+        options.add_argument("--seed", type=int, default=SEED)
+    for options in (training, fitting, backtesting, rebalancing, evaluating, experimenting):
         options.add_argument("--target", default=TARGET)
     for options in (predicting, evaluating):
         options.add_argument("--model", default=LATEST, help="a model id, 'latest', or a metric to choose the best by")
@@ -185,11 +225,11 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (training, experimenting):
         options.add_argument("--families", nargs="+", default=list(FAMILIES), help=f"among {', '.join(FAMILIES)}")
         options.add_argument("--folds", type=int, default=3)
-        options.add_argument("--seed", type=int, default=SEED)
         options.add_argument("--oversample", type=float, metavar="RATIO", help="add synthetic failures up to RATIO")
+    for options in (training, rebalancing, experimenting):
         options.add_argument("--neighbours", type=int, default=Oversampling.neighbours)
         options.add_argument("--search-reach", type=float, default=EXACT, help="below 1, neighbours are approximate")
-        options.add_argument("--search-trees", type=int, help="search this many cells per row; for wide tables")
+        options.add_argument("--search-trees", type=int, help="cells to search per row, or 0 for an exact search")
     return parser
 
 

@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.models.examples import Examples, TooFewExamples
-from millwright.models.families import FAMILIES
+from millwright.models.families import FAMILIES, Settings
 from millwright.models.registry import Registry
 from millwright.models.scorers import MARGIN, Model
+from millwright.models.trees.ensembles import FOREST_TABLE, BoostedModel
+from millwright.models.trees.nodes import NODE_TABLE
 from millwright.models.tuning import CrossValidation
 from millwright.operators.frames import small_frame, stack
 from millwright.operators.oversampling import Oversampling
 from millwright.operators.splitting import TEST, TRAIN, side
+from millwright.plans.backtest import backtest
 from millwright.plans.evaluate import importance_table
-from millwright.plans.train import TrainingPlan, TrainingResult, holdout_metrics, train_models
+from millwright.plans.train import TrainingPlan, TrainingResult, holdout_metrics, train_model, train_models
 from millwright.queries.inputs import SAMPLE_ID, sample_matrix
 from millwright.schemas import LABEL, PREDICTION, PROBABILITY
 from millwright.session import concurrently
+from millwright.sources.files import read_table
 from millwright.workspace import materialize, new_folder
 
 _SCORED = (SAMPLE_ID, LABEL, PROBABILITY, PREDICTION)
@@ -152,3 +156,46 @@ def train_with_oversampling(spark: SparkSession, folder: str) -> DataFrame:
     sizes = [before.alias("train_rows"), (after - before).alias("synthetic_rows")]
     scores = [PROBABILITY, PREDICTION, "chosen_c", "cv_score", "auc", "pr_auc"]
     return _train(spark, folder, plan).select(SAMPLE_ID, LABEL, *sizes, *scores)
+
+
+def _saved(spark: SparkSession, folder: str, family: str, settings: Settings, publish: bool = False) -> Model | None:
+    registry = Registry(spark, new_folder(spark, "models"))
+    try:
+        return train_model(*_holdout(spark, folder), registry, family, settings, publish=publish)[1]
+    except TooFewExamples:
+        return None
+
+
+def _boosted_nodes(spark: SparkSession, model: BoostedModel | None) -> DataFrame:
+    nodes = model.node_table(spark) if model else small_frame(spark, [], NODE_TABLE)
+    leaf_value = F.when(F.isnull("feature"), F.col("value")).alias("leaf_value")
+    intercept = F.lit(model.intercept if model else 0.0).alias("intercept")
+    place = "tree_no", "node_no", "parent_no"
+    return nodes.select(*place, "feature", "split_value", leaf_value, "train_rows", intercept)
+
+
+def grow_full_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of a saved and evaluated forest of unlimited depth, in which five distinct rows suffice to split."""
+    model = _saved(spark, folder, "random_forest", {"max_depth": None, "min_samples_split": 5})
+    nodes = model.nodes if model else small_frame(spark, [], FOREST_TABLE)
+    return nodes.withColumn("failure_share", F.col("value")).drop("gain", "value", "part", "in_crown")
+
+
+def publish_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of boosted trees with exact splits, as they are published for serving, with their training rows."""
+    model = _saved(spark, folder, "gradient_boosting", {}, publish=True)
+    return _boosted_nodes(spark, model and model.numbered_by_path()).drop("parent_no")
+
+
+def train_leafwise_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of saved and evaluated class-weighted trees of 31 leaves, numbered in the order of their splits."""
+    return _boosted_nodes(spark, _saved(spark, folder, "leaf_limited_boosting", {}))
+
+
+def backtest_retraining(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample as scored by its week's own logistic regression and by the first week's, with both models' merit."""
+    result = backtest(read_table(spark, folder, "training_samples"), new_folder(spark, "backtest"))
+    weekly = result.predictions.join(F.broadcast(result.report), "period_start")
+    week_start = F.col("period_start").cast("date").alias("week_start")
+    scores = [PROBABILITY, "frozen_probability", "pr_auc", "frozen_pr_auc"]
+    return weekly.select(SAMPLE_ID, week_start, "train_rows", LABEL, *scores)

@@ -5,8 +5,11 @@ import pytest
 
 from millwright.cli import main
 from millwright.operators.drift_screen import TOLERANCE
+from millwright.operators.oversampling import Oversampling
+from millwright.operators.training_data import TARGET, feature_names
 from millwright.plans.augment import INCLUSIVE
 from millwright.plans.features import with_anomaly_scores, with_derived_columns
+from millwright.plans.rebalance import rebalance_features
 from millwright.plans.selection import FeatureSelection
 from millwright.queries import features, features_sql, scoring
 from millwright.queries.inputs import cleaned_tables
@@ -46,7 +49,7 @@ def folder(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def result(spark, folder):
     queries = [features.build_features, features.approx_feature_drift, scoring.score_uploaded_readings]
-    queries += [features.experiment_drift_report, features.drop_collinear_features]
+    queries += [features.experiment_drift_report, features.drop_collinear_features, features.rebalance_feature_table]
     results = run_queries(spark, folder, queries)
     return lambda query: results[query].result().to_pandas()
 
@@ -133,3 +136,30 @@ def test_every_usable_upload_gets_a_risk_level(result):
     scored = result(scoring.score_uploaded_readings).set_index("line_no")
     assert scored["equipment_id"].to_dict() == {1: 2, 3: 3, 4: 777}
     assert scored["risk_level"][3] > scored["risk_level"][1]
+
+
+def test_the_wide_table_is_rebalanced_between_near_neighbours(spark, result, folder, tmp_path):
+    built = features._build_features(spark, folder, str(tmp_path), csv_copies=False)
+    names, train = feature_names(built), built.where("split = 'train'").toPandas().set_index("reading_id")
+    minority, majority_rows = train[train[TARGET] == 1][names].fillna(0), (train[TARGET] == 0).sum()
+    assert len(result(features.rebalance_feature_table)) == max(0, majority_rows // 5 - len(minority))
+
+    found = rebalance_features(spark, str(tmp_path), str(tmp_path / "even"), Oversampling(ratio=1))
+    rows = found.synthetic.toPandas()
+    assert sorted(rows["synthetic_no"]) == list(range(1, majority_rows - len(minority) + 1))
+    start, end = (minority.loc[rows[side]].to_numpy() for side in ("base_id", "neighbour_id"))
+    np.testing.assert_allclose(rows[names], start + rows[["gap"]].to_numpy() * (end - start), atol=1e-9)
+    np.testing.assert_allclose(rows["distance"], np.linalg.norm(end - start, axis=1))
+    fifth = [np.sort(np.linalg.norm(minority - base, axis=1))[5] for base in start]
+    assert (rows["distance"] <= np.add(fifth, 1e-9)).mean() >= 0.9
+
+    assert found.train.columns == ["reading_id", *names, TARGET]
+    assert found.train.select("reading_id").distinct().count() == 2 * majority_rows
+    assert sorted(found.class_counts.collect()) == [(0, majority_rows, majority_rows), (1, len(minority), majority_rows)]
+
+
+def test_too_few_failures_leave_the_original_rows_alone(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id AS reading_id", "double(id) AS x", f"int(id < 5) AS {TARGET}")
+    rows.write.parquet(str(tmp_path / "train.parquet"))
+    main(["rebalance", str(tmp_path), str(tmp_path)])
+    assert_same_table(spark.read.parquet(str(tmp_path / "rebalanced_train.parquet")), rows)

@@ -1,5 +1,6 @@
 """Learners against exact minimisers and held-out accuracy, and the model registry."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -7,10 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from millwright.cli import main
 from millwright.models.examples import Examples
 from millwright.models.families import FAMILIES
 from millwright.models.registry import NoSuchModel, Registry, UnreadableModel
 from millwright.models.scorers import LOG_ODDS, LinearModel
+from millwright.models.trees.subtrees import Growth
 from millwright.models.tuning import CrossValidation
 from millwright.operators.frames import small_frame
 from millwright.operators.oversampling import Oversampling
@@ -31,6 +34,7 @@ from tests.support import (
     values,
     write_tables,
 )
+from tests.tree_rules import assert_best_first, assert_exact_boosting, assert_whole_forest
 
 
 @pytest.fixture(scope="module")
@@ -147,6 +151,64 @@ def test_oversampled_training_reports_the_rows_it_added(result, train, holdout):
     assert (found["train_rows"][0], found["synthetic_rows"][0]) == (len(train), counts[0] // 5 - counts[1])
 
 
+def test_published_trees_have_exact_splits_and_newton_leaves(result, train):
+    nodes = result(training.publish_boosted_trees)
+    assert set(nodes["tree_no"]) == set(range(1, 201))
+    assert_exact_boosting(nodes, train, SAMPLE_FEATURES)
+
+
+def test_leafwise_trees_always_split_their_best_leaf(result, train):
+    nodes = result(training.train_leafwise_boosting)
+    thresholds = nodes.groupby("feature")["split_value"].unique()
+    assert nodes["tree_no"].nunique() == 300 and thresholds.map(len).max() < 255
+    assert_best_first(nodes, train, thresholds.to_dict())
+
+
+def test_the_full_forest_splits_every_node_that_it_may(result, train):
+    nodes, growth = result(training.grow_full_forest), Growth(42, 8, (1, 1), None, 5)
+    assert set(nodes["tree_no"]) == set(range(1, 201))
+    assert_whole_forest(nodes, train, SAMPLE_FEATURES, lambda no: growth.draws(no, train["sample_id"].to_numpy()), 5)
+
+
+def test_each_week_is_scored_by_the_exact_fit_of_what_was_known(result, train, holdout):
+    rows = pd.concat([train, holdout]).merge(pd.DataFrame(plant.samples())[["sample_id", "sample_time"]])
+    found, frozen = result(training.backtest_retraining).sort_values("sample_id"), None
+    for days in (7, 14):
+        known = rows[rows["sample_time"] < at(days=days - 1)]
+        week = rows[rows["sample_time"].between(at(days=days), at(days=days + 7), "left")].sort_values("sample_id")
+        own, weights = found[found["week_start"] == at(days=days).date()], exact_logistic_fit(known, 1)
+        frozen = weights if frozen is None else frozen
+        assert own["sample_id"].tolist() == week["sample_id"].tolist() and set(own["train_rows"]) == {len(known)}
+        for name, area, exact in [("failure", "pr_auc", weights), ("frozen", "frozen_pr_auc", frozen)]:
+            np.testing.assert_allclose(own[f"{name}_probability"], probabilities(week, exact), rtol=1e-4)
+            np.testing.assert_allclose(own[area], average_precision(own["label"], own[f"{name}_probability"]))
+    assert found["week_start"].nunique() == 2
+
+
+def test_a_backtest_takes_any_family_period_and_delay(spark, samples_folder, tmp_path):
+    options = ["--family", "gradient_boosting", "--settings", '{"trees": 2}', "--period-days", "3.5", "--delay-hours", "90"]
+    main(["backtest", f"{samples_folder}/training_samples.parquet", str(tmp_path), *options])
+    report = spark.read.parquet(str(tmp_path / "backtest_report.parquet")).orderBy("period_start").collect()
+    assert [row.period_start for row in report] == [at(days=days) for days in (7, 10.5, 14)]
+    times = [row["sample_time"] for row in plant.samples() if row["sample_time"]]
+    assert [row.train_rows for row in report] == [sum(time < at(-90, days=days) for time in times) for days in (7, 10.5, 14)]
+    assert report[0].auc == report[0].frozen_auc and report[1].auc != report[1].frozen_auc
+
+
+def test_published_trees_are_served_from_the_shared_tables(spark, samples_folder, tmp_path):
+    data = f"{samples_folder}/training_samples.parquet"
+    options = ["--test", data, "--family", "leaf_limited_boosting", "--settings", '{"trees": 2}']
+    for publish in ([], ["--publish"]):
+        main(["fit", data, str(tmp_path), *options, *publish])
+    own, served = Registry(spark, str(tmp_path)).entries().orderBy("model_id").collect()
+    assert (served.model_name, json.loads(served.settings)["trees"]) == ("boosted_trees", 2)
+    assert served.evaluation == pytest.approx(own.evaluation) and served.evaluation.auc > 0.85
+    nodes = spark.read.parquet(str(tmp_path / "model_tree_nodes.parquet"))
+    assert nodes.columns == ["model_id", "tree_no", "node_no", "feature", "split_value", "leaf_value"]
+    with pytest.raises(ValueError, match="Only boosted trees"):
+        main(["fit", data, str(tmp_path), "--test", data, "--publish"])
+
+
 def test_a_single_class_gives_no_rows(spark, tmp_path):
     healthy = write_tables(tmp_path, training_samples=[row | {"failure_within_24h": 0} for row in plant.samples(40)])
     assert {each.result().num_rows for each in run_queries(spark, healthy, queries_in(training)).values()} == {0}
