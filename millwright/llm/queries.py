@@ -19,7 +19,7 @@ from millwright.llm.ranks import RankedTokens
 from millwright.llm.secret_scan import FORMATS, find_secrets
 from millwright.llm.sharding import assign_shards
 from millwright.llm.toxicity import fit_toxicity
-from millwright.llm.word_shuffle import decode_corpus, encode_corpus
+from millwright.llm.word_shuffle import WordShuffle, round_trip_corpus
 from millwright.sources.files import table_path
 
 SHARDS = 24
@@ -141,11 +141,9 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_multilingual(spark: SparkSession, folder: str) -> DataFrame:
     """The same figures as :func:`tokenize_documents` with the multilingual vocabulary, encoding each word only once."""
-    vocabulary, digests = multilingual_ranks(), token_digests()
     docs = read_text_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = encode_corpus(docs, vocabulary, reread=True)
-    counted = encoded.withColumns({name: digests[name] for name in ("n_tokens", "ids_sha256")})
-    return decode_corpus(counted, vocabulary).withColumn("decoded_sha256", digests["decoded_sha256"]).drop("decoded")
+    encoded = round_trip_corpus(docs, multilingual_ranks(), shuffle=WordShuffle(reread=True))
+    return encoded.select("doc_id", *(figure.alias(name) for name, figure in token_digests().items()))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:

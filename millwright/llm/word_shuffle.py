@@ -16,7 +16,8 @@ are then laid out by position. That table is as small as the vocabulary, so it i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -39,13 +40,9 @@ from millwright.workspace import counted, materialize
 
 ship_with_tasks(__name__)
 
-# A larger block sends fewer words, but takes about twenty times its size in memory.
 BLOCK_BYTES = 8 * 2**20
 BLOCKS_PER_TASK = 4
 
-# About the most distinct words that a task remembers.
-BUCKET_WORDS = 2**19
-
 # The distinct words of the corpus are estimated from one in so many hash values.
 _HASH_SAMPLING = 256
 
@@ -61,44 +58,34 @@ _ASKED = "bucket int, block bigint, parcel binary"
 _ANSWERED = "block bigint, parcel binary"
 
 
+@dataclass(frozen=True)
+class WordShuffle:
+    """How the work is laid out. None of this changes the result.
+
+    A larger block sends fewer words, but takes about twenty times its size in memory. ``bucket_words`` is about the
+    most distinct words that a task remembers. The positions wait in the shared folder while the words are encoded.
+    With ``reread`` they come from a second scan instead, which saves a quarter of the disk. That needs a stored table:
+    the job fails if the two scans differ.
+    """
+
+    block_bytes: int = BLOCK_BYTES
+    bucket_words: int = 2**19
+    reread: bool = False
+
+
 def encode_corpus(
-    docs: DataFrame,
-    vocabulary: RankedTokens,
-    text: str = "text",
-    *,
-    reread: bool = False,
-    block_bytes: int = BLOCK_BYTES,
-    bucket_words: int = BUCKET_WORDS,
+    docs: DataFrame, vocabulary: RankedTokens, text: str = "text", shuffle: WordShuffle = WordShuffle()
 ) -> DataFrame:
     """Replace the text by ``token_ids``, as tiktoken gives them with the GPT-2 split pattern and no special tokens.
 
     A null or empty text has no tokens, bytes that are not UTF-8 count as U+FFFD, and a text of any length is encoded
     whole. Rows need no key, and repeated ones all stay. An existing ``token_ids`` column is replaced; the others are
-    kept, and travel through the shuffle. An empty table stays empty. The two sizes never change the result.
-
-    The positions wait in the shared folder while the words are encoded. With ``reread`` they come from a second scan
-    instead, which saves a quarter of the disk. That needs a stored table: the job fails if the two scans differ.
+    kept, and travel through the shuffle. An empty table stays empty.
     """
-    spark, kept = docs.sparkSession, _other_columns(docs, text, "token_ids")
-    texts = docs.select(_as_row(kept).alias("row"), text_of(text).alias("text"))
-    row_type = texts.schema["row"].dataType
-    layout = StructType.fromDDL(_BLOCK).add("rows", ArrayType(row_type))
-    exploded = map_slices(texts, partial(_explode_block, character_kinds()), layout, "text", block_bytes)
-    exploded = exploded.withColumn("block", F.xxhash64(F.monotonically_increasing_id(), "positions", "words"))
-    blocks, count = counted(materialize, exploded.drop("rows", "positions") if reread else exploded)
-
-    sampled = blocks.select(F.explode("sampled").alias("hash")).agg(F.approx_count_distinct("hash")).first()[0]
-    buckets = max(parallelism(spark), math.ceil(sampled * _HASH_SAMPLING / bucket_words))
-    asked = blocks.select("block", "words").mapInArrow(partial(_parcels, buckets), _ASKED)
-    answered = asked.repartitionById(buckets, "bucket").mapInArrow(partial(_encode_bucket, vocabulary), _ANSWERED)
-
-    tasks = max(parallelism(spark), math.ceil(count / BLOCKS_PER_TASK))
-    answers = answered.repartition(tasks, "block").groupBy("block").agg(F.collect_list("parcel").alias("parcels"))
-    waiting = (exploded if reread else blocks).select("block", "rows", "positions").repartition(tasks, "block")
-    changed = F.raise_error("The table gave other rows when it was read again; encode it without reread")
-    joined = waiting.join(answers.hint("merge"), "block", "left").withColumn("parcels", F.coalesce("parcels", changed))
-    encoded = joined.mapInArrow(_reassemble, StructType.fromDDL("token_ids array<int>").add("row", row_type))
-    return encoded.select(*_from_row(kept), "token_ids")
+    kept = docs.drop(text, "token_ids").columns
+    blocks = _answered_blocks(docs.select(_as_row(kept), text_of(text).alias("text")), vocabulary, shuffle)
+    layout = StructType.fromDDL("token_ids array<int>").add("row", blocks.schema["rows"].dataType.elementType)
+    return blocks.mapInArrow(_reassemble, layout).select(*_from_row(kept), "token_ids")
 
 
 def decode_corpus(docs: DataFrame, vocabulary: RankedTokens, ids: str = "token_ids") -> DataFrame:
@@ -107,15 +94,19 @@ def decode_corpus(docs: DataFrame, vocabulary: RankedTokens, ids: str = "token_i
     Null and unknown ids spell nothing, and so does a null list. Rows need no key. An existing ``decoded`` column is
     replaced, and all others are kept. An empty table stays empty.
     """
-    kept = _other_columns(docs, ids, "decoded")
-    lists = docs.select(_as_row(kept).alias("row"), F.coalesce(column(ids), F.array()).alias("ids"))
-    row_type = lists.schema["row"].dataType
-    layout = StructType.fromDDL("token_id bigint, positions binary").add("rows", ArrayType(row_type))
-    exploded = lists.mapInArrow(lambda batches: _in_bursts(_explode_ids(batches)), layout)
-    # A broadcast join streams its left side, so each block still follows its own ids.
-    spelled = exploded.join(F.broadcast(token_table(docs.sparkSession, vocabulary)), "token_id", "left")
-    layout = StructType.fromDDL("decoded binary").add("row", row_type)
-    return spelled.mapInArrow(_spell_out, layout).select(*_from_row(kept), "decoded")
+    kept = docs.drop(ids, "decoded").columns
+    lists = docs.select(_as_row(kept), F.coalesce(column(ids).try_cast("array<int>"), F.array()).alias("token_ids"))
+    return _decoded(lists, iter, lists.schema["row"].dataType, vocabulary).select(*_from_row(kept), "decoded")
+
+
+def round_trip_corpus(
+    docs: DataFrame, vocabulary: RankedTokens, text: str = "text", shuffle: WordShuffle = WordShuffle()
+) -> DataFrame:
+    """:func:`encode_corpus` and then :func:`decode_corpus`, keeping the ids, with one Python worker less per task."""
+    kept = docs.drop(text, "token_ids", "decoded").columns
+    blocks = _answered_blocks(docs.select(_as_row(kept), text_of(text).alias("text")), vocabulary, shuffle)
+    decoded = _decoded(blocks, _reassemble, blocks.schema["rows"].dataType.elementType, vocabulary)
+    return decoded.select(*_from_row(kept), "token_ids", "decoded")
 
 
 def token_table(spark: SparkSession, vocabulary: RankedTokens) -> DataFrame:
@@ -123,13 +114,38 @@ def token_table(spark: SparkSession, vocabulary: RankedTokens) -> DataFrame:
     return spark.createDataFrame(pa.table({"token_id": vocabulary.ranks, "bytes": vocabulary.tokens}))
 
 
-def _other_columns(docs: DataFrame, *replaced: str) -> list[str]:
-    return docs.drop(*replaced).columns
+def _answered_blocks(texts: DataFrame, vocabulary: RankedTokens, shuffle: WordShuffle) -> DataFrame:
+    """Each block's ``rows`` and ``positions``, with the ``parcels`` that hold the ids of its words."""
+    layout = StructType.fromDDL(_BLOCK).add("rows", ArrayType(texts.schema["row"].dataType))
+    exploded = map_slices(texts, partial(_explode_block, character_kinds()), layout, "text", shuffle.block_bytes)
+    exploded = exploded.withColumn("block", F.xxhash64(F.monotonically_increasing_id(), "positions", "words"))
+    blocks, count = counted(materialize, exploded.drop("rows", "positions") if shuffle.reread else exploded)
+
+    sampled = blocks.select(F.explode("sampled").alias("hash")).agg(F.approx_count_distinct("hash")).first()[0]
+    buckets = max(parallelism(texts.sparkSession), math.ceil(sampled * _HASH_SAMPLING / shuffle.bucket_words))
+    asked = blocks.select("block", "words").mapInArrow(partial(_parcels, buckets), _ASKED)
+    answered = asked.repartitionById(buckets, "bucket").mapInArrow(partial(_encode_bucket, vocabulary), _ANSWERED)
+
+    tasks = max(parallelism(texts.sparkSession), math.ceil(count / BLOCKS_PER_TASK))
+    answers = answered.repartition(tasks, "block").groupBy("block").agg(F.collect_list("parcel").alias("parcels"))
+    waiting = (exploded if shuffle.reread else blocks).select("block", "rows", "positions").repartition(tasks, "block")
+    changed = F.raise_error("The table gave other rows when it was read again; encode it without reread")
+    return waiting.join(answers.hint("merge"), "block", "left").withColumn("parcels", F.coalesce("parcels", changed))
+
+
+def _decoded(source: DataFrame, to_lists: Callable, row_type: StructType, vocabulary: RankedTokens) -> DataFrame:
+    """``to_lists`` turns the source's batches into ``row`` and ``token_ids``. The result also has ``decoded``."""
+    layout = StructType.fromDDL("token_id int, positions binary").add("rows", ArrayType(row_type))
+    exploded = source.mapInArrow(lambda batches: _in_bursts(_explode_ids(to_lists(batches))), layout)
+    # A broadcast join streams its left side, so each block still follows its own ids.
+    spelled = exploded.join(F.broadcast(token_table(source.sparkSession, vocabulary)), "token_id", "left")
+    layout = StructType.fromDDL("token_ids array<int>, decoded binary").add("row", row_type)
+    return spelled.mapInArrow(_spell_out, layout)
 
 
 def _as_row(names: Sequence[str]) -> Column:
     """The columns as one struct, which is never empty and whose field names clash with nothing."""
-    return F.struct(*(column(name).alias(f"_{at}") for at, name in enumerate(names))) if names else F.struct(F.lit(0))
+    return F.struct([column(name).alias(f"_{at}") for at, name in enumerate(names)] or F.lit(0)).alias("row")
 
 
 def _from_row(names: Sequence[str]) -> list[Column]:
@@ -203,28 +219,28 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block, a row for each distinct id, and then one with the texts' rows and the slot of every position."""
     for batch in batches:
-        for part in batch_slices(batch, "ids", BLOCK_BYTES):
-            coded = part["ids"].flatten().dictionary_encode(null_encoding="encode")
-            positions = pa.array([pack(pc.list_value_length(part["ids"]).to_numpy(), coded.indices.to_numpy())])
+        for part in batch_slices(batch, "token_ids", BLOCK_BYTES):
+            coded = part["token_ids"].flatten().dictionary_encode(null_encoding="encode")
+            positions = pa.array([pack(pc.list_value_length(part["token_ids"]).to_numpy(), coded.indices.to_numpy())])
             block = pa.table({"positions": positions, "rows": as_lists([0, len(part)], part["row"])})
-            distinct = pa.table({"token_id": coded.dictionary.cast(pa.int64())})
+            distinct = pa.table({"token_id": coded.dictionary})
             yield from pa.concat_tables([distinct, block], promote_options="default").to_batches()
-    release_unused_memory()
+        release_unused_memory()
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spellings = []
+    joined = []
     for batch in batches:
         first = 0
         for at in pc.indices_nonzero(batch["positions"].is_valid()).to_pylist():
-            by_slot = pa.concat_arrays([*spellings, batch["bytes"][first:at]]).fill_null(b"")
+            by_slot = pa.concat_batches([*joined, batch[first:at]])
             ids_per_text, slots = unpack(batch["positions"][at].as_py())
-            data, bounds = flat_bytes(by_slot.take(slots))
-            decoded = cut_bytes(data, bounds[bounds_of(ids_per_text)])
-            yield pa.record_batch({"decoded": decoded, "row": batch["rows"][at].values})
-            spellings, first = [], at + 1
-        spellings.append(batch["bytes"][first:])
-    release_unused_memory()
+            (data, ends), bounds = flat_bytes(by_slot["bytes"].fill_null(b"").take(slots)), bounds_of(ids_per_text)
+            token_ids, decoded = as_lists(bounds, by_slot["token_id"].take(slots)), cut_bytes(data, ends[bounds])
+            yield pa.record_batch({"token_ids": token_ids, "decoded": decoded, "row": batch["rows"][at].values})
+            joined, first = [], at + 1
+        joined.append(batch[first:])
+        release_unused_memory()
 
 
 def _in_bursts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,8 @@ OPERATORS = {
 }
 
 INNER_NAMES = "_held_0 _HELD_1 key digest group serial row node count lines first word label vector a.b".split()
-OUTPUT_NAMES = "secrets shard n_words item_ids token_ids score evidence removed_runs class_id n_tokens kept runs".split()
+OUTPUT_NAMES = """
+    secrets shard n_words item_ids token_ids score evidence removed_runs class_id n_tokens kept runs""".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -16,7 +16,7 @@ from millwright.llm.packing import pack, unpack
 from millwright.llm.pieces import character_kinds, split_pieces
 from millwright.llm.queries import multilingual_ranks
 from millwright.llm.ranks import LOCKSTEP_BYTES, RankedTokens
-from millwright.llm.word_shuffle import decode_corpus, encode_corpus
+from millwright.llm.word_shuffle import WordShuffle, decode_corpus, encode_corpus, round_trip_corpus
 from millwright.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import physical_plan
@@ -63,13 +63,12 @@ def test_packed_numbers_come_back(lists):
     assert [each.tolist() for each in unpack(pack(*(np.array(each, np.int64) for each in lists)))] == lists
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 1500, "bucket_words": 2000, "reread": True}])
-def test_a_corpus_survives_the_round_trip_at_any_block_size(spark, sizes):
+@pytest.mark.parametrize("shuffle", [WordShuffle(), WordShuffle(block_bytes=1500, bucket_words=2000, reread=True)])
+def test_a_corpus_survives_the_round_trip_at_any_block_size(spark, shuffle):
     long = [prose(30_000), "ab" * 20_000, " " * 5000 + "x", "粉砕機" * 3000]
     texts = [*ODD_TEXTS, "<|endoftext|> isn't special", *long, *[prose(40)] * 30, *(prose(40, no) for no in range(30))]
-    encoded = encode_corpus(documents(spark, texts), vocabulary(), **sizes).withColumn("ids", F.col("token_ids"))
-    rows = by_id(decode_corpus(encoded, vocabulary()))
-    assert [row["ids"] for row in rows] == [package().encode_ordinary(text or "") for text in texts]
+    rows = by_id(round_trip_corpus(documents(spark, texts), vocabulary(), shuffle=shuffle))
+    assert [row["token_ids"] for row in rows] == [package().encode_ordinary(text or "") for text in texts]
     assert [row["decoded"].decode() for row in rows] == [text or "" for text in texts]
 
 
@@ -89,7 +88,7 @@ def test_a_table_that_changes_between_two_scans_is_refused(spark):
     restless = spark.range(3, numPartitions=1).selectExpr("reflect('java.util.UUID', 'randomUUID') AS text")
     assert len(encode_corpus(restless, vocabulary()).collect()) == 3
     with pytest.raises(Exception, match="read again"):
-        encode_corpus(restless, vocabulary(), reread=True).collect()
+        encode_corpus(restless, vocabulary(), shuffle=WordShuffle(reread=True)).collect()
 
 
 def test_a_word_that_many_blocks_share_is_encoded_once():
