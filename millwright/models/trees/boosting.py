@@ -19,7 +19,7 @@ from millwright.models.blocks import PASS_VALUES, Block, Blocks, Question, Searc
 from millwright.models.examples import Examples
 from millwright.models.trees.cells import MAX_BINS, bin_codes, find_thresholds
 from millwright.models.trees.ensembles import BoostedModel
-from millwright.models.trees.nodes import LEAF, as_table, descend, midpoint, sapling, with_splits
+from millwright.models.trees.nodes import LEAF, as_table, descend, midpoint, require_positive, sapling, with_splits
 from millwright.models.trees.splits import TIE, Criterion, best_splits, nodes_per_search
 from millwright.session import ship_with_tasks
 
@@ -45,9 +45,13 @@ class _Round(NamedTuple):
 class Boosting(ABC):
     trees: int
     learning_rate: float
+    max_depth: int | None
     # Whether the split values of growing trees are bin numbers. The blocks then need not hold the features.
     splits_bins: ClassVar[bool]
 
+    def __post_init__(self) -> None:
+        require_positive(self, "trees", "learning_rate", "max_depth")
+
     def class_weights(self, subset: Subset) -> np.ndarray:
         return np.ones(2)
 
@@ -163,6 +167,8 @@ class LeafwiseBoosting(Boosting):
     splits_bins: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
+        super().__post_init__()
+        require_positive(self, "max_leaves", "row_sampling", "feature_sampling")
         if self.max_leaves is None and self.max_depth is None:
             raise ValueError("Limit the leaves or the depth of boosted trees")
 

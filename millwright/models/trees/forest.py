@@ -23,7 +23,7 @@ from millwright.models.blocks import Block, Blocks, Question, Search, Subset, ha
 from millwright.models.examples import Examples
 from millwright.models.trees.cells import bin_codes, find_thresholds
 from millwright.models.trees.ensembles import CROWN, FOREST_TABLE, MAX_SHIPPED_NODES, ForestModel
-from millwright.models.trees.nodes import LEAF, as_table, descend, midpoint, sapling
+from millwright.models.trees.nodes import LEAF, as_table, descend, midpoint, require_positive, sapling
 from millwright.models.trees.splits import best_splits, nodes_per_search
 from millwright.models.trees.subtrees import DRAWN, FOREST_NODE, Growth, grow_subtrees
 from millwright.operators.frames import stack
@@ -47,6 +47,9 @@ class Forest:
     max_depth: int | None = 10
     min_samples_split: int = 2
 
+    def __post_init__(self) -> None:
+        require_positive(self, "trees", "max_depth", "min_samples_split")
+
 
 def fit_forests(
     blocks: Blocks, fits: Sequence[tuple[Examples, Forest]], seed: int, subtree_rows: int | None = None

@@ -40,6 +40,13 @@ NODE_TABLE = """
 _WALKS_AT_ONCE = 2**16
 
 
+def require_positive(settings: object, *names: str) -> None:
+    """A limit may also be None, which means that there is none."""
+    for name in names:
+        if (value := getattr(settings, name)) is not None and not value > 0:
+            raise ValueError(f"The setting {name} must be positive, not {value}")
+
+
 def sapling(tree_no: int, layout: Sequence[tuple[str, str]] = NODE) -> np.ndarray:
     """A tree that is only its root."""
     nodes = np.zeros(1, np.dtype(layout, align=True))

@@ -142,7 +142,7 @@ def test_training_skips_a_failing_family_and_refuses_an_absent_target(spark, fol
     plan = TrainingPlan(families=["random_forest"], grids={"random_forest": {"trees": [-1]}}, folds=2)
     result = train_and_evaluate(spark, samples, str(tmp_path), plan, test_path=samples, sample_size=200)
     [run] = result.summary.collect()
-    assert "numTrees" in run.problem and run.negatives_before + run.positives_before == 200
+    assert "trees must be positive" in run.problem and run.negatives_before + run.positives_before == 200
     assert (result.tuned, result.predictions.count()) == ({}, 0)
     with pytest.raises(ValueError, match="explodes"):
         train_and_evaluate(spark, samples, str(tmp_path), TrainingPlan(target="explodes"))
