@@ -26,7 +26,7 @@ from millwright.plans.backtest import backtest as run_backtest
 from millwright.plans.drift import check_drift
 from millwright.plans.evaluate import evaluate_model
 from millwright.plans.experiment import Experiment
-from millwright.plans.features import build_features, write_feature_report
+from millwright.plans.features import build_features, read_feature_report
 from millwright.plans.predict import predict_risk
 from millwright.plans.prepare import AUGMENT, STAGES, process_data
 from millwright.plans.rebalance import rebalance_features
@@ -58,8 +58,8 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
 
 def features(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build train and test tables from the folder of the augmentation stage."""
-    tables = build_features(spark, args.augmented, args.output, test_share=args.test_share)
-    return write_feature_report(tables, args.output)
+    build_features(spark, args.augmented, args.output, test_share=args.test_share, report=True)
+    return read_feature_report(spark, args.output)
 
 
 def select(spark: SparkSession, args: Namespace) -> DataFrame:

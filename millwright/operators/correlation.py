@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ _TASK_MOMENTS = """
     a bigint, b bigint, rows double, mean_a double, mean_b double, aa double, bb double, ab double,
     low_a double, high_a double, low_b double, high_b double"""
 
+# Stands for the partner of a position's moments over all rows.
+_OVERALL = -1
+
 
 def pair_moments(frame: DataFrame, vector: Column) -> DataFrame:
     """Moments of every pair ``a <= b`` of positions in an array, over the rows where neither is NaN.
@@ -58,7 +63,28 @@ def _merged(per_task: DataFrame) -> DataFrame:
 
 def mean_and_covariance(frame: DataFrame, vector: Column, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The means and the sample covariance matrix of arrays without missing values; zeros if there are no rows."""
-    pairs = pair_moments(frame, vector).toArrow().to_pandas()
+    return _as_matrices(pair_moments(frame, vector).toArrow().to_pandas(), width)
+
+
+class Moments(NamedTuple):
+    # Over all rows: each position's mean, and its population deviation, which is exactly 0 if it is constant.
+    overall_means: np.ndarray
+    overall_deviations: np.ndarray
+    # Over the chosen rows: the means and the sample covariance matrix.
+    means: np.ndarray
+    covariance: np.ndarray
+
+
+def moments_of(frame: DataFrame, vector: Column, width: int, chosen: Column) -> Moments:
+    """What scaling all rows needs, and the :func:`mean_and_covariance` of the ``chosen`` ones, from a single pass."""
+    rows = frame.select(vector.alias("vector"), chosen.alias("chosen"))
+    merged = _merged(rows.mapInArrow(_task_both_moments, _TASK_MOMENTS)).toArrow().to_pandas()
+    overall, (means, deviations) = merged[merged["b"] == _OVERALL], np.zeros((2, width))
+    means[overall["a"]], deviations[overall["a"]] = overall["mean_a"], np.sqrt(overall["aa"] / overall["pair_count"])
+    return Moments(means, deviations, *_as_matrices(merged[merged["b"] != _OVERALL], width))
+
+
+def _as_matrices(pairs: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     means, covariance = np.zeros(width), np.zeros((width, width))
     a, b = pairs["a"], pairs["b"]
     means[a] = pairs["mean_a"]
@@ -66,6 +92,18 @@ def mean_and_covariance(frame: DataFrame, vector: Column, width: int) -> tuple[n
     return means, covariance
 
 
+def _task_both_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    overall = []
+
+    def chosen_rows() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            overall.extend(_task_column_moments(None, [batch]))
+            yield batch.filter(batch["chosen"])
+
+    yield from _task_moments(filter(len, chosen_rows()))
+    yield from (each.set_column(1, "b", pa.array(np.full(len(each), _OVERALL))) for each in overall)
+
+
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Entry [a, b] of each matrix below describes column a over the rows in which column b has a value."""
     origin = None

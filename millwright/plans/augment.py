@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.functions.interactions import RATIO_OR_NULL, RATIO_OR_ZERO, RatioStyle, products, ratios
 from millwright.functions.sql_text import quoted
 from millwright.functions.times import calendar_parts, off_hours_flags
+from millwright.functions.values import column
 from millwright.operators import windows
 from millwright.operators.correlation import top_target_correlations
 from millwright.operators.failures import LABEL_COLUMNS, NEXT_LOG_NO, History, Labels, failure_timeline
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 READINGS, SCALER, CORRELATIONS = "augmented_readings", "scaler", "target_correlations"
 CORRELATED_LABEL = "failure_soon"
 
+# The key in a column's metadata which says that it is still to be standardised.
+_UNSCALED = "millwright.unscaled"
+
 
 @dataclass(frozen=True)
 class Augmentation:
@@ -42,14 +46,20 @@ class Augmentation:
     standardise: bool = False
     never_scaled: Sequence[str] = ()
     anomaly_window: int | None = None
+    # Only mark the columns to be standardised, and leave that to the feature job.
+    defer_scaling: bool = False
 
     @property
     def rows_back(self) -> int:
         return max([self.anomaly_window or 0, *self.window_sizes, *self.lags])
 
     def for_features(self) -> Augmentation:
-        """Also score anomalies, which spares the feature job its only shuffle. Standardising does not change them."""
-        return replace(self, anomaly_window=self.anomaly_window or windows.ANOMALY_WINDOW)
+        """The cheapest way to the same features, for a table that only the feature job will read.
+
+        Scoring anomalies here spares that job its only shuffle; standardising does not change them. Leaving the
+        scaling to that job, which needs the moments anyway, spares computing all windows twice.
+        """
+        return replace(self, anomaly_window=self.anomaly_window or windows.ANOMALY_WINDOW, defer_scaling=True)
 
     def apply(self, readings: DataFrame, failures: DataFrame) -> DataFrame:
         """One row per reading with all added columns, before any scaling."""
@@ -98,6 +108,11 @@ UNLABELLED = Augmentation(
 PRESETS = {"past_only": PAST_ONLY, "inclusive": INCLUSIVE, "unlabelled": UNLABELLED}
 
 
+def unscaled_columns(augmented: DataFrame) -> list[str]:
+    """The columns whose scaling was deferred."""
+    return [field.name for field in augmented.schema if field.metadata.get(_UNSCALED)]
+
+
 @scratch()
 def augment_data(
     spark: SparkSession,
@@ -112,7 +127,10 @@ def augment_data(
     Beside it go the fitted scaler, if any, and as a report the features that rise most with an imminent failure.
     """
     table = augmentation.apply(*read_clean(spark, input_folder))
-    if augmentation.standardise:
+    if augmentation.standardise and augmentation.defer_scaling:
+        scaled = set(augmentation.scaled_columns(table))
+        table = table.select([column(name).alias(name, metadata={_UNSCALED: name in scaled}) for name in table.columns])
+    elif augmentation.standardise:
         # Computing the wide table twice from the narrow one costs less than storing it twice.
         scaler = Scaler.fit(table, augmentation.scaled_columns(table))
         write_parquet(scaler.to_table(spark), table_path(output_folder, SCALER))
@@ -121,6 +139,8 @@ def augment_data(
     if reports and CORRELATED_LABEL not in stored.columns:
         log.warning("Skipping the correlations, because there is no column %s", CORRELATED_LABEL)
     elif reports:
-        ranked = top_target_correlations(stored, augmentation.scaled_columns(stored), CORRELATED_LABEL)
+        # Standardising turns gaps into zeros, but otherwise changes no correlation.
+        filled = stored.fillna(0, unscaled_columns(stored))
+        ranked = top_target_correlations(filled, augmentation.scaled_columns(stored), CORRELATED_LABEL)
         write_parquet(ranked, table_path(output_folder, CORRELATIONS))
     return stored

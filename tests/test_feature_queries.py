@@ -1,5 +1,7 @@
 """The wide-table queries that SQL cannot state, against NumPy on the tables that SQL can."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -7,8 +9,9 @@ from millwright.cli import main
 from millwright.operators.drift_screen import TOLERANCE
 from millwright.operators.oversampling import Oversampling
 from millwright.operators.training_data import TARGET, feature_names
-from millwright.plans.augment import INCLUSIVE
-from millwright.plans.features import with_anomaly_scores, with_derived_columns
+from millwright.plans.augment import INCLUSIVE, augment_data
+from millwright.plans.clean import clean_data
+from millwright.plans.features import build_features, with_anomaly_scores, with_derived_columns
 from millwright.plans.rebalance import rebalance_features
 from millwright.plans.selection import FeatureSelection
 from millwright.queries import features, features_sql, scoring
@@ -16,6 +19,7 @@ from millwright.queries.inputs import cleaned_tables
 from millwright.queries.inputs_sql import each, query, split_by_time
 from millwright.queries.signals_sql import ANOMALIES
 from millwright.schemas import SENSORS
+from millwright.session import concurrently
 from millwright.workspace import materialize
 from tests import plant
 from tests.support import (
@@ -155,7 +159,8 @@ def test_the_wide_table_is_rebalanced_between_near_neighbours(spark, result, fol
 
     assert found.train.columns == ["reading_id", *names, TARGET]
     assert found.train.select("reading_id").distinct().count() == 2 * majority_rows
-    assert sorted(found.class_counts.collect()) == [(0, majority_rows, majority_rows), (1, len(minority), majority_rows)]
+    counts = sorted(found.class_counts.collect())
+    assert counts == [(0, majority_rows, majority_rows), (1, len(minority), majority_rows)]
 
 
 def test_too_few_failures_leave_the_original_rows_alone(spark, tmp_path):
@@ -163,3 +168,16 @@ def test_too_few_failures_leave_the_original_rows_alone(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "train.parquet"))
     main(["rebalance", str(tmp_path), str(tmp_path)])
     assert_same_table(spark.read.parquet(str(tmp_path / "rebalanced_train.parquet")), rows)
+
+
+def test_scaling_in_the_feature_job_gives_the_same_tables_and_report(spark, folder, tmp_path):
+    clean_data(spark, folder, f"{tmp_path}/clean", csv_copies=False, reports=False)
+
+    def build(name, augmentation):
+        augment_data(spark, f"{tmp_path}/clean", f"{tmp_path}/{name}", augmentation)
+        tables = build_features(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}/features", csv_copies=False)
+        return tables, spark.read.parquet(f"{tmp_path}/{name}/target_correlations.parquet")
+
+    ways = [partial(build, "early", INCLUSIVE), partial(build, "late", INCLUSIVE.for_features())]
+    for early, late in zip(*concurrently(spark, ways)):
+        assert_same_table(late.toArrow().select(early.columns), early, tolerance=1e-8)

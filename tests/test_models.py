@@ -186,12 +186,13 @@ def test_each_week_is_scored_by_the_exact_fit_of_what_was_known(result, train, h
 
 
 def test_a_backtest_takes_any_family_period_and_delay(spark, samples_folder, tmp_path):
-    options = ["--family", "gradient_boosting", "--settings", '{"trees": 2}', "--period-days", "3.5", "--delay-hours", "90"]
+    options = '--family gradient_boosting --settings {"trees":2} --period-days 3.5 --delay-hours 90'.split()
     main(["backtest", f"{samples_folder}/training_samples.parquet", str(tmp_path), *options])
     report = spark.read.parquet(str(tmp_path / "backtest_report.parquet")).orderBy("period_start").collect()
     assert [row.period_start for row in report] == [at(days=days) for days in (7, 10.5, 14)]
     times = [row["sample_time"] for row in plant.samples() if row["sample_time"]]
-    assert [row.train_rows for row in report] == [sum(time < at(-90, days=days) for time in times) for days in (7, 10.5, 14)]
+    known = [sum(time < at(-90, days=days) for time in times) for days in (7, 10.5, 14)]
+    assert [row.train_rows for row in report] == known
     assert report[0].auc == report[0].frozen_auc and report[1].auc != report[1].frozen_auc
 
 
