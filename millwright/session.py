@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("millwright").config(map=_DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local") and os.name == "posix":
+        # Over TCP, one Python task in a few waits 40 ms for an acknowledgement, and a fit runs thousands.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
