@@ -4,18 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import cached_property
-from threading import Lock
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.values import column
-from millwright.operators.correlation import mean_and_covariance
-from millwright.operators.matrices import map_vectors
 from millwright.operators.oversampling import class_counts
 from millwright.operators.training_data import aligned_features
 from millwright.schemas import LABEL
@@ -29,14 +24,6 @@ _MIN_TASK_VALUES = 2**17
 _MAX_TASK_VALUES = 16_000_000
 _SMALL_TASKS = 8
 
-# Tells Spark ML that there are two classes, which saves it a pass over the data.
-_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-# Along an axis with a smaller sum of squares than this, a usual penalty outweighs the data.
-_WEAK_SCATTER = 20
-
-_PACKED = "_packed"
-
 
 class TooFewExamples(ValueError):
     """A class is too rare for the requested fit."""
@@ -59,7 +46,6 @@ class Examples:
     features: Sequence[str]
     counts: Mapping[int, int]
     groups: tuple[int, ...] | None = None
-    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, matrix: DataFrame, row_id: str, features: Sequence[str]) -> Examples:
@@ -85,38 +71,13 @@ class Examples:
         return {(group, label): rows for group, label, rows in self.rows.groupBy(GROUP, LABEL).count().collect()}
 
     def stored(self) -> Examples:
-        """Checkpoint the rows in an order that depends only on their ids, so that seeded fits repeat anywhere."""
-        return self.dealt_for(len(self.features)).checkpointed()
-
-    def dealt_for(self, width: int) -> Examples:
-        """The rows in order of id, in a few tasks that suit ``width`` features, and in more once those are full.
+        """Checkpoint the rows in order of id, in a few tasks, and in more once those are full.
 
-        Sums are rounded task by task, so the count follows from the data alone and never from the cluster.
+        Sums are rounded task by task, so the layout follows from the data alone and never from the cluster.
         """
-        values = self.size * width
+        values = self.size * len(self.features)
         tasks = max(1, min(_SMALL_TASKS, math.ceil(values / _MIN_TASK_VALUES)), math.ceil(values / _MAX_TASK_VALUES))
-        return Examples(self.rows.repartition(tasks, "id").sortWithinPartitions("id"), self.features, self.counts)
-
-    def checkpointed(self) -> Examples:
-        """Converting to Spark ML's vectors is slow and converting back is not, so that is the form to store."""
-        packed = checkpoint(self.rows.withColumn(_PACKED, self._packed()).drop("vector"))
-        return Examples(packed.withColumn("vector", vector_to_array(_PACKED)), self.features, self.counts)
-
-    def mapped(self, vector: Column, features: Sequence[str]) -> Examples:
-        """The same rows with other features."""
-        return Examples(self.rows.select("id", LABEL, vector.alias("vector")), features, self.counts)
-
-    def decorrelated(self) -> tuple[Examples, np.ndarray]:
-        """The examples turned onto nearly uncorrelated axes, and those axes. Concurrent fits share the result."""
-        with self._lock:
-            return self._decorrelated
-
-    @cached_property
-    def _decorrelated(self) -> tuple[Examples, np.ndarray]:
-        _, covariance = mean_and_covariance(self.rows, F.col("vector"), len(self.features))
-        axes = _well_scaled_axes(covariance, _WEAK_SCATTER / self.size)
-        turned = map_vectors(F.col("vector"), lambda rows: rows @ axes)
-        return self.mapped(turned, [f"axis_{no}" for no in range(axes.shape[1])]).checkpointed(), axes
+        return replace(self, rows=checkpoint(self.rows.repartition(tasks, "id").sortWithinPartitions("id")))
 
     def balanced_weights(self) -> dict[int, float]:
         """Weights under which both classes count alike, and which sum to the number of rows."""
@@ -125,28 +86,3 @@ class Examples:
     def positive_weights(self) -> dict[int, float]:
         """Weights that lift the failures to the level of the other rows."""
         return {0: 1.0, 1: self.counts[0] / self.counts[1] if self.counts[1] else 1.0}
-
-    def for_spark_ml(self, weights: Mapping[int, float] | None = None) -> DataFrame:
-        """Columns ``features``, ``label`` and ``weight``."""
-        weight = F.when(F.col(LABEL) == 1, weights[1]).otherwise(weights[0]) if weights else F.lit(1.0)
-        return self.rows.select(
-            self._packed().alias("features", metadata={"ml_attr": {"num_attrs": len(self.features)}}),
-            F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY),
-            weight.alias("weight"),
-        )
-
-    def _packed(self) -> Column:
-        return F.col(_PACKED) if _PACKED in self.rows.columns else array_to_vector("vector")
-
-
-def _well_scaled_axes(covariance: np.ndarray, least_variance: float) -> np.ndarray:
-    """Orthonormal columns: the principal axes, with the weakest blended until each has ``least_variance``.
-
-    Spark's solvers divide every feature by its deviation, which would blow up an almost constant axis.
-    """
-    variances, axes = np.linalg.eigh(covariance)
-    running_mean = np.cumsum(variances) / np.arange(1, len(variances) + 1)
-    weak = min(len(variances), np.count_nonzero(running_mean < least_variance) + 1)
-    angles = 2 * np.pi * np.outer(np.arange(weak), np.arange(weak)) / weak
-    hartley_transform = (np.cos(angles) + np.sin(angles)) / math.sqrt(weak)
-    return np.hstack([axes[:, :weak][:, ::-1] @ hartley_transform, axes[:, weak:]])

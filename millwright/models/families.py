@@ -1,101 +1,37 @@
-"""The model families, each with its class weighting and its search grid. Spark ML fits the SVMs."""
+"""The model families, each with its settings and its search grid."""
 
 from __future__ import annotations
 
-import inspect
 import itertools
-import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass
 from typing import Any
 
-import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import functions as F
-
 from millwright.models.blocks import Blocks, CachedBlocks
 from millwright.models.examples import Examples
-from millwright.models.logistic import Logistic, fit_logistic
-from millwright.models.scorers import Calibration, FourierMap, KernelModel, LinearModel, Model
+from millwright.models.linear import KernelSvm, LinearSvm, Logistic, fit_linear
+from millwright.models.scorers import Model
 from millwright.models.trees.boosting import DepthwiseBoosting, ExactBoosting, LeafwiseBoosting, fit_boosting
 from millwright.models.trees.forest import Forest, fit_forests
 from millwright.operators.splitting import SEED
-from millwright.session import concurrently
-
-log = logging.getLogger(__name__)
 
 Settings = Mapping[str, Any]
 Grid = Mapping[str, Sequence[Any]]
 Fitter = Callable[[Sequence[tuple[Examples, Settings]]], list[Model]]
 
-MAX_ITERATIONS = 3000
-SVM_TOLERANCE = 1e-4
-# Keeps the calibration finite when the margins separate the classes completely.
-_CALIBRATION_PENALTY = 1e-6
-# Linear fits on so few features converge quickly as they are.
-_MAX_UNTURNED_FEATURES = 16
-
-
-def _fit_linear(learner: LinearSVC, examples: Examples, cost: float, turn: bool = True) -> LinearModel:
-    """Minimise ``|w|^2 / 2 + cost * sum(weight * loss)`` over the unscaled features, with balanced weights.
-
-    On hundreds of overlapping features the solver needs about a thousand passes over the data. Turning the
-    features onto their principal axes changes neither the loss nor the penalty, and leaves a few dozen. It costs
-    the square of their number, so it is not worth it for features that hardly overlap.
-    """
-    width = len(examples.features)
-    turned, axes = examples.decorrelated() if turn and width > _MAX_UNTURNED_FEATURES else (examples, np.eye(width))
-    learner.setParams(regParam=1 / (cost * examples.size), standardization=False, weightCol="weight")
-    fitted = learner.fit(turned.for_spark_ml(examples.balanced_weights()))
-    if fitted.summary().totalIterations >= learner.getMaxIter():
-        log.warning("%s did not converge in %d iterations", type(learner).__name__, learner.getMaxIter())
-    return LinearModel(examples.features, (axes @ fitted.coefficients.toArray()).tolist(), fitted.intercept, None)
-
-
-def linear_svm(
-    examples: Examples, seed: int, C: float = 1.0, tolerance: float = SVM_TOLERANCE, iterations: int = MAX_ITERATIONS
-) -> Model:
-    return _calibrated_svm(examples, C, tolerance, iterations)
-
-
-def _calibrated_svm(examples: Examples, cost: float, tolerance: float, iterations: int, turn: bool = True) -> Model:
-    """Margins become probabilities through a logistic curve fitted on the same rows (Platt, 1999)."""
-    model = _fit_linear(LinearSVC(maxIter=iterations, tol=tolerance), examples, cost, turn)
-    margins = examples.mapped(F.array(model.margin("vector")), ["margin"])
-    curve = LogisticRegression(regParam=_CALIBRATION_PENALTY).fit(margins.for_spark_ml())
-    return replace(model, calibration=Calibration(float(curve.coefficients[0]), curve.intercept))
-
-
-def kernel_svm(
-    examples: Examples, seed: int, C: float = 1.0, kernel_error: float = 0.03, iterations: int = MAX_ITERATIONS
-) -> Model:
-    """A radial kernel over the standardised features, of width 1 / features, in time linear in the rows.
-
-    ``kernel_error`` bounds the standard error of every kernel value. Halving it makes the fit four times as wide.
-    """
-    width = len(examples.features)
-    spread = examples.for_spark_ml().select(Summarizer.std(F.col("features"))).first()[0].toArray()
-    sharpness = np.divide(1 / width, spread**2, out=np.zeros(width), where=spread > 0)
-    mapping = FourierMap.of_radial_kernel(sharpness, kernel_error, seed)
-    waves = [f"wave_{no}" for no in range(len(mapping.phases))]
-    lifted = examples.dealt_for(len(waves)).mapped(mapping.apply("vector"), waves).checkpointed()
-    return KernelModel(examples.features, mapping, _calibrated_svm(lifted, C, SVM_TOLERANCE, iterations, turn=False))
-
 
 @dataclass(frozen=True)
 class Family:
-    """A learner, whose keyword arguments are its settings, and the grid that is searched by default."""
+    """A dataclass whose fields are the settings, the function that fits it, and the default grid to search."""
 
-    learner: Callable[..., Any]
+    method: type
+    fit_together: Callable[[Blocks, Sequence[tuple[Examples, Any]], int], list[Model]]
     grid: Grid
 
     @property
     def defaults(self) -> Settings:
-        parameters = inspect.signature(self.learner).parameters.values()
-        return {each.name: each.default for each in parameters if each.default is not each.empty}
+        return asdict(self.method())
 
     def fit(self, examples: Examples, settings: Settings | None = None, seed: int = SEED) -> Model:
         examples.require_per_class(1)
@@ -104,45 +40,31 @@ class Family:
 
     @contextmanager
     def fitter(self, pool: Examples, seed: int = SEED) -> Iterator[Fitter]:
-        """A function that fits any number of subsets of the pool, each with its own settings and with both classes."""
+        """A function that fits any number of subsets of the pool, each with both classes and its own settings.
+
+        All fits share one cached copy of the pool, and those of one call also share their passes over it.
+        """
 
         def fit(fits: Sequence[tuple[Examples, Settings]]) -> list[Model]:
-            each = [partial(self.learner, examples, seed, **settings) for examples, settings in fits]
-            return concurrently(pool.rows.sparkSession, each)
+            return self.fit_together(blocks, [(examples, self.method(**settings)) for examples, settings in fits], seed)
 
-        yield fit
+        with CachedBlocks.of(pool) as blocks:
+            yield fit
 
     def candidates(self, grid: Grid | None = None) -> list[Settings]:
         grid = self.grid if grid is None else grid
         return [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
 
 
-@dataclass(frozen=True)
-class SharingFamily(Family):
-    """Its learner only holds the settings. All fits share one cached copy of the pool, and their passes over it."""
-
-    fit_together: Callable[[Blocks, Sequence[tuple[Examples, Any]], int], list[Model]]
-
-    @contextmanager
-    def fitter(self, pool: Examples, seed: int = SEED) -> Iterator[Fitter]:
-        def fit(fits: Sequence[tuple[Examples, Settings]]) -> list[Model]:
-            learners = [(examples, self.learner(**settings)) for examples, settings in fits]
-            return self.fit_together(blocks, learners, seed)
-
-        with CachedBlocks.of(pool) as blocks:
-            yield fit
-
-
-_RATES, _DEPTHS, _SAMPLING = {"learning_rate": (0.05, 0.1)}, {"max_depth": (3, 5)}, (0.8, 1.0)
+_RATES, _DEPTHS = {"learning_rate": (0.05, 0.1)}, {"max_depth": (3, 5)}
+_SAMPLING = {"row_sampling": (0.8, 1.0), "feature_sampling": (0.8, 1.0)}
 
 FAMILIES = {
-    "logistic_regression": SharingFamily(Logistic, {"C": (0.1, 1.0, 10.0)}, fit_logistic),
-    "random_forest": SharingFamily(Forest, {"max_depth": (10, 20, None), "min_samples_split": (2, 5)}, fit_forests),
-    "gradient_boosting": SharingFamily(ExactBoosting, _RATES | _DEPTHS, fit_boosting),
-    "linear_svm": Family(linear_svm, {"C": (1.0, 2.0)}),
-    "kernel_svm": Family(kernel_svm, {"C": (1.0, 2.0)}),
-    "weighted_boosting": SharingFamily(
-        DepthwiseBoosting, _RATES | _DEPTHS | {"row_sampling": _SAMPLING, "feature_sampling": _SAMPLING}, fit_boosting
-    ),
-    "leaf_limited_boosting": SharingFamily(LeafwiseBoosting, _RATES | {"max_leaves": (31, 63)}, fit_boosting),
+    "logistic_regression": Family(Logistic, fit_linear, {"C": (0.1, 1.0, 10.0)}),
+    "random_forest": Family(Forest, fit_forests, {"max_depth": (10, 20, None), "min_samples_split": (2, 5)}),
+    "gradient_boosting": Family(ExactBoosting, fit_boosting, _RATES | _DEPTHS),
+    "linear_svm": Family(LinearSvm, fit_linear, {"C": (1.0, 2.0)}),
+    "kernel_svm": Family(KernelSvm, fit_linear, {"C": (1.0, 2.0)}),
+    "weighted_boosting": Family(DepthwiseBoosting, fit_boosting, _RATES | _DEPTHS | _SAMPLING),
+    "leaf_limited_boosting": Family(LeafwiseBoosting, fit_boosting, _RATES | {"max_leaves": (31, 63)}),
 }

@@ -1,74 +1,168 @@
-"""Regularised logistic regression by Newton's method, for many settings and subsets of the rows at once.
+"""Logistic regression and support vector machines by Newton's method, for many settings and subsets at once.
 
+All minimise ``|w|^2 / 2 + C * sum(weight * loss)`` with balanced class weights and an intercept that is not penalised.
 A pass gives every fit its loss, gradient and Hessian. Newton's method does not care how features are scaled or how
-much they overlap, so about ten passes reach the minimum. A Hessian costs the square of the number of features.
+much they overlap, so about ten passes fit a logistic regression. A Hessian costs the square of the number of inputs.
+
+The hinge loss of an SVM has a corner. It is rounded off, and then sharpened until the rounding no longer matters.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-from millwright.models.blocks import Block, Blocks, Question, Search, members
+from millwright.models.blocks import BLOCK_VALUES, Block, Blocks, Question, Search, members
 from millwright.models.examples import Examples
-from millwright.models.scorers import LOG_ODDS, LinearModel
+from millwright.models.scorers import LOG_ODDS, Calibration, FourierMap, KernelModel, LinearModel, Model
 from millwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
+MAX_ITERATIONS = 3000
+
 # A step must bring this share of the decrease that its slope promises, give or take the rounding of the sums.
 _SUFFICIENT_DECREASE = 1e-4
 _ROUNDING = 1e-13
+# Each stage makes the hinge's corner this much sharper.
+_SHARPENING = 3
+# Keeps the calibration finite when the margins separate the classes completely.
+_CALIBRATION_PENALTY = 1e-6
+# Rows with less curvature than this are left out of the Hessian, which only steers the search.
+_FLAT = 1e-20
+
+
+class _Objective(NamedTuple):
+    """A row's loss is ``softness * log(1 + exp((corner - sign * margin) / softness))``, by default the log loss.
+
+    ``inputs`` turns feature columns into the ``width`` columns that the margin is linear in.
+    """
+
+    groups: Sequence[int] | None
+    class_weights: np.ndarray
+    inputs: Callable[[np.ndarray], np.ndarray]
+    width: int
+    corner: float = 0.0
+    softness: float = 1.0
+
+    @classmethod
+    def balanced(cls, examples: Examples, cost: float, inputs: Callable, width: int) -> _Objective:
+        weights = examples.balanced_weights()
+        return cls(examples.groups, cost * np.array([weights[0], weights[1]]), inputs, width)
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimise ``|w|^2 / 2 + C * sum(weight * log loss)`` over the unscaled features, with balanced class weights.
+    """Log loss on the unscaled features. A fit ends once a step promises less than ``tolerance`` of the objective."""
+
+    C: float = 1.0
+    tolerance: float = 1e-13
+    iterations: int = MAX_ITERATIONS
+
+    def search(self, examples: Examples, centre: np.ndarray, seed: int) -> Search[Model]:
+        objective = _Objective.balanced(examples, self.C, partial(_centred, centre), len(centre))
+        point, _ = yield from _descend(objective, self.tolerance, _budget(self))
+        return _linear_model(examples.features, point, centre, LOG_ODDS)
 
-    The intercept is not penalised. A fit ends once a step promises less than ``tolerance`` of the objective.
+
+@dataclass(frozen=True)
+class LinearSvm:
+    """Hinge loss on the unscaled features, to within about ``tolerance`` of the least objective.
+
+    Margins become probabilities through a logistic curve fitted on the same rows (Platt, 1999).
     """
 
     C: float = 1.0
-    tolerance: float = 1e-13
-    iterations: int = 3000
+    tolerance: float = 1e-5
+    iterations: int = MAX_ITERATIONS
+
+    def search(self, examples: Examples, centre: np.ndarray, seed: int) -> Search[Model]:
+        point, calibration = yield from self._calibrated(examples, partial(_centred, centre), len(centre))
+        return _linear_model(examples.features, point, centre, calibration)
+
+    def _calibrated(self, examples: Examples, inputs: Callable, width: int) -> Search[tuple[np.ndarray, Calibration]]:
+        objective = _Objective.balanced(examples, self.C, inputs, width)._replace(corner=1.0)
+        descend = partial(_descend, tolerance=self.tolerance / 100, budget=_budget(self))
+        point, gap = yield from descend(objective)
+        previous = point
+        while gap > self.tolerance:
+            objective = objective._replace(softness=objective.softness / _SHARPENING)
+            # The minimum moves almost in proportion to the softness, which predicts where to look next.
+            start, previous = point + (point - previous) / _SHARPENING, point
+            point, gap = yield from descend(objective, start=start)
+        weights = np.full(2, 1 / (_CALIBRATION_PENALTY * examples.size))
+        curve = _Objective(examples.groups, weights, lambda columns: point[None, :-1] @ inputs(columns) + point[-1], 1)
+        terms, _ = yield from _descend(curve, self.tolerance**2, _budget(replace(self, iterations=MAX_ITERATIONS)))
+        return point, Calibration(*terms.tolist())
 
 
-def fit_logistic(blocks: Blocks, fits: Sequence[tuple[Examples, Logistic]], seed: int) -> list[LinearModel]:
-    """One model for each subset of the blocks' rows and its settings. Nothing is random, so the seed plays no part."""
+@dataclass(frozen=True)
+class KernelSvm(LinearSvm):
+    """A radial kernel over the standardised features, of width 1 / features, in time linear in the rows.
+
+    The kernel is approximated by random waves, which each pass computes anew instead of storing them.
+    ``kernel_error`` bounds the standard error of every kernel value. Halving it takes four times as many waves.
+    """
+
+    tolerance: float = 1e-4
+    kernel_error: float = 0.03
+
+    def search(self, examples: Examples, centre: np.ndarray, seed: int) -> Search[Model]:
+        sums, _ = yield Question(partial(_powers, examples.groups, centre), 2 * len(centre))
+        means = centre + sums / examples.size
+        sums, squares = yield Question(partial(_powers, examples.groups, means), 2 * len(centre))
+        variances = (squares - sums**2 / examples.size) / (examples.size - 1)
+        sharpness = np.divide(1 / len(centre), variances, out=np.zeros(len(centre)), where=variances > 0)
+        mapping = FourierMap.of_radial_kernel(sharpness, self.kernel_error, seed)
+        waves = partial(_waves, mapping.frequencies, mapping.phases)
+        point, calibration = yield from self._calibrated(examples, waves, len(mapping.phases))
+        names = [f"wave_{no}" for no in range(len(mapping.phases))]
+        return KernelModel(examples.features, mapping, _linear_model(names, point, np.zeros(len(names)), calibration))
+
+
+def fit_linear(blocks: Blocks, fits: Sequence[tuple[Examples, Logistic | LinearSvm]], seed: int) -> list[Model]:
+    """One model for each subset of the blocks' rows and its settings."""
     # Sums are taken around a typical row to keep their digits. Which one does not change the minimum.
     [centre] = blocks.ask(Question(_median_row, len(fits[0][0].features), np.minimum))
-    return blocks.run(_descend(examples, settings, centre) for examples, settings in fits)
+    return blocks.run(method.search(examples, centre, seed) for examples, method in fits)
 
 
-def _descend(examples: Examples, settings: Logistic, centre: np.ndarray) -> Search[LinearModel]:
-    """A point is the coefficients followed by the margin at the centre."""
-    class_weights = settings.C * np.array([examples.balanced_weights()[label] for label in (0, 1)])
-    derivatives = partial(_derivatives, examples.groups, class_weights, centre)
-    penalty = np.append(np.ones(len(centre)), 0)
-    point, step = np.zeros((2, len(penalty)))
-    objective, promised = math.inf, 0.0
-    for _ in range(settings.iterations):
+def _budget(method: Logistic | LinearSvm) -> Iterator[int]:
+    yield from range(method.iterations)
+    log.warning("%s did not converge in %d iterations", type(method).__name__, method.iterations)
+
+
+def _descend(
+    objective: _Objective, tolerance: float, budget: Iterator[int], start: np.ndarray | None = None
+) -> Search[tuple[np.ndarray, float]]:
+    """The minimum, as the coefficients followed by the intercept, and the duality gap of the hinge loss there.
+
+    The gap is a share of the objective. If the budget runs out, this is the best point so far, with no gap to close.
+    """
+    penalty = np.append(np.ones(objective.width), 0)
+    point, step = np.zeros(len(penalty)) if start is None else start, np.zeros(len(penalty))
+    lowest, promised = math.inf, 0.0
+    for _ in budget:
         trial = point + step
-        sums = yield Question(partial(derivatives, trial), (len(point) + 1) ** 2)
+        sums = yield Question(partial(_derivatives, objective, trial), (len(point) + 1) ** 2)
         reached = sums[-1, -1] + penalty @ trial**2 / 2
-        if not reached <= objective * (1 + _ROUNDING) - _SUFFICIENT_DECREASE * promised:
+        if not reached <= lowest * (1 + _ROUNDING) - _SUFFICIENT_DECREASE * promised:
             step, promised = step / 2, promised / 2
             continue
-        point, objective, gradient = trial, reached, sums[-1, :-1] + penalty * trial
-        step = -_solved(sums[:-1, :-1] + np.diag(penalty), gradient)
+        point, lowest, gradient = trial, reached, sums[-1, :-1] + penalty * trial
+        step = -_solved(sums[:-1, :-1] + np.diag(penalty + _FLAT), gradient)
         promised = -step @ gradient
-        if promised <= settings.tolerance * objective:
-            break
-    else:
-        log.warning("Logistic regression did not converge in %d iterations", settings.iterations)
-    return LinearModel(examples.features, point[:-1].tolist(), float(point[-1] - point[:-1] @ centre), LOG_ODDS)
+        if promised <= tolerance * lowest:
+            return point, sums[0, -1] / lowest
+    return point, 0.0
 
 
 def _solved(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
@@ -80,22 +174,40 @@ def _solved(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     return scale * np.linalg.solve(balanced, scale * gradient)
 
 
+def _linear_model(names: Sequence[str], point: np.ndarray, centre: np.ndarray, calibration: Calibration) -> LinearModel:
+    return LinearModel(names, point[:-1].tolist(), float(point[-1] - point[:-1] @ centre), calibration)
+
+
 def _median_row(block: Block) -> np.ndarray:
     return np.median(block.columns, axis=1)
 
 
-def _derivatives(
-    groups: Sequence[int] | None, class_weights: np.ndarray, centre: np.ndarray, point: np.ndarray, block: Block
-) -> np.ndarray:
-    """The Hessian of the weighted loss, with one more row that holds the gradient and then the loss itself."""
-    rows = members(block, groups)
-    inputs = np.ones((len(point), len(rows)))
-    np.subtract(block.columns.take(rows, axis=1), centre[:, None], out=inputs[:-1])
-    signs, weights = 2.0 * block.labels[rows] - 1, class_weights[block.labels[rows]]
-    losses = np.logaddexp(0, -signs * (point @ inputs))
-    chance_wrong = -np.expm1(-losses)
-    sums = np.zeros((len(point) + 1, len(point) + 1))
-    sums[-1] = np.append(inputs @ (-signs * weights * chance_wrong), weights @ losses)
-    inputs *= np.sqrt(weights * chance_wrong * np.exp(-losses))
-    sums[:-1, :-1] = inputs @ inputs.T
+def _centred(centre: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return columns - centre[:, None]
+
+
+def _waves(frequencies: np.ndarray, phases: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return math.sqrt(2 / len(phases)) * np.cos(frequencies @ columns + phases[:, None])
+
+
+def _powers(groups: Sequence[int] | None, centre: np.ndarray, block: Block) -> np.ndarray:
+    offsets = _centred(centre, block.columns.take(members(block, groups), axis=1))
+    return np.stack([offsets.sum(axis=1), np.square(offsets).sum(axis=1)])
+
+
+def _derivatives(objective: _Objective, point: np.ndarray, block: Block) -> np.ndarray:
+    """The Hessian of the weighted loss, bordered by the gradient below it, the gap beside it, and the loss itself."""
+    sums, own = np.zeros((len(point) + 1, len(point) + 1)), members(block, objective.groups)
+    for rows in np.array_split(own, 1 + len(own) * len(point) // (2 * BLOCK_VALUES)):
+        inputs = np.vstack([objective.inputs(block.columns.take(rows, axis=1)), np.ones(len(rows))])
+        signs, weights = 2.0 * block.labels[rows] - 1, objective.class_weights[block.labels[rows]]
+        shortfalls = objective.corner - signs * (point @ inputs)
+        losses = np.logaddexp(0, shortfalls / objective.softness)
+        slopes = -np.expm1(-losses)
+        sums[-1] += np.append(inputs @ (-signs * weights * slopes), objective.softness * weights @ losses)
+        sums[0, -1] += weights @ (((shortfalls > 0) - slopes) * shortfalls)
+        curvatures = weights * slopes * np.exp(-losses) / objective.softness
+        curved = inputs.compress(curvatures > _FLAT, axis=1)
+        curved *= np.sqrt(curvatures[curvatures > _FLAT])
+        sums[:-1, :-1] += curved @ curved.T
     return sums

@@ -148,7 +148,8 @@ def _binned(entries: Entries, shape: tuple[int, int, int], block: Block) -> np.n
     table = np.empty(shape)
     table[0], table[1] = np.inf, -np.inf
     for slot, (node, values, codes, amounts) in enumerate(entries(block)):
-        cell = node * MAX_BINS + codes
+        # An unpickled array has a type object of its own, with which ``at`` is twenty times slower.
+        cell, values = node * MAX_BINS + codes, values.view(np.float64)
         np.minimum.at(table[0, slot], cell, values)
         np.maximum.at(table[1, slot], cell, values)
         table[2:, slot] = [np.bincount(cell, amount, shape[2]) for amount in (None, *amounts)]

@@ -83,7 +83,7 @@ def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
     fitted(rows, "linear_svm")
     assert "did not converge" not in caplog.text
     fitted(rows, "linear_svm", iterations=2)
-    assert "LinearSVC did not converge in 2 iterations" in caplog.text
+    assert "LinearSvm did not converge in 2 iterations" in caplog.text
 
 
 @pytest.mark.parametrize("error", [0.1, 0.03])

@@ -11,12 +11,13 @@ import pytest
 from millwright.models.blocks import FAN_IN, Block, CachedBlocks, Question, ResidentBlocks, Subset, uniform
 from millwright.models.examples import Examples
 from millwright.models.families import FAMILIES
-from millwright.models.logistic import Logistic, fit_logistic
+from millwright.models.linear import LinearSvm, Logistic, fit_linear
 from millwright.models.trees import ensembles, forest, splits
 from millwright.models.trees.boosting import DepthwiseBoosting, ExactBoosting, LeafwiseBoosting, fit_boosting
 from millwright.models.trees.cells import MAX_BINS, find_thresholds
 from millwright.models.trees.nodes import midpoint
 from millwright.models.trees.subtrees import Growth
+from millwright.workspace import checkpoint
 from tests.support import assert_same_table
 from tests.tree_rules import assert_best_first, assert_exact_boosting, assert_whole_forest
 
@@ -66,7 +67,7 @@ def thresholds_of(rows):
 
 def on_spark(spark, rows, features=FEATURES, partitions=3):
     examples = Examples.of(spark.createDataFrame(pa.table(rows)), "id", features)
-    return replace(examples, rows=examples.rows.repartition(partitions, "id")).checkpointed()
+    return replace(examples, rows=checkpoint(examples.rows.repartition(partitions, "id")))
 
 
 def nodes_of(model):
@@ -149,12 +150,26 @@ def test_a_grid_of_logistic_fits_takes_the_passes_of_its_slowest():
     rows, alone = awkward_rows(2000), []
     fits = [(subset_of(rows, groups), Logistic(cost)) for groups in [(0, 1), (2, 3), None] for cost in (0.1, 1, 10)]
     shared = BlocksInMemory.of(rows)
-    for fit, model in zip(fits, fit_logistic(shared, fits, 0)):
+    for fit, model in zip(fits, fit_linear(shared, fits, 0)):
         alone.append(BlocksInMemory.of(rows))
-        assert [model] == fit_logistic(alone[-1], [fit], 0)
+        assert [model] == fit_linear(alone[-1], [fit], 0)
     assert shared.passes == max(each.passes for each in alone)
 
 
+def test_no_nearby_plane_has_a_lower_hinge_objective():
+    rows, random = awkward_rows(2000), np.random.default_rng(0)
+    [model] = fit_linear(BlocksInMemory.of(rows), [(subset_of(rows), LinearSvm(C=2))], 0)
+    inputs, labels = np.c_[rows[FEATURES], np.ones(2000)], rows["label"].to_numpy()
+
+    def objective(plane):
+        losses = np.maximum(0, 1 - (2 * labels - 1) * (inputs @ plane))
+        return plane[:-1] @ plane[:-1] / 2 + 2 * losses @ (1000 / np.bincount(labels)[labels])
+
+    found = np.array([*model.weights, model.intercept])
+    nudges = random.normal(size=(3000, 6)) * 10 ** random.uniform(-9, 0, (3000, 6))
+    assert min(objective(found + nudge) for nudge in nudges) > objective(found) * (1 - 2e-5)
+
+
 def test_boosting_survives_the_loss_of_its_cached_blocks(spark):
     rows, checkpoints = awkward_rows(600), set()
 
