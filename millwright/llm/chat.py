@@ -46,7 +46,7 @@ def rotate_perspectives(
     text: str = "text",
     system: str = "system",
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = 128,
+    part_turns: int | None = None,
 ) -> DataFrame:
     """Render every conversation once for each participant, as that one's assistant transcript.
 
@@ -55,8 +55,9 @@ def rotate_perspectives(
     ``part``, ``messages``, the rendered ``text`` and ``loss_spans``: the code points to train on, which are the
     assistant's words with their closing marker.
 
-    A conversation comes in parts of ``part_turns`` turns, so that no row grows with it. In order, the parts' texts
-    add up to the whole transcript.
+    By default a row holds the whole dialogue, however long, and ``part`` is 0. For channels too long to be one
+    training sample, ``part_turns`` cuts them into parts of that many turns, which are spread over the tasks. Each
+    later part starts with the system turns of the first, and is rendered for those who speak in it.
 
     Turns are ordered by number, with null last, then by speaker and a hash of the text. Every row is a turn, even
     a repeated one. A null text is empty, a null speaker is called ``unknown``, and rows without a conversation id
@@ -70,16 +71,16 @@ def rotate_perspectives(
         text_digest(text).alias("digest"),
     )
     rows = turns.select(column(conversation).alias("id"), said.alias("said"), text_of(text).alias("text"))
-    long_ids = Lookup.of(rows.groupBy("id").count().where(F.col("count") > part_turns).select("id"))
-    short = _short_conversations(long_ids.join(rows, ["id"], "left_anti", null_safe=True), system)
-    long = _long_conversations(long_ids.join(rows, ["id"], "left_semi", null_safe=True), system, part_turns)
+    parts = _whole(rows) if part_turns is None else _in_parts(rows, system, part_turns)
+    participants = F.array_remove(F.array_distinct("turns.said.speaker"), system)
 
     def message(one: Column) -> Column:
         name = one["said"]["speaker"]
         role = F.when(name == system, "system").when(name == F.col("perspective"), "assistant").otherwise("user")
         return F.struct(role.alias("role"), F.when(role == "user", name).alias("name"), one["text"].alias("content"))
 
-    seen = short.unionByName(long).withColumn("messages", F.transform("turns", message))
+    sides = parts.withColumn("perspective", F.explode_outer(participants))
+    seen = sides.withColumn("messages", F.transform("turns", message))
     return seen.withColumn("rendered", F.transform("messages", lambda one: template.render(one))).select(
         F.col("id").alias(conversation),
         "perspective",
@@ -90,21 +91,28 @@ def rotate_perspectives(
     )
 
 
-def _short_conversations(rows: DataFrame, system: str) -> DataFrame:
-    parts = _gathered(rows.withColumn("part", F.lit(0).cast("bigint")))
-    participants = F.array_remove(F.array_distinct("turns.said.speaker"), system)
-    return parts.withColumn("perspective", F.explode_outer(participants))
+def _whole(rows: DataFrame) -> DataFrame:
+    return _gathered(rows.withColumn("part", F.lit(0).cast("bigint")))
 
 
-def _long_conversations(rows: DataFrame, system: str, part_turns: int) -> DataFrame:
-    """Number the turns in ranges, so that even a conversation with most of the rows is spread over all tasks."""
-    stored = stored_with_serial(rows)
+def _in_parts(rows: DataFrame, system: str, part_turns: int) -> DataFrame:
+    """Long conversations are numbered in ranges, so that even one with most of the rows is spread over all tasks."""
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn")
+    long_ids = Lookup.of(rows.groupBy("id").count().where(F.col("count") > part_turns).select("id"))
+    stored = stored_with_serial(long_ids.join(rows, ["id"], "left_semi", null_safe=True))
     numbered = with_offsets(stored, ["id", "said", "serial"], place=F.lit(1))
     firsts = Lookup.of(numbered.groupBy("id").agg(F.min("place").alias("first")))
     placed = firsts.join(numbered, ["id"], "left", null_safe=True)
-    parts = _gathered(placed.withColumn("part", F.expr(f"(place - first) div {part_turns}")))
-    speakers = stored.select("id", F.col("said.speaker").alias("perspective")).where(F.col("perspective") != system)
-    return Lookup.of(speakers.distinct()).join(parts, ["id"], "left", null_safe=True)
+    placed = placed.withColumn("part", F.expr(f"(place - first) div {part_turns}"))
+
+    opening = _gathered(placed.where((F.col("part") == 0) & (F.col("said.speaker") == system)))
+    prompts = Lookup.of(opening.select("id", F.col("turns").alias("prompt")))
+    spoken = _gathered(placed).where(F.exists("turns.said.speaker", lambda name: name != system))
+    parts = prompts.join(spoken, ["id"], "left", null_safe=True)
+    prompted = F.coalesce(F.when(F.col("part") > 0, F.concat("prompt", "turns")), "turns")
+    short = _whole(long_ids.join(rows, ["id"], "left_anti", null_safe=True))
+    return short.unionByName(parts.select("id", "part", prompted.alias("turns")))
 
 
 def _gathered(rows: DataFrame) -> DataFrame:

@@ -41,23 +41,69 @@ def test_each_participant_is_the_assistant_once(spark):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(result))
 
 
+def group_chats(seed):
+    """Conversations of 3 to 6 speakers and up to 400 turns, by id. One has no id and one no system turn."""
+    draw, names = random.Random(seed), ["Ana", "Bo Li", "Cy", "Dée", "Eli", "Fa"]
+    chats = {}
+    for key, length, speakers in [(1, 5, 3), (2, 129, 4), (3, 400, 6), (None, 130, 5), (5, 40, 3)]:
+        cast = names[:speakers] + ["system"] * (key != 5)
+        chats[key] = [(draw.choice(cast), f"hi 😀 {no}" * draw.randrange(3)) for no in range(length)]
+    return chats
+
+
+def plain_transcripts(turns):
+    """For each speaker, the rendered text and the spans to train on."""
+    found = {}
+    for side in {name for name, _ in turns} - {"system"}:
+        text, spans = "", []
+        for name, said in turns:
+            role = {"system": "system", side: "assistant"}.get(name, f"user name={name.replace(' ', '_')}")
+            text += f"<|im_start|>{role}\n"
+            spans += [(len(text), len(text + said + "<|im_end|>"))] * (name == side)
+            text += f"{said}<|im_end|>\n"
+        found[side] = text, spans
+    return found
+
+
+def transcripts(spark, chats, **options):
+    rows = [(key, no, *turn) for key, turns in chats.items() for no, turn in enumerate(turns)]
+    found = rotated(spark, rows, **options).collect()
+    by_side = {(row.conv_id, row.part, row.perspective): (row.text, list(map(tuple, row.loss_spans))) for row in found}
+    assert len(by_side) == len(found)
+    return by_side
+
+
+def test_dialogues_of_any_length_equal_a_plain_rendering(spark):
+    chats = group_chats(11)
+    expected = {(key, 0, side): one for key, turns in chats.items() for side, one in plain_transcripts(turns).items()}
+    assert transcripts(spark, chats) == expected
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_parts_of_a_long_conversation_add_up_to_the_whole(spark, request, broadcasts):
+def test_parts_repeat_the_system_prompt_and_skip_silent_speakers(spark, request, broadcasts):
     if not broadcasts:
         request.getfixturevalue("salted_joins")
+    chats, expected = group_chats(12), {}
+    for key, turns in chats.items():
+        prompt = [turn for turn in turns[:8] if turn[0] == "system"]
+        for part, at in enumerate(range(0, len(turns), 8)):
+            own = plain_transcripts(prompt * (part > 0) + turns[at : at + 8])
+            expected |= {(key, part, side): one for side, one in own.items()}
+    assert transcripts(spark, chats, part_turns=8) == expected
+
+
+def test_parts_train_on_what_the_whole_does_even_when_turn_numbers_tie(spark):
     draw, speakers = random.Random(11), ["Ana", "Bo", "Cy", None, "system"]
     rows = [
         (draw.choice([7, 7, 7, None]), draw.choice([no // 2, 3, None]), draw.choice(speakers), f"hi {no % 3}")
         for no in range(200)
     ]
     rows += [(7, 1000, "Latecomer", "Bye"), *PICNIC]
-    whole = {(row.conv_id, row.perspective): row for row in rotated(spark, rows, part_turns=1000).collect()}
+    whole = {(row.conv_id, row.perspective): row for row in rotated(spark, rows).collect()}
     parts = sorted(rotated(spark, rows, part_turns=8).collect(), key=lambda row: row["part"])
-    assert max(len(row["messages"]) for row in parts) == 8
     assert {(row.conv_id, row.perspective) for row in parts} == set(whole)
     for side, expected in whole.items():
         own = [row for row in parts if (row.conv_id, row.perspective) == side]
-        assert "".join(row["text"] for row in own) == expected["text"]
         assert [words for row in own for words in trained_on(row)] == trained_on(expected)
 
 
