@@ -1,22 +1,24 @@
 """Finding passages of evaluation benchmarks in a training corpus.
 
 The benchmark's windows become Wu-Manber tables, which travel to the documents, so the corpus is never shuffled.
-A benchmark too large to send at once is searched part by part, with the same result.
+A benchmark too large to send at once is searched part by part, with the same result. Each further part reads the
+texts again and stores only its hits, which are united and joined back once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.values import column
 from millwright.llm.arrays import as_lists, as_records, expand, spans_by_row, unite_spans
 from millwright.llm.expressions import SPANS, covered, text_digest, text_of, united
-from millwright.llm.tables import unused_name, with_offsets
+from millwright.llm.tables import unused_name, with_match, with_offsets
 from millwright.llm.texts import NOT_ALPHANUMERIC, by_slices, split_words
 from millwright.llm.wu_manber import WuManber
 from millwright.session import ship_with_tasks
@@ -54,25 +56,42 @@ def find_contamination(
     columns with the names above are replaced, and all others are kept. An empty table stays empty, and an empty
     benchmark hits nothing.
     """
-    hits = {"n_words": F.lit(0), "hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    docs = docs.withColumns(hits)
+    parts = _parts(benchmark, item_key, item_text, part_bytes)
+    first = _search(next(parts), window, text)
+    stored = [_stored_hits(docs, text, _search(items, window, text)) for items in parts]
+    spans, item_ids, held = F.array().cast(SPANS), F.array().cast("array<string>"), []
+    if stored:
+        docs, match = with_match(docs, _united_hits(stored), digest=text_digest(text))
+        spans, item_ids = F.coalesce(F.col(match)["spans"], spans), F.coalesce(F.col(match)["item_ids"], item_ids)
+        held.append(match)
     name = unused_name(docs)
     found = F.col(name)
-    for number, items in enumerate(_parts(benchmark, item_key, item_text, part_bytes)):
-        # Storing the hits so far keeps the tables of different parts out of the same task.
-        searched = (materialize(docs) if number else docs).withColumn(
-            name, by_slices(_WindowIndex(items, window).search, _FOUND, text_of(text), limit=SEARCH_BYTES)
-        )
-        hits = {
-            "n_words": found["n_words"],
-            "hit_spans": united(F.concat("hit_spans", found["spans"])),
-            "item_ids": F.sort_array(F.array_union("item_ids", F.array_compact(found["item_ids"]))),
-        }
-        docs = searched.withColumns(hits).drop(name)
+    hits = {
+        "n_words": found["n_words"],
+        "hit_spans": united(F.concat(spans, found["spans"])),
+        "item_ids": F.sort_array(F.array_compact(F.array_union(item_ids, found["item_ids"]))),
+    }
+    docs = docs.withColumn(name, first).withColumns(hits).drop(name, *held)
     contaminated = (F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= min_share)
     return docs.withColumn("n_hit", covered(F.col("hit_spans"))).withColumn("contaminated", contaminated)
 
 
+def _search(items: pa.Table, window: int, text: str) -> Column:
+    return by_slices(_WindowIndex(items, window).search, _FOUND, text_of(text), limit=SEARCH_BYTES)
+
+
+def _stored_hits(docs: DataFrame, text: str, search: Column) -> DataFrame:
+    """One part's hits by the ``digest`` of each text. Storing them keeps the parts' tables out of the same task."""
+    found = docs.select(text_digest(text).alias("digest"), search.alias("found")).where(F.size("found.spans") > 0)
+    return materialize(found.select("digest", "found.spans", "found.item_ids").dropDuplicates(["digest"]))
+
+
+def _united_hits(stored: list[DataFrame]) -> DataFrame:
+    """A digest has at most one row in each part, however often its text is copied."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    return reduce(DataFrame.union, stored).groupBy("digest").agg(*lists)
+
+
 def _parts(benchmark: DataFrame, key: str, text: str, part_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in tables of at most ``part_bytes`` and one more item."""
     items = benchmark.select(column(key).cast("string").alias("id"), text_of(text).alias("text")).distinct()

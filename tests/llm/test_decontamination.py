@@ -1,14 +1,17 @@
 import random
 import re
+from itertools import count
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from millwright.llm import decontamination
 from millwright.llm.decontamination import PART_BYTES, find_contamination
 from millwright.llm.wu_manber import WuManber
 from millwright.operators.frames import small_frame
+from millwright.sources.files import write_parquet
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, positions, prose
 
 
@@ -80,5 +83,15 @@ def test_a_twentieth_is_enough_and_no_window_spans_two_documents(spark):
     assert [(row[2], row[4]) for row in found] == [(0, False)] * 12 + [(13, True), (13, False)]
 
 
+def test_ten_parts_store_less_than_one_copy_of_the_corpus(spark, tmp_path, monkeypatch):
+    items = [(number, prose(40, number)) for number in range(40)]
+    texts = [f"{prose(2000, 100 + number)} {items[number % 40][1]}" for number in range(200)]
+    folders = (str(tmp_path / str(number)) for number in count())
+    monkeypatch.setattr(decontamination, "materialize", lambda frame: write_parquet(frame, next(folders)))
+    found = search(spark, texts, items, part_bytes=sum(len(text) for _, text in items) // 10)
+    assert [row[3] for row in found] == [[str(number % 40)] for number in range(200)]
+    assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 10
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert search(spark, ["two words"], []) == [(2, [], 0, [], False)]
