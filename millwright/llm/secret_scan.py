@@ -68,9 +68,11 @@ ALLOWED = (
     r"[0-9_/+-]+",  # numbers and dates
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
     r"sha(?:1|256|384|512)-.*",  # integrity hashes
-    r"(?i).*(?:example|placeholder|changeme|abcdefgh|01234567).*",  # samples and alphabets
 )
 
+# Words that mark samples and alphabets, in either case. One clears only the stretch between slashes that holds it.
+SAMPLE_WORDS = ("example", "placeholder", "changeme", "abcdefgh", "01234567")
+
 _FINDINGS = "array<struct<start: bigint, rule: int, end: bigint, kind: string>>"
 
 
@@ -80,13 +82,15 @@ def find_secrets(
     formats: Sequence[Format] = FORMATS,
     classes: Sequence[CharacterClass] = CLASSES,
     allowed: Sequence[str] = ALLOWED,
+    sample_words: Sequence[str] = SAMPLE_WORDS,
 ) -> DataFrame:
     """Add ``secrets``: an array of ``(kind, start, end)`` in code points, with the end exclusive.
 
     Each format is searched on its own, leftmost and without overlap, and reports its whole match. Besides, every
     long run of the classes' characters is a candidate. It is reported whole if a window in it, or else a shorter
     run (by default from 16 characters), reaches a class's entropy, unless it matches one of the ``allowed``
-    patterns. The allow-list never hides a known format.
+    patterns. A path segment with one of the ``sample_words`` is not measured, but the rest of its candidate is.
+    The allow-list never hides a known format.
     Findings are ordered by start, then by the order of the formats, with entropy last.
 
     Rows are independent, so repeated rows get the same answer and no other column is read. A null or empty text
@@ -97,7 +101,7 @@ def find_secrets(
     if classes:
         alphabet = "".join(each.alphabet for each in classes)
         shortest = min(min(each.window, each.min_length) for each in classes)
-        rules.append((_runs_of(alphabet, shortest), partial(_entropy_kind, classes, allowed)))
+        rules.append((_runs_of(alphabet, shortest), partial(_entropy_kind, classes, allowed, sample_words)))
 
     def findings(whole: Column) -> Column:
         found = F.sort_array(F.concat(*(_findings(whole, number, *rule) for number, rule in enumerate(rules))))
@@ -113,11 +117,12 @@ def redact_secrets(found: DataFrame, text: str = "text", mark: str = "[SECRET]")
     return found.withColumn(text, F.when(F.size("secrets") > 0, redacted).otherwise(column(text)))
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest Shannon entropy of any window in a run of the alphabet, or 0 if the run is shorter than a window.
 
     A step changes two counts, of the character that enters and of the one that leaves, and with them two terms
     of the entropy. The window starts out full of a padding character, code 0, and counts once that has left.
+    Counting stops soon after a window reaches ``enough``, so a result from there up may not be the highest.
     """
     terms = F.lit([0.0] + [count / window * math.log2(window / count) for count in range(1, window + 1)])
 
@@ -134,7 +139,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         counts = F.transform(
             now["counts"], lambda n, code: F.when(code == enters, n + 1).when(code == leaves, n - 1).otherwise(n)
         )
-        return F.when(enters == leaves, now).otherwise(state(counts, now["entropy"] + change, peak_of(now)))
+        settled = (enters == leaves) | (now["peak"] >= enough)
+        return F.when(settled, now).otherwise(state(counts, now["entropy"] + change, peak_of(now)))
 
     def steps(codes: Column) -> Column:
         def step(code: Column, at: Column) -> Column:
@@ -163,10 +169,26 @@ def _format_kind(known: Format, match: Column) -> Column:
     return F.when(F.length(measured) >= known.min_length, known.kind)
 
 
-def _entropy_kind(classes: Sequence[CharacterClass], allowed: Sequence[str], candidate: Column) -> Column:
+def _entropy_kind(
+    classes: Sequence[CharacterClass], allowed: Sequence[str], sample_words: Sequence[str], candidate: Column
+) -> Column:
+    harmless = candidate.rlike("|".join(rf"\A(?:{pattern})\z" for pattern in allowed)) if allowed else F.lit(False)
+    return F.when(~harmless, let(_without_samples(candidate, sample_words), partial(_first_random_class, classes)))
+
+
+def _without_samples(candidate: Column, sample_words: Sequence[str]) -> Column:
+    """The candidate with a line break, which ends any run, in place of each segment that has a sample word."""
+    if not sample_words:
+        return candidate
+    sample = f"(?i){'|'.join(map(re.escape, sample_words))}"
+    segments = F.transform(F.split(candidate, "/"), lambda one: F.when(one.rlike(sample), "\n").otherwise(one))
+    return F.array_join(segments, "/")
+
+
+def _first_random_class(classes: Sequence[CharacterClass], candidate: Column) -> Column:
     def kind_if_random(each: CharacterClass) -> Column:
-        runs = F.regexp_extract_all(candidate, F.lit(_runs_of(each.alphabet, each.window)), 0)
-        random = F.exists(runs, lambda run: peak_entropy(run, each.alphabet, each.window) >= each.min_entropy - 1e-9)
+        runs, least = F.regexp_extract_all(candidate, F.lit(_runs_of(each.alphabet, each.window)), 0), each.min_entropy
+        random = F.exists(runs, lambda run: peak_entropy(run, each.alphabet, each.window, least) >= least - 1e-9)
         return F.when(random, each.kind)
 
     def kind_if_short_and_random(each: CharacterClass) -> Column:
@@ -177,8 +199,7 @@ def _entropy_kind(classes: Sequence[CharacterClass], allowed: Sequence[str], can
         runs = F.regexp_extract_all(candidate, F.lit(_runs_of(each.alphabet, each.min_length)), 0)
         return F.when(F.exists(runs, random), each.kind)
 
-    harmless = candidate.rlike("|".join(rf"\A(?:{pattern})\z" for pattern in allowed)) if allowed else F.lit(False)
-    return F.when(~harmless, F.coalesce(*map(kind_if_random, classes), *map(kind_if_short_and_random, classes)))
+    return F.coalesce(*map(kind_if_random, classes), *map(kind_if_short_and_random, classes))
 
 
 def _findings(text: Column, rule: int, pattern: str, kind_of: Callable[[Column], Column]) -> Column:

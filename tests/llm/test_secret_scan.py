@@ -3,6 +3,7 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def test_short_runs_are_measured_whole_against_a_scaled_threshold(spark, each):
     draw, lengths = random.Random(4), list(range(16, each.window)) * 100
     varied = ["".join(draw.choices(each.alphabet, k=length)) for length in lengths]
     runs = varied + ["".join(draw.choices(each.alphabet[: draw.randint(1, 20)], k=length)) for length in lengths]
-    found = list(map(bool, secrets_of(spark, runs, formats=[], classes=[each], allowed=[])))
+    found = list(map(bool, secrets_of(spark, runs, formats=[], classes=[each], allowed=[], sample_words=[])))
     assert sum(found[: len(varied)]) > 0.98 * len(varied)
     assert found == [entropy(run) >= each.min_entropy * math.log(len(run), each.window) - 1e-9 for run in runs]
 
@@ -95,10 +96,36 @@ def test_a_window_finds_a_random_stretch_in_a_dull_candidate(spark):
 def test_the_allow_list_hides_harmless_strings_but_no_known_format(spark):
     harmless = ["TheQuickBrownFoxJumpsOverLazyDogs", f"sha256-{RANDOM_TOKEN}", string.ascii_letters + string.digits]
     assert secrets_of(spark, harmless) == [[], [], []]
-    assert all(secrets_of(spark, harmless, allowed=[]))
+    assert all(secrets_of(spark, harmless, allowed=[], sample_words=[]))
     assert secrets_of(spark, [f"token={RANDOM_TOKEN}"], allowed=[".*"]) == [[("assign", 0, 34)]]
 
 
+def test_a_sample_word_clears_only_its_own_path_segment(spark):
+    texts = [f"https://h.io/examples/{RANDOM_TOKEN}", f"{RANDOM_TOKEN}/Placeholder", f"docs/{RANDOM_TOKEN}EXAMPLE/v1"]
+    assert secrets_of(spark, texts) == [[("entropy_base64", 10, 50)], [("entropy_base64", 0, 40)], []]
+
+
+def test_entropy_spans_equal_measuring_every_window(spark):
+    def kind_of(candidate):
+        for short, each in product([False, True], CLASSES):
+            for run in re.findall(f"[{re.escape(each.alphabet)}]{{16,}}", candidate):
+                size = min(len(run), each.window)
+                peak = max(entropy(run[at : at + size]) for at in range(len(run) - size + 1))
+                if (size < each.window) == short and peak >= each.min_entropy * math.log(size, each.window) - 1e-9:
+                    return each.kind
+        return None
+
+    def piece():
+        alphabet = draw.choice(CLASSES).alphabet[: draw.choice([3, 12, 20, 70])]
+        return "".join(draw.choices(alphabet, k=draw.randint(5, 60))) + draw.choice(["", " ", "é", "😀 "])
+
+    draw = random.Random(5)
+    texts = ["".join(piece() for _ in range(6)) for _ in range(100)]
+    measured = [[(kind_of(one[0]), *one.span()) for one in re.finditer("[A-Za-z0-9+/_-]{16,}", text)] for text in texts]
+    expected = [[span for span in spans if span[0]] for spans in measured]
+    assert expected != measured and secrets_of(spark, texts, formats=[], allowed=[], sample_words=[]) == expected
+
+
 def test_redaction_joins_overlapping_findings(spark):
     texts = [f"é token={RANDOM_TOKEN} 😀 00ff00ff00ff00ff", "nothing here", None]
     redacted = by_id(redact_secrets(find_secrets(documents(spark, texts))))
