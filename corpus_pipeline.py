@@ -18,6 +18,7 @@ from millwright.llm.line_dedup import remove_repeated_runs
 from millwright.llm.near_dedup import drop_near_duplicates
 from millwright.llm.quality import judge_quality
 from millwright.llm.queries import read_text_table, standard_tokenizer, token_digests
+from millwright.llm.tables import unused_name
 from millwright.llm.texts import limit_batches
 from millwright.sources.files import write_parquet
 from millwright.workspace import new_folder, scratch
@@ -29,8 +30,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, drop documents that this leaves blank, and recount ``n_chars``."""
-    rest = _passing(docs, remove_repeated_runs, (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    """Delete runs of lines that occurred earlier, and recount ``n_chars``.
+
+    A document goes if this leaves it blank or takes most of its characters. What is left of an edited copy is only
+    its edited lines, in which no later stage could recognise the original.
+    """
+
+    def shortened(rows: DataFrame) -> DataFrame:
+        return remove_repeated_runs(rows.withColumn("length_before", F.length("text")))
+
+    mostly_own = (2 * F.length("text") >= F.col("length_before")) & F.col("text").rlike(r"\S")
+    rest = _passing(docs, shortened, (F.col("n_removed_lines") == 0) | mostly_own)
     if "n_chars" not in docs.columns:
         return rest
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -49,9 +59,14 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text by its ``token_ids``, their number, and digests of them and of the text that they decode to."""
+    """Replace the text by ``token_ids``, ``n_tokens`` and the digests ``ids_sha256`` and ``decoded_sha256``.
+
+    Existing columns with these four names are replaced, and all others are kept. A null text is empty.
+    """
     limit_batches(spark)
-    return round_trip(docs, standard_tokenizer()).withColumns(token_digests()).drop("text", "decoded")
+    own = {name: unused_name(docs) for name in docs.columns if name.lower() == "decoded"}
+    encoded = round_trip(docs.withColumnsRenamed(own), standard_tokenizer()).withColumns(token_digests())
+    return encoded.drop("text", "decoded").withColumnsRenamed({held: name for name, held in own.items()})
 
 
 STAGES = [

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from millwright.operators.frames import small_frame
 from millwright.sources.files import write_parquet
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.llm.test_bpe import package_ids
 
 ITEM, FOOTER = prose(30, 100), prose(60, 101)
@@ -50,3 +50,28 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, folder):
 def test_a_run_ends_in_the_tokens_of_what_was_kept(spark, folder, texts, kept):
     write_parquet(documents(spark, texts), f"{folder}/documents.parquet")
     assert [row["token_ids"] for row in by_id(corpus_pipeline.run(spark, folder))] == package_ids(kept)
+
+
+def test_a_copy_with_one_edited_line_leaves_no_fragment(spark, folder):
+    lines = [prose(30, seed) for seed in range(12)]
+    texts = ["\n".join(lines), "\n".join([*lines[:5], lines[5] + " edited", *lines[6:]]), prose(80, 50)]
+    write_parquet(documents(spark, texts), f"{folder}/documents.parquet")
+    assert [row["doc_id"] for row in by_id(corpus_pipeline.run(spark, folder))] == [0, 2]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [7, 7, None]),
+        ("line_dedup", [*range(8), 7, None]),
+        ("near_dedup", [0, *range(2, 8), None]),
+        ("decontamination", [*range(8), 7, None]),
+        ("bpe_encoding", [*range(8), 7, None]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, folder, name, kept):
+    extras = ["decoded", "kept", "length_before", "n_hit", "class_id", "digest", "_held_0", "_column_0", "a.b"]
+    docs = documents(spark, [*ODD_TEXTS, prose(60), prose(60), prose(20_000, 1)], [*range(8), 7, None])
+    rows = by_id(dict(corpus_pipeline.STAGES)[name](spark, docs.withColumns(dict.fromkeys(extras, F.lit("x"))), folder))
+    assert [row["doc_id"] for row in rows] == kept
+    assert all(row[extra] == "x" for row in rows for extra in extras)
