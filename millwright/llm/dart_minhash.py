@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from millwright.llm.arrays import codes_of, expand, mix, owners_of
-from millwright.llm.texts import WHITE_SPACE, flat_bytes, split_words
+from millwright.llm.texts import WHITE_SPACE, split_words, string_hashes
 from millwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,7 +51,7 @@ def shingle_counts(texts: pa.Array, size: int) -> WeightedSets:
     """How often each run of ``size`` words occurs in each text. A shorter text with any words is one shingle."""
     words = split_words(texts, WHITE_SPACE)
     coded = words.values.dictionary_encode()
-    word_hashes = _string_hashes(pc.utf8_lower(coded.dictionary.view(pa.string())))[coded.indices.to_numpy()]
+    word_hashes = string_hashes(pc.utf8_lower(coded.dictionary.view(pa.string())))[coded.indices.to_numpy()]
 
     padded = np.zeros(len(word_hashes) + len(texts) * size, np.uint64)
     padded[np.arange(len(word_hashes)) + owners_of(words.bounds) * size] = word_hashes
@@ -67,11 +67,6 @@ def shingle_counts(texts: pa.Array, size: int) -> WeightedSets:
     return WeightedSets(len(texts), owner[first], shingles[first], np.bincount(codes))
 
 
-def _string_hashes(strings: pa.Array) -> np.ndarray:
-    data, bounds = flat_bytes(strings)
-    return np.add.reduceat(mix(expand(np.diff(bounds))[1] << 8 | np.frombuffer(data, np.uint8)), bounds[:-1])
-
-
 def jaccard(overlap: np.ndarray, left_total: np.ndarray, right_total: np.ndarray) -> np.ndarray:
     """The sum of the smaller weights over the sum of the larger ones, or 0 for two empty sets."""
     union = left_total + right_total - overlap

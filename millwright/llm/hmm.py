@@ -1,4 +1,8 @@
-"""The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), for many sequences at once."""
+"""The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), for many sequences at once.
+
+A long sequence is worked on in stretches, side by side. Each stretch is first reduced to one transfer matrix, and
+those carry the forward and backward vectors across the cuts. The results are those of the uncut sequence.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +20,41 @@ ship_with_tasks(__name__)
 # What is added to each count of a start or a transition, so that nothing becomes impossible.
 MOVE_PRIOR = 0.01
 
+STRETCH = 512
+
+# The recursions hold a vector of states for this many symbols at once.
+SYMBOLS_AT_ONCE = 2**18
+
+# The priors keep a step's factor above 1e-35, so this many steps cannot underflow.
+_UNSCALED_STEPS = 8
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """Stretches laid side by side, longest first: all their first ``symbols``, then all second ones, and so on."""
+
+    stretches: np.ndarray
+    symbols: np.ndarray
+    steps: np.ndarray
+    lane: np.ndarray
+
+    @classmethod
+    def in_groups(cls, symbols: np.ndarray, cuts: np.ndarray, stretches: np.ndarray) -> Iterator[Lanes]:
+        """The chosen stretches, in groups of about ``SYMBOLS_AT_ONCE`` symbols and of like lengths."""
+        lengths = np.diff(cuts)
+        ordered = stretches[np.argsort(-lengths[stretches], kind="stable")]
+        starts = np.flatnonzero(np.diff(bounds_of(lengths[ordered])[:-1] // SYMBOLS_AT_ONCE, prepend=-1))
+        for group in np.split(ordered, starts)[1:]:
+            running = len(group) - np.cumsum(np.bincount(lengths[group]))[:-1]
+            time, lane = expand(running)
+            yield cls(group, symbols[cuts[group][lane] + time].astype(np.intp), bounds_of(running), lane)
+
+
+def cut_stretches(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the sequences' stretches of at most that length, and the sequence of each."""
+    owners, numbers = expand(-(-np.diff(bounds) // length))
+    return np.append(bounds[owners] + numbers * length, bounds[-1]), owners
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -30,52 +69,102 @@ class HiddenMarkovModel:
     emissions: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> HiddenMarkovModel:
-        """The maximisation step. Each symbol gets one more sighting, which the states share by their use."""
+    def from_counts(
+        cls, counts: np.ndarray, totals: np.ndarray | None = None, symbols: int | None = None
+    ) -> HiddenMarkovModel:
+        """The maximisation step. Each symbol gets one more sighting, which the states share by their use.
+
+        The counts may leave symbols out, if the number of all ``symbols`` and their ``totals`` by state are given.
+        """
         moves, emitted = np.split(counts, [counts.shape[1] + 1])
         moves = (moves + MOVE_PRIOR) / (moves + MOVE_PRIOR).sum(axis=1, keepdims=True)
-        use = emitted.sum(axis=0) + 1
-        emitted = emitted + use / use.sum()
-        return cls(moves[0], moves[1:], emitted / emitted.sum(axis=0))
+        totals = emitted.sum(axis=0) if totals is None else totals
+        prior = (totals + 1) / (totals + 1).sum()
+        emissions = emitted + prior
+        emissions /= totals + prior * (symbols or len(emitted))
+        return cls(moves[0], moves[1:], emissions)
 
-    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
         """The exact log probability of each sequence, summed over all paths. No sequence may be empty."""
-        packed, steps, owners = _by_time(symbols, bounds)
-        scales = np.empty(len(packed))
-        for step, _, scale in self._forward(packed, steps):
-            scales[step] = scale
-        return np.bincount(owners, np.log10(scales), len(bounds) - 1)
-
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The expectation step: how often each start, transition and emission is used, given the sequences."""
-        packed, steps, _ = _by_time(symbols, bounds)
-        states = len(self.start)
-        posteriors, moves, ahead = np.empty((states, len(packed))), np.zeros((states, states)), np.zeros((0, states))
-        for step, forward, scale in reversed(list(self._forward(packed, steps))):
-            backward = np.ones_like(forward)
-            backward[: len(ahead)] = ahead @ self.transitions.T
+        cuts, owners = cut_stretches(bounds, stretch)
+        (entering, _), logs = self._across_cuts(symbols, cuts, owners), np.empty(len(owners))
+        for lanes in Lanes.in_groups(symbols, cuts, np.arange(len(owners))):
+            scales = np.concatenate([scale for _, _, scale in self._forward(lanes, entering[lanes.stretches])])
+            logs[lanes.stretches] = np.bincount(lanes.lane, np.log10(scales))
+        return np.bincount(owners, logs, len(bounds) - 1)
+
+    def expected_counts(
+        self, symbols: np.ndarray, bounds: np.ndarray, stretch: int = STRETCH
+    ) -> tuple[np.ndarray, float]:
+        """The expectation step: how often each start, transition and emission is used, and the log10 likelihood."""
+        cuts, owners = cut_stretches(bounds, stretch)
+        entering, leaving = self._across_cuts(symbols, cuts, owners)
+        opens, goes_on = np.diff(owners, prepend=-1) > 0, np.diff(owners, append=-1) == 0
+        states, likelihood = len(self.start), 0.0
+        counts = np.zeros((1 + states + len(self.emissions), states), order="F")
+        for lanes in Lanes.in_groups(symbols, cuts, np.arange(len(owners))):
+            own = lanes.stretches
+            posteriors, moves, scales = self._posteriors(lanes, entering[own], leaving[own], goes_on[own])
+            counts[0] += posteriors[:, : len(own)] @ opens[own]
+            counts[1 : 1 + states] += moves
+            for state, posterior in enumerate(posteriors):
+                counts[1 + states :, state] += np.bincount(lanes.symbols, posterior, len(self.emissions))
+            likelihood += np.log10(scales).sum()
+        return counts, float(likelihood)
+
+    def _posteriors(
+        self, lanes: Lanes, entering: np.ndarray, leaving: np.ndarray, goes_on: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chance of each state at each symbol, the expected transitions with those across cuts, and the scales."""
+        states, passed = len(self.start), list(self._forward(lanes, entering))
+        posteriors, moves = np.empty((states, len(lanes.symbols))), np.zeros((states, states))
+        ahead = np.zeros((0, states))
+        for step, forward, scale in reversed(passed):
             moves += forward[: len(ahead)].T @ ahead
+            if len(ahead) < len(forward):
+                ending = slice(len(ahead), len(forward))
+                chance = (forward[ending] @ self.transitions * leaving[ending]).sum(axis=1, keepdims=True)
+                moves += forward[ending].T @ (leaving[ending] / chance * goes_on[ending, None])
+                ahead = np.vstack([ahead, leaving[ending] / chance])
+            backward = ahead @ self.transitions.T
             posteriors[:, step] = (forward * backward).T
-            ahead = self.emissions.take(packed[step], axis=0) * backward / scale[:, None]
-        emitted = np.stack([np.bincount(packed, posterior, len(self.emissions)) for posterior in posteriors], axis=1)
-        return np.vstack([posteriors[:, : steps[1]].sum(axis=1), moves * self.transitions, emitted])
+            ahead = self.emissions.take(lanes.symbols[step], axis=0) * backward / scale[:, None]
+        return posteriors, moves * self.transitions, np.concatenate([scale for _, _, scale in passed])
 
-    def _forward(self, packed: np.ndarray, steps: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def _forward(self, lanes: Lanes, expected: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each time step, the state probabilities so far, and the chance of the symbol given the earlier ones."""
-        expected, ones = self.start[None, :], np.ones(len(self.start))
-        for first, end in pairwise(steps):
-            forward = self.emissions.take(packed[first:end], axis=0)
+        ones = np.ones(len(self.start))
+        for first, end in pairwise(lanes.steps.tolist()):
+            forward = self.emissions.take(lanes.symbols[first:end], axis=0)
             forward *= expected[: end - first]
             scale = forward.dot(ones)
             forward /= scale[:, None]
             yield slice(first, end), forward, scale
             expected = forward.dot(self.transitions)
 
-
-def _by_time(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All first symbols, then all second ones and so on, longest sequence first; the steps' bounds; the owners."""
-    lengths = np.diff(bounds)
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    time, lane = expand(running)
-    owners = np.argsort(-lengths, kind="stable")[lane]
-    return symbols[bounds[owners] + time].astype(np.intp), bounds_of(running), owners
+    def _across_cuts(self, symbols: np.ndarray, cuts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each stretch, its first state's chances given all before it, and the next state's odds of all after."""
+        entering, leaving = np.tile(self.start, (len(owners), 1)), np.ones((len(owners), len(self.start)))
+        inner = np.flatnonzero(np.diff(owners) == 0)
+        transfers = {}
+        for lanes in Lanes.in_groups(symbols, cuts, np.union1d(inner, inner + 1)):
+            transfers.update(zip(lanes.stretches.tolist(), self._transfers(lanes)))
+        for at in inner.tolist():
+            carried = entering[at] @ transfers[at]
+            entering[at + 1] = carried / carried.sum()
+        for at in reversed(inner.tolist()):
+            carried = transfers[at + 1] @ leaving[at + 1]
+            leaving[at] = carried / carried.sum()
+        return entering, leaving
+
+    def _transfers(self, lanes: Lanes) -> np.ndarray:
+        """Up to a factor, each stretch's chance of being emitted from each first state and leading to each next."""
+        states = len(self.start)
+        products = np.tile(np.eye(states), (len(lanes.stretches), 1, 1))
+        for time, (first, end) in enumerate(pairwise(lanes.steps.tolist())):
+            running = products[: end - first]
+            emitted = running * self.emissions.take(lanes.symbols[first:end], axis=0)[:, None, :]
+            np.dot(emitted.reshape(-1, states), self.transitions, out=running.reshape(-1, states))
+            if time % _UNSCALED_STEPS == 0:
+                running /= running.sum(axis=(1, 2), keepdims=True)
+        return products

@@ -1,12 +1,14 @@
 """Scoring documents with a hidden Markov language model trained on the corpus by Baum-Welch.
 
-The states emit the frequent words, the end of a text, and one symbol for all rare words. Which rare word it is
-follows from exact corpus counts, alike in every state. So the model covers the whole vocabulary, while the part
-that travels to the tasks has a fixed size. The counts of rare words stay a table, and are joined.
+The states emit every word that was seen often enough, the end of a text, and one symbol for all rarer words. Which
+rare word it is follows from exact corpus counts, alike in every state. The vocabulary and its emissions grow with
+the corpus, so they stay a table. Each block of texts gets only the rows of its own words and returns their expected
+counts, through :mod:`millwright.llm.word_parcels`. Only starts, transitions and totals reach the driver.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,69 +16,115 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millwright.functions.values import or_zero
-from millwright.llm.arrays import as_lists, as_records, expand, owners_of
+from millwright.llm.arrays import as_lists, as_records, bounds_of, mix, owners_of
 from millwright.llm.expressions import text_of
-from millwright.llm.hmm import HiddenMarkovModel
-from millwright.llm.tables import stored_with_serial, unused_name, with_match
-from millwright.llm.texts import WHITE_SPACE, Words, by_slices, cut_bytes, flat_bytes, slices, split_words
-from millwright.operators.matrices import summed
-from millwright.session import ship_with_tasks
-from millwright.workspace import materialize, scratch
+from millwright.llm.hmm import STRETCH, HiddenMarkovModel, cut_stretches
+from millwright.llm.tables import Generations, unused_name, with_match
+from millwright.llm.texts import release_unused_memory, string_hashes
+from millwright.llm.word_parcels import (
+    Block,
+    as_cells,
+    as_word_cells,
+    from_cells,
+    from_word_cells,
+    placed_in_blocks,
+    tokens_and_parcels,
+)
+from millwright.operators.matrices import from_matrix
+from millwright.session import parallelism, ship_with_tasks
+from millwright.workspace import materialize, observed, scratch
 
 ship_with_tasks(__name__)
 
 # What is added to the count of every word, and of the one unknown word.
 SMOOTHING = 0.1
 
-# With the rare word and the end, this many words still fit 16-bit symbols.
-MAX_FREQUENT_WORDS = 2**16 - 2
+# To start with, a stretch of this many tokens belongs to the state of whichever of the commonest words it uses most.
+SEED_TOKENS = 512
+SEED_WORDS = 64
 
-TEXT_BYTES = 8 * 2**20
+BUCKETS_PER_BLOCK = 4
 
-# To start with, a stretch of text belongs to the state of whichever of this many commonest words it uses most.
-SEED_WORDS = 64
+# The symbols of a block. Its words with emissions of their own follow.
+RARE, END, FIRST_WORD = range(3)
+
+# Counts that belong to no word are added up in this many buckets, which have negative numbers.
+_SHARED_BUCKETS = 256
 
-_PARTIAL_SCORES = "struct<tokens: bigint, known: bigint, log_counts: double, log_paths: double, rare: array<binary>>"
+# For each word of a block's parcel, a route has its row of the bucket's ``values``, or -1 if the word is rare.
+_ROUTED = "bucket bigint, values binary, routes array<struct<block: bigint, rows: binary>>"
+_COUNTED = f"{_ROUTED}, words binary, counts binary, figures array<bigint>, commonest array<bigint>"
+_PARCEL = "block bigint, bucket bigint, rows binary, values binary"
+_ANSWER = "block bigint, bucket bigint, counts binary, values binary"
+_SCORES = """block bigint, place bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double,
+    score double"""
+
+# From a block's symbols, their bounds and the values of its words: its counts and its log10 likelihood.
+Expectation = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, float]]
 
 
 @dataclass(frozen=True)
 class Training:
-    """Up to ``frequent_words`` words, each seen at least ``min_count`` times, get emissions of their own.
+    """Every word seen at least ``min_count`` times gets emissions of its own.
 
-    Every iteration reads all tokens. To bound a task's memory, training takes a long text in consecutive stretches
-    of ``stretch_tokens``. Scoring does not.
+    Each iteration reads all tokens of all whole texts. Training ends after ``iterations``, or once the log10
+    likelihood gains less than ``tolerance`` a token. ``block_bytes`` and ``stretch_tokens`` only divide the work.
     """
 
     states: int = 8
     iterations: int = 4
-    frequent_words: int = MAX_FREQUENT_WORDS
+    tolerance: float = 1e-5
     min_count: int = 3
-    stretch_tokens: int = 512
     seed: int = 42
+    block_bytes: int = 16 * 2**20
+    stretch_tokens: int = STRETCH
 
     def __post_init__(self) -> None:
-        if self.frequent_words > MAX_FREQUENT_WORDS:
-            raise ValueError(f"At most {MAX_FREQUENT_WORDS} words can have emissions of their own")
+        if min(self.states, self.min_count, self.block_bytes, self.stretch_tokens) < 1:
+            raise ValueError("States, counts and sizes must be positive")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``table`` of all training words, and the frequent ones. ``counts`` has those, all rare words and the end."""
+    """The training texts, their distinct words and word tokens, and those of both with emissions of their own."""
 
-    table: DataFrame
-    distinct_words: int
-    frequent: pa.BinaryArray
+    texts: int
+    words: int
+    tokens: int
+    own_words: int
+    own_tokens: int
+
+
+@dataclass(frozen=True)
+class Core:
+    """The part of a model whose size is fixed. ``counts`` has the starts, the transitions, rare words and the end."""
+
+    training: Training
+    vocabulary: Vocabulary
     counts: np.ndarray
+    state_totals: np.ndarray
+
+    def with_words(self, emitted: np.ndarray) -> HiddenMarkovModel:
+        """The model as far as it concerns the words with these expected counts."""
+        symbols = FIRST_WORD + self.vocabulary.own_words
+        return HiddenMarkovModel.from_counts(np.vstack([self.counts, emitted]), self.state_totals, symbols)
+
+    def expectation(self, symbols: np.ndarray, bounds: np.ndarray, emitted: np.ndarray) -> tuple[np.ndarray, float]:
+        return self.with_words(emitted).expected_counts(symbols, bounds, self.training.stretch_tokens)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    vocabulary: Vocabulary
-    hidden: HiddenMarkovModel
+    """``table`` has a row for each bucket of words. ``likelihoods`` are log10 a token, before each iteration."""
+
+    core: Core
+    table: DataFrame
+    buckets: int
+    likelihoods: tuple[float, ...]
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Replace the text by ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -86,129 +134,230 @@ class LanguageModel:
         on its own, without a key. Existing columns with these names are replaced, and all others are kept.
         An empty table stays empty.
         """
-        words, name = self.vocabulary, unused_name(docs)
-        compute = partial(_partial_scores, words.frequent, words.counts, self.hidden)
-        scored = docs.withColumn(name, by_slices(compute, _PARTIAL_SCORES, text_of(text), limit=TEXT_BYTES)).drop(text)
-        serial, own = unused_name(scored), F.col(name)
-        stored = stored_with_serial(scored, serial)
-
-        rare = stored.select(F.col(serial).alias("row"), F.explode(own["rare"]).alias("word"))
-        gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
-        seen = rare.join(words.table, "word").groupBy("row").agg(F.count("*").alias("known"), gain)
-        joined, match = with_match(stored, seen, row=F.col(serial))
-
-        # So far every rare word was taken for unknown. Its true count now multiplies both probabilities.
-        gain, n_rare = or_zero(F.col(match)["gain"]), own["tokens"] - own["known"] - int(words.counts[-1] == 0)
-        tokens, distinct = int(words.counts.sum()), words.distinct_words + int(words.counts[-1] > 0)
-        rare_mass = words.counts[-2] + SMOOTHING * (words.distinct_words - len(words.frequent) + 1)
-        added = {
-            "n_tokens": own["tokens"],
-            "n_known": own["known"] + or_zero(F.col(match)["known"]),
-            "train_tokens": F.lit(tokens).cast("bigint"),
-            "base_score": own["log_counts"] + gain - own["tokens"] * math.log10(tokens + SMOOTHING * (distinct + 1)),
-            "score": own["log_paths"] + gain + n_rare * math.log10(SMOOTHING / rare_mass),
-        }
-        return joined.withColumns(added).drop(name, serial, match)
+        core, name, block_bytes = self.core, unused_name(docs), self.core.training.block_bytes
+        own = F.col(name)
+        placed = docs.withColumn(name, placed_in_blocks(text_of(text), self.buckets, block_bytes)).drop(text)
+        stored, seen = observed(materialize, placed, blocks=F.count_if(own["place"] == 0))
+        tokens, parcels = tokens_and_parcels(stored, name)
+
+        # When far more is scored than was trained on, several copies of each bucket share its parcels.
+        copies = max(1, seen["blocks"] // self.buckets)
+        asked = parcels.select("block", "bucket", "words", F.pmod("block", F.lit(copies)).cast("int").alias("copy"))
+        known = self.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        grouped = partial(_grouped, seen["blocks"])
+        answers = grouped(asked, "bucket", "copy").cogroup(grouped(known, "bucket", "copy"))
+        answers = answers.applyInArrow(lambda some, bucket: _answer(core, some, bucket), _ANSWER)
+        scores = grouped(tokens, "block").cogroup(grouped(answers, "block"))
+        scores = scores.applyInArrow(lambda block, some: _score_block(core, block, some), _SCORES)
+
+        rows = stored.withColumn(name, F.struct(own["block"].alias("block"), own["place"].alias("place")))
+        joined, match = with_match(rows, materialize(scores), block=own["block"], place=own["place"])
+        return joined.withColumns({added: F.col(match)[added] for added in scores.columns[2:]}).drop(name, match)
+
+    def words(self) -> DataFrame:
+        """Each training ``word`` with its ``count`` and its ``emissions`` by state. Rare words share theirs."""
+        core = self.core
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts, _ = from_cells(batch["counts"], np.int64)
+                hidden = core.with_words(from_cells(batch["values"], (float, (core.training.states,)))[0])
+                emissions = from_matrix(hidden.emissions[_symbols_of(counts >= core.training.min_count)])
+                words = from_word_cells(batch["words"]).values
+                yield pa.record_batch({"word": words, "count": counts, "emissions": emissions})
+
+        return self.table.mapInArrow(listed, "word binary, count bigint, emissions array<double>")
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", training: Training = Training()) -> LanguageModel:
     """Train on all tokens of all rows, repeated rows included.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token. A null text
-    is empty. An empty table gives a model that knows no token.
+    is empty. An empty table gives a model that knows no token. A warning gives the last gain if the iterations end
+    before the likelihood has settled.
+    """
+    texts, size = docs.agg(F.count(F.lit(1)), or_zero(F.sum(F.octet_length(text_of(text))))).first()
+    buckets = 1 + BUCKETS_PER_BLOCK * size // training.block_bytes
+    grouped = partial(_grouped, 1 + size // training.block_bytes)
+    with Generations(docs.sparkSession) as counting, Generations(docs.sparkSession) as passes:
+        with scratch():
+            placed = docs.select(placed_in_blocks(text_of(text), buckets, training.block_bytes).alias("placed"))
+            tokens, parcels = tokens_and_parcels(materialize(placed), "placed")
+            counted = grouped(parcels, "bucket").applyInArrow(lambda some: _count_words(training, some), _COUNTED)
+            counted = counting.store(counted)
+            figures = counted.agg(*(or_zero(F.sum(F.col("figures")[at])) for at in range(4))).first()
+            over_corpus = partial(_over_corpus, passes, grouped, tokens, training.states)
+            core, emitted, likelihoods = _baum_welch(over_corpus, counted, Vocabulary(texts, *figures), training)
+        table = counted.select("bucket", "words", "counts").join(emitted.drop("routes").hint("merge"), "bucket")
+        return LanguageModel(core, materialize(table), buckets, likelihoods)
+
+
+def _baum_welch(
+    over_corpus: Callable, counted: DataFrame, vocabulary: Vocabulary, training: Training
+) -> tuple[Core, DataFrame, tuple[float, ...]]:
+    commonest = counted.select(F.explode("commonest").alias("count")).orderBy(F.desc("count")).take(SEED_WORDS)
+    seeding = partial(_seed_counts, training, np.array([row["count"] for row in commonest]))
+    emitted, shared = over_corpus(counted, 2, seeding)
+    likelihoods, gain = [], math.inf
+    while len(likelihoods) < training.iterations and gain >= training.tolerance:
+        core = Core(training, vocabulary, shared[:-2], shared[-2])
+        emitted, shared = over_corpus(emitted, training.states, core.expectation)
+        likelihoods.append(float(shared[-1, 0]) / max(1, vocabulary.tokens + vocabulary.texts))
+        gain = likelihoods[-1] - likelihoods[-2] if len(likelihoods) > 1 else math.inf
+    if training.tolerance <= gain < math.inf:
+        logging.getLogger(__name__).warning("The last iteration still gained %.5f in log10 likelihood a token", gain)
+    return Core(training, vocabulary, shared[:-2], shared[-2]), emitted, tuple(likelihoods)
+
+
+def _over_corpus(
+    passes: Generations,
+    grouped: Callable[..., GroupedData],
+    tokens: DataFrame,
+    states: int,
+    table: DataFrame,
+    width: int,
+    expectation: Expectation,
+) -> tuple[DataFrame, np.ndarray]:
+    """Send the table's ``width`` values for each word to the blocks, and add up the counts that they return.
+
+    The words' counts stay a table. The others are collected: those of :class:`Core`, its totals, and the likelihood.
+    """
+    buckets = table.where("bucket >= 0").select("bucket", "values", "routes")
+    sent = buckets.mapInArrow(lambda batches: _send(width, batches), _PARCEL)
+    blocks = grouped(tokens, "block").cogroup(grouped(sent, "block"))
+    returned = blocks.applyInArrow(lambda block, some: _count_block(expectation, width, block, some), _PARCEL)
+    summed = passes.store(grouped(returned, "bucket").applyInArrow(lambda some: _add_up(states, some), _ROUTED))
+    shared = [np.frombuffer(row["values"]) for row in summed.where("bucket < 0").select("values").collect()]
+    return summed, sum(shared, np.zeros((states + FIRST_WORD + 3) * states)).reshape(-1, states)
+
+
+def _grouped(blocks: int, frame: DataFrame, *keys: str) -> GroupedData:
+    return frame.repartition(max(blocks, parallelism(frame.sparkSession)), *keys).groupBy(*keys)
+
+
+def _count_words(training: Training, parcels: pa.Table) -> pa.Table:
+    """A bucket's vocabulary. The first values of a word are its count and a hash, from which training is seeded."""
+    words = from_word_cells(parcels["words"])
+    coded = words.values.dictionary_encode()
+    numbers = coded.indices.to_numpy()
+    counts = np.bincount(numbers, from_cells(parcels["counts"], np.uint32)[0]).astype(np.int64)
+    own = counts >= training.min_count
+    rows = as_cells(np.where(own, np.cumsum(own) - 1, -1).astype(np.int32)[numbers], words.bounds)
+    hashes = string_hashes(coded.dictionary.filter(own)) >> np.uint64(40)
+    found = {
+        "words": as_word_cells(coded.dictionary),
+        "counts": as_cells(counts),
+        "figures": [[len(counts), counts.sum(), own.sum(), counts[own].sum()]],
+        "commonest": [np.sort(counts[own])[-SEED_WORDS:]],
+    }
+    return pa.table(_routed(parcels, rows, np.stack([counts[own], hashes], axis=1, dtype=float)) | found)
+
+
+def _routed(parcels: pa.Table, rows: pa.BinaryArray, values: np.ndarray) -> dict[str, pa.Array]:
+    routes = as_lists(np.array([0, len(rows)]), as_records(block=parcels["block"].combine_chunks(), rows=rows))
+    return {"bucket": parcels["bucket"][:1], "values": as_cells(values), "routes": routes}
+
+
+def _send(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bucket in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        blocks, cells = bucket["routes"].flatten().flatten()
+        (rows, bounds), (values, _) = from_cells(cells, np.int32), from_cells(bucket["values"], (float, (width,)))
+        sent = as_cells(values.take(rows[rows >= 0], axis=0), bounds_of(rows >= 0)[bounds])
+        sender = pa.repeat(bucket["bucket"][0], len(blocks))
+        yield pa.record_batch({"block": blocks, "bucket": sender, "rows": cells, "values": sent})
+
+
+def _count_block(expectation: Expectation, width: int, tokens: pa.Table, parcels: pa.Table) -> pa.Table:
+    """The block's parcels with its counts as their values, and one more for the counts that belong to no word."""
+    release_unused_memory()
+    parcels, name = parcels.sort_by("bucket"), tokens["block"][0].as_py()
+    rows, bounds = from_cells(parcels["rows"], np.int32)
+    values, parcels = from_cells(parcels["values"], (float, (width,)))[0], parcels.drop_columns("values")
+    counts, likelihood = expectation(*_sequences(Block.of(tokens), rows >= 0), values)
+    states = counts.shape[1]
+    fixed, emitted = np.split(counts, [1 + states + FIRST_WORD])
+    shared = np.vstack([fixed, counts[1 + states :].sum(axis=0), np.full(states, likelihood)])
+    last = {
+        "block": [name],
+        "bucket": [-1 - name % _SHARED_BUCKETS],
+        "rows": as_cells(np.arange(len(shared), dtype=np.int32)),
+        "values": as_cells(shared),
+    }
+    returned = parcels.append_column("values", as_cells(emitted, bounds_of(rows >= 0)[bounds]))
+    return pa.concat_tables([returned, pa.table(last, returned.schema)])
+
+
+def _add_up(states: int, parcels: pa.Table) -> pa.Table:
+    (rows, _), (counts, _) = from_cells(parcels["rows"], np.int32), from_cells(parcels["values"], (float, (states,)))
+    rows = rows[rows >= 0].astype(np.intp)
+    sums = np.stack([np.bincount(rows, column) for column in counts.T], axis=1, dtype=float)
+    return pa.table(_routed(parcels, parcels["rows"].combine_chunks(), sums))
+
+
+def _symbols_of(own: np.ndarray) -> np.ndarray:
+    return np.where(own, FIRST_WORD + np.cumsum(own) - 1, RARE).astype(np.int32)
+
+
+def _sequences(block: Block, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The block's texts as symbols, each with its end, and their bounds."""
+    return np.insert(_symbols_of(own)[block.words], block.bounds[1:], END), block.bounds + np.arange(len(block.bounds))
+
+
+def _seed_counts(
+    training: Training, commonest: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, words: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Counts that already tell languages and genres apart, which saves several passes over the corpus.
+
+    They allow every start, transition and emission, and have noise, since states that begin equal stay equal. A
+    word's noise comes from its hash, so the sum does not depend on the blocks.
     """
-    texts = docs.select(text_of(text).alias("text"))
-    vocabulary = _count_words(texts, training)
-    return LanguageModel(vocabulary, _baum_welch(texts, vocabulary, training))
-
-
-@scratch()
-def _baum_welch(texts: DataFrame, vocabulary: Vocabulary, training: Training) -> HiddenMarkovModel:
-    encoded = by_slices(partial(_packed_symbols, vocabulary.frequent), "binary", F.col("text"), limit=TEXT_BYTES)
-    sequences = materialize(texts.select(encoded.alias("symbols")))
-    shape = (1 + training.states + len(vocabulary.counts), training.states)
-
-    def over_corpus(count: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        return summed(sequences, partial(_batch_counts, count, training.stretch_tokens), shape)
-
-    hidden = HiddenMarkovModel.from_counts(_blurred(over_corpus(partial(_seed_counts, shape)), training))
-    for _ in range(training.iterations):
-        hidden = HiddenMarkovModel.from_counts(over_corpus(hidden.expected_counts))
-    return hidden
-
-
-def _count_words(texts: DataFrame, training: Training) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (part,) in slices(batch["text"], limit=2 * TEXT_BYTES):
-                yield pa.record_batch(_words(part).values.value_counts().flatten(), ["word", "count"])
-
-    partial_counts = texts.mapInArrow(count, "word binary, count bigint")
-    table = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    distinct, total = table.agg(F.count("*"), or_zero(F.sum("count"))).first()
-    common = table.where(F.col("count") >= training.min_count).orderBy(F.desc("count"), "word")
-    frequent = common.limit(training.frequent_words).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    counts = frequent["count"].to_numpy()
-    counts = np.append(counts, [total - counts.sum(), texts.count()])
-    return Vocabulary(table, distinct, frequent["word"].combine_chunks().cast(pa.binary()), counts)
-
-
-def _words(texts: pa.Array) -> Words:
-    return split_words(texts, WHITE_SPACE, lower=True)
-
-
-def _with_ends(words: Words, ids: np.ndarray, frequent: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    return np.insert(ids, words.bounds[1:], len(frequent) + 1), words.bounds + np.arange(len(words.bounds))
-
-
-def _packed_symbols(frequent: pa.BinaryArray, texts: pa.Array) -> pa.BinaryArray:
-    words = _words(texts)
-    symbols, bounds = _with_ends(words, words.ids_in(frequent), frequent)
-    return cut_bytes(symbols.astype("<u2").tobytes(), 2 * bounds)
-
-
-def _batch_counts(count: Callable, stretch_tokens: int, batch: pa.RecordBatch) -> np.ndarray:
-    """The sum of ``count(symbols, bounds)`` over a batch of sequences, cut into stretches."""
-    total = 0
-    for (part,) in slices(batch["symbols"]):
-        data, offsets = flat_bytes(part)
-        bounds = offsets // 2
-        owners, numbers = expand(-(-np.diff(bounds) // stretch_tokens))
-        total += count(np.frombuffer(data, "<u2"), np.append(bounds[owners] + numbers * stretch_tokens, bounds[-1]))
-    return total
-
-
-def _seed_counts(shape: tuple[int, int], symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Emission counts that already tell languages and genres apart, which saves several passes over the corpus."""
-    rows, states = shape
-    owners, common = owners_of(bounds), symbols < min(SEED_WORDS, rows - states - 3)
-    uses = np.bincount(owners[common] * SEED_WORDS + symbols[common], minlength=(len(bounds) - 1) * SEED_WORDS)
-    state = uses.reshape(-1, SEED_WORDS).argmax(axis=1) % states
-    cells = (1 + states + symbols.astype(np.int64)) * states + state[owners]
-    return np.bincount(cells, minlength=rows * states).reshape(shape)
-
-
-def _blurred(seeded: np.ndarray, training: Training) -> np.ndarray:
-    """Allow every start, transition and emission, and add noise, since states that begin equal stay equal."""
-    counts, states, draw = seeded.copy(), training.states, np.random.default_rng(training.seed)
-    counts[0], counts[1 : 1 + states] = 1, draw.exponential(size=(states, states)) + np.eye(states)
-    counts[1 + states :] += 0.01 * counts[1 + states :].mean(axis=1, keepdims=True)
-    return counts * draw.uniform(0.2, 1.8, counts.shape)
-
-
-def _partial_scores(
-    frequent: pa.BinaryArray, counts: np.ndarray, hidden: HiddenMarkovModel, texts: pa.Array
-) -> pa.StructArray:
-    """All that can be said without the counts of the rare words, and those words."""
-    words = _words(texts)
-    ids = words.ids_in(frequent)
-    symbols, bounds = _with_ends(words, ids, frequent)
-    counts = np.where(np.arange(len(counts)) == len(frequent), 0, counts)
-    rare = np.flatnonzero(ids == len(frequent))
-    return as_records(
-        tokens=np.diff(bounds),
-        known=np.add.reduceat((counts > 0)[symbols], bounds[:-1], dtype=np.int64),
-        log_counts=np.add.reduceat(np.log10(counts + SMOOTHING)[symbols], bounds[:-1]),
-        log_paths=hidden.log10_likelihoods(symbols, bounds),
-        rare=as_lists(np.searchsorted(rare, words.bounds), words.values.take(rare)),
-    )
+    states, (cuts, _) = training.states, cut_stretches(bounds, SEED_TOKENS)
+    ranks = np.append([SEED_WORDS] * FIRST_WORD, np.searchsorted(-commonest, -words[:, 0]))
+    owners, width = owners_of(cuts), SEED_WORDS + 1
+    uses = np.bincount(owners * width + ranks[symbols], minlength=(len(cuts) - 1) * width)
+    state = uses.reshape(-1, width)[:, :SEED_WORDS].argmax(axis=1) % states
+    emitted = np.bincount(state[owners] + symbols * np.int64(states), minlength=len(ranks) * states).reshape(-1, states)
+
+    draw, hashes = np.random.default_rng(training.seed), np.append([RARE, END], words[:, 1]).astype(np.int64)
+    noise = 0.2 + 1.6 * 2.0**-64 * mix(hashes[:, None] + draw.integers(2**62, size=states))
+    moves = np.vstack([np.ones(states), draw.exponential(size=(states, states)) + np.eye(states)])
+    blurred = noise * (emitted + 0.01 * emitted.mean(axis=1, keepdims=True))
+    return np.vstack([moves * draw.uniform(0.2, 1.8, moves.shape) * (len(bounds) - 1), blurred]), 0.0
+
+
+def _answer(core: Core, parcels: pa.Table, bucket: pa.Table) -> pa.Table:
+    """For each parcel, its words' counts in training, and the values of those with emissions of their own."""
+    asked, least = from_word_cells(parcels["words"]), core.training.min_count
+    counts = np.append(from_cells(bucket["counts"], np.int64)[0], 0)
+    numbers = asked.ids_in(from_word_cells(bucket["words"]).values)
+    own, (values, _) = counts[numbers] >= least, from_cells(bucket["values"], (float, (core.training.states,)))
+    found = {
+        "counts": as_cells(counts[numbers], asked.bounds),
+        "values": as_cells(values[bounds_of(counts >= least)[numbers[own]]], bounds_of(own)[asked.bounds]),
+    }
+    return pa.table({"block": parcels["block"], "bucket": parcels["bucket"]} | found)
+
+
+def _score_block(core: Core, tokens: pa.Table, answers: pa.Table) -> pa.Table:
+    release_unused_memory()
+    answers, block, known = answers.sort_by("bucket"), Block.of(tokens), core.vocabulary
+    counts, _ = from_cells(answers["counts"], np.int64)
+    own, owners, n_tokens = counts >= core.training.min_count, owners_of(block.bounds), np.diff(block.bounds) + 1
+
+    def by_text(of_word: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, of_word[block.words], len(n_tokens))
+
+    hidden = core.with_words(from_cells(answers["values"], (float, (core.training.states,)))[0])
+    paths = hidden.log10_likelihoods(*_sequences(block, own), core.training.stretch_tokens)
+    mass = known.tokens + known.texts + SMOOTHING * (known.words + (known.texts > 0) + 1)
+    rare_mass = known.tokens - known.own_tokens + SMOOTHING * (known.words - known.own_words + 1)
+    scores = {
+        "block": pa.repeat(tokens["block"][0], len(n_tokens)),
+        "place": np.arange(len(n_tokens)),
+        "n_tokens": n_tokens,
+        "n_known": by_text(counts > 0).astype(np.int64) + (known.texts > 0),
+        "train_tokens": np.full(len(n_tokens), known.tokens + known.texts),
+        "base_score": by_text(np.log10((counts + SMOOTHING) / mass)) + math.log10((known.texts + SMOOTHING) / mass),
+        "score": paths + by_text(np.where(own, 0, np.log10((counts + SMOOTHING) / rare_mass))),
+    }
+    return pa.table(scores)

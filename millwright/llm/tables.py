@@ -1,4 +1,4 @@
-"""Adding results to a caller's table whatever its columns are called, and numbering rows without a single task."""
+"""Adding results to a table whatever its columns are called, numbering rows in parallel, and storing a loop's state."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.operators.lookups import Lookup
 from millwright.session import parallelism
-from millwright.workspace import materialize
+from millwright.sources.files import write_parquet
+from millwright.sources.storage import remove_folder
+from millwright.workspace import materialize, new_folder
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def unused_name(frame: DataFrame) -> str:
@@ -67,3 +71,35 @@ def with_offsets(frame: DataFrame, order: Sequence[Column | str], **amounts: Col
         return F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col(name)] + F.sum(amount).over(so_far) - amount
 
     return dealt.withColumns({label: offset(label, amount) for label, amount in amounts.items()}).drop(name)
+
+
+class Generations:
+    """Successive versions of a table in the shared folder, so that a loop's disk use does not grow with its length.
+
+    Storing a version removes its own shuffle files and the version before. The last goes at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Generations:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._keep_newest(0)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        self._folders.append(new_folder(self._spark, "step"))
+        before = self._spark.conf.get(SHUFFLE_CLEANUP)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            stored = write_parquet(frame, self._folders[-1])
+        finally:
+            self._spark.conf.set(SHUFFLE_CLEANUP, before)
+        self._keep_newest(1)
+        return stored
+
+    def _keep_newest(self, versions: int) -> None:
+        while len(self._folders) > versions:
+            remove_folder(self._spark, self._folders.pop(0))

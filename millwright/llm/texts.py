@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.llm.arrays import bounds_of
+from millwright.llm.arrays import bounds_of, expand, mix
 from millwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -67,6 +67,12 @@ def cut_bytes(data: bytes, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """64 bits for each string, the same in every process. No string may be empty."""
+    data, bounds = flat_bytes(strings)
+    return np.add.reduceat(mix(expand(np.diff(bounds))[1] << 8 | np.frombuffer(data, np.uint8)), bounds[:-1])
+
+
 def is_any_of(data: bytes, wanted: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(code in wanted for code in range(256))), bool)
 

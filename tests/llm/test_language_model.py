@@ -6,6 +6,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from millwright.llm import hmm, language_model
 from millwright.llm.hmm import HiddenMarkovModel
 from millwright.llm.language_model import Training, fit_language_model
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -23,7 +24,35 @@ def sentences(seed, count=15):
     return " ".join(f"{kind}{draw.randrange(4)}" for _ in range(count) for kind in ("who", "does", "what"))
 
 
-def test_the_recursions_equal_summing_over_every_path():
+def own_emissions(model):
+    listed = model.words().where(f"count >= {model.core.training.min_count}").toArrow().sort_by("word")
+    return dict(zip(listed["word"].to_pylist(), np.array(listed["emissions"].to_pylist())))
+
+
+def without_words(model):
+    return model.core.with_words(np.zeros((0, model.core.training.states)))
+
+
+def plain_counts(model, sequence):
+    """The expected counts and the log10 likelihood of one sequence, by one forward and one backward run."""
+    states, forwards, scales, expected = len(model.start), [], [], model.start
+    for symbol in sequence:
+        scales.append(expected @ model.emissions[symbol])
+        forwards.append(expected * model.emissions[symbol] / scales[-1])
+        expected = forwards[-1] @ model.transitions
+    counts, backward = np.zeros((1 + states + len(model.emissions), states)), np.ones(states)
+    for at in reversed(range(len(sequence))):
+        counts[1 + states + sequence[at]] += forwards[at] * backward
+        if at:
+            ahead = model.emissions[sequence[at]] * backward / scales[at]
+            counts[1 : 1 + states] += np.outer(forwards[at - 1], ahead) * model.transitions
+            backward = model.transitions @ ahead
+    counts[0] = forwards[0] * backward
+    return counts, np.log10(scales).sum()
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 512])
+def test_the_recursions_equal_summing_over_every_path(stretch):
     model = HiddenMarkovModel.from_counts(np.random.default_rng(10).uniform(1, 50, (1 + 3 + 4, 3)))
     symbols, bounds = np.array([2, 0, 1, 3, 3, 0, 1, 1, 2]), np.array([0, 1, 6, 9])
     likelihoods, counts = [], np.zeros((8, 3))
@@ -34,27 +63,68 @@ def test_the_recursions_equal_summing_over_every_path():
             np.add.at(weighted, ([0, *(1 + np.array(path[:-1])), *(4 + sequence)], path + path), math.prod(steps))
         likelihoods.append(weighted[0].sum())
         counts += weighted / likelihoods[-1]
-    np.testing.assert_allclose(model.log10_likelihoods(symbols, bounds), np.log10(likelihoods))
-    np.testing.assert_allclose(model.expected_counts(symbols, bounds), counts)
+    np.testing.assert_allclose(model.log10_likelihoods(symbols, bounds, stretch), np.log10(likelihoods))
+    np.testing.assert_allclose(model.expected_counts(symbols, bounds, stretch)[0], counts)
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 512, 5000])
+def test_counts_of_long_texts_do_not_depend_on_the_stretch(monkeypatch, stretch):
+    monkeypatch.setattr(hmm, "SYMBOLS_AT_ONCE", 700)
+    draw = np.random.default_rng(3)
+    sticky = np.vstack([np.ones(4), 1 + 5000 * np.eye(4), draw.uniform(1, 3, (30, 4))])
+    model, bounds = HiddenMarkovModel.from_counts(sticky, np.full(4, 1e13), 10**9), np.array([0, 2000, 2001, 2513, 3100])
+    symbols = draw.integers(0, 30, bounds[-1])
+    counts, likelihoods = zip(*(plain_counts(model, symbols[start:end]) for start, end in pairwise(bounds)))
+    found, likelihood = model.expected_counts(symbols, bounds, stretch)
+    np.testing.assert_allclose(found, sum(counts))
+    np.testing.assert_allclose(model.log10_likelihoods(symbols, bounds, stretch), likelihoods)
+    assert likelihood == pytest.approx(sum(likelihoods))
+
+
+def test_an_iteration_over_many_blocks_equals_plain_baum_welch(spark):
+    texts = [*ODD_TEXTS, prose(2000, 1, 900), *(prose(70, seed, 900) for seed in range(2, 30))]
+    settings = (Training(states=3, iterations=n, block_bytes=4000, stretch_tokens=50) for n in (0, 1))
+    before, after = (fit_language_model(documents(spark, texts), training=each) for each in settings)
+    words, fixed = own_emissions(before), without_words(before)
+    whole = HiddenMarkovModel(fixed.start, fixed.transitions, np.vstack([fixed.emissions, *words.values()]))
+    symbols = {word: at for at, word in enumerate(words, language_model.FIRST_WORD)} | {END: language_model.END}
+    sequences = [[symbols.get(token, language_model.RARE) for token in tokens(text)] for text in texts]
+    counts, likelihoods = zip(*(plain_counts(whole, sequence) for sequence in sequences))
+
+    expected, found = HiddenMarkovModel.from_counts(sum(counts)), without_words(after)
+    np.testing.assert_allclose(whole.emissions.sum(axis=0), 1)
+    np.testing.assert_allclose([found.start, *found.transitions], [expected.start, *expected.transitions])
+    np.testing.assert_allclose([*found.emissions, *own_emissions(after).values()], expected.emissions)
+    assert after.buckets > 10 and after.likelihoods == pytest.approx([sum(likelihoods) / sum(map(len, sequences))])
+
+
+def test_every_frequent_word_has_its_own_emissions_however_many_there_are(spark):
+    texts = [" ".join(f"w{no}" for no in range(start, start + 500)) for start in range(0, 70_000, 500)] * 3
+    model = fit_language_model(documents(spark, texts), training=Training(iterations=9, tolerance=1.0))
+    emissions = np.array(list(own_emissions(model).values()))
+    assert len(emissions) == len(np.unique(emissions, axis=0)) == 70_000
+    assert len(model.likelihoods) == 2 and model.likelihoods[0] < model.likelihoods[1]
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_scores_equal_counting_and_stepping_token_by_token(spark):
+@pytest.mark.parametrize("block_bytes", [2000, 2**20])
+def test_scores_equal_counting_and_stepping_token_by_token(spark, block_bytes):
     train = [*ODD_TEXTS, *(prose(80, seed, 300).upper() for seed in range(20)), "twice", "twice"]
     texts = [*train, "never seen", "éé Éé", prose(20_000, 1, 400)]
-    model = fit_language_model(documents(spark, train), training=Training(states=3, iterations=1, frequent_words=50))
-    counts = Counter(token for text in train for token in tokens(text))
-    symbols = {word: at for at, word in enumerate(model.vocabulary.frequent.to_pylist())} | {END: 51}
+    training = Training(states=3, iterations=1, block_bytes=block_bytes)
+    model = fit_language_model(documents(spark, train), training=training)
+    counts, hidden = Counter(token for text in train for token in tokens(text)), without_words(model)
+    symbols = own_emissions(model) | {END: hidden.emissions[language_model.END]}
     rare = [count for word, count in counts.items() if word not in symbols]
 
     for text, row in zip(texts, by_id(model.score(documents(spark, texts))), strict=True):
         own = tokens(text)
-        expected, score = model.hidden.start, 0.0
+        expected, score = hidden.start, 0.0
         for token in own:
-            forward = expected * model.hidden.emissions[symbols.get(token, 50)]
+            forward = expected * symbols.get(token, hidden.emissions[language_model.RARE])
             share = 1 if token in symbols else (counts[token] + 0.1) / (sum(rare) + 0.1 * (len(rare) + 1))
             score += math.log10(forward.sum() * share)
-            expected = forward @ model.hidden.transitions / forward.sum()
+            expected = forward @ hidden.transitions / forward.sum()
         base = sum(math.log10((counts[token] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for token in own)
         assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
         assert (row.train_tokens, row.base_score, row.score) == pytest.approx((counts.total(), base, score), rel=1e-9)
@@ -68,8 +138,8 @@ def test_training_learns_word_order_however_the_rows_are_partitioned(spark):
     assert ordered.base_score == pytest.approx(backwards.base_score)
     assert backwards.score < ordered.base_score < ordered.score - 0.1 * ordered.n_tokens
 
-    one, five = (fit_language_model(train.repartition(n), training=Training(iterations=1)).hidden for n in (1, 5))
-    np.testing.assert_allclose(one.emissions, five.emissions)
+    one, five = (fit_language_model(train.repartition(n), training=Training(iterations=1)) for n in (1, 5))
+    np.testing.assert_allclose(*(list(own_emissions(each).values()) for each in (one, five)))
 
 
 def test_a_model_of_no_documents_knows_no_token(spark):
