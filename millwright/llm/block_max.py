@@ -1,64 +1,104 @@
-"""Exact top-k search by dot product in a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact top-k search by dot product in a block-max inverted index (Ding and Suel, 2011), for many queries at once."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from millwright.llm.arrays import bounds_of, expand
+from millwright.llm.arrays import bounds_of, expand, owners_of
 from millwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_ROWS = 64
+BLOCK_ROWS = 256
+
+# A term's list of postings is long if it has at least this share of the rows.
+LONG_SHARE = 1 / 64
 
 # Products are compared at this many decimals, so that the order of additions cannot decide a tie.
 DECIMALS = 12
 
+# The products of queries and rows that a search holds at once.
+_PRODUCTS_AT_ONCE = 2**22
+
 
 class BlockMaxIndex:
-    """Sparse rows of positive weights, as postings by term and block of rows, with the largest weight of each.
+    """Sparse rows of positive weights, as postings by term. Long lists are cut into blocks of rows, with maxima.
 
-    A query's weights times those maxima bound the product of every row in a block. Blocks are read from the highest
-    bound down, and one that cannot beat the k-th best row so far is never read. Only the cells, or pairs of term
-    and block, that have postings are stored, so the size follows the postings however many terms there are.
+    A query reads its short lists outright. That part of the products, and its weights times the maxima of the long
+    lists, bound every row of a block. Blocks are read from the highest bound down, and never for a query whose k-th
+    best row so far they cannot beat. The size follows the postings, however many terms there are.
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
-        self.blocks = int(rows.max(initial=0)) // BLOCK_ROWS + 1
-        cells = terms * self.blocks + rows // BLOCK_ROWS
-        order = np.argsort(cells, kind="stable")
-        self.places, self.weights = (rows[order] % BLOCK_ROWS).astype(np.uint8), weights[order]
-        filled, sizes = np.unique(cells, return_counts=True)
-        self.term_bounds = np.searchsorted(filled, np.arange(n_terms + 1) * self.blocks)
-        self.cell_blocks, self.bounds = filled % self.blocks, bounds_of(sizes)
-        self.maxima = np.maximum.reduceat(self.weights, self.bounds[:-1])
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``k`` rows with the highest positive products, best first, and the products. Earlier rows win ties."""
-        starts = self.term_bounds[terms]
-        term, step = expand(self.term_bounds[terms + 1] - starts)
-        cells, factors = starts[term] + step, weights[term]
-        limits = np.bincount(self.cell_blocks[cells], factors * self.maxima[cells], self.blocks).round(DECIMALS)
-        waiting = np.argsort(-limits, kind="stable")[: np.count_nonzero(limits)]
-        rows, products, at_once = np.zeros(0, np.int64), np.zeros(0), 4
-        while len(waiting):
-            more_rows, more_products = self._read(cells, factors, waiting[:at_once])
-            hopeful = more_products >= (products[-1] if len(rows) == k else 10.0**-DECIMALS)
-            rows, products = np.append(rows, more_rows[hopeful]), np.append(products, more_products[hopeful])
-            best = np.lexsort((rows, -products))[:k]
-            rows, products, waiting, at_once = rows[best], products[best], waiting[at_once:], 4 * at_once
-            if len(rows) == k:
-                could_tie = (limits[waiting] == products[-1]) & (waiting * BLOCK_ROWS < rows[-1])
-                waiting = waiting[(limits[waiting] > products[-1]) | could_tie]
-        return rows, products
-
-    def _read(self, cells: np.ndarray, factors: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All rows of some blocks, and their exact products. ``factors`` are the query's weights for its ``cells``."""
-        turns = np.full(self.blocks, -1)
-        turns[blocks] = np.arange(len(blocks))
-        turn, starts = turns[self.cell_blocks[cells]], self.bounds[cells]
-        cell, step = expand((self.bounds[cells + 1] - starts) * (turn >= 0))
-        postings = starts[cell] + step
-        slots = turn[cell] * BLOCK_ROWS + self.places[postings]
-        products = np.bincount(slots, factors[cell] * self.weights[postings], len(blocks) * BLOCK_ROWS)
-        return (blocks[:, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)).ravel(), products.round(DECIMALS)
+        self.blocks, lengths = int(rows.max(initial=0)) // BLOCK_ROWS + 1, np.bincount(terms, minlength=n_terms)
+        long = lengths >= LONG_SHARE * self.blocks * BLOCK_ROWS
+        self.long_numbers = np.where(long, np.cumsum(long) - 1, -1).astype(np.int32)
+
+        short = np.flatnonzero(~long[terms])
+        short = short[np.argsort(terms[short], kind="stable")]
+        self.short_rows, self.short_weights = rows[short].astype(np.int32), weights[short]
+        self.short_bounds = bounds_of(lengths * ~long)
+
+        rest = np.flatnonzero(long[terms])
+        rest = rest[np.argsort(rows[rest], kind="stable")]
+        block, place = np.divmod(rows[rest], BLOCK_ROWS)
+        self.terms, self.places, self.weights = self.long_numbers[terms[rest]], place.astype(np.uint8), weights[rest]
+        self.block_bounds = np.searchsorted(block, np.arange(self.blocks + 1))
+        self.maxima = np.zeros((self.blocks, np.count_nonzero(long)))
+        np.maximum.at(self.maxima, (block, self.terms), self.weights)
+
+    def nearest(
+        self, bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the queries between the ``bounds``, up to ``k`` rows each with the highest positive products.
+
+        Returns the bounds of each query's rows, the rows with the best first, and the products. Earlier rows win ties.
+        """
+        at_once, found = 1 + _PRODUCTS_AT_ONCE // (self.blocks * BLOCK_ROWS + self.maxima.shape[1]), []
+        for first in range(0, len(bounds) - 1, at_once):
+            some = bounds[first : first + at_once + 1]
+            found.append(self._search(some - some[0], terms[some[0] : some[-1]], weights[some[0] : some[-1]], k))
+        counts, rows, products = map(np.concatenate, zip(*found))
+        return bounds_of(counts), rows, products
+
+    def _search(self, bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        count, numbers = len(bounds) - 1, self.long_numbers[terms]
+        factors = np.zeros((count, self.maxima.shape[1]))
+        factors[owners_of(bounds)[numbers >= 0], numbers[numbers >= 0]] = weights[numbers >= 0]
+        so_far, limits = np.empty((self.blocks, count, BLOCK_ROWS)), self.maxima @ factors.T
+        for query, own in enumerate(map(slice, bounds, bounds[1:])):
+            so_far[:, query] = from_short_lists = self._short_products(terms[own], weights[own])
+            limits[:, query] += from_short_lists.max(axis=1)
+
+        best, limits = np.full((count, k), 10.0**-DECIMALS), limits * (1 + 1e-9) + 0.5 * 10.0**-DECIMALS
+        hopeful = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for block in np.argsort(-limits.sum(axis=1), kind="stable"):
+            asking = np.flatnonzero(limits[block] >= best[:, 0])
+            if len(asking):
+                products = (so_far[block, asking] + self._read(factors[asking], block)).round(DECIMALS)
+                gaining = products.max(axis=1) >= best[asking, 0]
+                asking, products = asking[gaining], products[gaining]
+                best[asking] = np.partition(np.hstack([best[asking], products]), -k, axis=1)[:, -k:]
+                query, place = np.nonzero(products >= best[asking, :1])
+                hopeful.append((asking[query], block * BLOCK_ROWS + place, products[query, place]))
+
+        queries, rows, products = map(np.concatenate, zip(*hopeful))
+        left = np.flatnonzero(products >= best[queries, 0])
+        order, sizes = np.lexsort((rows[left], -products[left], queries[left])), np.bincount(queries[left], None, count)
+        chosen = left[order][expand(sizes)[1] < k]
+        return np.minimum(sizes, k), rows[chosen], products[chosen]
+
+    def _short_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the short lists add to one query's product with each row, by block."""
+        starts = self.short_bounds[terms]
+        sizes = self.short_bounds[terms + 1] - starts
+        postings = np.repeat(starts - bounds_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+        amounts = np.repeat(weights, sizes) * self.short_weights[postings]
+        return np.bincount(self.short_rows[postings], amounts, self.blocks * BLOCK_ROWS).reshape(self.blocks, -1)
+
+    def _read(self, factors: np.ndarray, block: int) -> np.ndarray:
+        """What the long lists add to the products of some queries with the rows of a block."""
+        own, present = slice(*self.block_bounds[block : block + 2]), self.maxima[block] > 0
+        rows = np.zeros((BLOCK_ROWS, np.count_nonzero(present)))
+        rows[self.places[own], bounds_of(present)[self.terms[own]]] = self.weights[own]
+        return factors.compress(present, axis=1) @ rows.T

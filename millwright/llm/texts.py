@@ -100,12 +100,18 @@ def _row_bytes(column: pa.Array) -> np.ndarray:
     return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
 
 
-def by_slices(compute: Callable[..., pa.Array], returns: str, *columns: Column, limit: int = SLICE_BYTES) -> Column:
-    """The column that ``compute`` makes from :func:`slices` of the given ones. No other column enters Python."""
+def by_slices(
+    compute: Callable[..., pa.Array], returns: str, *columns: Column, limit: int = SLICE_BYTES, fill: bool = False
+) -> Column:
+    """The column that ``compute`` makes from :func:`slices` of the given ones. No other column enters Python.
+
+    With ``fill``, batches that are smaller than the limit are joined, so that slices come near it.
+    """
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(*(batch if isinstance(batch, tuple) else [batch]), limit=limit):
+        batches = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
+        for batch in _filled(batches, limit) if fill else batches:
+            for part in slices(*batch, limit=limit):
                 yield compute(*part)
             release_unused_memory()
 
@@ -113,6 +119,16 @@ def by_slices(compute: Callable[..., pa.Array], returns: str, *columns: Column,
     return F.arrow_udf(apply, returns).asNondeterministic()(*columns)
 
 
+def _filled(batches: Iterator[tuple[pa.Array, ...]], limit: int) -> Iterator[tuple[pa.Array, ...]]:
+    """The :func:`slices` of all batches taken as one."""
+    rest = []
+    for batch in batches:
+        cut = list(slices(*map(pa.concat_arrays, zip(*rest, batch)), limit=limit))
+        yield from cut[:-1]
+        rest = cut[-1:]
+    yield from rest
+
+
 def batch_slices(batch: pa.RecordBatch, by: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a whole batch where :func:`slices` cuts its column ``by``."""
     sizes = [len(part) for (part,) in slices(batch[by], limit=limit)]

@@ -1,15 +1,15 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which are returned as evidence.
 
-Texts are TF-IDF vectors over the words that are associated with the label. Over all words, the nearest texts would
-be those of the same language and subject, toxic or not. A bounded number of examples form a block-max inverted
-index that travels to the documents, so the corpus is read twice and never shuffled.
+Texts are TF-IDF vectors over all words of the examples. Words that are associated with the label weigh far more
+than the others, or the nearest texts would be those of the same language and subject, toxic or not. A bounded number
+of examples form a block-max inverted index that travels to the documents, so the corpus is read twice and never
+shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,58 +19,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from millwright.functions.values import column, or_zero
-from millwright.llm.arrays import as_lists, as_records, bounds_of, owners_of
+from millwright.llm.arrays import as_lists, as_records, owners_of
 from millwright.llm.block_max import BlockMaxIndex
 from millwright.llm.expressions import text_digest, text_of
 from millwright.llm.near_dedup import find_near_duplicates
-from millwright.llm.texts import NOT_ALPHANUMERIC, Words, by_slices, split_words
+from millwright.llm.texts import NOT_ALPHANUMERIC, Words, by_slices, slices, split_words
+from millwright.operators.matrices import summed
 from millwright.session import parallelism, ship_with_tasks
-from millwright.workspace import materialize
+from millwright.workspace import materialize, observed
 
 ship_with_tasks(__name__)
 
 # The weight of an abstention in every vote, so that a few distant neighbours decide nothing.
 ABSTENTION = 1.0
 
+# Each slice of texts looks up all terms, so slices should not be small.
+TEXT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Neighbourhood:
     """How the classifier is fitted.
 
-    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their keys. Its terms are all
-    words that raise the odds of the label at least ``min_odds_ratio`` times, with a log-likelihood ratio (the G
-    statistic) of at least ``min_association``. The index has one entry for each term in each example.
-    ``neighbours`` examples vote.
+    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their keys. A word is telling if
+    it raises the odds of the label at least ``min_odds_ratio`` times, with a log-likelihood ratio (the G statistic)
+    of at least ``min_association``. Every other word has ``background_weight`` times its usual weight.
+    ``neighbours`` examples vote. The index has a posting of about 12 bytes for each distinct word of each example,
+    and a fit that would need more than ``max_postings`` raises ``ValueError`` before it collects any.
     """
 
     neighbours: int = 15
     max_examples: int = 20_000
     min_odds_ratio: float = 5.0
     min_association: float = 15.14
+    background_weight: float = 0.01
+    max_postings: int = 2**24
 
 
 @dataclass(frozen=True)
 class ExampleIndex:
-    """The terms with their inverse document frequencies, and the examples' unit vectors, keys and labels."""
+    """The terms, of which the first ``telling`` are so, their weights, and the examples' vectors, keys and labels."""
 
     terms: pa.BinaryArray
-    idf: np.ndarray
+    telling: int
+    scales: np.ndarray
     vectors: BlockMaxIndex
     keys: pa.Array
     labels: np.ndarray
 
     def nearest(self, count: int, texts: pa.Array) -> pa.ListArray:
         """The ``count`` examples with the highest positive cosine, nearest first. Ties go by their fixed order."""
-        bounds, terms, weights = _unit_vectors(self.terms, self.idf, texts)
-        searched, found = {}, []
-        for start, end in pairwise(bounds.tolist()):
-            vector = terms[start:end].tobytes(), weights[start:end].tobytes()
-            if vector not in searched:
-                searched[vector] = self.vectors.nearest(terms[start:end], weights[start:end], count)
-            found.append(searched[vector])
-        rows, cosines = map(np.concatenate, zip(*found))
-        evidence = as_records(key=self.keys.take(rows), label=self.labels[rows], similarity=cosines)
-        return as_lists(bounds_of(np.array([len(each) for each, _ in found])), evidence)
+        bounds, rows, cosines = self.vectors.nearest(*_unit_vectors(self.terms, self.scales, texts), count)
+        return as_lists(bounds, as_records(key=self.keys.take(rows), label=self.labels[rows], similarity=cosines))
 
 
 @dataclass(frozen=True)
@@ -85,9 +85,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``evidence``, the nearest examples' ``(key, label, similarity)``, and ``score``, the chance of label 1.
 
-        Both depend on the text alone, all of it, so repeated rows score alike. A text with none of the terms, such
-        as a null or empty one, has no evidence and gets the score of no votes. Existing columns with the two names
-        are replaced, and all others are kept. An empty table stays empty.
+        Both depend on the text alone, all of it, so repeated rows score alike. Equally near examples go by their
+        place in the index, which their texts fix. A text that shares no word with any example, such as a null or
+        empty one, has no evidence and gets the score of no votes. Existing columns with the two names are replaced,
+        and all others are kept. An empty table stays empty.
         """
         found = docs.withColumn("evidence", _evidence(self.index, text_of(text), self.neighbours))
         return found.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * _vote(F.col("evidence")))))
@@ -108,12 +109,13 @@ def fit_toxicity(
     (1 - d)^2, and votes become scores by a logistic curve fitted to each example's vote without itself.
 
     Null keys and other labels are ignored. Equal texts are one example, and labels that disagree are averaged.
-    A group of near copies counts once in choosing the terms and in fitting the curve, though each can be evidence.
+    A group of near copies counts once in finding the telling words and the curve, though each can be evidence.
     A null text is empty. Without any example, every score is 0.5.
     """
     examples = _examples(docs, labels, key, text, label, settings.max_examples)
-    terms = _associated_terms(examples, settings)
-    index = _indexed(examples, terms, _inverse_frequencies(docs, text, terms))
+    terms, telling = _terms(examples, settings)
+    emphasis = np.where(np.arange(len(terms)) < telling, 1, settings.background_weight)
+    index = _indexed(examples, terms, telling, emphasis * _inverse_frequencies(docs, text, terms))
 
     nearest = examples.withColumn("evidence", _evidence(index, F.col("text"), settings.neighbours + 1))
     others = F.slice(F.filter("evidence", lambda one: one["key"] != F.col("key")), 1, settings.neighbours)
@@ -137,7 +139,7 @@ def logistic_curve(votes: np.ndarray, positives: np.ndarray, negatives: np.ndarr
 def _evidence(index: ExampleIndex, text: Column, count: int) -> Column:
     key = from_arrow_type(index.keys.type).simpleString()
     returns = f"array<struct<key: {key}, label: double, similarity: double>>"
-    return by_slices(partial(index.nearest, count), returns, text)
+    return by_slices(partial(index.nearest, count), returns, text, limit=TEXT_BYTES, fill=True)
 
 
 def _vote(evidence: Column) -> Column:
@@ -162,7 +164,9 @@ def _label_counts() -> list[Column]:
     return [F.round(F.sum(share / F.col("class_size")), 6).alias(name) for name, share in shares.items()]
 
 
-def _associated_terms(examples: DataFrame, settings: Neighbourhood) -> pa.BinaryArray:
+def _terms(examples: DataFrame, settings: Neighbourhood) -> tuple[pa.BinaryArray, int]:
+    """All words of the examples, the telling ones first and then the commonest, and how many are telling."""
+
     def distinct_words(texts: pa.Array) -> pa.ListArray:
         words = _words(texts)
         vocabulary = words.values.unique()
@@ -175,41 +179,45 @@ def _associated_terms(examples: DataFrame, settings: Neighbourhood) -> pa.Binary
     toxic, clean = (F.lit(count or 0.0) for count in examples.agg(*_label_counts()).first())
     listed = examples.withColumn("words", by_slices(distinct_words, "array<binary>", F.col("text")))
     uses = listed.select("label", "class_size", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(*_label_counts())
+    counts = uses.groupBy("word").agg(F.count("*").alias("holders"), *_label_counts())
     hits, clean_with = F.col("toxic"), F.col("clean")
     total, trials = toxic + clean, hits + clean_with
     apart = log_likelihood(hits, trials) + log_likelihood(toxic - hits, total - trials)
-    telling = counts.where(hits * (clean - clean_with) >= settings.min_odds_ratio * clean_with * (toxic - hits))
-    ranked = telling.select("word", F.round(2 * (apart - log_likelihood(toxic, total)), 6).alias("association"))
-    strongest = ranked.where(F.col("association") >= settings.min_association).orderBy(F.desc("association"), "word")
-    return strongest.select("word").toArrow()["word"].combine_chunks().cast(pa.binary())
+    raises_odds = hits * (clean - clean_with) >= settings.min_odds_ratio * clean_with * (toxic - hits)
+    associated = F.round(2 * (apart - log_likelihood(toxic, total)), 6) >= settings.min_association
+    marked = counts.select("word", "holders", (raises_odds & associated).alias("telling"))
+    stored, sizes = observed(materialize, marked, postings=or_zero(F.sum("holders")), telling=F.count_if("telling"))
+    if sizes["postings"] > settings.max_postings:
+        raise ValueError(f"The index needs {sizes['postings']} postings: lower max_examples or raise max_postings")
+    ranked = stored.toArrow().sort_by([("telling", "descending"), ("holders", "descending"), ("word", "ascending")])
+    return ranked["word"].combine_chunks().cast(pa.binary()), sizes["telling"]
 
 
 def _inverse_frequencies(docs: DataFrame, text: str, terms: pa.BinaryArray) -> np.ndarray:
-    def present(texts: pa.Array) -> pa.ListArray:
-        return as_lists(*_term_counts(terms, _words(texts))[:2])
+    def holders(batch: pa.RecordBatch) -> np.ndarray:
+        parts = slices(batch["text"], limit=TEXT_BYTES)
+        return sum(np.bincount(_term_counts(terms, _words(part))[1], minlength=len(terms)) for (part,) in parts)
 
-    listed = docs.select(by_slices(present, "array<bigint>", text_of(text)).alias("terms"))
-    counts = dict(listed.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    return 1 + np.log((1 + docs.count()) / (1 + np.array([counts.get(term, 0) for term in range(len(terms))])))
+    counts = summed(docs.select(text_of(text).alias("text")), holders, (len(terms),))
+    return 1 + np.log((1 + docs.count()) / (1 + counts))
 
 
-def _indexed(examples: DataFrame, terms: pa.BinaryArray, idf: np.ndarray) -> ExampleIndex:
-    """Index one text for each key. Ordering by the heaviest terms puts like examples in one block, for tight bounds."""
+def _indexed(examples: DataFrame, terms: pa.BinaryArray, telling: int, scales: np.ndarray) -> ExampleIndex:
+    """Index one text for each key. Ordering by the first terms puts like examples in one block, for tight bounds."""
 
-    def vectors(texts: pa.Array) -> pa.ListArray:
-        bounds, term, weight = _unit_vectors(terms, idf, texts)
-        return as_lists(bounds, as_records(weight=weight, term=term))
+    def vectors(texts: pa.Array) -> pa.StructArray:
+        bounds, term, weight = _unit_vectors(terms, scales, texts)
+        return as_records(terms=as_lists(bounds, term.astype(np.int32)), weights=as_lists(bounds, weight))
 
-    vector = by_slices(vectors, "array<struct<weight: double, term: bigint>>", F.col("text")).alias("vector")
-    filled = examples.select("key", "digest", "label", vector).where(F.size("vector") > 0)
-    single = filled.groupBy("key").agg(F.min(F.struct("digest", "label", "vector")).alias("one")).select("key", "one.*")
-    rows = single.withColumn("profile", F.sort_array("vector", asc=False)["term"].cast("string")).toArrow()
+    vector = by_slices(vectors, "struct<terms: array<int>, weights: array<double>>", F.col("text"), limit=TEXT_BYTES)
+    filled = examples.select("key", "digest", "label", vector.alias("vector")).where(F.size("vector.terms") > 0)
+    one = F.min_by(F.struct("digest", "label", "vector.terms", "vector.weights"), "digest").alias("one")
+    single = filled.groupBy("key").agg(one).select("key", "one.*")
+    rows = single.withColumn("profile", F.slice("terms", 1, 4).cast("string")).toArrow()
     rows = rows.sort_by([("profile", "ascending"), ("digest", "ascending")])
-    lists = rows["vector"].combine_chunks()
-    weight, term = (field.to_numpy() for field in lists.flatten().flatten())
-    index = BlockMaxIndex(lists.value_parent_indices().to_numpy(), term, weight, len(terms))
-    return ExampleIndex(terms, idf, index, rows["key"].combine_chunks(), rows["label"].to_numpy())
+    term, weight = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "weights"))
+    index = BlockMaxIndex(rows["terms"].combine_chunks().value_parent_indices().to_numpy(), term, weight, len(terms))
+    return ExampleIndex(terms, telling, scales, index, rows["key"].combine_chunks(), rows["label"].to_numpy())
 
 
 def _words(texts: pa.Array) -> Words:
@@ -218,14 +226,17 @@ def _words(texts: pa.Array) -> Words:
 
 def _term_counts(terms: pa.BinaryArray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bounds of each text's distinct terms, those terms, and how often each occurs."""
-    ids = words.ids_in(terms)
+    coded = words.values.dictionary_encode()
+    term_of = np.full(len(coded.dictionary) + 1, len(terms))
+    term_of[pc.index_in(terms, coded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(terms))
+    ids = term_of[coded.indices.to_numpy()]
     used = np.flatnonzero(ids < len(terms))
     owners = np.searchsorted(words.bounds, used, "right") - 1
     entries, counts = np.unique(owners << 32 | ids[used], return_counts=True)
     return np.searchsorted(entries >> 32, np.arange(len(words.bounds))), entries & 0xFFFFFFFF, counts
 
 
-def _unit_vectors(terms: pa.BinaryArray, idf: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unit_vectors(terms: pa.BinaryArray, scales: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
     bounds, term, counts = _term_counts(terms, _words(texts))
-    weights, owners = (1 + np.log(counts)) * idf[term], owners_of(bounds)
+    weights, owners = (1 + np.log(counts)) * scales[term], owners_of(bounds)
     return bounds, term, weights / np.sqrt(np.bincount(owners, weights**2))[owners]

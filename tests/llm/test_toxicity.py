@@ -28,6 +28,10 @@ def labels(spark, rows):
     return small_frame(spark, list(rows), "doc_id bigint, toxic int")
 
 
+def telling_words(model):
+    return [word.decode() for word in model.index.terms[: model.index.telling].to_pylist()]
+
+
 def index_of(matrix):
     rows, terms = np.nonzero(matrix)
     return BlockMaxIndex(rows, terms, matrix[rows, terms], matrix.shape[1])
@@ -38,20 +42,20 @@ def test_block_max_search_equals_scoring_every_row(seed):
     draw = np.random.default_rng(seed)
     matrix = draw.integers(1, 4, (3000, 30)) * (draw.random((3000, 30)) < np.geomspace(0.001, 0.3, 30)) / 4
     index = index_of(matrix)
-    for _ in range(50):
-        terms = draw.choice(30, draw.integers(0, 6), replace=False)
-        weights = draw.integers(1, 4, len(terms)) / 4
-        products = matrix[:, terms] @ weights
+    queries = draw.integers(1, 4, (50, 30)) * (draw.random((50, 30)) < 0.08) / 4
+    owners, terms = np.nonzero(queries)
+    bounds, rows, found = index.nearest(np.searchsorted(owners, np.arange(51)), terms, queries[owners, terms], 10)
+    for products, own in zip(queries @ matrix.T, map(slice, bounds, bounds[1:]), strict=True):
         best = [row for row in np.argsort(-products, kind="stable")[:10] if products[row] > 0]
-        assert [each.tolist() for each in index.nearest(terms, weights, 10)] == [best, products[best].tolist()]
+        assert (rows[own].tolist(), found[own].tolist()) == (best, products[best].tolist())
 
 
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     index, opened = index_of(np.linspace(0.1, 1, 6400)[:, None]), []
     read = index._read
-    monkeypatch.setattr(index, "_read", lambda *args: opened.extend(args[-1]) or read(*args))
-    assert index.nearest(np.array([0]), np.array([1.0]), 3)[0].tolist() == [6399, 6398, 6397]
-    assert len(opened) <= 4
+    monkeypatch.setattr(index, "_read", lambda *args: opened.append(args[-1]) or read(*args))
+    assert index.nearest(np.array([0, 1]), np.array([0]), np.array([1.0]), 3)[1].tolist() == [6399, 6398, 6397]
+    assert len(opened) == 1
 
 
 def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
@@ -59,22 +63,27 @@ def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
     index = BlockMaxIndex(each, each, np.ones(len(each)), len(each))
     size = len(pickle.dumps(index))
     assert size < 50 * len(each)
-    assert index.nearest(np.array([7, 19_999]), np.array([0.6, 0.8]), 3)[0].tolist() == [19_999, 7]
+    assert index.nearest(np.array([0, 2]), np.array([7, 19_999]), np.array([0.6, 0.8]), 3)[1].tolist() == [19_999, 7]
 
 
-def test_evidence_has_the_highest_tf_idf_cosines(spark):
+@pytest.mark.parametrize("settings", [Neighbourhood(), Neighbourhood(neighbours=5, **EVERY_WORD)])
+def test_evidence_and_scores_equal_comparing_with_every_example(spark, settings):
     texts, marks = labelled_texts(260)
-    docs, every_word = documents(spark, texts), Neighbourhood(neighbours=5, **EVERY_WORD)
-    rows = by_id(fit_toxicity(docs, labels(spark, enumerate(marks[:200])), settings=every_word).score(docs))
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, labels(spark, enumerate(marks[:200])), settings=settings)
+    rows, telling = by_id(model.score(docs)), set(telling_words(model))
 
     counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
     holders = Counter(word for each in counts for word in each)
     idf = {word: 1 + math.log(261 / (1 + holders[word])) for each in counts[:200] for word in each}
     vectors = np.array([[each[word] and (1 + math.log(each[word])) * idf[word] for word in idf] for each in counts])
+    vectors *= [1 if word in telling else settings.background_weight for word in idf]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     for row, cosines in zip(rows, vectors @ vectors[:200].T):
-        expected = [(key, marks[key], pytest.approx(cosines[key])) for key in np.argsort(-cosines)[:5]]
-        assert list(map(tuple, row["evidence"])) == expected
+        nearest = np.argsort(-cosines)[: settings.neighbours]
+        assert list(map(tuple, row["evidence"])) == [(key, marks[key], pytest.approx(cosines[key])) for key in nearest]
+        vote = cosines[nearest] ** 2 @ np.array(marks)[nearest] / (1 + (cosines[nearest] ** 2).sum())
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-model.intercept - model.slope * vote)))
 
 
 def test_held_out_documents_are_told_apart_by_whole_texts(spark):
@@ -92,7 +101,7 @@ def test_every_telling_word_is_a_term_however_many_there_are(spark):
     dealt = [word for _ in range(5) for word in draw.sample(insults, len(insults))]
     texts = [" ".join(dealt[at : at + 10]) for at in range(0, 3000, 10)] + [prose(10, seed) for seed in range(1800)]
     model = fit_toxicity(documents(spark, texts), labels(spark, enumerate([1] * 300 + [0] * 1800)))
-    assert (len(model.index.terms), len(model.index.keys)) == (600, 300)
+    assert (model.index.telling, len(model.index.keys)) == (600, 2100)
     rows = by_id(model.score(documents(spark, [*insults, prose(10, 1800)])))
     assert [row["score"] >= 0.3 for row in rows] == [True] * 600 + [False]
 
@@ -103,13 +112,13 @@ def test_held_out_documents_are_told_apart_beside_a_group_of_near_copies(spark):
     docs = documents(spark, texts + [f"{long} copy{number}" for number in range(300)])
     model = fit_toxicity(docs, labels(spark, [*enumerate(marks[:400]), *((key, 1) for key in range(600, 900))]))
     assert [int(row["score"] >= 0.3) for row in by_id(model.score(docs))[400:600]] == marks[400:]
-    assert set(model.index.terms.to_pylist()) == {word.lower().encode() for word in INSULTS}
+    assert set(telling_words(model)) == {word.lower() for word in INSULTS}
 
 
-def test_a_common_word_that_tells_little_is_no_term(spark):
+def test_a_common_word_that_tells_little_is_not_telling(spark):
     texts = [f"w{no} {'often' * (no % 8 < 5 or no % 8 == 7)} {'snorkwit' * (no % 8 == 1)}" for no in range(800)]
     model = fit_toxicity(documents(spark, texts), labels(spark, [(no, int(1 <= no % 8 <= 5)) for no in range(800)]))
-    assert model.index.terms.to_pylist() == [b"snorkwit"]
+    assert telling_words(model) == ["snorkwit"]
 
 
 def test_the_calibration_recovers_a_known_curve():
@@ -124,6 +133,8 @@ def test_odd_labels_are_ignored_or_averaged_and_examples_are_bounded(spark):
     index = fit_toxicity(docs, odd, settings=Neighbourhood(**EVERY_WORD)).index
     assert dict(zip(index.keys.to_pylist(), index.labels)) == {0: 0.5, 2: 1, 6: 0}
     assert len(fit_toxicity(docs, odd, settings=Neighbourhood(max_examples=2, **EVERY_WORD)).index.keys) <= 2
+    with pytest.raises(ValueError, match="3 postings"):
+        fit_toxicity(docs, odd, settings=Neighbourhood(max_postings=2))
 
 
 def test_without_examples_every_score_is_a_half(spark):
