@@ -6,10 +6,13 @@
    tiles of bounded size, which return only links that join two classes.
 3. A bucket with many strays, such as pages that merely share a template, is thinned first. One linear pass over its
    shingles shows which members share too little with other classes to be alike to any, or to need to probe.
+4. What still crowds a bucket, such as pages whose slots take few values, goes to :mod:`millwright.llm.prefix_filter`.
+   Those texts are compared once for all bands, as short lists of features in small groups, and then need not probe.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import as_lists, as_records, codes_of
-from millwright.llm.dart_minhash import jaccard, shingle_counts, similarities
+from millwright.llm.dart_minhash import WeightedSets, jaccard, shingle_counts, similarities
+from millwright.llm.prefix_filter import feature_sets, prefix_groups
 from millwright.llm.texts import by_slices
 from millwright.operators.frames import lookup_table
 from millwright.operators.lookups import Lookup
@@ -37,6 +41,7 @@ class Likeness:
 
     A pair of similarity s shares no bucket with probability ``(1 - s ** band_rows) ** bands``: by default 1 in
     20,000 at 0.8 and 1 in 5 billion at 0.9. A tile holds two blocks of about ``block_bytes`` of text.
+    A text uses the prefix filter if that sends at most ``prefix_copies`` features for each of its shingles.
     """
 
     threshold: float = 0.8
@@ -44,6 +49,7 @@ class Likeness:
     bands: int = 25
     band_rows: int = 5
     block_bytes: int = 2**19
+    prefix_copies: int = 8
 
 
 def hub_links(spokes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -62,39 +68,68 @@ def stray_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     """Links between the classes that the hubs left apart.
 
     Members have a ``bucket``, a ``node`` with its ``bytes`` and its class's ``root``, and ``probe`` if they are
-    strays. A bucket's probes are dealt into its first blocks, and each of those forms a tile with every later block.
-    Those tiles also compare a block's probes with each other, so a last block of probes forms a tile by itself.
-    The members are read several times, so they should be stored.
+    strays. The members are read several times, so they should be stored.
     """
+    members = members.withColumn("bytes", F.greatest("bytes", F.lit(MIN_TEXT_BYTES)))
     sizes = _block_counts(members, likeness)
-    crowded = sizes.view(lambda table: table.where("probe_blocks > 1").select("bucket"))
-    if not crowded.table.isEmpty():
+    if crowded := _crowded(sizes):
         thinned = materialize(_thinned(materialize(crowded.join(members, ["bucket"])), texts, likeness))
         members = crowded.join(members, ["bucket"], "left_anti").unionByName(thinned)
         sizes = _block_counts(members, likeness)
+        crowded = _crowded(sizes)
+    if not crowded:
+        return _tiled(members, sizes, texts, _links_in_tile, likeness)
+
+    sets = feature_sets(_shingles(crowded.join(members, ["bucket"]), texts, likeness), likeness.threshold)
+    sent = F.size("prefix").cast("bigint") * F.size("features")
+    sets = materialize(sets.where(sent <= likeness.prefix_copies * F.col("total")))
+    groups, features = prefix_groups(sets, likeness.threshold), sets.select("node", "total", "features")
+    members = materialize(_relieved(members, sets.select("node")))
+    among_sets = _tiled(groups, _block_counts(groups, likeness), features, _links_among_features, likeness)
+    return among_sets.union(_tiled(members, _block_counts(members, likeness), texts, _links_in_tile, likeness))
+
+
+def _crowded(sizes: Lookup) -> Lookup | None:
+    crowded = sizes.view(lambda table: table.where("probe_blocks > 1").select("bucket"))
+    return None if crowded.table.isEmpty() else crowded
+
+
+def _relieved(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """Pairs of ``compared`` nodes are settled, so the others do the probing wherever they are fewer than the probes."""
+    marked = members.join(lookup_table(compared.withColumn("settled", F.lit(True))), "node", "left")
+    is_open = F.col("settled").isNull()
+    fewer = marked.groupBy("bucket").agg((F.count_if(is_open) < F.count_if("probe")).alias("fewer")).where("fewer")
+    chosen = Lookup.of(fewer).join(marked, ["bucket"], "left")
+    return chosen.withColumn("probe", F.when(F.col("fewer"), is_open).otherwise(F.col("probe"))).select(members.columns)
 
+
+def _tiled(members: DataFrame, sizes: Lookup, contents: DataFrame, compare: Callable, likeness: Likeness) -> DataFrame:
+    """The links that ``compare`` finds in tiles of the members' ``contents``.
+
+    A bucket's probes are dealt into its first blocks, and each of those forms a tile with every later block.
+    Those tiles also compare a block's probes with each other, so a last block of probes forms a tile by itself.
+    """
     draw, block, probes = F.xxhash64("node"), F.col("block"), F.col("probe_blocks")
     blocks = probes + F.col("other_blocks")
     own_block = F.when(F.col("probe"), F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, "other_blocks"))
     partners = F.sequence(F.lit(0), F.when(F.col("probe"), blocks).otherwise(probes) - 1)
     dealt = sizes.join(members, ["bucket"]).withColumn("block", own_block)
-    copies = dealt.join(texts, "node").withColumn("partner", F.explode(partners))
+    copies = dealt.join(contents, "node").withColumn("partner", F.explode(partners))
     tiles = copies.where((F.col("partner") != block) | (block == blocks - 1)).select(
         F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
         (block <= F.col("partner")).alias("probe"),
         "root",
-        "text",
+        *contents.drop("node").columns,
     )
     grouped = tiles.repartition(parallelism(members.sparkSession), "tile").groupBy("tile")
-    return grouped.applyInArrow(lambda tile: _links_in_tile(tile, likeness), "a bigint, b bigint")
+    return grouped.applyInArrow(lambda tile: compare(tile, likeness), "a bigint, b bigint")
 
 
 def _block_counts(members: DataFrame, likeness: Likeness) -> Lookup:
     """For each bucket that has probes and several classes, how many blocks its probes and its other members fill."""
 
     def blocks_for(side: Column) -> Column:
-        size = F.sum(F.when(side, F.greatest("bytes", F.lit(MIN_TEXT_BYTES))).otherwise(0))
-        return F.ceil(size / likeness.block_bytes)
+        return F.ceil(F.sum(F.when(side, F.col("bytes")).otherwise(0)) / likeness.block_bytes)
 
     sizes = members.groupBy("bucket").agg(
         (F.min("root") != F.max("root")).alias("mixed"),
@@ -111,14 +146,7 @@ def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     limits the weight of its partner: that is its ``reach``. The lighter text of a pair reaches its own weight. It
     probes if it is a stray, or if a stray that cannot probe may be the heavier one.
     """
-
-    def weighted_shingles(batch: pa.Array) -> pa.ListArray:
-        sets = shingle_counts(batch, likeness.shingle_words)
-        return as_lists(sets.bounds, as_records(shingle=sets.element.view(np.int64), weight=sets.weight))
-
-    listed = by_slices(weighted_shingles, "array<struct<shingle: bigint, weight: bigint>>", F.col("text"))
-    own = texts.join(members.select("node", "root").distinct(), "node").select("node", "root", listed.alias("listed"))
-    shingles = materialize(own).select("node", "root", F.inline("listed"))
+    shingles = _shingles(members, texts, likeness)
     crossing = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("crosses")).where("crosses")
     shared, total = F.sum(F.when(F.col("crosses"), F.col("weight"))), F.col("total")
     reach = F.ceil(shared * (1 + likeness.threshold) / likeness.threshold) - F.sum("weight")
@@ -133,10 +161,33 @@ def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     return Lookup.of(passive).join(hopeful, ["bucket"], "left").withColumn("probe", probe).select(members.columns)
 
 
+def _shingles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``weight`` of each ``shingle`` in each of the members' texts, with its ``node`` and ``root``."""
+
+    def weighted_shingles(batch: pa.Array) -> pa.ListArray:
+        sets = shingle_counts(batch, likeness.shingle_words)
+        return as_lists(sets.bounds, as_records(shingle=sets.element.view(np.int64), weight=sets.weight))
+
+    listed = by_slices(weighted_shingles, "array<struct<shingle: bigint, weight: bigint>>", F.col("text"))
+    own = texts.join(members.select("node", "root").distinct(), "node").select("node", "root", listed.alias("listed"))
+    return materialize(own).select("node", "root", F.inline("listed"))
+
+
 def _links_in_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    """Compare each probe with all other texts. Shingles that only one text has cannot add to any overlap."""
     sets = shingle_counts(tile["text"].combine_chunks(), likeness.shingle_words)
-    totals, codes = sets.totals(sets.weight), codes_of(sets.element)
+    return _links_among(tile, sets, sets.totals(sets.weight), likeness)
+
+
+def _links_among_features(tile: pa.Table, likeness: Likeness) -> pa.Table:
+    lists = tile["features"].combine_chunks()
+    feature, weight = (field.to_numpy() for field in lists.flatten().flatten())
+    sets = WeightedSets(len(lists), lists.value_parent_indices().to_numpy(), feature, weight)
+    return _links_among(tile, sets, tile["total"].to_numpy(), likeness)
+
+
+def _links_among(tile: pa.Table, sets: WeightedSets, totals: np.ndarray, likeness: Likeness) -> pa.Table:
+    """Compare each probe with all other sets. Elements that only one set has cannot add to any overlap."""
+    codes = codes_of(sets.element)
     holders = np.bincount(codes)
     shared, codes = sets.only(holders[codes] > 1), codes[holders[codes] > 1]
     most, bounds = shared.totals(shared.weight), shared.bounds

@@ -45,6 +45,15 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
+def slot_filled(pages, values):
+    """Pages of one template of 400 words, whose 14 slots each take one of that many values."""
+    draw, template = random.Random(12), prose(400, 77).split()
+    return [
+        " ".join(f"slot{at}x{draw.randrange(values)}" if at % 28 == 14 else word for at, word in enumerate(template))
+        for _ in range(pages)
+    ]
+
+
 def sets_of(*weights):
     owner, element = np.nonzero(matrix := np.array(weights))
     return WeightedSets(len(matrix), owner, element.astype(np.uint64), matrix[owner, element])
@@ -118,17 +127,40 @@ def test_a_bucket_of_pages_with_one_template_takes_linear_work(spark, tmp_path,
     assert sum(int(path.name.split()[0]) for path in tmp_path.iterdir()) < len(texts)
 
 
-@pytest.mark.parametrize("pairs", [200, 300])
-def test_a_bucket_with_several_blocks_of_only_probes_links_every_pair(spark, pairs):
+@pytest.mark.parametrize(("pairs", "prefix_copies"), [(200, 0), (300, 0), (300, 8)])
+def test_a_bucket_with_several_blocks_of_only_probes_links_every_pair(spark, pairs, prefix_copies):
     texts = [f"{prose(60, seed)} {ending}" for seed in range(pairs) for ending in ("one", "two")]
     members = [(0, node, len(text), node, True) for node, text in enumerate(texts)]
     members = small_frame(spark, members, "bucket bigint, node bigint, bytes int, root bigint, probe boolean")
-    links = stray_links(members, documents(spark, texts).toDF("node", "text"), Likeness())
+    links = stray_links(members, documents(spark, texts).toDF("node", "text"), Likeness(prefix_copies=prefix_copies))
     found = {tuple(sorted(link)) for link in links.collect()}
     assert len(found) == pairs
     assert found == {(2 * pair, 2 * pair + 1) for pair in range(pairs)}
 
 
+def test_classes_of_slot_filled_pages_equal_comparing_all_pairs(spark):
+    pages = slot_filled(150, 11)
+    texts = [*pages, *(edited(pages[seed % 3], 8, seed) for seed in range(20))]
+    classes = classes_by_all_pairs(texts)
+    rows = by_id(find_near_duplicates(documents(spark, texts), likeness=Likeness(block_bytes=60_000, prefix_copies=1)))
+    assert 50 < len(set(classes)) < 150 and [row["class_id"] for row in rows] == classes
+
+
+def test_a_bucket_of_slot_filled_pages_sends_each_page_once_a_slot_and_no_text(spark, tmp_path, monkeypatch):
+    texts, compare = slot_filled(2000, 50), bucket_links._links_among
+    members = [(0, node, len(text), node, True) for node, text in enumerate(texts)]
+    members = small_frame(spark, members, "bucket bigint, node bigint, bytes int, root bigint, probe boolean")
+
+    def noted(tile, *rest):
+        (tmp_path / f"{tile.num_rows} {tile.column_names[-1]} {uuid.uuid4().hex}").touch()
+        return compare(tile, *rest)
+
+    monkeypatch.setattr(bucket_links, "_links_among", noted)
+    stray_links(members, documents(spark, texts).toDF("node", "text"), Likeness()).collect()
+    sizes, contents, _ = zip(*(path.name.split() for path in tmp_path.iterdir()))
+    assert set(contents) == {"features"} and sum(map(int, sizes)) <= 14 * len(texts)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_classes_are_joined_back_without_shuffling_the_texts(spark, tmp_path):
     docs = write_parquet(documents(spark, ["same", "same", "other"]), str(tmp_path))
