@@ -73,6 +73,7 @@ class Training:
 
     Each iteration reads all tokens of all whole texts. Training ends after ``iterations``, or once the log10
     likelihood gains less than ``tolerance`` a token. ``block_bytes`` and ``stretch_tokens`` only divide the work.
+    The words' expected counts are stored and sent as floats of that ``precision``. All arithmetic is in doubles.
     """
 
     states: int = 8
@@ -80,13 +81,19 @@ class Training:
     tolerance: float = 1e-5
     min_count: int = 3
     seed: int = 42
-    block_bytes: int = 16 * 2**20
+    precision: str = "float32"
+    block_bytes: int = 24 * 2**20
     stretch_tokens: int = STRETCH
 
     def __post_init__(self) -> None:
         if min(self.states, self.min_count, self.block_bytes, self.stretch_tokens) < 1:
             raise ValueError("States, counts and sizes must be positive")
 
+    @property
+    def word_entry(self) -> np.dtype:
+        """What a parcel holds for one word: an expected count for each state."""
+        return np.dtype((self.precision, (self.states,)))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -161,7 +168,7 @@ class LanguageModel:
         def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 counts, _ = from_cells(batch["counts"], np.int64)
-                hidden = core.with_words(from_cells(batch["values"], (float, (core.training.states,)))[0])
+                hidden = core.with_words(from_cells(batch["values"], core.training.word_entry)[0])
                 emissions = from_matrix(hidden.emissions[_symbols_of(counts >= core.training.min_count)])
                 words = from_word_cells(batch["words"]).values
                 yield pa.record_batch({"word": words, "count": counts, "emissions": emissions})
@@ -186,7 +193,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", training: Training =
             counted = grouped(parcels, "bucket").applyInArrow(lambda some: _count_words(training, some), _COUNTED)
             counted = counting.store(counted)
             figures = counted.agg(*(or_zero(F.sum(F.col("figures")[at])) for at in range(4))).first()
-            over_corpus = partial(_over_corpus, passes, grouped, tokens, training.states)
+            over_corpus = partial(_over_corpus, passes, grouped, tokens, training.word_entry)
             core, emitted, likelihoods = _baum_welch(over_corpus, counted, Vocabulary(texts, *figures), training)
         table = counted.select("bucket", "words", "counts").join(emitted.drop("routes").hint("merge"), "bucket")
         return LanguageModel(core, materialize(table), buckets, likelihoods)
@@ -196,12 +203,12 @@ def _baum_welch(
     over_corpus: Callable, counted: DataFrame, vocabulary: Vocabulary, training: Training
 ) -> tuple[Core, DataFrame, tuple[float, ...]]:
     commonest = counted.select(F.explode("commonest").alias("count")).orderBy(F.desc("count")).take(SEED_WORDS)
-    seeding = partial(_seed_counts, training, np.array([row["count"] for row in commonest]))
-    emitted, shared = over_corpus(counted, 2, seeding)
+    seeding = partial(_seed_counts, training, np.array([row["count"] for row in commonest], training.precision))
+    emitted, shared = over_corpus(counted, np.dtype((training.precision, (2,))), seeding)
     likelihoods, gain = [], math.inf
     while len(likelihoods) < training.iterations and gain >= training.tolerance:
         core = Core(training, vocabulary, shared[:-2], shared[-2])
-        emitted, shared = over_corpus(emitted, training.states, core.expectation)
+        emitted, shared = over_corpus(emitted, training.word_entry, core.expectation)
         likelihoods.append(float(shared[-1, 0]) / max(1, vocabulary.tokens + vocabulary.texts))
         gain = likelihoods[-1] - likelihoods[-2] if len(likelihoods) > 1 else math.inf
     if training.tolerance <= gain < math.inf:
@@ -213,21 +220,22 @@ def _over_corpus(
     passes: Generations,
     grouped: Callable[..., GroupedData],
     tokens: DataFrame,
-    states: int,
+    counts: np.dtype,
     table: DataFrame,
-    width: int,
+    entry: np.dtype,
     expectation: Expectation,
 ) -> tuple[DataFrame, np.ndarray]:
-    """Send the table's ``width`` values for each word to the blocks, and add up the counts that they return.
+    """Send the table's ``entry`` for each word to the blocks, and add up the counts that they return.
 
     The words' counts stay a table. The others are collected: those of :class:`Core`, its totals, and the likelihood.
     """
     buckets = table.where("bucket >= 0").select("bucket", "values", "routes")
-    sent = buckets.mapInArrow(lambda batches: _send(width, batches), _PARCEL)
+    sent = buckets.mapInArrow(lambda batches: _send(entry, batches), _PARCEL)
     blocks = grouped(tokens, "block").cogroup(grouped(sent, "block"))
-    returned = blocks.applyInArrow(lambda block, some: _count_block(expectation, width, block, some), _PARCEL)
-    summed = passes.store(grouped(returned, "bucket").applyInArrow(lambda some: _add_up(states, some), _ROUTED))
+    returned = blocks.applyInArrow(lambda block, some: _count_block(expectation, entry, block, some), _PARCEL)
+    summed = passes.store(grouped(returned, "bucket").applyInArrow(lambda some: _add_up(counts, some), _ROUTED))
     shared = [np.frombuffer(row["values"]) for row in summed.where("bucket < 0").select("values").collect()]
+    (states,) = counts.shape
     return summed, sum(shared, np.zeros((states + FIRST_WORD + 3) * states)).reshape(-1, states)
 
 
@@ -250,7 +258,7 @@ def _count_words(training: Training, parcels: pa.Table) -> pa.Table:
         "figures": [[len(counts), counts.sum(), own.sum(), counts[own].sum()]],
         "commonest": [np.sort(counts[own])[-SEED_WORDS:]],
     }
-    return pa.table(_routed(parcels, rows, np.stack([counts[own], hashes], axis=1, dtype=float)) | found)
+    return pa.table(_routed(parcels, rows, np.stack([counts[own], hashes], axis=1).astype(training.precision)) | found)
 
 
 def _routed(parcels: pa.Table, rows: pa.BinaryArray, values: np.ndarray) -> dict[str, pa.Array]:
@@ -258,21 +266,21 @@ def _routed(parcels: pa.Table, rows: pa.BinaryArray, values: np.ndarray) -> dict
     return {"bucket": parcels["bucket"][:1], "values": as_cells(values), "routes": routes}
 
 
-def _send(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(entry: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         blocks, cells = bucket["routes"].flatten().flatten()
-        (rows, bounds), (values, _) = from_cells(cells, np.int32), from_cells(bucket["values"], (float, (width,)))
+        (rows, bounds), (values, _) = from_cells(cells, np.int32), from_cells(bucket["values"], entry)
         sent = as_cells(values.take(rows[rows >= 0], axis=0), bounds_of(rows >= 0)[bounds])
         sender = pa.repeat(bucket["bucket"][0], len(blocks))
         yield pa.record_batch({"block": blocks, "bucket": sender, "rows": cells, "values": sent})
 
 
-def _count_block(expectation: Expectation, width: int, tokens: pa.Table, parcels: pa.Table) -> pa.Table:
+def _count_block(expectation: Expectation, entry: np.dtype, tokens: pa.Table, parcels: pa.Table) -> pa.Table:
     """The block's parcels with its counts as their values, and one more for the counts that belong to no word."""
     release_unused_memory()
     parcels, name = parcels.sort_by("bucket"), tokens["block"][0].as_py()
     rows, bounds = from_cells(parcels["rows"], np.int32)
-    values, parcels = from_cells(parcels["values"], (float, (width,)))[0], parcels.drop_columns("values")
+    values, parcels = from_cells(parcels["values"], entry)[0], parcels.drop_columns("values")
     counts, likelihood = expectation(*_sequences(Block.of(tokens), rows >= 0), values)
     states = counts.shape[1]
     fixed, emitted = np.split(counts, [1 + states + FIRST_WORD])
@@ -283,14 +291,16 @@ def _count_block(expectation: Expectation, width: int, tokens: pa.Table, parcels
         "rows": as_cells(np.arange(len(shared), dtype=np.int32)),
         "values": as_cells(shared),
     }
-    returned = parcels.append_column("values", as_cells(emitted, bounds_of(rows >= 0)[bounds]))
+    returned = parcels.append_column("values", as_cells(emitted.astype(entry.base), bounds_of(rows >= 0)[bounds]))
     return pa.concat_tables([returned, pa.table(last, returned.schema)])
 
 
-def _add_up(states: int, parcels: pa.Table) -> pa.Table:
-    (rows, _), (counts, _) = from_cells(parcels["rows"], np.int32), from_cells(parcels["values"], (float, (states,)))
+def _add_up(entry: np.dtype, parcels: pa.Table) -> pa.Table:
+    """A bucket's summed counts. Those that belong to no word are always doubles."""
+    entry = entry if parcels["bucket"][0].as_py() >= 0 else np.dtype((float, entry.shape))
+    (rows, _), (counts, _) = from_cells(parcels["rows"], np.int32), from_cells(parcels["values"], entry)
     rows = rows[rows >= 0].astype(np.intp)
-    sums = np.stack([np.bincount(rows, column) for column in counts.T], axis=1, dtype=float)
+    sums = np.stack([np.bincount(rows, column) for column in counts.T], axis=1, dtype=entry.base)
     return pa.table(_routed(parcels, parcels["rows"].combine_chunks(), sums))
 
 
@@ -330,7 +340,7 @@ def _answer(core: Core, parcels: pa.Table, bucket: pa.Table) -> pa.Table:
     asked, least = from_word_cells(parcels["words"]), core.training.min_count
     counts = np.append(from_cells(bucket["counts"], np.int64)[0], 0)
     numbers = asked.ids_in(from_word_cells(bucket["words"]).values)
-    own, (values, _) = counts[numbers] >= least, from_cells(bucket["values"], (float, (core.training.states,)))
+    own, (values, _) = counts[numbers] >= least, from_cells(bucket["values"], core.training.word_entry)
     found = {
         "counts": as_cells(counts[numbers], asked.bounds),
         "values": as_cells(values[bounds_of(counts >= least)[numbers[own]]], bounds_of(own)[asked.bounds]),
@@ -347,7 +357,7 @@ def _score_block(core: Core, tokens: pa.Table, answers: pa.Table) -> pa.Table:
     def by_text(of_word: np.ndarray) -> np.ndarray:
         return np.bincount(owners, of_word[block.words], len(n_tokens))
 
-    hidden = core.with_words(from_cells(answers["values"], (float, (core.training.states,)))[0])
+    hidden = core.with_words(from_cells(answers["values"], core.training.word_entry)[0])
     paths = hidden.log10_likelihoods(*_sequences(block, own), core.training.stretch_tokens)
     mass = known.tokens + known.texts + SMOOTHING * (known.words + (known.texts > 0) + 1)
     rare_mass = known.tokens - known.own_tokens + SMOOTHING * (known.words - known.own_words + 1)

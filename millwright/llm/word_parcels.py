@@ -34,7 +34,7 @@ def placed_in_blocks(text: Column, buckets: int, block_bytes: int) -> Column:
     Words lie between ASCII white space, with A to Z in lower case. Blocks are named at random, so the column must
     be stored before it is used.
     """
-    return by_slices(partial(_as_block, buckets), _PLACED, text, limit=block_bytes)
+    return by_slices(partial(_as_block, buckets), _PLACED, text, limit=block_bytes, fill=True)
 
 
 def tokens_and_parcels(stored: DataFrame, placed: str) -> tuple[DataFrame, DataFrame]:

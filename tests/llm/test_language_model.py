@@ -81,9 +81,10 @@ def test_counts_of_long_texts_do_not_depend_on_the_stretch(monkeypatch, stretch)
     assert likelihood == pytest.approx(sum(likelihoods))
 
 
-def test_an_iteration_over_many_blocks_equals_plain_baum_welch(spark):
+@pytest.mark.parametrize(("precision", "error"), [("float64", 1e-9), ("float32", 1e-6)])
+def test_an_iteration_over_many_blocks_equals_plain_baum_welch(spark, precision, error):
     texts = [*ODD_TEXTS, prose(2000, 1, 900), *(prose(70, seed, 900) for seed in range(2, 30))]
-    settings = (Training(states=3, iterations=n, block_bytes=4000, stretch_tokens=50) for n in (0, 1))
+    settings = (Training(states=3, iterations=n, precision=precision, block_bytes=4000, stretch_tokens=50) for n in (0, 1))
     before, after = (fit_language_model(documents(spark, texts), training=each) for each in settings)
     words, fixed = own_emissions(before), without_words(before)
     whole = HiddenMarkovModel(fixed.start, fixed.transitions, np.vstack([fixed.emissions, *words.values()]))
@@ -92,9 +93,9 @@ def test_an_iteration_over_many_blocks_equals_plain_baum_welch(spark):
     counts, likelihoods = zip(*(plain_counts(whole, sequence) for sequence in sequences))
 
     expected, found = HiddenMarkovModel.from_counts(sum(counts)), without_words(after)
-    np.testing.assert_allclose(whole.emissions.sum(axis=0), 1)
-    np.testing.assert_allclose([found.start, *found.transitions], [expected.start, *expected.transitions])
-    np.testing.assert_allclose([*found.emissions, *own_emissions(after).values()], expected.emissions)
+    np.testing.assert_allclose(whole.emissions.sum(axis=0), 1, error)
+    np.testing.assert_allclose([found.start, *found.transitions], [expected.start, *expected.transitions], error)
+    np.testing.assert_allclose([*found.emissions, *own_emissions(after).values()], expected.emissions, error)
     assert after.buckets > 10 and after.likelihoods == pytest.approx([sum(likelihoods) / sum(map(len, sequences))])
 
 
@@ -138,7 +139,8 @@ def test_training_learns_word_order_however_the_rows_are_partitioned(spark):
     assert ordered.base_score == pytest.approx(backwards.base_score)
     assert backwards.score < ordered.base_score < ordered.score - 0.1 * ordered.n_tokens
 
-    one, five = (fit_language_model(train.repartition(n), training=Training(iterations=1)) for n in (1, 5))
+    once = Training(iterations=1, precision="float64")
+    one, five = (fit_language_model(train.repartition(n), training=once) for n in (1, 5))
     np.testing.assert_allclose(*(list(own_emissions(each).values()) for each in (one, five)))
 
 
