@@ -12,7 +12,7 @@ ship_with_tasks(__name__)
 BLOCK_ROWS = 256
 
 # A term's list of postings is long if it has at least this share of the rows.
-LONG_SHARE = 1 / 64
+LONG_SHARE = 1 / 32
 
 # Products are compared at this many decimals, so that the order of additions cannot decide a tie.
 DECIMALS = 12
