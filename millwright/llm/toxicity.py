@@ -9,12 +9,14 @@ shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -26,7 +28,7 @@ from millwright.llm.near_dedup import find_near_duplicates
 from millwright.llm.texts import NOT_ALPHANUMERIC, Words, by_slices, slices, split_words
 from millwright.operators.matrices import summed
 from millwright.session import parallelism, ship_with_tasks
-from millwright.workspace import materialize, observed
+from millwright.workspace import materialize, observed, scratch
 
 ship_with_tasks(__name__)
 
@@ -73,11 +75,24 @@ class ExampleIndex:
         return as_lists(bounds, as_records(key=self.keys.take(rows), label=self.labels[rows], similarity=cosines))
 
 
+class SharedIndex:
+    """An index as one compressed broadcast for all its uses, since every executor keeps each broadcast on disk."""
+
+    def __init__(self, spark: SparkSession, index: ExampleIndex) -> None:
+        self.key_type = from_arrow_type(index.keys.type).simpleString()
+        self._packed = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(index)))
+
+    @cached_property
+    def in_task(self) -> ExampleIndex:
+        return cloudpickle.loads(zstandard.decompress(self._packed.value))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The examples, how many of them vote, and the logistic curve from votes to scores."""
 
     index: ExampleIndex
+    shared: SharedIndex
     neighbours: int
     slope: float
     intercept: float
@@ -90,10 +105,11 @@ class ToxicityModel:
         empty one, has no evidence and gets the score of no votes. Existing columns with the two names are replaced,
         and all others are kept. An empty table stays empty.
         """
-        found = docs.withColumn("evidence", _evidence(self.index, text_of(text), self.neighbours))
+        found = docs.withColumn("evidence", _evidence(self.shared, text_of(text), self.neighbours))
         return found.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * _vote(F.col("evidence")))))
 
 
+@scratch()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -116,12 +132,13 @@ def fit_toxicity(
     terms, telling = _terms(examples, settings)
     emphasis = np.where(np.arange(len(terms)) < telling, 1, settings.background_weight)
     index = _indexed(examples, terms, telling, emphasis * _inverse_frequencies(docs, text, terms))
+    shared = SharedIndex(docs.sparkSession, index)
 
-    nearest = examples.withColumn("evidence", _evidence(index, F.col("text"), settings.neighbours + 1))
+    nearest = examples.withColumn("evidence", _evidence(shared, F.col("text"), settings.neighbours + 1))
     others = F.slice(F.filter("evidence", lambda one: one["key"] != F.col("key")), 1, settings.neighbours)
     votes = nearest.select(F.round(_vote(others), 3).alias("vote"), "label", "class_size")
     outcomes = sorted(votes.groupBy("vote").agg(*_label_counts()).collect())
-    return ToxicityModel(index, settings.neighbours, *logistic_curve(*np.array(outcomes).reshape(-1, 3).T))
+    return ToxicityModel(index, shared, settings.neighbours, *logistic_curve(*np.array(outcomes).reshape(-1, 3).T))
 
 
 def logistic_curve(votes: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> tuple[float, float]:
@@ -136,10 +153,9 @@ def logistic_curve(votes: np.ndarray, positives: np.ndarray, negatives: np.ndarr
     return float(curve[0]), float(curve[1])
 
 
-def _evidence(index: ExampleIndex, text: Column, count: int) -> Column:
-    key = from_arrow_type(index.keys.type).simpleString()
-    returns = f"array<struct<key: {key}, label: double, similarity: double>>"
-    return by_slices(partial(index.nearest, count), returns, text, limit=TEXT_BYTES, fill=True)
+def _evidence(index: SharedIndex, text: Column, count: int) -> Column:
+    returns = f"array<struct<key: {index.key_type}, label: double, similarity: double>>"
+    return by_slices(lambda texts: index.in_task.nearest(count, texts), returns, text, limit=TEXT_BYTES, fill=True)
 
 
 def _vote(evidence: Column) -> Column:
