@@ -1,10 +1,13 @@
 """What a forest shuffles, and how long that stays on disk."""
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millwright.models.blocks import Block
-from millwright.models.trees import forest
+from millwright.models.trees import ensembles, forest
 from millwright.models.trees.nodes import sapling
 from millwright.models.trees.parcels import Packer, unpacked
 from millwright.models.trees.subtrees import FOREST_NODE, Growth
@@ -50,3 +53,14 @@ def test_overlapping_blocks_restore_the_shuffle_setting_once(spark):
         first.__exit__(None, None, None)
         assert session.conf.get(SHUFFLE_CLEANUP) == "true"
     assert session.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_a_large_forest_stores_one_total_for_each_row_and_wave(spark, monkeypatch):
+    rows, stored = awkward_rows(300), []
+    model, frame = grown(on_spark(spark, rows, partitions=1), trees=6), spark.createDataFrame(pa.table(rows))
+    large = replace(model, shipped_nodes=100)
+    monkeypatch.setattr(ensembles, "WAVE_VALUES", 4 * 300 * 8)
+    monkeypatch.setattr(ensembles, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    assert_same_table(large.predict(frame), model.predict(frame), 1e-15)
+    assert [(table.columns, table.count()) for table in stored[1:]] == [(["_row", "total"], 300)] * 2
+    assert large.predict(frame.limit(0)).count() == 0
