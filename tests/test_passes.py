@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 
 from millwright.models.blocks import CachedBlocks
-from millwright.models.trees.boosting import ExactBoosting, fit_boosting
+from millwright.models.trees.boosting import ExactBoosting, LeafwiseBoosting, fit_boosting
 from tests.test_trees import awkward_rows, boosted, nodes_of, on_spark, subset_of
 
 
@@ -30,3 +30,7 @@ def bytes_collected(spark, rows, method):
 
 def test_the_search_for_exact_splits_keeps_its_cells_on_the_executors(spark):
     assert bytes_collected(spark, awkward_rows(20_000), ExactBoosting(2)) < 600_000
+
+
+def test_each_histogram_reaches_the_driver_once(spark):
+    assert bytes_collected(spark, awkward_rows(3000), LeafwiseBoosting(1)) < 600_000
