@@ -3,13 +3,15 @@
 import pickle
 from threading import get_ident
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark import RDD
 
+from millwright.models import linear
 from millwright.models.blocks import CachedBlocks
 from millwright.models.trees.boosting import ExactBoosting, LeafwiseBoosting, fit_boosting
-from tests.test_trees import awkward_rows, boosted, nodes_of, on_spark, subset_of
+from tests.test_trees import FEATURES, BlocksInMemory, awkward_rows, boosted, nodes_of, on_spark, subset_of
 
 
 def bytes_collected(spark, rows, method):
@@ -34,3 +36,18 @@ def test_the_search_for_exact_splits_keeps_its_cells_on_the_executors(spark):
 
 def test_each_histogram_reaches_the_driver_once(spark):
     assert bytes_collected(spark, awkward_rows(3000), LeafwiseBoosting(1)) < 600_000
+
+
+def test_a_kernel_fit_over_many_rows_needs_no_double_precision_waves(monkeypatch):
+    rows = awkward_rows(20_000).eval("smooth = smooth + 1e6")
+
+    def margins():
+        [model] = linear.fit_linear(BlocksInMemory.of(rows), [(subset_of(rows), linear.KernelSvm(kernel_error=0.1))], 0)
+        waves = np.cos(rows[FEATURES].to_numpy() @ model.mapping.frequencies.T + model.mapping.phases)
+        return np.sqrt(2 / waves.shape[1]) * waves @ model.linear.weights + model.linear.intercept
+
+    with monkeypatch.context() as patch:
+        patch.setattr(linear, "_waves", lambda *_: pytest.fail("Waves were computed in double precision"))
+        single = margins()
+    monkeypatch.setattr(linear, "_SINGLE_ROWS", len(rows) + 1)
+    np.testing.assert_allclose(single, margins(), atol=1e-4)
