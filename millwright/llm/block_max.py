@@ -27,25 +27,40 @@ class BlockMaxIndex:
     A query reads its short lists outright. That part of the products, and its weights times the maxima of the long
     lists, bound every row of a block. Blocks are read from the highest bound down, and never for a query whose k-th
     best row so far they cannot beat. The size follows the postings, however many terms there are.
+
+    Postings must come in order of their rows. They are filed block by block, so building takes little more memory.
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> None:
-        self.blocks, lengths = int(rows.max(initial=0)) // BLOCK_ROWS + 1, np.bincount(terms, minlength=n_terms)
+        self.blocks, lengths = int(rows.max(initial=0)) // BLOCK_ROWS + 1, np.zeros(n_terms, np.int64)
+        starts = rows.searchsorted((np.arange(self.blocks) * BLOCK_ROWS).astype(rows.dtype))
+        by_block = list(map(slice, starts, [*starts[1:], len(rows)]))
+        for own in by_block:
+            np.add.at(lengths, terms[own], 1)
         long = lengths >= LONG_SHARE * self.blocks * BLOCK_ROWS
         self.long_numbers = np.where(long, np.cumsum(long) - 1, -1).astype(np.int32)
 
-        short = np.flatnonzero(~long[terms])
-        short = short[np.argsort(terms[short], kind="stable")]
-        self.short_rows, self.short_weights = rows[short].astype(np.int32), weights[short]
         self.short_bounds = bounds_of(lengths * ~long)
-
-        rest = np.flatnonzero(long[terms])
-        rest = rest[np.argsort(rows[rest], kind="stable")]
-        block, place = np.divmod(rows[rest], BLOCK_ROWS)
-        self.terms, self.places, self.weights = self.long_numbers[terms[rest]], place.astype(np.uint8), weights[rest]
-        self.block_bounds = np.searchsorted(block, np.arange(self.blocks + 1))
+        short, free = self.short_bounds[-1], self.short_bounds[:-1].copy()
+        self.short_rows, self.short_weights = np.empty(short, np.int32), np.empty(short)
+        self.terms, self.places, self.weights = (np.empty(len(rows) - short, kind) for kind in ("i4", "u1", "f8"))
+        self.block_bounds = np.zeros(self.blocks + 1, np.int64)
         self.maxima = np.zeros((self.blocks, np.count_nonzero(long)))
-        np.maximum.at(self.maxima, (block, self.terms), self.weights)
+        for block, own in enumerate(by_block):
+            is_long = long[terms[own]]
+            postings = own.start + np.flatnonzero(~is_long)
+            postings = postings[np.argsort(terms[postings], kind="stable")]
+            held, counts = np.unique(terms[postings], return_counts=True)
+            slots = free[terms[postings]] + expand(counts)[1]
+            self.short_rows[slots], self.short_weights[slots] = rows[postings], weights[postings]
+            free[held] += counts
+
+            postings = own.start + np.flatnonzero(is_long)
+            self.block_bounds[block + 1] = self.block_bounds[block] + len(postings)
+            slots = slice(*self.block_bounds[block : block + 2])
+            self.terms[slots], self.weights[slots] = self.long_numbers[terms[postings]], weights[postings]
+            self.places[slots] = rows[postings] - block * BLOCK_ROWS
+            np.maximum.at(self.maxima[block], self.terms[slots], self.weights[slots])
 
     def nearest(
         self, bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int

@@ -8,6 +8,7 @@ shuffled.
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from millwright.functions.values import column, or_zero
-from millwright.llm.arrays import as_lists, as_records, owners_of
+from millwright.llm.arrays import as_lists, as_records, bounds_of, owners_of
 from millwright.llm.block_max import BlockMaxIndex
 from millwright.llm.expressions import text_digest, text_of
 from millwright.llm.near_dedup import find_near_duplicates
-from millwright.llm.texts import NOT_ALPHANUMERIC, Words, by_slices, slices, split_words
+from millwright.llm.texts import NOT_ALPHANUMERIC, Words, by_slices, release_unused_memory, slices, split_words
 from millwright.operators.matrices import summed
 from millwright.session import parallelism, ship_with_tasks
 from millwright.workspace import materialize, observed, scratch
@@ -80,11 +81,14 @@ class SharedIndex:
 
     def __init__(self, spark: SparkSession, index: ExampleIndex) -> None:
         self.key_type = from_arrow_type(index.keys.type).simpleString()
-        self._packed = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(index)))
+        packed = io.BytesIO()
+        with zstandard.ZstdCompressor().stream_writer(packed, closefd=False) as stream:
+            cloudpickle.dump(index, stream)
+        self._packed = spark.sparkContext.broadcast(packed.getvalue())
 
     @cached_property
     def in_task(self) -> ExampleIndex:
-        return cloudpickle.loads(zstandard.decompress(self._packed.value))
+        return cloudpickle.load(io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(self._packed.value)))
 
 
 @dataclass(frozen=True)
@@ -132,6 +136,7 @@ def fit_toxicity(
     terms, telling = _terms(examples, settings)
     emphasis = np.where(np.arange(len(terms)) < telling, 1, settings.background_weight)
     index = _indexed(examples, terms, telling, emphasis * _inverse_frequencies(docs, text, terms))
+    release_unused_memory()
     shared = SharedIndex(docs.sparkSession, index)
 
     nearest = examples.withColumn("evidence", _evidence(shared, F.col("text"), settings.neighbours + 1))
@@ -219,20 +224,36 @@ def _inverse_frequencies(docs: DataFrame, text: str, terms: pa.BinaryArray) -> n
 
 
 def _indexed(examples: DataFrame, terms: pa.BinaryArray, telling: int, scales: np.ndarray) -> ExampleIndex:
-    """Index one text for each key. Ordering by the first terms puts like examples in one block, for tight bounds."""
+    """Index one text for each key. Ordering by the first terms puts like examples in one block, for tight bounds.
 
-    def vectors(texts: pa.Array) -> pa.StructArray:
-        bounds, term, weight = _unit_vectors(terms, scales, texts)
-        return as_records(terms=as_lists(bounds, term.astype(np.int32)), weights=as_lists(bounds, weight))
+    Texts reach the driver as compressed counts of their terms, which are a fraction of the size of their weights.
+    """
 
-    vector = by_slices(vectors, "struct<terms: array<int>, weights: array<double>>", F.col("text"), limit=TEXT_BYTES)
-    filled = examples.select("key", "digest", "label", vector.alias("vector")).where(F.size("vector.terms") > 0)
-    one = F.min_by(F.struct("digest", "label", "vector.terms", "vector.weights"), "digest").alias("one")
+    def counted(texts: pa.Array) -> pa.StructArray:
+        bounds, term, counts = _term_counts(terms, _words(texts))
+        spans = list(map(slice, bounds, bounds[1:]))
+        pairs = (np.array([np.diff(term[own], prepend=0), counts[own]], np.int32) for own in spans)
+        return as_records(
+            size=np.diff(bounds),
+            first=pa.array([term[own][:4].tolist() for own in spans], pa.list_(pa.int32())),
+            counts=pa.array((zstandard.compress(each.tobytes()) for each in pairs), pa.binary()),
+        )
+
+    found = by_slices(counted, "struct<size: long, first: array<int>, counts: binary>", F.col("text"), limit=TEXT_BYTES)
+    filled = examples.select("key", "digest", "label", found.alias("terms")).where("terms.size > 0")
+    one = F.min_by(F.struct("digest", "label", "terms.size", "terms.first", "terms.counts"), "digest").alias("one")
     single = filled.groupBy("key").agg(one).select("key", "one.*")
-    rows = single.withColumn("profile", F.slice("terms", 1, 4).cast("string")).toArrow()
-    rows = rows.sort_by([("profile", "ascending"), ("digest", "ascending")])
-    term, weight = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "weights"))
-    index = BlockMaxIndex(rows["terms"].combine_chunks().value_parent_indices().to_numpy(), term, weight, len(terms))
+    rows = single.withColumn("profile", F.col("first").cast("string")).toArrow()
+    order = pc.sort_indices(rows, [("profile", "ascending"), ("digest", "ascending")])
+    packed, rows = rows["counts"], rows.select(["key", "label", "size"]).take(order)
+    sizes = rows["size"].to_numpy()
+    bounds = bounds_of(sizes)
+    term, weight = np.empty(bounds[-1], np.int32), np.empty(bounds[-1])
+    for at, own in zip(order.to_pylist(), map(slice, bounds, bounds[1:])):
+        steps, counts = np.frombuffer(zstandard.decompress(packed[at].as_py()), np.int32).reshape(2, -1)
+        _, term[own], weight[own] = _weighted(scales, np.array([0, len(steps)]), np.cumsum(steps), counts)
+    owners = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+    index = BlockMaxIndex(owners, term, weight, len(terms))
     return ExampleIndex(terms, telling, scales, index, rows["key"].combine_chunks(), rows["label"].to_numpy())
 
 
@@ -253,6 +274,9 @@ def _term_counts(terms: pa.BinaryArray, words: Words) -> tuple[np.ndarray, np.nd
 
 
 def _unit_vectors(terms: pa.BinaryArray, scales: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    bounds, term, counts = _term_counts(terms, _words(texts))
+    return _weighted(scales, *_term_counts(terms, _words(texts)))
+
+
+def _weighted(scales: np.ndarray, bounds: np.ndarray, term: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     weights, owners = (1 + np.log(counts)) * scales[term], owners_of(bounds)
     return bounds, term, weights / np.sqrt(np.bincount(owners, weights**2))[owners]

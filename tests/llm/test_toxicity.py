@@ -2,6 +2,7 @@ import math
 import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -143,3 +144,16 @@ def test_without_examples_every_score_is_a_half(spark):
         (0.5, []),
         (0.5, []),
     ]
+
+
+def test_building_the_index_takes_little_more_memory_than_the_index():
+    draw = np.random.default_rng(0)
+    rows, terms = np.nonzero(draw.random((20_000, 300)) < np.geomspace(0.005, 0.5, 300))
+    rows, weights = rows.copy(), draw.random(len(rows))
+    tracemalloc.start()
+    try:
+        index = BlockMaxIndex(rows, terms, weights, 300)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * len(pickle.dumps(index))
