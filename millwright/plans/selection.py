@@ -83,7 +83,7 @@ def select_features(
     test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Choose on the training period of an augmented table, and write both periods and the choices. Returns those."""
-    augmented = spark.read.parquet(table_path(input_folder, augment.READINGS))
+    augmented = augment.read_augmented(spark, input_folder)
     split = split_at(augmented, READING_TIME, time_cutoff(augmented, READING_TIME, test_share))
     names = numeric_columns(augmented, {*READING_KEYS, *LEAKING_COLUMNS})
     selection = FeatureSelection.fit(side(split, TRAIN), names, threshold)

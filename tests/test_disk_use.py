@@ -1,9 +1,13 @@
 """What the jobs over wide tables keep on disk."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 
-from millwright.sources.files import write_parquet
+from millwright.plans import augment, clean
+from millwright.sources.files import table_path, write_parquet
 from tests.support import assert_same_table
+from tests.test_incremental import failures_on, readings_on
 
 
 def test_wide_tables_are_compressed_harder_and_lose_nothing(spark, tmp_path):
@@ -11,3 +15,17 @@ def test_wide_tables_are_compressed_harder_and_lose_nothing(spark, tmp_path):
     assert_same_table(write_parquet(table, str(tmp_path / "wide")), table, 0)
     [file] = tmp_path.glob("wide/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_compact_augmented_table_reads_back_whole(spark, tmp_path):
+    readings, failures = readings_on(spark, *((1, day) for day in range(30))), failures_on(spark, (1, 3.25))
+    readings = readings.selectExpr("*", "sqrt(pressure) AS vibration")
+    for name, table in {clean.READINGS: readings, clean.FAILURES: failures}.items():
+        write_parquet(table, table_path(tmp_path, name))
+    rules = replace(augment.INCLUSIVE.for_features(), window_sizes=[3], lags=[2], compact=True)
+    augment.augment_data(spark, str(tmp_path), str(tmp_path), rules, reports=False)
+
+    found, whole = augment.read_augmented(spark, str(tmp_path)), rules.apply(readings, failures)
+    assert_same_table(found, whole, 0)
+    assert augment.unscaled_columns(found) == rules.scaled_columns(whole)
+    assert len(spark.read.parquet(table_path(tmp_path, augment.READINGS)).columns) == len(whole.columns) - 7
