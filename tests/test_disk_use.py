@@ -1,10 +1,12 @@
 """What the jobs over wide tables keep on disk."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from millwright.plans import augment, clean
+from millwright.queries import features
 from millwright.sources.files import table_path, write_parquet
 from tests.support import assert_same_table
 from tests.test_incremental import failures_on, readings_on
@@ -29,3 +31,16 @@ def test_a_compact_augmented_table_reads_back_whole(spark, tmp_path):
     assert_same_table(found, whole, 0)
     assert augment.unscaled_columns(found) == rules.scaled_columns(whole)
     assert len(spark.read.parquet(table_path(tmp_path, augment.READINGS)).columns) == len(whole.columns) - 7
+
+
+def test_the_augmented_table_is_removed_once_the_features_are_written(spark, tmp_path, monkeypatch):
+    inputs = []
+
+    def build(spark, input_folder, output_folder):
+        inputs.append(Path(input_folder))
+        return write_parquet(spark.read.parquet(input_folder), output_folder)
+
+    monkeypatch.setattr(features, "_augment", lambda spark, _, folder, rules: write_parquet(spark.range(3), folder))
+    monkeypatch.setattr(features.features, "build_features", build)
+    assert features._build_features(spark, "unused", str(tmp_path / "features")).count() == 3
+    assert inputs[0].parent.exists() and not inputs[0].exists()
