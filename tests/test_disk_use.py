@@ -1,15 +1,19 @@
 """What the jobs over wide tables keep on disk."""
 
+import time
+from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from millwright.plans import augment, clean
+from millwright.plans.refresh import FeatureStore
 from millwright.queries import features
+from millwright.sources.batches import BatchTable
 from millwright.sources.files import table_path, write_parquet
 from tests.support import assert_same_table
-from tests.test_incremental import failures_on, readings_on
+from tests.test_incremental import SHORT_WINDOWS, failures_on, readings_on
 
 
 def test_wide_tables_are_compressed_harder_and_lose_nothing(spark, tmp_path):
@@ -44,3 +48,29 @@ def test_the_augmented_table_is_removed_once_the_features_are_written(spark, tmp
     monkeypatch.setattr(features.features, "build_features", build)
     assert features._build_features(spark, "unused", str(tmp_path / "features")).count() == 3
     assert inputs[0].parent.exists() and not inputs[0].exists()
+
+
+def test_a_delivery_leaves_no_shuffled_features_behind(spark, tmp_path, monkeypatch):
+    store, write, earlier = FeatureStore(spark, str(tmp_path), SHORT_WINDOWS), BatchTable.write, set()
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    # Made up for the test: a note that does not compress, by which the shuffled rows can be found.
+    note = "k3Vq9ZxTn7Lw2RbY"
+
+    def files_with_note():
+        found = set()
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found.update([file] * (note.encode() in file.read_bytes()))
+        return found
+
+    def watched(table, *arguments):
+        if table == store.table:
+            earlier.update(files_with_note())
+        write(table, *arguments)
+
+    monkeypatch.setattr(BatchTable, "write", watched)
+    store.deliver(0, readings_on(spark, (1, 0), (1, 1)).selectExpr("*", f"'{note}' AS note"), failures_on(spark))
+    deadline = time.monotonic() + 20
+    while files_with_note() - earlier and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not files_with_note() - earlier
