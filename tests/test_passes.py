@@ -10,6 +10,7 @@ from pyspark import RDD
 
 from millwright.models import linear
 from millwright.models.blocks import CachedBlocks
+from millwright.models.trees import splits
 from millwright.models.trees.boosting import ExactBoosting, LeafwiseBoosting, fit_boosting
 from tests.test_trees import FEATURES, BlocksInMemory, awkward_rows, boosted, nodes_of, on_spark, subset_of
 
@@ -34,6 +35,21 @@ def test_the_search_for_exact_splits_keeps_its_cells_on_the_executors(spark):
     assert bytes_collected(spark, awkward_rows(20_000), ExactBoosting(2)) < 600_000
 
 
+def test_the_search_for_exact_splits_keeps_its_bins_on_the_executors(monkeypatch):
+    ask, sizes = BlocksInMemory.ask, []
+
+    def measured(blocks, *questions):
+        answers = ask(blocks, *questions)
+        pairs = zip(questions, answers)
+        sizes.extend((8 * asked.size, answer.nbytes) for asked, answer in pairs if asked.merge is splits._merge_binned)
+        return answers
+
+    monkeypatch.setattr(BlocksInMemory, "ask", measured)
+    boosted(awkward_rows(20_000), ExactBoosting(2))
+    summed, returned = np.sum(sizes, axis=0)
+    assert returned < summed / 4
+
+
 def test_each_histogram_reaches_the_driver_once(spark):
     assert bytes_collected(spark, awkward_rows(3000), LeafwiseBoosting(1)) < 600_000
 
